@@ -1,0 +1,118 @@
+"""Rebuilding one tangled outline from the ground that it covers."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import pairwise
+
+import numpy as np
+
+from needmap.kernels.rings import overlapping_boxes, straddles, turn
+
+Point = tuple[float, float]
+# How far beside an edge the ground is probed, as a share of the edge's length.
+_PROBE = 1e-7
+
+
+def untangle(polygons: list, min_area: float) -> list:
+    """Polygons without crossings that cover what lies in a shell of ``polygons`` and in none of that shell's holes.
+
+    Rings must be closed. They are cut wherever they meet, the pieces with covered ground on exactly one side are kept,
+    and these are traced into rings. Both lobes of a bow tie survive, and overlapping parts merge.
+    """
+    polygons = [[np.array(ring, float).T for ring in polygon] for polygon in polygons]
+    rings = _cut_at_meetings([ring for polygon in polygons for ring in polygon])
+    visits = Counter(point for ring in rings for point in ring[1:])
+    successors = defaultdict(set)
+    for ring in rings:
+        stops = [i for i, point in enumerate(ring) if i in (0, len(ring) - 1) or visits[point] > 1]
+        for start, stop in pairwise(stops):
+            arc = ring[start : stop + 1]
+            left, right = (any(_covers(polygon, _beside(arc, side)) for polygon in polygons) for side in (1, -1))
+            if left != right:
+                for tail, head in pairwise(arc if left else arc[::-1]):
+                    successors[tail].add(head)
+
+    loops = sorted((_signed_area(loop), loop) for loop in _trace(successors))
+    shells = [[loop] for area, loop in loops if area >= min_area]
+    for hole in (loop for area, loop in loops if area <= -min_area):
+        enclosing = [shell for shell in shells if _encloses(np.array(shell[0]).T, _beside(hole, 1))]
+        for smallest in enclosing[:1]:
+            smallest.append(hole)
+    return shells[::-1]
+
+
+def _cut_at_meetings(rings: list[np.ndarray]) -> list[list[Point]]:
+    """The rings with a vertex added wherever another segment crosses or ends on one of theirs."""
+    tail, head = np.hstack([ring[:, :-1] for ring in rings]), np.hstack([ring[:, 1:] for ring in rings])
+    cuts = defaultdict(set)
+    for a, b in overlapping_boxes(np.minimum(tail, head), np.maximum(tail, head)):
+        p, q, r, s = tail[:, a], head[:, a], tail[:, b], head[:, b]
+        for i in np.flatnonzero(straddles(p, q, r, s) & straddles(r, s, p, q)):
+            meeting = _meeting_point(p[:, i], q[:, i], r[:, i], s[:, i])
+            cuts[a[i]].add(meeting)
+            cuts[b[i]].add(meeting)
+        for segment, start, end, point in ((a, p, q, r), (a, p, q, s), (b, r, s, p), (b, r, s, q)):
+            is_between = ((point - start) * (point - end)).sum(axis=0) < 0
+            for i in np.flatnonzero(is_between & (turn(start, end, point) == 0)):
+                cuts[segment[i]].add(tuple(point[:, i].tolist()))
+    segments = iter(range(tail.shape[1]))
+    cut = []
+    for ring in rings:
+        corners = list(map(tuple, ring.T.tolist()))
+        cut.append(corners[:1])
+        for start, end in pairwise(corners):
+            cut[-1] += [*sorted(cuts[next(segments)] - {start, end}, key=lambda point: math.dist(start, point)), end]
+    return cut
+
+
+def _meeting_point(*ends: np.ndarray) -> Point:
+    """Where two segments cross. It is computed exactly and rounded once, so segments through one point agree on it."""
+    p, q, r, s = (np.array(list(map(Fraction, end))) for end in ends)
+    return tuple(map(float, p + (q - p) * turn(r, s, p) / (turn(r, s, p) - turn(r, s, q))))
+
+
+def _trace(successors: dict[Point, set[Point]]) -> list[list[Point]]:
+    """Use up the edges in loops, turning left as sharply as possible so that a loop keeps to one piece of ground."""
+    loops = []
+    for origin in sorted(successors):
+        path, seen = [origin], {origin: 0}
+        while choices := successors[path[-1]]:
+            here, back = path[-1], path[-2:][0]
+            step = min(sorted(choices), key=lambda point: (_heading(here, back) - _heading(here, point)) % math.tau)
+            choices.remove(step)
+            if step in seen:
+                loops.append([*path[seen[step] :], step])
+                while path[-1] != step:
+                    del seen[path.pop()]
+            else:
+                seen[step] = len(path)
+                path.append(step)
+    return loops
+
+
+def _heading(origin: Point, target: Point) -> float:
+    return math.atan2(target[1] - origin[1], target[0] - origin[0])
+
+
+def _beside(path: list[Point], side: int) -> Point:
+    """A point just left (1) or right (-1) of the middle of the path's longest edge."""
+    (x0, y0), (x1, y1) = max(pairwise(path), key=lambda edge: math.dist(*edge))
+    return (x0 + x1) / 2 - side * _PROBE * (y1 - y0), (y0 + y1) / 2 + side * _PROBE * (x1 - x0)
+
+
+def _covers(polygon: list[np.ndarray], point: Point) -> bool:
+    return _encloses(polygon[0], point) and not any(_encloses(hole, point) for hole in polygon[1:])
+
+
+def _encloses(ring: np.ndarray, point: Point) -> bool:
+    """Whether the ring winds around the point."""
+    direction = np.diff((ring[1] > point[1]).astype(int))
+    return direction[direction * turn(ring[:, :-1], ring[:, 1:], point) > 0].sum() != 0
+
+
+def _signed_area(loop: list[Point]) -> float:
+    points = np.array(loop).T
+    return float(turn(points[:, 0], points[:, :-1], points[:, 1:]).sum() / 2)
