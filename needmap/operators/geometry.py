@@ -47,8 +47,9 @@ def repair(shapes: DataFrame) -> DataFrame:
         rebuilt = [untangle(polygons, MIN_RING_AREA) if polygons else None for polygons in outlines.to_pylist()]
         return pa.array(rebuilt, outlines.type)
 
-    tidied = F.when(F.isnotnull("defect"), closed_rings("geom"))
-    attempted = with_defect(shapes).withColumn("rebuilt", rebuild.asNondeterministic()(tidied))
+    # The argument is computed apart because Spark does not reliably plan a UDF whose argument holds nested lambdas.
+    tidied = with_computed(with_defect(shapes), "rebuilt", F.when(F.isnotnull("defect"), closed_rings("geom")))
+    attempted = tidied.withColumn("rebuilt", rebuild.asNondeterministic()("rebuilt"))
     status = first_label({"valid": F.isnull("defect"), "repaired": F.isnull("remaining")}, otherwise="unrepairable")
     outline = F.expr("CASE WHEN defect IS NULL THEN geom WHEN remaining IS NULL THEN rebuilt END")
     checked = with_defect(attempted, "rebuilt", "remaining")
