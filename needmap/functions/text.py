@@ -35,7 +35,7 @@ def name_key(name: Column | str) -> Column:
 
 def title_case(name: Column | str) -> Column:
     """Capitalise every run of letters, also after hyphens, dots and apostrophes, which ``initcap`` does not."""
-    runs = F.split(name, f"(?<=[^{_CASED}])(?=[{_CASED}])")
+    runs = F.regexp_extract_all(name, F.lit(f"(?s)(?=.)[{_CASED}]*+[^{_CASED}]*+"), 0)
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 

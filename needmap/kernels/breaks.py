@@ -12,8 +12,11 @@ from typing import NamedTuple
 import numpy as np
 
 BINS_PER_PASS = 2048
+MIN_BUCKET_ROWS = 256
 # Splits whose quality differs by less than this share are equal within rounding.
 TIE_TOLERANCE = 4e-15
+# Among more bins than this that hold equally good splits, the lowest split is not sought.
+MAX_TIED_BINS = 2048
 _DENSE_CELLS = 8192
 
 
@@ -31,7 +34,7 @@ class Histogram(NamedTuple):
 class Step(NamedTuple):
     """The ``answer`` of a search, or the ``zoom`` it needs first: the lows, highs and bin counts of some ranges."""
 
-    answer: list[float] | None = None
+    answer: list | None = None
     zoom: list[list[float]] | None = None
 
 
@@ -57,6 +60,28 @@ def quantile_step(bins: Histogram, shares: Sequence[Fraction]) -> Step:
     return Step((bins.low[below] + (bins.low[above] - bins.low[below]) * fractions).tolist())
 
 
+def bucket_step(bins: Histogram, buckets: int) -> Step:
+    """Cut the values into about ``buckets`` ranges of equal size, and never more than three times as many.
+
+    The answer is their lower edges, the running number of rows from 0 to all, and the number of tasks that each
+    range needs. That exceeds 1 only for a range of a single value.
+    """
+    if not len(bins.size):
+        return Step()
+    target = max(MIN_BUCKET_ROWS, bins.size.sum() / buckets)
+    running = np.append(0, np.cumsum(bins.size))
+    # Bins are merged only up to the target. A merged range is thus never divided again, and the search ends.
+    reach = np.searchsorted(running, running + target, side="right") - 1
+    starts = [0]
+    while (following := max(reach[starts[-1]], starts[-1] + 1)) < len(bins.size):
+        starts.append(following)
+    low, high, size = bins.low[starts], np.maximum.reduceat(bins.high, starts), np.add.reduceat(bins.size, starts)
+    if (claim := np.where((size > target) & (low < high), size, 0)).any():
+        parts = 1 + np.ceil(max(BINS_PER_PASS, 4 * buckets) * claim / claim.sum())
+        return Step(zoom=[low.tolist(), high.tolist(), parts.tolist()])
+    return Step([low.tolist(), running[[*starts, -1]].tolist(), np.ceil(size / target).tolist()])
+
+
 def natural_breaks_step(bins: Histogram, classes: int, slack: float = 0.0) -> Step:
     """The least-squares split into ``classes`` (Fisher 1958), as the least value and then each class's greatest.
 
@@ -91,7 +116,7 @@ def natural_breaks_step(bins: Histogram, classes: int, slack: float = 0.0) -> St
     gap = bound.max() - attained
     least_error = np.sum(bins.size * (bins.variance + (bins.total / bins.size - mean) ** 2)) - bound.max()
     good_enough = slack > 0 and gap <= slack * least_error
-    indistinguishable = gap <= TIE_TOLERANCE * attained and alive.sum() > BINS_PER_PASS
+    indistinguishable = gap <= TIE_TOLERANCE * attained and alive.sum() > MAX_TIED_BINS
     if good_enough or indistinguishable or not promising[is_inner].any():
         return found
     return _zoom(bins, np.flatnonzero(alive))

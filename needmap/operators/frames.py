@@ -51,11 +51,12 @@ def with_bucket(df: DataFrame, name: str, value: str, edges: str, max_edges: int
 
     This is a binary search unrolled into projections, so it stays in generated code for thousands of edges.
     """
-    df = df.withColumn(name, F.lit(0))
+    found, steps = "0", {}
     for bit in reversed(range(max_edges.bit_length())):
-        ahead = f"{name} + {1 << bit}"
-        df = df.withColumn(name, F.expr(f"if(try_element_at({edges}, {ahead}) <= `{value}`, {ahead}, {name})"))
-    return df
+        ahead = f"{found} + {1 << bit}"
+        steps[f"_step{bit}"] = f"if(try_element_at({edges}, {ahead}) <= `{value}`, {ahead}, {found}) AS _step{bit}"
+        found = f"_step{bit}"
+    return df.selectExpr("*", *steps.values(), f"{found} AS {name}").drop(*steps)
 
 
 def greatest_row(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:

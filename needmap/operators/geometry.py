@@ -10,19 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.labels import first_label
-from needmap.functions.outlines import MIN_RING_AREA, OUTLINE_TYPE, closed_rings, form_defect, has_flat_ring
+from needmap.functions.numeric import finite
+from needmap.functions.outlines import (
+    MIN_RING_AREA,
+    MIN_RING_VERTICES,
+    OUTLINE_TYPE,
+    closed_rings,
+    form_defect,
+    has_flat_ring,
+)
 from needmap.kernels.rings import has_crossing, reduce_outlines
 from needmap.kernels.untangle import untangle
 from needmap.operators.frames import with_computed
 
 
-def with_defect(shapes: DataFrame, outline: str = "geom", name: str = "defect") -> DataFrame:
-    """Add the outline's first defect, or null if it is valid.
+def with_defect(shapes: DataFrame, outline: str = "geom", name: str = "defect", well_formed: bool = False) -> DataFrame:
+    """Add the outline's first defect, or null if it is valid. ``well_formed`` skips the checks for the first four.
 
     The defects are, in order: missing, malformed, too_few_points, open_ring, zero_area and crossing. Touching,
     collinear overlap, repeated vertices, ring direction and where holes lie are not checked.
     """
-    checked = with_computed(shapes, name, F.coalesce(form_defect(outline), F.when(has_flat_ring(outline), "zero_area")))
+    flatness = F.when(has_flat_ring(outline), "zero_area")
+    checked = with_computed(shapes, name, flatness if well_formed else F.coalesce(form_defect(outline), flatness))
     crosses = F.arrow_udf(has_crossing, "boolean").asNondeterministic()(F.when(F.isnull(name), F.col(outline)))
     return checked.withColumn(name, F.coalesce(name, F.when(crosses, "crossing")))
 
@@ -30,7 +39,7 @@ def with_defect(shapes: DataFrame, outline: str = "geom", name: str = "defect")
 def simplify(valid_shapes: DataFrame, tolerance: Column | float) -> DataFrame:
     """Replace ``geom`` by its Douglas-Peucker reduction, unless that would be invalid; ``kept_original`` says so."""
     reduced = F.arrow_udf(reduce_outlines, OUTLINE_TYPE).asNondeterministic()("geom", F.lit(tolerance).cast("double"))
-    checked = with_defect(valid_shapes.withColumn("reduced", reduced), "reduced", "harm")
+    checked = with_defect(valid_shapes.withColumn("reduced", reduced), "reduced", "harm", well_formed=True)
     delivered = {"geom": F.expr("if(harm IS NULL, reduced, geom)"), "kept_original": F.isnotnull("harm")}
     return checked.withColumns(delivered).drop("reduced", "harm")
 
@@ -62,28 +71,29 @@ def shape_centroids(shapes: DataFrame, *keep: str) -> DataFrame:
     The shoelace sums are measured from each ring's least vertex. That avoids cancellation, and gives equal rings
     equal centroids wherever they start.
     """
+    is_closed = " AND ".join(f"get(ring[0], {axis}) = get(element_at(ring, -1), {axis})" for axis in (0, 1))
+    steps = f"if(size(ring) >= {MIN_RING_VERTICES} AND {is_closed}, sequence(1, size(ring) - 1), NULL)"
     edges = (
-        with_computed(shapes.select("shape_id", *keep, "geom"), "flaw", form_defect("geom"))
-        .where("flaw IS NULL")
-        .selectExpr("shape_id", *keep, "posexplode(geom) AS (polygon_no, polygon)")
-        .selectExpr("* EXCEPT (polygon)", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr("*", "array_min(ring) AS origin")
-        .selectExpr("*", "explode(sequence(1, size(ring) - 1)) AS i")
+        shapes.selectExpr("shape_id", *keep, "posexplode_outer(geom) AS (polygon_no, polygon)")
+        .selectExpr("* EXCEPT (polygon)", "posexplode_outer(polygon) AS (ring_no, ring)")
+        .selectExpr("*", "explode(array(array_min(ring))) AS origin")
+        .selectExpr("*", f"explode_outer({steps}) AS i")
         .selectExpr(
             "* EXCEPT (ring, origin, i)",
-            "origin[0] AS x0",
-            "origin[1] AS y0",
-            "ring[i - 1][0] - origin[0] AS x1",
-            "ring[i - 1][1] - origin[1] AS y1",
-            "ring[i][0] - origin[0] AS x2",
-            "ring[i][1] - origin[1] AS y2",
+            "get(origin, 0) AS x0",
+            "get(origin, 1) AS y0",
+            "get(ring[i - 1], 0) - x0 AS x1",
+            "get(ring[i - 1], 1) - y0 AS y1",
+            "get(ring[i], 0) - x0 AS x2",
+            "get(ring[i], 1) - y0 AS y2",
+            # Any gap in a ring makes its area NaN, like a coordinate that is not finite.
+            "coalesce(x1 * y2 - x2 * y1, double('NaN')) AS swept",
         )
     )
-    twice_area = "sum(x1 * y2 - x2 * y1)"
     rings = edges.groupBy("shape_id", *keep, "polygon_no", "ring_no").agg(
-        F.expr(f"if(ring_no = 0, 0.5d, -0.5d) * abs({twice_area}) AS weight"),
-        F.expr(f"min(x0) + try_divide(sum((x1 + x2) * (x1 * y2 - x2 * y1)), 3 * {twice_area}) AS x"),
-        F.expr(f"min(y0) + try_divide(sum((y1 + y2) * (x1 * y2 - x2 * y1)), 3 * {twice_area}) AS y"),
+        F.expr("if(ring_no = 0, 0.5d, -0.5d) * abs(sum(swept)) AS weight"),
+        F.expr("min(x0) + try_divide(sum((x1 + x2) * swept), 3 * sum(swept)) AS x"),
+        F.expr("min(y0) + try_divide(sum((y1 + y2) * swept), 3 * sum(swept)) AS y"),
     )
     measured = rings.groupBy("shape_id", *keep).agg(
         F.expr("try_divide(sum(weight * x), sum(weight)) AS centroid_x"),
@@ -91,7 +101,7 @@ def shape_centroids(shapes: DataFrame, *keep: str) -> DataFrame:
         F.expr("sum(weight) AS surface"),
         F.expr("min(abs(weight)) AS smallest_ring"),
     )
-    return measured.where(f"surface > 0 AND smallest_ring >= {MIN_RING_AREA}").drop("smallest_ring")
+    return measured.where((finite("surface") > 0) & (F.col("smallest_ring") >= MIN_RING_AREA)).drop("smallest_ring")
 
 
 def locate_areas(shapes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact quantiles and natural breaks by zooming in with histograms.
+"""Exact quantiles, natural breaks and sort buckets by zooming in with histograms.
 
 Every pass is one scan with a map-side aggregation into a few thousand bins. The next pass subdivides only the bins
 that can hold an answer, which narrows the search about a hundredfold. Rows are never sorted or shuffled, and a hot
@@ -7,71 +7,82 @@ value costs nothing extra.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from needmap.errors import FitError
 from needmap.functions.numeric import finite
-from needmap.kernels.breaks import BINS_PER_PASS, Histogram, Step, histogram_of, quantile_step
+from needmap.kernels.breaks import Histogram, Step, histogram_of, quantile_step
 from needmap.operators.frames import literal, lookup, union_all, with_bucket
 from needmap.session import materialize
 
 Search = Callable[[Histogram], Step]
 
-# Scores lie between 0 and 1, so the first pass looks closely there. Elsewhere it only finds the range.
-_FIRST_ZOOM = [
-    [-sys.float_info.max, 0.0, 1.0 + sys.float_info.epsilon],
-    [0.0, 1.0, sys.float_info.max],
-    [1, BINS_PER_PASS, 1],
-]
+# A search takes two to four passes, and one more for each hundredfold growth of the data.
+MAX_PASSES = 64
+
+# The first pass knows no range. Its scale gives scores between 0 and 1 some 2,000 bins, and all doubles under 54,000.
+_FIRST_BIN = "floor(signum(value) * log1p(log1p(abs(value))) * 4096)"
+_ZOOMED_BIN = """CASE WHEN value < high THEN floor((value - low) / (high - low) * (parts - 0.5d))
+                      WHEN value = high THEN floor(parts - 1) END"""
 _ZOOM_TYPE = "array<array<double>>"
 
 
-def run_searches(df: DataFrame, searches: Mapping[Hashable, tuple[Column, Search]]) -> dict:
-    """Answer a few searches, each over the finite values of its own expression. They share their scans."""
-    answers = {}
-    zooms = dict.fromkeys(searches, _FIRST_ZOOM)
-    values = {name: finite(value) for name, (value, _) in searches.items()}
-    while zooms:
-        names = list(zooms)
-        rows = df.select(F.posexplode(F.array(*(values[name] for name in names))).alias("series", "value"))
-        zoom = literal(list(zooms.values()), f"array<{_ZOOM_TYPE}>")[F.col("series")]
-        widest = max(len(lows) for lows, _, _ in zooms.values())
-        bins = {name: [] for name in names}
-        for series, found in _bins(rows.withColumn("zoom", zoom), ["series"], widest).collect():
-            bins[names[series]].append(found)
-        steps = {name: searches[name][1](histogram_of(bins[name])) for name in names}
-        answers.update({name: step.answer for name, step in steps.items()})
-        zooms = {name: step.zoom for name, step in steps.items() if step.zoom}
-    return answers
-
-
-def run_search_by_group(df: DataFrame, value: str, by: Sequence[str], search: Search) -> DataFrame:
+def as_series(df: DataFrame, values: Sequence[Column | str], *keep: Column | str) -> DataFrame:
+    """One row per finite ``value`` of each of ``values``, whose place in that list is its ``series``."""
+    stacked = df.select(*keep, F.posexplode(F.array(*map(finite, values))).alias("series", "value"))
+    return stacked.where("value IS NOT NULL")
+
+
+def run_searches(rows: DataFrame, searches: Sequence[tuple[int, Search]]) -> list:
+    """Answer a few searches, each over the ``value`` of one ``series`` of ``rows``. They share their scans."""
+    first = _collect(_bins(rows, ["series"]))
+    steps = [search(first(series)) for series, search in searches]
+    for _ in _passes():
+        if not (undecided := [number for number, step in enumerate(steps) if step.zoom]):
+            break
+        zooms = [[] for _ in range(1 + max(series for series, _ in searches))]
+        for number in undecided:
+            zooms[searches[number][0]].append({"number": number, "zoom": steps[number].zoom})
+        wanted = literal(zooms, f"array<array<struct<number int, zoom {_ZOOM_TYPE}>>>")
+        widest = max(len(steps[number].zoom[0]) for number in undecided)
+        closer = _collect(_bins(rows.select("value", F.inline(F.get(wanted, "series"))), ["number"], widest))
+        for number in undecided:
+            steps[number] = searches[number][1](closer(number))
+    return [step.answer for step in steps]
+
+
+def run_search_by_group(
+    df: DataFrame, value: str, by: Sequence[str], search: Search, answer_type: str = "array<double>"
+) -> DataFrame:
     """Answer one search for each of any number of groups of any size: ``by`` and ``answer``.
 
     The histograms stay on the executors. Only groups that are still undecided take part in a further pass.
     """
+    step_type = StructType.fromDDL(f"answer {answer_type}, zoom {_ZOOM_TYPE}")
+    arrow_type = to_arrow_type(step_type)
 
-    @F.arrow_udf(f"answer array<double>, zoom {_ZOOM_TYPE}")
+    @F.arrow_udf(step_type)
     def advance(histograms: pa.Array) -> pa.Array:
-        numbers = pa.list_(pa.float64())
-        steps = [tuple(search(histogram_of(bins.values.flatten().to_numpy()))) for bins in histograms]
-        return pa.array(steps, pa.struct([("answer", numbers), ("zoom", pa.list_(numbers))]))
-
-    values = df.select(*by, finite(value).alias("value"))
-    rows, widest = values.withColumn("zoom", literal(_FIRST_ZOOM, _ZOOM_TYPE)), len(_FIRST_ZOOM[0])
-    decided = []
-    while widest:
+        return pa.array([search(histogram_of(bins.values.flatten().to_numpy())) for bins in histograms], arrow_type)
+
+    values = as_series(df, [value], *by)
+    rows, widest, decided = values, 0, []
+    for _ in _passes():
         histograms = _bins(rows, by, widest).groupBy(*by).agg(F.collect_list("bin").alias("bins"))
         steps = materialize(histograms.select(*by, advance("bins").alias("step")).select(*by, "step.*"))
         decided.append(steps.where("zoom IS NULL").drop("zoom"))
         rows = lookup(values, steps.where("zoom IS NOT NULL").drop("answer"), by, "inner")
         widest = steps.selectExpr("max(array_size(zoom[0]))").collect()[0][0]
+        if widest is None:
+            break
     return union_all(decided)
 
 
@@ -81,30 +92,34 @@ def quantile_search(shares: Sequence[float | Fraction]) -> Search:
 
 def exact_quantiles(df: DataFrame, values: Mapping[str, Column], shares: Sequence[float]) -> dict[str, list]:
     """Interpolated quantiles of each of ``values``; all None where it has no values."""
-    answers = run_searches(df, {name: (value, quantile_search(shares)) for name, value in values.items()})
-    return {name: answer or [None] * len(shares) for name, answer in answers.items()}
-
-
-def _bins(rows: DataFrame, by: Sequence[str], widest: int) -> DataFrame:
-    """Cut each zoomed range into equal bins; what lies between two ranges forms one bin that is not searched."""
-    ranges = with_bucket(rows.where("value IS NOT NULL"), "range_no", "value", "zoom[0]", widest)
-    return (
-        ranges.selectExpr(
-            *by,
-            "value",
-            "range_no",
-            "get(zoom[0], range_no - 1) AS low",
-            "get(zoom[1], range_no - 1) AS high",
-            "get(zoom[2], range_no - 1) AS parts",
-        )
-        .selectExpr(
-            *by,
-            "value",
-            "range_no",
-            """CASE WHEN value < high THEN floor((value - low) / (high - low) * (parts - 0.5d))
-                    WHEN value = high THEN floor(parts - 1) END AS part""",
-        )
-        .groupBy(*by, "range_no", "part")
-        .agg(F.expr("array(min(value), max(value), count(*), sum(value), var_pop(value), count(part)) AS bin"))
-        .select(*by, "bin")
-    )
+    searches = [(series, quantile_search(shares)) for series in range(len(values))]
+    answers = run_searches(as_series(df, list(values.values())), searches)
+    return {name: answer or [None] * len(shares) for name, answer in zip(values, answers)}
+
+
+def _passes() -> Iterator[int]:
+    yield from range(MAX_PASSES)
+    raise FitError(f"a search is undecided after {MAX_PASSES} passes; its input must not change between scans")
+
+
+def _bins(rows: DataFrame, by: Sequence[str], widest: int = 0) -> DataFrame:
+    """The bins of the first pass, or of a pass whose rows carry a ``zoom`` of at most ``widest`` ranges.
+
+    Each range is cut into equal bins. What lies between two ranges forms one bin that is not searched.
+    """
+    if widest:
+        fields = (f"get(zoom[{place}], range_no - 1) AS {name}" for place, name in enumerate(["low", "high", "parts"]))
+        ranged = with_bucket(rows, "range_no", "value", "zoom[0]", widest).selectExpr("*", *fields)
+        binned = ranged.withColumn("part", F.expr(_ZOOMED_BIN)).groupBy(*by, "range_no", "part")
+    else:
+        binned = rows.withColumn("part", F.expr(_FIRST_BIN)).groupBy(*by, "part")
+    summary = F.expr("array(min(value), max(value), count(*), sum(value), var_pop(value), count(part)) AS bin")
+    return binned.agg(summary).select(*by, "bin")
+
+
+def _collect(bins: DataFrame) -> Callable[[int], Histogram]:
+    """Fetch the bins of a few histograms, and return each by the number in the first column."""
+    table = bins.toArrow()
+    owner = table[0].to_numpy()
+    fields = table["bin"].combine_chunks().flatten().to_numpy().reshape(len(owner), len(Histogram._fields))
+    return lambda number: histogram_of(fields[owner == number])

@@ -19,7 +19,7 @@ def official_areas(area_list: DataFrame) -> DataFrame:
 def name_variants(areas: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every known spelling of each code: its name, its aliases, and its name without spaces and dots."""
     own = areas.select("area_code", F.explode(F.array("area", F.translate("area", " .", ""))).alias("variant"), "area")
-    kept_by_hand = lookup(areas, aliases.distinct(), ["area"], "inner").withColumnRenamed("alias_name", "variant")
+    kept_by_hand = lookup(areas, aliases, ["area"], "inner").withColumnRenamed("alias_name", "variant")
     return own.unionByName(kept_by_hand).where("variant = area OR lower(variant) != lower(area)")
 
 

@@ -76,21 +76,24 @@ def _compare(statistic: float, shuffled: np.ndarray) -> dict[str, Any]:
 
 
 def _number_places(places: DataFrame) -> DataFrame:
-    """Number the areas by thin north-south strips, and within a strip by a hash, which spreads crowded spots."""
-    west, east = places.selectExpr("coalesce(min(centroid_x), 0)", "coalesce(max(centroid_x), 0)").collect()[0]
-    across = (F.col("centroid_x") - west) / (east - west or 1.0)
-    order = F.floor(across * 2**28) * 2**24 + F.pmod(F.xxhash64("area"), F.lit(2**24))
-    ordered = places.select("area", "deviation", order.alias("strip_order"))
-    return materialize(with_position(ordered, "position", "strip_order", "area").drop("strip_order"))
+    """Number the areas from west to east. A minute offset by name orders the areas of one crowded spot."""
+    eastward = F.expr("centroid_x + (1 + abs(centroid_x)) * xxhash64(area) * 1e-26")
+    ordered = places.select("area", "deviation", eastward.alias("eastward"))
+    return materialize(with_position(ordered, "position", "eastward", "area").drop("eastward"))
 
 
 def _link_blocks(pairs: DataFrame, weights: Sequence[str], n: int, n_pairs: int) -> DataFrame:
-    """One row per block: the positions of its ``areas``, its links' ``ends`` among them, and their ``weights``."""
+    """One row per block: the positions of its ``areas``, its links' ``ends`` among them, and their ``weights``.
+
+    The two directions of a link give the same product, so they are merged.
+    """
 
     def pack(block: pa.Table) -> pa.Table:
         areas, ends = np.unique(np.stack([block["area_at"], block["neighbour_at"]]), return_inverse=True)
-        table = np.stack([block[name].fill_null(0.0) for name in weights], axis=1)
-        packed = {"areas": [areas.tobytes()], "ends": [ends.astype(np.int64).tobytes()], "weights": [table.tobytes()]}
+        merged, link = np.unique(ends.min(axis=0) * len(areas) + ends.max(axis=0), return_inverse=True)
+        table = np.stack([np.bincount(link, block[name].fill_null(0.0)) for name in weights], axis=1)
+        arrays = {"areas": areas, "ends": np.stack(np.divmod(merged, len(areas))), "weights": table}
+        packed = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"block": [block["block"][0].as_py()], **packed})
 
     n_blocks = max(task_count(pairs.sparkSession), math.ceil(n_pairs / LINKS_PER_BLOCK))

@@ -32,7 +32,7 @@ def reach(population: str = "population", rate: str = OUTCOME) -> Column:
 def fit_standard_tierings(scored: DataFrame) -> dict[str, Tiering]:
     """The four tierings of ``score`` that are published side by side."""
     methods = {"jenks": JENKS, "quartile": QUARTILES, "quintile": QUINTILES}
-    fitted = fit_tierings(scored, {name: (F.col("score"), method) for name, method in methods.items()})
+    fitted = fit_tierings(scored, {name: ("score", method) for name, method in methods.items()})
     return {**fitted, "policy": POLICY_TIERS}
 
 

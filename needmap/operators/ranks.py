@@ -1,111 +1,105 @@
 """Exact ranks and row positions without sorting a whole table, or a whole group, in one task.
 
-Values are cut into buckets at approximate quantiles. Each bucket is sorted on its own and shifted by the number of
-rows in the buckets before it. The cut points decide only the balance of the work, never the result.
-The input is read three times, so pass a scan or a materialised table.
+A histogram cuts the values into buckets of about equal size and says exactly how many rows precede each. Every bucket
+is then sorted on its own and shifted by that number, so the rows are shuffled once. A value that would overfill a
+bucket gets one to itself; its rows all tie, need no sorting, and are salted over several tasks. So are nulls.
+
+The input is read more than once, so pass a scan or a materialised table.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from needmap.operators.frames import literal, with_bucket
+from needmap.functions.numeric import finite
+from needmap.kernels.breaks import bucket_step
+from needmap.operators.frames import literal, lookup, with_bucket
+from needmap.operators.histograms import as_series, run_search_by_group, run_searches
 from needmap.session import task_count
 
+# Buckets are hashed to tasks, so several per task even out the load.
+BUCKETS_PER_TASK = 4
+_LAYOUT_TYPE = "array<array<double>>"
+
 
-def with_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), key: str = "area") -> DataFrame:
-    """Rank the double ``columns``, each within the groups ``by``, whose values must not be null.
+def with_ranks(
+    df: DataFrame, columns: Sequence[str], by: Mapping[str, Sequence] | None = None, key: str = "area"
+) -> DataFrame:
+    """Rank ``columns`` over the whole table, or within a few groups: ``by`` lists the values of each group column.
 
-    For a column ``c`` this adds, all null where ``c`` is:
+    For a column ``c`` this adds, all null where ``c`` is not a finite number:
 
     * ``c_rank``: 1 plus the number of greater values, so ties share the best rank;
     * ``c_mid_rank``: the ascending rank, ties taking their average;
     * ``c_percentile``: the mid rank as a percentage of ``c_count``, the group's number of values.
-
-    A value that is frequent enough to overfill a bucket gets a bucket of its own. All its rows tie, so they need
-    no sorting and are salted over several tasks by ``key``. Nulls are spread in the same way.
     """
-    ranked = df
-    for column, cuts in zip(columns, _cut_points(df, columns)):
-        edges, salts = _isolate_frequent(cuts, task_count(df.sparkSession))
-        slot = [*by, "_bucket", "_salt"]
-        in_group = Window.partitionBy(*by)
-        in_order = in_group.orderBy("_bucket")
-        offsets = (
-            _with_slot(df, column, key, edges, salts)
-            .groupBy(slot)
-            .agg(F.count(column).alias("_rows"), F.max("_salts").alias("_fanout"))
-            .select(
-                *slot,
-                F.sum("_rows").over(in_order).alias("_through"),
-                F.sum("_rows").over(in_order.rangeBetween(0, 0)).alias("_inside"),
-                F.sum("_rows").over(in_group).alias("_all"),
-                "_fanout",
-            )
-        )
-        in_slot = Window.partitionBy(slot).orderBy(column)
-        kept = [f"`{name}`" for name in ranked.columns]
-        ranked = (
-            _with_slot(ranked, column, key, edges, salts)
-            .join(offsets, slot)
-            .withColumns({"_first": F.rank().over(in_slot), "_last": F.count(column).over(in_slot)})
-            .selectExpr(
-                *kept,
-                f"if(`{column}` IS NULL, NULL, _all) AS _count",
-                f"if(`{column}` IS NULL, NULL, _through - _inside + if(_fanout > 1, 1, _first)) AS _from",
-                "_through - _inside + if(_fanout > 1, _inside, _last) AS _to",
-            )
-            .selectExpr(
-                *kept,
-                f"_count - _to + 1 AS `{column}_rank`",
-                f"(_from + _to) / 2 AS `{column}_mid_rank`",
-                f"100 * ((_from + _to) / 2) / _count AS `{column}_percentile`",
-                f"_count AS `{column}_count`",
-            )
-        )
-    return ranked
+    group, n_groups = F.lit(0), 1
+    for name, labels in (by or {}).items():
+        place = F.nullif(F.array_position(F.lit(list(labels)), F.col(name)), F.lit(0)).cast("int") - 1
+        group, n_groups = group * len(labels) + place, n_groups * len(labels)
+    rows = as_series(df, columns, group.alias("group_no")).selectExpr(f"series * {n_groups} + group_no AS series", "value")
+    layouts = run_searches(rows, [(series, _bucket_search(df)) for series in range(len(columns) * n_groups)])
+    for number, column in enumerate(columns):
+        own = layouts[number * n_groups : (number + 1) * n_groups]
+        n_buckets = max((len(layout[0]) for layout in own if layout), default=0)
+        laid_out = df.withColumn("_layout", F.get(literal(own, f"array<{_LAYOUT_TYPE}>"), group))
+        df = _rank(laid_out, column, list(by or ()), key, n_buckets)
+    return df
+
+
+def with_group_ranks(df: DataFrame, column: str, by: Sequence[str], key: str = "area") -> DataFrame:
+    """``with_ranks`` for any number of groups of any size. A row with a null group gets no rank."""
+    layouts = run_search_by_group(df, column, by, _bucket_search(df), _LAYOUT_TYPE)
+    laid_out = lookup(df, layouts.withColumnRenamed("answer", "_layout"), by)
+    return _rank(laid_out, column, by, key, 3 * _bucket_count(df))
 
 
 def with_position(df: DataFrame, name: str, order: str, *tiebreak: str) -> DataFrame:
-    """Number the rows 0, 1, 2, ... by the bigint column ``order``, which must be unique or nearly so."""
-    (cuts,) = _cut_points(df, [order])
-    edges = sorted(set(cuts))
-    bucketed = with_bucket(df.withColumn("_edges", literal(edges, "array<bigint>")), "_bucket", order, "_edges", len(edges))
-    bucketed = bucketed.drop("_edges")
-    before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", before.alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order, *tiebreak))
-    return bucketed.join(offsets, "_bucket").select(*df.columns, (F.col("_before") + within - 1).alias(name))
-
-
-def _cut_points(df: DataFrame, columns: Sequence[str]) -> list[list]:
-    """Approximate quantiles that cut each column into one piece per task, from a single scan."""
-    pieces = max(2, task_count(df.sparkSession))
-    shares = ", ".join(f"{step / pieces}d" for step in range(1, pieces))
-    sketches = (f"percentile_approx(`{column}`, array({shares}), {10 * pieces})" for column in columns)
-    return [cuts or [] for cuts in df.selectExpr(*sketches).collect()[0]]
-
-
-def _isolate_frequent(cuts: Sequence[float], null_salts: int) -> tuple[list[float], list[int]]:
-    """Lower bucket edges and the number of salts of each bucket. Bucket 0 holds the nulls."""
-    salts = {-math.inf: 1}
-    for value, repeats in sorted(Counter(filter(math.isfinite, cuts)).items()):
-        salts[value] = repeats
-        if repeats > 1:
-            salts[math.nextafter(value, math.inf)] = 1
-    return list(salts), [null_salts, *salts.values()]
-
-
-def _with_slot(df: DataFrame, column: str, key: str, edges: list[float], salts: list[int]) -> DataFrame:
-    searched = df.withColumn("_edges", literal(edges, "array<double>"))
+    """Number the rows 0, 1, 2, ... by the numeric column ``order``, which must be finite and unique or nearly so."""
+    (layout,) = run_searches(as_series(df, [order]), [(0, _bucket_search(df))])
+    laid_out = df.withColumn("_layout", literal(layout or [[], []], _LAYOUT_TYPE))
+    bucketed = with_bucket(laid_out, "_bucket", order, "_layout[0]", len(layout[0]) if layout else 0)
+    shifted = bucketed.select(*df.columns, F.expr("bigint(_layout[1][_bucket - 1]) AS _before"))
+    within = F.row_number().over(Window.partitionBy("_before").orderBy(order, *tiebreak))
+    return shifted.select(*df.columns, (F.col("_before") + within - 1).alias(name))
+
+
+def _bucket_count(df: DataFrame) -> int:
+    return BUCKETS_PER_TASK * task_count(df.sparkSession)
+
+
+def _bucket_search(df: DataFrame) -> partial:
+    return partial(bucket_step, buckets=_bucket_count(df))
+
+
+def _rank(laid_out: DataFrame, column: str, by: Sequence[str], key: str, n_buckets: int) -> DataFrame:
+    """Rank rows that carry their group's ``_layout``, the answer of ``bucket_step``."""
+    kept = [f"`{name}`" for name in laid_out.columns if name != "_layout"]
+    in_slot = f"OVER (PARTITION BY {', '.join([*by, '_bucket', '_salt'])} ORDER BY _value)"
+    salts = f"coalesce(int(get(_layout[2], _bucket - 1)), {_bucket_count(laid_out)})"
     return (
-        with_bucket(searched, "_bucket", column, "_edges", len(edges))
-        .drop("_edges")
-        .withColumn("_salts", F.expr(f"array({', '.join(map(str, salts))})[_bucket]"))
-        .withColumn("_salt", F.expr(f"coalesce(pmod(xxhash64(`{key}`), _salts), 0)"))
+        with_bucket(laid_out.withColumn("_value", finite(column)), "_bucket", "_value", "_layout[0]", n_buckets)
+        .selectExpr(
+            "* EXCEPT (_layout)",
+            "bigint(get(_layout[1], _bucket - 1)) AS _before",
+            "bigint(get(_layout[1], _bucket)) AS _through",
+            "if(_bucket > 0, bigint(element_at(_layout[1], -1)), NULL) AS _count",
+            f"if({salts} > 1, pmod(xxhash64(`{key}`), {salts}), NULL) AS _salt",
+        )
+        .selectExpr(
+            "*",
+            f"_before + rank() {in_slot} AS _first",
+            f"if(_salt IS NULL, _before + count(*) {in_slot}, _through) AS _last",
+        )
+        .selectExpr(
+            *kept,
+            f"_count - _last + 1 AS `{column}_rank`",
+            f"(_first + _last) / 2 AS `{column}_mid_rank`",
+            f"100 * ((_first + _last) / 2) / _count AS `{column}_percentile`",
+            f"_count AS `{column}_count`",
+        )
     )

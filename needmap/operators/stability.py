@@ -29,7 +29,7 @@ def ranked_pairs(df: DataFrame, base: str, variants: Sequence[str], label: str,
     """
     scores = {name: F.col(f"`{name}`") for name in variants}
     pairs = stack(df, [key, F.col(f"`{base}`").alias("before")], scores, label, "after")
-    return with_ranks(materialize(pairs.dropna(subset=["before", "after"])), ["before", "after"], [label], key)
+    return with_ranks(pairs.dropna(subset=["before", "after"]), ["before", "after"], {label: variants}, key)
 
 
 def agreement(top_n: Column | int, key: str = "area") -> list[Column]:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from needmap.errors import FitError, SpecificationError
 from needmap.functions.numeric import add_up
 from needmap.kernels.breaks import natural_breaks_step
-from needmap.operators.frames import lookup
-from needmap.operators.histograms import Search, quantile_search, run_search_by_group, run_searches
+from needmap.operators.histograms import Search, as_series, quantile_search, run_search_by_group, run_searches
 from needmap.specs import BORDERLINE_MARGIN, FIVE_TIERS, FOUR_TIERS, POLICY_BREAKS
 
 
@@ -94,21 +93,24 @@ QUINTILES = EqualCounts(FIVE_TIERS)
 POLICY_TIERS = Tiering(FOUR_TIERS, POLICY_BREAKS)
 
 
-def fit_tierings(df: DataFrame, requests: Mapping[str, tuple[Column, TierMethod]]) -> dict[str, Tiering]:
-    """Fit several tierings, each a score expression and a method, in shared scans."""
-    answers = run_searches(df, {name: (score, method.search()) for name, (score, method) in requests.items()})
-    return {name: method.tiering(answers[name]) for name, (_, method) in requests.items()}
+def fit_tierings(df: DataFrame, requests: Mapping[str, tuple[str, TierMethod]]) -> dict[str, Tiering]:
+    """Fit several tierings, each a score column and a method, in shared scans."""
+    scores = list(dict.fromkeys(score for score, _ in requests.values()))
+    searches = [(scores.index(score), method.search()) for score, method in requests.values()]
+    answers = run_searches(as_series(df, [f"`{score}`" for score in scores]), searches)
+    return {name: method.tiering(edges) for (name, (_, method)), edges in zip(requests.items(), answers)}
 
 
 def fit_tiering(df: DataFrame, score: str = "score", method: TierMethod = JENKS) -> Tiering:
-    return fit_tierings(df, {score: (F.col(score), method)})[score]
+    return fit_tierings(df, {score: (score, method)})[score]
 
 
-def with_group_natural_tiers(
-    df: DataFrame, name: str, score: str, by: Sequence[str], method: NaturalBreaks = JENKS
-) -> DataFrame:
-    """Add natural-breaks tiers fitted within each group; null in groups with too few distinct scores."""
-    edges = run_search_by_group(df, score, by, method.search())
-    passed = F.array_size(F.filter("answer", lambda edge, place: (place > 0) & (F.col(score) > edge)))
-    tier = F.when(F.isnotnull(score), F.get(F.lit(list(method.labels)), passed))
-    return lookup(df, edges, by).select(*df.columns, tier.alias(name))
+def fit_group_edges(df: DataFrame, score: str, by: Sequence[str], method: NaturalBreaks = JENKS) -> DataFrame:
+    """The ``edges`` of natural-breaks tiers within each group; null where it has too few distinct scores."""
+    return run_search_by_group(df, score, by, method.search()).withColumnRenamed("answer", "edges")
+
+
+def tier_by_edges(score: Column, edges: Column, labels: Sequence[str] = FOUR_TIERS) -> Column:
+    """The tier of a score among the ``edges`` that were fitted on its own group."""
+    passed = F.array_size(F.filter(edges, lambda edge, place: (place > 0) & (score > edge)))
+    return F.when(score.isNotNull(), F.get(F.lit(list(labels)), passed))

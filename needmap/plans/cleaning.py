@@ -36,7 +36,7 @@ def read_current_files(
     workspace = Workspace(spark, out_dir)
     manifest = read_table(spark, data_dir, "manifest_entries").select("entry_id", *FILE_SERIES, "file_path")
     entries = provenance.current_entries(manifest) if dataset is None else provenance.require_current(manifest, dataset)
-    lines = read_table(spark, data_dir, "indicator_rows")
+    lines = RawData(spark, data_dir).lines
     workspace.publish("lines", lines, "csv", folders=["dataset"])
     stored = workspace.read("lines", lines.schema, "csv")
     if dataset is not None:
@@ -55,7 +55,7 @@ def contract_violations(spark: SparkSession, data_dir: str, *, strict: bool = Fa
     """List every rule of its data contract that a logged indicator file breaks; ``strict`` fails with all of them."""
     raw = RawData(spark, data_dir)
     entries = raw.table("manifest_entries").select("entry_id", "dataset")
-    checked = quality.check_files(entries, raw.table("indicator_rows"), raw.table("dataset_specs"))
+    checked = quality.check_files(entries, raw.lines, raw.table("dataset_specs"))
     if strict:
         quality.require_none(checked.where(F.array_size("broken_rules") > 0), "files that break their contract")
     return checked.select("*", F.inline("broken_rules")).select("entry_id", "rule_name", "dataset", "observed")
@@ -73,7 +73,7 @@ def revalidate_current_files(
     manifest = raw.table("manifest_entries").where("dataset != 'boundaries'").select(*FILE_SERIES, "entry_id", "file_path")
     entries = provenance.current_entries(manifest)
     files = materialize(
-        quality.check_files(entries, raw.table("indicator_rows"), raw.table("dataset_specs")).selectExpr(
+        quality.check_files(entries, raw.lines, raw.table("dataset_specs")).selectExpr(
             *entries.columns,
             "CASE WHEN broken_rules IS NULL THEN 'no_contract' WHEN size(broken_rules) > 0 THEN 'failed' "
             "ELSE 'passed' END AS outcome",
@@ -93,7 +93,7 @@ def revalidate_current_files(
 def resolve_area_names(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Map every spelling in the raw files to its area and count its rows; ``strict`` fails on unknown names."""
     raw = RawData(spark, data_dir)
-    lines = raw.table("indicator_rows").where("area_name IS NOT NULL")
+    lines = raw.lines.where("area_name IS NOT NULL")
     spellings = lines.groupBy("area_name").agg(F.count("*").alias("n_rows"))
     resolved = (names.resolve_strictly if strict else names.with_area)(spellings, raw.dictionary)
     return resolved.select("area_name", "n_rows", F.isnotnull("area").alias("is_known"), "area", "area_code")
@@ -162,7 +162,7 @@ def wide_table_check(
 def approx_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many areas each dataset has ever reported per year, with a standard error under 1%."""
     raw = RawData(spark, data_dir)
-    dated = raw.table("indicator_rows").where("ref_year IS NOT NULL")
+    dated = raw.lines.where("ref_year IS NOT NULL")
     resolved = names.with_area(dated.groupBy("dataset", "ref_year", "area_name").count(), raw.dictionary)
     return (
         resolved.where("area IS NOT NULL")

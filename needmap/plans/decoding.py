@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from needmap.functions.labels import first_label
 from needmap.session import materialize
 from needmap.sources import exports, geojson, replies, sheets
-from needmap.sources.tables import read_documents, read_table
+from needmap.sources.tables import read_spread, read_table
 from needmap.sources.workspace import Workspace
 
 
@@ -17,7 +17,7 @@ def response_status_split(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Publishes ``replies`` with a folder per outcome; rejected and unreadable replies keep their bodies there.
     """
-    classified = replies.classify_replies(read_documents(spark, data_dir, "api_responses"))
+    classified = replies.classify_replies(read_spread(spark, data_dir, "api_responses"))
     stored = Workspace(spark, out_dir).store("replies", classified, folders=["outcome"])
     return stored.select("response_id", "office_id", "endpoint", "n_deliveries", "outcome", "reply_status", "reply_message")
 
@@ -57,7 +57,7 @@ def catalog_search(
 
 def parse_tidy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports whose headers and number formats vary into one table of name, year and rate."""
-    return exports.tidy_records(read_documents(spark, data_dir, "export_files"))
+    return exports.tidy_records(read_spread(spark, data_dir, "export_files"))
 
 
 def flatten_json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def flatten_json_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Files that are not valid JSON are published as ``reports/unreadable_json``.
     """
-    documents = materialize(exports.json_documents(read_documents(spark, data_dir, "export_files")))
+    documents = materialize(exports.json_documents(read_spread(spark, data_dir, "export_files")))
     unreadable = documents.where("document IS NULL").drop("document")
     Workspace(spark, out_dir).publish("reports/unreadable_json", unreadable, "csv")
     return documents.select("export_id", F.inline("document.leaves"))
@@ -73,7 +73,7 @@ def flatten_json_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each export can be loaded and has its dataset's required columns and some records."""
-    files = read_documents(spark, data_dir, "export_files")
+    files = read_spread(spark, data_dir, "export_files")
     return exports.check_schemas(files, read_table(spark, data_dir, "dataset_specs"))
 
 
@@ -90,7 +90,7 @@ def read_boundary_features(spark: SparkSession, data_dir: str, out_dir: str | No
     ``reports/boundary_problems``.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = geojson.with_outline(geojson.split_features(read_documents(spark, data_dir, "boundary_files")))
+    parsed = geojson.with_outline(geojson.split_features(read_spread(spark, data_dir, "boundary_files")))
     features = workspace.store("boundary_features", parsed)
     problem = first_label(
         {"unreadable": ~F.col("is_readable"), "no_name": F.isnotnull("feature_no") & F.isnull("area_name")}

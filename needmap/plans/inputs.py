@@ -11,7 +11,7 @@ from needmap.operators.merging import merge_latest
 from needmap.operators.names import name_dictionary, name_variants, official_areas
 from needmap.operators.provenance import current_lines
 from needmap.operators.scoring import fit_index, score_index
-from needmap.sources.tables import read_documents, read_table, read_wide_table
+from needmap.sources.tables import read_spread, read_table, read_wide_table
 from needmap.specs import PRIMARY_INDEX, IndexSpec
 
 RAW_TABLES = ("indicator_rows", "manifest_entries", "area_list", "area_aliases")
@@ -36,9 +36,13 @@ class RawData:
     def dictionary(self) -> DataFrame:
         return name_dictionary(name_variants(self.areas, self.table("area_aliases")))
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_spread(self.spark, self.data_dir, "indicator_rows", "row_id")
+
     @cached_property
     def current_lines(self) -> DataFrame:
-        return current_lines(self.table("indicator_rows"), self.table("manifest_entries"))
+        return current_lines(self.lines, self.table("manifest_entries"))
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -58,4 +62,4 @@ def area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, "area_shapes", "shape_id")
+    return read_spread(spark, data_dir, "area_shapes", "shape_id")

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from needmap.operators import rankings
-from needmap.operators.frames import stack
+from needmap.operators.frames import lookup, stack
 from needmap.operators.merging import plausible_panel
-from needmap.operators.ranks import with_ranks
+from needmap.operators.ranks import with_group_ranks, with_ranks
 from needmap.operators.scoring import dimension_count, score_within_groups
 from needmap.operators.tiers import (
     QUARTILES,
     QUINTILES,
     NaturalBreaks,
     Tiering,
+    fit_group_edges,
     fit_tiering,
     fit_tierings,
-    with_group_natural_tiers,
+    tier_by_edges,
 )
 from needmap.plans.inputs import RawData, area_scores
 from needmap.session import concurrently, local_table, materialize
@@ -57,7 +58,7 @@ def tier_fixed(
 def tier_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group areas into equal-count tiers by quartile and by quintile; ``reports/quantile_tiers`` has their edges."""
     scored, score = area_scores(spark, data_dir), F.col("score")
-    tierings = fit_tierings(scored, {"tier_quartile": (score, QUARTILES), "tier_quintile": (score, QUINTILES)})
+    tierings = fit_tierings(scored, {"tier_quartile": ("score", QUARTILES), "tier_quintile": ("score", QUINTILES)})
     edges = {name: tiering.edges for name, tiering in tierings.items()}
     Workspace(spark, out_dir).publish_record("reports/quantile_tiers", edges)
     return scored.withColumns({name: tiering.label(score) for name, tiering in tierings.items()})
@@ -134,9 +135,13 @@ def rankings_by_office(spark: SparkSession, data_dir: str, *, spec: IndexSpec =
     offices = read_table(spark, data_dir, "area_hierarchy").select("area", "office_id").dropna()
     placed = read_wide_table(spark, data_dir).join(offices, "area")
     scored = materialize(score_within_groups(placed, spec, ["office_id"]).select("area", "office_id", "score"))
-    tiered = materialize(with_group_natural_tiers(scored, "tier_jenks", "score", ["office_id"]))
-    ranked = with_ranks(tiered, ["score"], ["office_id"])
-    return ranked.select(*scored.columns, "score_rank", "score_percentile", "tier_jenks")
+    ranked, edges = concurrently(
+        spark,
+        lambda: with_group_ranks(scored, "score", ["office_id"]),
+        lambda: fit_group_edges(scored, "score", ["office_id"]),
+    )
+    tier = tier_by_edges(F.col("score"), F.col("edges")).alias("tier_jenks")
+    return lookup(ranked, edges, ["office_id"]).select(*scored.columns, "score_rank", "score_percentile", tier)
 
 
 def rankings_by_year(
@@ -154,7 +159,7 @@ def rankings_by_year(
     scored = score_within_groups(panel, spec, ["ref_year"]).withColumn("n_dimensions", dimension_count(spec))
     scored = materialize(scored.select("area", "ref_year", "score", "n_dimensions").dropna(subset="score"))
     year_before = F.max("score_rank").over(Window.partitionBy("area").orderBy("ref_year").rangeBetween(-1, -1))
-    ranked = with_ranks(scored, ["score"], ["ref_year"])
+    ranked = with_ranks(scored, ["score"], {"ref_year": range(first_year, last_year + 1)})
     return ranked.select(*scored.columns, "score_rank", (F.col("score_rank") - year_before).alias("rank_change"))
 
 

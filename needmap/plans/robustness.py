@@ -91,8 +91,8 @@ def method_comparison(spark: SparkSession, data_dir: str, *, top_n: int = 5) ->
         found = pairs.groupBy(label).agg(*stability.agreement(top_n))
         return found.select(label, "n_compared", "rank_spearman", "top_overlap", "max_shift", "max_shift_area")
 
-    figures = concurrently(spark, lambda: outcome_correlations(stacked, OUTCOME, [label]).drop("n_full"), agreement)
-    return _for_each(local_table(spark, zip(methods), f"{label} string"), *figures)
+    outcomes, ranks = concurrently(spark, lambda: outcome_correlations(stacked, OUTCOME, {label: methods}), agreement)
+    return _for_each(local_table(spark, zip(methods), f"{label} string"), outcomes.drop("n_full"), ranks)
 
 
 def shortlist_overlap(spark: SparkSession, data_dir: str, *, parts: int = 10) -> DataFrame:
@@ -122,7 +122,7 @@ def tier_stability_refit(
     """Count the areas that change tier under other weights when natural breaks are refitted each time."""
     scenarios = weight_scenarios([0.0, *shifts])
     scores = materialize(_scores(spark, data_dir, scenarios))
-    tierings = fit_tierings(scores, {name: (F.col(f"`{name}`"), JENKS) for name in scenarios})
+    tierings = fit_tierings(scores, {name: (name, JENKS) for name in scenarios})
     breaks = [(name, *tiering.breaks) for name, tiering in tierings.items()]
     variants = local_table(spark, breaks, "scenario string, break_1 double, break_2 double, break_3 double")
     movement = _tier_movement(Workspace(spark, out_dir), "reports/tier_changes_refit", scores, tierings)
@@ -143,7 +143,7 @@ def benchmark_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the natural-breaks tiers of the primary index against those of the benchmark."""
     methods = {"primary": PRIMARY_INDEX, "pca": BENCHMARK_INDEX}
     scores = _scores(spark, data_dir, methods)
-    tierings = fit_tierings(scores, {name: (F.col(name), JENKS) for name in methods})
+    tierings = fit_tierings(scores, {name: (name, JENKS) for name in methods})
     tiers = scores.select(*(tiering.label(F.col(name)).alias(name) for name, tiering in tierings.items()))
     cells = {(a, b): n for a, b, n in tiers.groupBy(*methods).count().collect() if a and b}
     total = sum(cells.values())

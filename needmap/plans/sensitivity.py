@@ -37,7 +37,7 @@ def sensitivity_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, out_dir)
 
     def agreement(job: Callable[..., DataFrame], base: str, variant: str) -> DataFrame:
-        pairs = stability.ranked_pairs(job(spark, data_dir), base, [variant], "subject")
+        pairs = stability.ranked_pairs(job(spark, data_dir).select("area", base, variant), base, [variant], "subject")
         return pairs.groupBy("subject").agg(*stability.agreement(top_n))
 
     def pca_basis() -> DataFrame:

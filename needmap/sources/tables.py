@@ -53,14 +53,14 @@ def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str, *unique_key: str) -> DataFrame:
-    """Read a table whose rows are whole files or outlines and take long to process.
+def read_spread(spark: SparkSession, data_dir: str, name: str, *unique_key: str) -> DataFrame:
+    """Read a table that takes far longer to process than to scan, such as one of whole files or outlines.
 
-    If its files split into fewer tasks than there are cores, it is spread over them. A large table is left as it is.
+    If its files split into too few tasks for half the cores, it is spread over them. A large table is left as it is.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, *unique_key)
+    return table if table.rdd.getNumPartitions() > cores // 2 else table.repartition(cores, *unique_key)
 
 
 def read_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

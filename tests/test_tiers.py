@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from needmap.errors import FitError, SpecificationError
 from needmap.kernels import breaks
+from needmap.operators import tiers
 from needmap.operators.histograms import exact_quantiles
-from needmap.operators.tiers import POLICY_TIERS, QUARTILES, NaturalBreaks, Tiering, fit_tiering, with_group_natural_tiers
+from needmap.operators.tiers import POLICY_TIERS, QUARTILES, NaturalBreaks, Tiering, fit_tiering
 from needmap.session import local_table
 from needmap.specs import FOUR_TIERS
 from tests import brute_force
@@ -89,14 +90,15 @@ def test_each_group_gets_its_own_breaks_whatever_its_size(spark):
             rows.append((office, value))
             expected.append((office, value, dict(enumerate(FOUR_TIERS)).get(brute_force.tier_number(value, edges))))
     table = local_table(spark, rows, "office int, score double")
-    assert_same_rows(with_group_natural_tiers(table, "tier", "score", ["office"]), expected)
+    fitted = table.join(tiers.fit_group_edges(table, "score", ["office"]), "office", "left")
+    assert_same_rows(fitted.withColumn("edges", tiers.tier_by_edges(F.col("score"), F.col("edges"))), expected)
 
 
 def test_a_score_on_a_break_takes_the_lower_tier(spark):
     score = F.col("score")
     table = scores(spark, [-1.0, 0.25, 0.26, 0.6, 0.75, 2.0, None])
-    tiers, flags = zip(*table.select(POLICY_TIERS.label(score), POLICY_TIERS.is_borderline(score)).collect())
-    assert tiers == ("Low", "Low", "Medium", "High", "High", "Critical", None)
+    labels, flags = zip(*table.select(POLICY_TIERS.label(score), POLICY_TIERS.is_borderline(score)).collect())
+    assert labels == ("Low", "Low", "Medium", "High", "High", "Critical", None)
     assert flags == (False, True, True, False, True, False, False)
 
 
