@@ -33,7 +33,13 @@ def csv_header(records: Column | str) -> Column:
     return F.transform(csv_fields(F.get(records, 0)), unquoted)
 
 
-def csv_line(*values: Column | str) -> Column:
-    """``values`` as one CSV record, padding kept."""
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return F.to_csv(F.struct(*values), options)
+def quoted(text: str) -> Column:
+    """A text column as a CSV field, in quotes if it needs them."""
+    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(F.col(text).rlike(r'[",\r\n]'), enclosed).otherwise(F.col(text))
+
+
+def csv_line(*fields: Column | str) -> Column:
+    """``fields`` joined into one record; nulls are empty."""
+    texts = ((F.col(field) if isinstance(field, str) else field).cast("string") for field in fields)
+    return F.array_join(F.array(*texts), ",", "")

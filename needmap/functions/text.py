@@ -36,7 +36,12 @@ def name_key(name: Column | str) -> Column:
 def title_case(name: Column | str) -> Column:
     """Capitalise every run of letters, also after hyphens, dots and apostrophes, which ``initcap`` does not."""
     runs = F.regexp_extract_all(name, F.lit(f"(?s)(?=.)[{_CASED}]*+[^{_CASED}]*+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+
+    def capitalised(run: Column) -> Column:
+        first = F.substring(run, 1, 1)
+        return F.concat(F.upper(first), F.substr(F.lower(run), F.length(F.lower(first)) + 1))
+
+    return F.array_join(F.transform(runs, capitalised), "")
 
 
 def plain_decimal(text: Column | str, as_type: str = "double") -> Column:
@@ -44,6 +49,12 @@ def plain_decimal(text: Column | str, as_type: str = "double") -> Column:
     return F.regexp_extract(text, _PLAIN_DECIMAL, 1).try_cast(as_type)
 
 
+def as_plain_decimal(number: str) -> Column:
+    """A double column as text that ``plain_decimal`` reads back. A cast would write large and small ones as 1.2E7."""
+    in_full = F.expr(f"format_number(`{number}`, '0.' || repeat('#', 340))")
+    return F.when(F.abs(number).between(1e-3, 9e6), F.col(number).cast("string")).otherwise(in_full)
+
+
 def rounded_decimal(text: Column | str, places: int) -> Column:
     """A plain decimal rounded half to even. The written digits are rounded, not their binary approximation."""
     return F.coalesce(F.bround(plain_decimal(text, "decimal(38,24)"), places).cast("double"), plain_decimal(text))

@@ -21,7 +21,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def stack(df: DataFrame, keep: Sequence[Column | str], values: Mapping[Any, Column], label: str, name: str) -> DataFrame:
+def stack(
+    df: DataFrame, keep: Sequence[Column | str], values: Mapping[Any, Column], label: str, name: str
+) -> DataFrame:
     """One row per input row and entry of ``values``, with its key in ``label`` and its value in ``name``."""
     entries = (F.struct(F.lit(key).alias(label), value.alias(name)) for key, value in values.items())
     return df.select(*keep, F.inline(F.array(*entries)))

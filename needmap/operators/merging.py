@@ -56,7 +56,9 @@ def plausible_panel(
     """The wide-table columns ``names`` per area and ``by``. A chosen reading that is out of range counts as missing."""
     columns = [column for column in WIDE_COLUMNS if column.name in names]
     panel = pivot_lines(preferred_lines(_of_datasets(lines, columns), dictionary, preference, by), columns, by)
-    values = (F.when(F.col(item.name).between(item.low, item.high), F.col(item.name)).alias(item.name) for item in columns)
+    values = (
+        F.when(F.col(item.name).between(item.low, item.high), F.col(item.name)).alias(item.name) for item in columns
+    )
     return panel.select("area", *by, *values)
 
 
@@ -65,7 +67,8 @@ def wide_changes(old: DataFrame, new: DataFrame, columns: Sequence[WideColumn] =
 
     def state(side: str, item: WideColumn) -> Column:
         category = f"{side}.{item.category}" if item.category else "string(NULL)"
-        return F.expr(f"struct({side}.{item.year} AS year, {side}.{item.name} AS reading, {category} AS category) AS {side}")
+        fields = f"{side}.{item.year} AS year, {side}.{item.name} AS reading, {category} AS category"
+        return F.expr(f"struct({fields}) AS {side}")
 
     both = new.alias("new").join(old.alias("old"), "area", "left")
     states = {item.dataset: F.struct(state("old", item), state("new", item)) for item in columns}
@@ -77,7 +80,11 @@ def wide_changes(old: DataFrame, new: DataFrame, columns: Sequence[WideColumn] =
             "area",
             "dataset",
             first_label(kinds, otherwise="updated").alias("change_kind"),
-            *(F.col(f"states.{side}.{part}").alias(f"{side}_{part}") for part in ("year", "reading") for side in ("old", "new")),
+            *(
+                F.col(f"states.{side}.{part}").alias(f"{side}_{part}")
+                for part in ("year", "reading")
+                for side in ("old", "new")
+            ),
         )
     )
 

@@ -44,4 +44,5 @@ def resolve_strictly(df: DataFrame, dictionary: DataFrame, name: str = "area_nam
 def resolve_leniently(df: DataFrame, dictionary: DataFrame, name: str = "area_name") -> tuple[DataFrame, DataFrame]:
     """The rows whose name resolves, and each other name, such as a national total, with its ``n_rows`` dropped."""
     counted = with_area(df.groupBy(name).agg(F.count("*").alias("n_rows")), dictionary, name)
-    return with_area(df, dictionary, name).where("area IS NOT NULL"), counted.where("area IS NULL").select(name, "n_rows")
+    known = with_area(df, dictionary, name).where("area IS NOT NULL")
+    return known, counted.where("area IS NULL").select(name, "n_rows")

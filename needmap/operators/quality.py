@@ -111,7 +111,9 @@ class TableAudit:
             raise ValidationError(subject, self.violations)
 
 
-def wide_table_contract(expected_rows: int | None = None, columns: Sequence[WideColumn] = WIDE_COLUMNS) -> TableContract:
+def wide_table_contract(
+    expected_rows: int | None = None, columns: Sequence[WideColumn] = WIDE_COLUMNS
+) -> TableContract:
     return TableContract(
         columns=["area", *(name for column in columns for name in column.fields)],
         ranges={column.name: (column.low, column.high) for column in columns},

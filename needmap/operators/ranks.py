@@ -41,7 +41,9 @@ def with_ranks(
     for name, labels in (by or {}).items():
         place = F.nullif(F.array_position(F.lit(list(labels)), F.col(name)), F.lit(0)).cast("int") - 1
         group, n_groups = group * len(labels) + place, n_groups * len(labels)
-    rows = as_series(df, columns, group.alias("group_no")).selectExpr(f"series * {n_groups} + group_no AS series", "value")
+    rows = as_series(df, columns, group.alias("group_no")).selectExpr(
+        f"series * {n_groups} + group_no AS series", "value"
+    )
     layouts = run_searches(rows, [(series, _bucket_search(df)) for series in range(len(columns) * n_groups)])
     for number, column in enumerate(columns):
         own = layouts[number * n_groups : (number + 1) * n_groups]

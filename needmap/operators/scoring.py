@@ -190,7 +190,10 @@ def score_within_groups(df: DataFrame, spec: IndexSpec, by: Sequence[str]) -> Da
         raise SpecificationError("composite dimensions cannot be fitted per group")
     values = {item.name: aligned(item.indicators[0]) for item in spec.dimensions}
     extents = df.groupBy(*by).agg(
-        *(F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(f"_{name}") for name, value in values.items())
+        *(
+            F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(f"_{name}")
+            for name, value in values.items()
+        )
     )
     scaled = {
         name: F.try_divide(value - F.col(f"_{name}.low"), F.col(f"_{name}.high") - F.col(f"_{name}.low"))

@@ -54,7 +54,7 @@ def read_current_files(
 def contract_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """List every rule of its data contract that a logged indicator file breaks; ``strict`` fails with all of them."""
     raw = RawData(spark, data_dir)
-    entries = raw.table("manifest_entries").select("entry_id", "dataset")
+    entries = raw.manifest.select("entry_id", "dataset")
     checked = quality.check_files(entries, raw.lines, raw.table("dataset_specs"))
     if strict:
         quality.require_none(checked.where(F.array_size("broken_rules") > 0), "files that break their contract")
@@ -70,7 +70,7 @@ def revalidate_current_files(
     ``strict`` fails if it did not.
     """
     raw = RawData(spark, data_dir)
-    manifest = raw.table("manifest_entries").where("dataset != 'boundaries'").select(*FILE_SERIES, "entry_id", "file_path")
+    manifest = raw.manifest.where("dataset != 'boundaries'").select(*FILE_SERIES, "entry_id", "file_path")
     entries = provenance.current_entries(manifest)
     files = materialize(
         quality.check_files(entries, raw.lines, raw.table("dataset_specs")).selectExpr(
@@ -82,7 +82,9 @@ def revalidate_current_files(
         )
     )
     counts = dict(files.groupBy("outcome").count().collect())
-    Workspace(spark, out_dir).publish_record("reports/revalidation", {"succeeded": list(counts) == ["passed"], **counts})
+    Workspace(spark, out_dir).publish_record(
+        "reports/revalidation", {"succeeded": list(counts) == ["passed"], **counts}
+    )
     if strict and not counts:
         raise MissingInputError("the manifest lists no indicator file")
     if strict:
@@ -139,14 +141,21 @@ def merge_indicators(
 
 
 def wide_table_check(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, expected_rows: int | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    expected_rows: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Count the missing and out-of-range values in each column of the wide table.
 
     Its key, columns and row count are checked too. All violations go to ``reports/wide_table_check``, and ``strict``
     fails with them.
     """
-    audit = quality.audit_table(read_stored_columns(spark, data_dir, "area_indicators"), quality.wide_table_contract(expected_rows))
+    audit = quality.audit_table(
+        read_stored_columns(spark, data_dir, "area_indicators"), quality.wide_table_contract(expected_rows)
+    )
     Workspace(spark, out_dir).publish_record("reports/wide_table_check", {"violations": audit.violations})
     if strict:
         audit.require_valid("wide table")
@@ -167,7 +176,10 @@ def approx_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         resolved.where("area IS NOT NULL")
         .groupBy("dataset", "ref_year")
-        .agg(F.sum("count").alias("n_lines"), F.hll_sketch_estimate(F.hll_sketch_agg("area_code", 14)).alias("approx_areas"))
+        .agg(
+            F.sum("count").alias("n_lines"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("area_code", 14)).alias("approx_areas"),
+        )
     )
 
 
@@ -194,7 +206,9 @@ def publish_missing_data(workspace: Workspace, raw: RawData, tag: str = "") -> D
     return report
 
 
-def publish_wide_table(workspace: Workspace, raw: RawData, tag: str = "", expected_rows: int | None = None) -> DataFrame:
+def publish_wide_table(
+    workspace: Workspace, raw: RawData, tag: str = "", expected_rows: int | None = None
+) -> DataFrame:
     """Check the merged rows, publish the plausible ones as ``wide_table``, and return them all.
 
     Out-of-range rows go to ``quarantine/wide_table`` and null counts to ``reports/wide_table``. There must be one row
@@ -210,7 +224,9 @@ def publish_wide_table(workspace: Workspace, raw: RawData, tag: str = "", expect
             raw.spark,
             lambda: merged.where("in_range").drop("in_range").write.parquet(folder),
             lambda: workspace.publish("quarantine/wide_table", merged.where("NOT in_range")),
-            lambda: workspace.publish_record("reports/wide_table", {"n_rows": audit.n_rows, "null_counts": null_counts}),
+            lambda: workspace.publish_record(
+                "reports/wide_table", {"n_rows": audit.n_rows, "null_counts": null_counts}
+            ),
         )
     return merged
 

@@ -19,12 +19,15 @@ def response_status_split(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     classified = replies.classify_replies(read_spread(spark, data_dir, "api_responses"))
     stored = Workspace(spark, out_dir).store("replies", classified, folders=["outcome"])
-    return stored.select("response_id", "office_id", "endpoint", "n_deliveries", "outcome", "reply_status", "reply_message")
+    return stored.select(
+        "response_id", "office_id", "endpoint", "n_deliveries", "outcome", "reply_status", "reply_message"
+    )
 
 
 def decode_stat_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every accepted cube into rows of area, year and value for its dataset's configured series."""
-    cells = replies.decode_cubes(read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "dataset_specs"))
+    responses = read_table(spark, data_dir, "api_responses")
+    cells = replies.decode_cubes(responses, read_table(spark, data_dir, "dataset_specs"))
     return cells.select(
         "response_id", "area_no", "period_id", "office_id", "dataset", "area_name", "ref_year", "reading", "non_numeric"
     )

@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needmap.operators.frames import lookup
 from needmap.operators.merging import merge_latest
 from needmap.operators.names import name_dictionary, name_variants, official_areas
-from needmap.operators.provenance import current_lines
+from needmap.operators.provenance import current_entries, current_lines
 from needmap.operators.scoring import fit_index, score_index
-from needmap.sources.tables import read_spread, read_table, read_wide_table
+from needmap.sources.archive import ARCHIVED_SOURCE, Archive
+from needmap.sources.tables import digest, fingerprint, read_spread, read_table, read_wide_table
 from needmap.specs import PRIMARY_INDEX, IndexSpec
 
 RAW_TABLES = ("indicator_rows", "manifest_entries", "area_list", "area_aliases")
 
 
+@dataclass
 class RawData:
-    """The fetched indicator files, with the manifest and the names that are needed to read them."""
+    """The fetched indicator files, with the manifest and the names that are needed to read them.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
+    With an ``archive``, its manifest takes the place of ``manifest_entries``, and its files add to ``indicator_rows``.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    archive: Archive | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def fingerprint(self, *other_tables: str) -> str:
+        """A digest that changes whenever these inputs do."""
+        n_appends = self.archive and self.archive.manifest.n_appends
+        return digest(fingerprint(self.spark, self.data_dir, *RAW_TABLES, *other_tables), n_appends)
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        return self.archive.manifest.read() if self.archive else self.table("manifest_entries")
+
     @cached_property
     def areas(self) -> DataFrame:
         """Each official name once, with its greatest code."""
@@ -38,11 +54,17 @@ class RawData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_spread(self.spark, self.data_dir, "indicator_rows", "row_id")
+        stored = read_spread(self.spark, self.data_dir, "indicator_rows", "row_id")
+        if self.archive is None:
+            return stored
+        earlier = self.manifest.where(~F.col("source_url").startswith(ARCHIVED_SOURCE)).select("entry_id")
+        last_row_id = stored.agg(F.max("row_id")).collect()[0][0] or 0
+        archived = self.archive.read_lines(current_entries(self.manifest), last_row_id + 1)
+        return lookup(stored, earlier, ["entry_id"], "left_semi").unionByName(archived)
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        return current_lines(self.lines, self.table("manifest_entries"))
+        return current_lines(self.lines, self.manifest)
 
     @cached_property
     def merged(self) -> DataFrame:

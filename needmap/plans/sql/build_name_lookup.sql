@@ -1,6 +1,7 @@
 -- Every known spelling of each listed area.
 WITH letters AS (
-    SELECT area_code, string_split(regexp_replace(raw_name, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g'), '') AS chars
+    SELECT area_code,
+           string_split(regexp_replace(raw_name, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g'), '') AS chars
     FROM area_list
     WHERE NOT is_total
 ), named AS (

@@ -20,7 +20,8 @@ WITH cubes AS (
     WHERE NOT top_level_only OR (area ->> 'val')::BIGINT % 100 = 0
 )
 SELECT response_id, area_no::INTEGER AS area_no, period_id, office_id, dataset,
-       regexp_replace(regexp_replace(area ->> 'label', '</?b>', '', 'g'), '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')
+       regexp_replace(regexp_replace(area ->> 'label', '</?b>', '', 'g'),
+                      '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')
            AS area_name,
        TRY_CAST(regexp_extract(label, '^[0-9]+$') AS INTEGER) AS ref_year,
        CASE WHEN json_type(cell) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN cell::DOUBLE END AS reading,

@@ -12,6 +12,7 @@ SELECT sheet_id, office_id,
 FROM sheet_layouts l
 LEFT JOIN unpivot_crosstabs USING (sheet_id)
 LEFT JOIN name_keys
-    ON name_key = replace(lower(regexp_replace(area_name, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')), 'ß', 'ss')
+    ON name_key = replace(lower(regexp_replace(area_name, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')),
+                          'ß', 'ss')
 LEFT JOIN dataset_specs ON dataset = 'stunting'
 GROUP BY sheet_id, office_id, header_row, l.ref_year

@@ -7,7 +7,8 @@ WITH earlier AS (
     QUALIFY row_number() OVER (PARTITION BY dataset, area ORDER BY ref_year DESC, row_id) = 1
 )
 SELECT area, dataset,
-       CASE WHEN o.ref_year IS NULL THEN 'added' WHEN n.ref_year IS NULL THEN 'removed' ELSE 'updated' END AS change_kind,
+       CASE WHEN o.ref_year IS NULL THEN 'added' WHEN n.ref_year IS NULL THEN 'removed' ELSE 'updated' END
+           AS change_kind,
        o.ref_year AS old_year, n.ref_year AS new_year, o.reading AS old_reading, n.reading AS new_reading
 FROM earlier o
 FULL JOIN latest_observations n USING (area, dataset)

@@ -1,6 +1,7 @@
 -- Every scored area's deviation, lag and local statistic under each definition of neighbours.
 WITH variants(variant, layer, k) AS (
-    VALUES ('knn4', 'own', 4), ('knn6', 'own', 6), ('knn8', 'own', 8), ('queen', 'own', 0), ('crosswalk', 'crosswalk', 6)
+    VALUES ('knn4', 'own', 4), ('knn6', 'own', 6), ('knn8', 'own', 8), ('queen', 'own', 0),
+           ('crosswalk', 'crosswalk', 6)
 ), centred AS (
     SELECT variant, area, score, score - avg(score) OVER (PARTITION BY variant) AS deviation
     FROM mapped_scores

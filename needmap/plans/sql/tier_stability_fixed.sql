@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT v.scenario, 1 + (v.score > break_1)::INT + (v.score > break_2)::INT + (v.score > break_3)::INT - tier_no AS rise
+    SELECT v.scenario,
+           1 + (v.score > break_1)::INT + (v.score > break_2)::INT + (v.score > break_3)::INT - tier_no AS rise
     FROM scenario_scores v
     JOIN scenario_tiers b USING (area)
     WHERE b.scenario = '+0%' AND v.scenario <> 'pca'

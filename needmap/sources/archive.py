@@ -1,86 +1,142 @@
-"""The raw archive: one immutable, checksummed file for each table that was taken in."""
+"""The raw archive: one immutable, checksummed file for each table that was taken in.
+
+Tasks write and read the files by their exact names, which Spark's own writers cannot give them. The manifest says
+which files exist, so the archive is never listed.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needmap.operators.frames import lookup
-from needmap.session import materialize
+from needmap.functions.csv_text import csv_fields, csv_records, unquoted
+from needmap.operators.frames import lookup, with_computed
+from needmap.operators.quality import require_none
+from needmap.operators.ranks import with_position
+from needmap.session import materialize, task_count
 from needmap.sources.manifest import Manifest
 from needmap.sources.workspace import Workspace
 
 STAMP_FORMAT = "%Y-%m-%dT%H%M%SZ"
+# The source_url of every archived table starts with this.
+ARCHIVED_SOURCE = "landed://"
 _STAMP = "archive_stamp"
 
 
 class Archive:
-    """Writes tables to ``raw/<dataset>/<UTC stamp>/`` in a workspace and prepares their manifest entries.
+    """The tables under ``raw/<dataset>/<UTC stamp>/`` in a workspace, and the logs that describe them.
 
-    The stamp is saved before anything is written and stays in force until the manifest has grown. A run that is
-    restarted therefore arrives at the same paths, and leaves the files that it finds there alone.
+    Tables that passed validation are logged in the manifest, and those that are kept without passing in ``rejected``.
     """
 
-    def __init__(self, workspace: Workspace, now: datetime | None = None):
+    def __init__(self, workspace: Workspace):
         self.workspace = workspace
         self.manifest = Manifest(workspace)
-        tag = f"after-{self.manifest.n_appends}"
-        if not workspace.is_current(_STAMP, tag):
-            workspace.publish_record(_STAMP, (now or datetime.now(UTC)).astimezone(UTC).strftime(STAMP_FORMAT), tag)
-        self.stamp = workspace.read_record(_STAMP)
+        self.rejected = Manifest(workspace, "rejected")
+
+    def begin(self) -> datetime:
+        """The time to stamp this run's tables with.
 
-    def store(self, tables: DataFrame, lines: DataFrame) -> DataFrame:
+        It is saved before anything is written and stays in force until the run has logged its tables. A run that is
+        restarted therefore arrives at the same paths, and leaves the files that it finds there alone.
+        """
+        if not self.workspace.is_current(_STAMP, "open"):
+            self.workspace.publish_record(_STAMP, datetime.now(UTC).isoformat(timespec="seconds"), "open")
+        return datetime.fromisoformat(self.workspace.read_record(_STAMP))
+
+    def store(self, tables: DataFrame, lines: DataFrame, stamp: datetime) -> DataFrame:
         """Write those ``tables`` that are not logged yet, and return their manifest entries without ids.
 
         ``tables`` has one row per ``source_id``: the manifest fields that are known beforehand, the ``file_name``,
         the ``opening``, ``separator`` and ``closing`` text, and ``n_parts``. ``lines`` has ``source_id``, ``line_no``
-        and ``text``. A table too large for one task becomes a folder of parts; its checksum is then the SHA-256 of
-        the parts' checksums, joined in order.
+        and ``text``. A table too large for one task becomes a folder of parts.
         """
         dataset = F.regexp_replace("dataset", r"\W", "_")
-        path = F.concat_ws("/", F.lit("raw"), dataset, F.lit(self.stamp), "file_name")
-        pending = self.manifest.unlogged(tables).withColumn("file_path", path)
-        framing = pending.select("source_id", "file_path", "n_parts", "opening", "separator", "closing")
+        path = F.concat_ws("/", F.lit("raw"), dataset, F.lit(stamp.strftime(STAMP_FORMAT)), "file_name")
+        pending = materialize(self.rejected.unlogged(self.manifest.unlogged(tables)).withColumn("file_path", path))
         parts = (
             lookup(lines, pending.select("source_id", "n_parts"), ["source_id"], "inner")
             .groupBy("source_id", F.pmod(F.xxhash64("line_no"), F.col("n_parts")).alias("part"))
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"].alias("texts"))
-            .join(framing, "source_id")
+            .join(pending, "source_id")
             .selectExpr(
                 "source_id",
                 "if(n_parts = 1, file_path, format_string('%s/part-%05d', file_path, part)) AS path",
                 "binary(concat(opening, array_join(texts, separator), closing)) AS content",
             )
         )
-        written = parts.mapInArrow(_file_writer(self.workspace.root), "source_id long, path string, sha256 string, size long")
-        digests = F.sort_array(F.collect_list(F.struct("path", "sha256")))["sha256"]
-        files = written.groupBy("source_id").agg(
-            F.when(F.count("*") == 1, F.min("sha256")).otherwise(F.sha2(F.array_join(digests, ""), 256)).alias("sha256"),
-            F.sum("size").alias("file_size_bytes"),
+        written = parts.mapInArrow(
+            _writer(self.workspace.root), "source_id long, path string, digest string, size long"
         )
-        taken_at = datetime.strptime(self.stamp, STAMP_FORMAT).replace(tzinfo=UTC)
+        files = written.groupBy("source_id").agg(_checksum().alias("sha256"), F.sum("size").alias("file_size_bytes"))
         entries = pending.join(files, "source_id").drop("opening", "separator", "closing")
-        return materialize(entries.withColumns({"fetched_at": F.lit(taken_at), "fetch_status": F.lit("success")}))
+        return materialize(entries.withColumns({"fetched_at": F.lit(stamp), "fetch_status": F.lit("success")}))
 
+    def log(self, entries: DataFrame) -> None:
+        """Log what ``store`` returned, in the order of the sources."""
+        self.rejected.append(entries.where("validation_status != 'passed'"), "source_id")
+        self.manifest.append(entries.where("validation_status = 'passed'"), "source_id")
 
-def _file_writer(root: str):
-    """A ``mapInArrow`` function that writes each row as a file of its own name, which Spark's writers cannot do.
+    def finish(self) -> None:
+        """End the run, so that the next one gets a stamp of its own."""
+        self.workspace.publish_record(_STAMP, None, "closed")
 
-    A file appears under its name only when it is complete, so a task that is lost and repeated does no harm.
-    """
+    def read_lines(self, entries: DataFrame, first_row_id: int = 1) -> DataFrame:
+        """The lines of the archived CSV tables among ``entries``, in the form of ``indicator_rows``.
+
+        A file that is missing, or no longer matches its logged checksum, is an error.
+        """
+        tables = entries.where(F.col("source_url").startswith(ARCHIVED_SOURCE) & F.col("file_path").endswith(".csv"))
+        wanted = tables.select("entry_id", "dataset", "file_path", "sha256").repartition(
+            task_count(entries.sparkSession)
+        )
+        schema = f"{wanted.schema.toDDL()}, path string, place double, content binary"
+        parts = materialize(wanted.mapInArrow(_reader(self.workspace.root), schema))
+        files = parts.withColumn("digest", F.sha2("content", 256)).groupBy("file_path", "sha256")
+        require_none(files.agg(_checksum().alias("found")).where("NOT found <=> sha256"), "archived files that changed")
+
+        records = parts.select(
+            "entry_id", "dataset", "place", F.posexplode(csv_records(F.col("content").cast("string")))
+        )
+        split = with_computed(records.where("pos > 0"), "fields", csv_fields("col")).drop("col")
+        name, year, value, category = (F.nullif(unquoted(F.get("fields", place)), F.lit("")) for place in range(4))
+        return with_position(split, "position", "place", "entry_id", "pos").select(
+            (F.col("position") + first_row_id).alias("row_id"),
+            "entry_id",
+            "dataset",
+            name.alias("area_name"),
+            year.try_cast("int").alias("ref_year"),
+            value.alias("raw_value"),
+            category.alias("category"),
+        )
+
+
+def _checksum() -> Column:
+    """Aggregate over a table's parts: the ``digest`` of a lone file, or the SHA-256 of all digests joined in order."""
+    digests = F.sort_array(F.collect_list(F.struct("path", "digest")))["digest"]
+    return F.when(F.count("*") == 1, F.min("digest")).otherwise(F.sha2(F.array_join(digests, ""), 256))
+
+
+def _connector(root: str) -> Callable[[], tuple[fs.FileSystem, str]]:
+    """A function that opens, inside a task, the file system of a Hadoop path, and gives the path within it."""
+    if root.startswith("file:"):
+        return lambda: (fs.LocalFileSystem(), root.removeprefix("file:"))
+    return lambda: fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+
+
+def _writer(root: str) -> Callable:
+    """A file appears under its name only when it is complete, so a task that is lost and repeated does no harm."""
+    connect = _connector(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root.startswith("file:"):
-            files, base = fs.LocalFileSystem(), root.removeprefix("file:")
-        else:
-            files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        files, base = connect()
         for batch in batches:
             contents = batch["content"].to_pylist()
             for path, content in zip(batch["path"].to_pylist(), contents):
@@ -94,6 +150,28 @@ def _file_writer(root: str):
                     files.move(draft, target)
             digests = pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
             sizes = pa.array(map(len, contents), pa.int64())
-            yield pa.record_batch({"source_id": batch["source_id"], "path": batch["path"], "sha256": digests, "size": sizes})
+            yield batch.drop_columns("content").append_column("digest", digests).append_column("size", sizes)
 
     return write
+
+
+def _reader(root: str) -> Callable:
+    """Yields a row per part, with a ``place`` that sorts by entry and then by part. A missing file reads as empty."""
+    connect = _connector(root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = connect()
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            found = [files.get_file_info(f"{base}/{entry['file_path']}")]
+            if found[0].type == fs.FileType.Directory:
+                inside = files.get_file_info(fs.FileSelector(found[0].path))
+                found = [part for part in inside if not part.base_name.startswith(".")] or found
+            for number, part in enumerate(sorted(found, key=lambda info: info.path)):
+                content = b""
+                if part.is_file:
+                    with files.open_input_file(part.path) as stream:
+                        content = stream.read()
+                place = entry["entry_id"] + number / len(found)
+                yield pa.RecordBatch.from_pylist([{**entry, "path": part.path, "place": place, "content": content}])
+
+    return read

@@ -74,7 +74,9 @@ def json_document(text: Column) -> Column:
 
 def json_documents(exports: DataFrame) -> DataFrame:
     """The JSON exports, each with its ``document``."""
-    return exports.where(is_json()).select("export_id", "file_name", json_document(F.col("file_text")).alias("document"))
+    return exports.where(is_json()).select(
+        "export_id", "file_name", json_document(F.col("file_text")).alias("document")
+    )
 
 
 def check_schemas(exports: DataFrame, specs: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def split_features(files: DataFrame) -> DataFrame:
 def with_outline(features: DataFrame) -> DataFrame:
     """Replace ``feature_text`` by ``geometry_type`` and ``geom``, null unless it is a well-nested (multi)polygon."""
     geometry = strict_json("feature_text", "geometry struct<type variant, coordinates string>")["geometry"]
-    typed = with_computed(features, "geometry", geometry).withColumn("geometry_type", json_string(F.col("geometry.type")))
+    typed = with_computed(features, "geometry", geometry).withColumn(
+        "geometry_type", json_string(F.col("geometry.type"))
+    )
     polygons_text = F.expr(
         """CASE geometry_type WHEN 'MultiPolygon' THEN geometry.coordinates
                               WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']') END"""

@@ -70,7 +70,9 @@ def read_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A digest of the paths, sizes and modification times of the tables' files. No file is opened."""
-    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names], recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(
+        [table_path(data_dir, name) for name in names], recursiveFileLookup=True
+    )
     listing = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()[0]
     return digest(*listing)
 

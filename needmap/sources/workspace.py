@@ -78,7 +78,9 @@ class Workspace:
         yield folder
         self._write_text(f"{folder}/{_MARKER}{tag}", "")
 
-    def publish(self, name: str, df: DataFrame, form: str = "parquet", tag: str = "", folders: Sequence[str] = ()) -> None:
+    def publish(
+        self, name: str, df: DataFrame, form: str = "parquet", tag: str = "", folders: Sequence[str] = ()
+    ) -> None:
         """Replace a table by ``df``, with a folder per value of the ``folders`` columns."""
         with self.new_version(name, tag) as folder:
             write_files(df, folder, form, folders)

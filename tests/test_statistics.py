@@ -4,8 +4,8 @@ import math
 
 import pytest
 
-from needmap.operators import regions, stability, statistics
 from needmap.errors import ValidationError
+from needmap.operators import regions, stability, statistics
 from needmap.session import local_table
 from tests.support import assert_same_rows, records
 
@@ -31,7 +31,12 @@ def test_a_constant_side_has_no_correlation(spark):
     table = pairs(spark, [*((0.1, float(rate)) for rate in range(11)), (0.7, None)])
     assert_same_rows(
         statistics.correlation_matrix(table, ["score", "rate"]),
-        [("score", "score", 12, 1.0), ("score", "rate", 11, None), ("rate", "score", 11, None), ("rate", "rate", 11, 1.0)],
+        [
+            ("score", "score", 12, 1.0),
+            ("score", "rate", 11, None),
+            ("rate", "score", 11, None),
+            ("rate", "rate", 11, 1.0),
+        ],
     )
 
 
@@ -61,7 +66,9 @@ def test_no_outliers_without_a_usable_line(spark, rows):
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
     table = pairs(spark, [(0.0, rate) for rate in (-0.3, -0.2, 0.1, 0.1, 0.2, 0.3, 0.3, 0.6, 0.7)])
-    assert_same_rows(statistics.fence_outliers(table, ["rate"]).select("reading", "side"), [(-0.3, "low"), (0.7, "high")])
+    assert_same_rows(
+        statistics.fence_outliers(table, ["rate"]).select("reading", "side"), [(-0.3, "low"), (0.7, "high")]
+    )
 
 
 def test_ranks_are_taken_after_dropping_and_ties_can_overfill_the_top(spark):

@@ -14,14 +14,14 @@ def apply(spark, function, values):
 
 
 def test_trimming_strips_unicode_white_space_only_at_the_ends(spark):
-    values = ["\t a  b 　", "x", " \n", "", None, "a\nb\r\n", "​z"]
-    assert apply(spark, text.trimmed, values) == ["a  b", "x", "", "", None, "a\nb", "​z"]
+    values = ["\t a  b\u00a0\u3000", "x", " \n", "", None, "a\nb\r\n", "\u200bz"]
+    assert apply(spark, text.trimmed, values) == ["a  b", "x", "", "", None, "a\nb", "\u200bz"]
     assert apply(spark, text.is_blank, values) == [False, False, True, True, True, False, False]
 
 
 def test_name_keys_merge_exactly_the_letters_that_case_folding_merges(spark):
     letters = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) in ("Lu", "Ll", "Lt")]
-    names = [*letters, "Paß", " PASS ", "ΟΔΟΣ", "οδοσ", "a-b", "a b", "é", "ss", "ff"]
+    names = [*letters, "Paß", " PASS\u00a0", "ΟΔΟΣ", "οδοσ", "a-b", "a b", "e\u0301", "ss", "ff"]
     pairs = set(zip(apply(spark, text.name_key, names), (name.strip().casefold() for name in names)))
     assert len(pairs) == len({key for key, _ in pairs}) == len({folded for _, folded in pairs})
 
@@ -34,7 +34,7 @@ def test_title_case_capitalises_after_any_non_letter(spark):
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (text.plain_decimal, {" 12.50 ": 12.5, "+3": 3.0, "-0.5": -0.5, "007": 7.0}),
+        (text.plain_decimal, {" 12.50\u00a0": 12.5, "+3": 3.0, "-0.5": -0.5, "007": 7.0}),
         (text.plain_decimal, dict.fromkeys(["12,5", "7d", "NaN", "1e3", ".5", "5.", "-", "", "1 2", "١٢", None])),
         (text.whole_part, {"2025.9": 2025, "-3.2": -3, "99999999999": None, "x": None}),
         (text.digits_as_int, {"2024": 2024, "+1": None, "20.0": None, "2024\n": None, "99999999999": None}),
