@@ -68,8 +68,8 @@ def repair(shapes: DataFrame) -> DataFrame:
 def shape_centroids(shapes: DataFrame, *keep: str) -> DataFrame:
     """The area-weighted centroid and the ``surface`` of each well-formed shape with a positive one, beside ``keep``.
 
-    The shoelace sums are measured from each ring's least vertex. That avoids cancellation, and gives equal rings
-    equal centroids wherever they start.
+    The shoelace sums are measured from each ring's least vertex, and rings are added up in sorted order. That avoids
+    cancellation, and gives equal outlines the same centroid to the last bit, so that they tie as neighbours.
     """
     is_closed = " AND ".join(f"get(ring[0], {axis}) = get(element_at(ring, -1), {axis})" for axis in (0, 1))
     steps = f"if(size(ring) >= {MIN_RING_VERTICES} AND {is_closed}, sequence(1, size(ring) - 1), NULL)"
@@ -95,13 +95,15 @@ def shape_centroids(shapes: DataFrame, *keep: str) -> DataFrame:
         F.expr("min(x0) + try_divide(sum((x1 + x2) * swept), 3 * sum(swept)) AS x"),
         F.expr("min(y0) + try_divide(sum((y1 + y2) * swept), 3 * sum(swept)) AS y"),
     )
-    measured = rings.groupBy("shape_id", *keep).agg(
-        F.expr("try_divide(sum(weight * x), sum(weight)) AS centroid_x"),
-        F.expr("try_divide(sum(weight * y), sum(weight)) AS centroid_y"),
-        F.expr("sum(weight) AS surface"),
-        F.expr("min(abs(weight)) AS smallest_ring"),
+    total = "aggregate(rings, 0d, (so_far, ring) -> so_far + ring.weight * {})".format
+    measured = (
+        rings.groupBy("shape_id", *keep)
+        .agg(F.expr("sort_array(collect_list(struct(weight, x, y))) AS rings"), F.expr("min(abs(weight)) AS smallest"))
+        .where(F.col("smallest") >= MIN_RING_AREA)
+        .withColumn("surface", F.expr(total(1)))
     )
-    return measured.where((finite("surface") > 0) & (F.col("smallest_ring") >= MIN_RING_AREA)).drop("smallest_ring")
+    centroid = (f"{total(f'ring.{axis}')} / surface AS centroid_{axis}" for axis in "xy")
+    return measured.where(finite("surface") > 0).selectExpr("shape_id", *keep, *centroid, "surface")
 
 
 def locate_areas(shapes: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ WITH rings AS (
     WHERE defect IS NULL AND area IS NOT NULL
     GROUP BY area, shape_id, polygon_no, ring_no, x0, y0
 )
-SELECT area, shape_id, sum(weight * x) / sum(weight) AS centroid_x, sum(weight * y) / sum(weight) AS centroid_y,
-       sum(weight) AS surface
+SELECT area, shape_id, sum(weight * x ORDER BY weight, x) / sum(weight ORDER BY weight) AS centroid_x,
+       sum(weight * y ORDER BY weight, y) / sum(weight ORDER BY weight) AS centroid_y, sum(weight) AS surface
 FROM rings
 GROUP BY area, shape_id
 HAVING surface > 0

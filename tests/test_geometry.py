@@ -128,6 +128,13 @@ def test_an_area_is_located_by_its_first_usable_shape(spark):
     assert_same_rows(geometry.locate_areas(shapes(spark, named)), expected)
 
 
+def test_copies_of_an_archipelago_have_exactly_the_same_centroid(spark):
+    generator = np.random.default_rng(6)
+    islands = [[square(*generator.random(3))] for _ in range(9)]
+    copies = [(f"copy {number}", [islands[i] for i in generator.permutation(9)]) for number in range(20)]
+    assert geometry.locate_areas(shapes(spark, copies)).select("centroid_x", "centroid_y").distinct().count() == 1
+
+
 def test_simplified_boundaries_match_the_plain_algorithm(spark, small_dir, out_dir):
     valid = {row["shape_id"] for row in records(stated(small_dir, "geometry_validity")) if row["is_valid"]}
     expected = []
