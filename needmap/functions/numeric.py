@@ -44,3 +44,12 @@ def sample_skewness(value: str) -> Column:
     """Aggregate: skewness adjusted for sample size; null under three values or for a constant."""
     n = F.count(value).cast("double")
     return F.when((n > 2) & varies(value), F.skewness(value) * F.try_divide(F.sqrt(n * (n - 1)), n - 2))
+
+
+def estimated_distinct(value: str) -> Column:
+    """Aggregate: a HyperLogLog count with a standard error of 0.8% that depends only on the set of values.
+
+    A sketch that was never merged estimates from the order of its updates. Merging it with itself rules that out.
+    """
+    sketch = F.hll_sketch_agg(value, 14)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

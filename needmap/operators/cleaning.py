@@ -16,16 +16,20 @@ from needmap.session import local_table
 OBSERVATION = ["dataset", "area", "ref_year", "reading", "category"]
 
 
-def collapse_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per distinct observation, with the ``row_id`` of its first line and its ``n_lines``.
+def resolve_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each distinct line with its ``area``, null if unknown, its ``reading``, its first ``row_id`` and ``n_lines``.
 
-    Lines with an unknown name are counted under a null area. Lines that read the same are merged before names are
-    looked up, so an area that every office repeats does not weigh on the join.
+    Equal lines are merged before names are looked up, so an area that every office repeats does not weigh on the join.
     """
     written = lines.groupBy("dataset", "area_name", "ref_year", "raw_value", "category").agg(
         F.min("row_id").alias("row_id"), F.count("*").alias("n_lines")
     )
-    resolved = with_area(written, dictionary).withColumn("reading", plain_decimal("raw_value"))
+    return with_area(written, dictionary).withColumn("reading", plain_decimal("raw_value"))
+
+
+def collapse_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per distinct observation, with its first ``row_id`` and ``n_lines``. Unknown names have a null area."""
+    resolved = resolve_lines(lines, dictionary)
     return resolved.groupBy(OBSERVATION).agg(F.min("row_id").alias("row_id"), F.sum("n_lines").alias("n_lines"))
 
 

@@ -32,12 +32,18 @@ def stack(
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but ``value`` is computed once per row.
 
-    Catalyst copies a projected expression into every filter on it, which would parse a document again for each
-    condition. It does not look through a generator.
+    Catalyst copies a projected expression into every filter on it, which would parse a document or work out a score
+    again for each condition. It does not look through a generator.
     """
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def with_all_computed(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """``with_computed`` for several columns at once, none of which may read a column that is replaced."""
+    computed = F.struct(*(value.alias(name) for name, value in values.items()))
+    return df.drop(*values).select("*", F.inline(F.array(computed)))
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which one key may be hot, to a ``dimension`` of any size.
 

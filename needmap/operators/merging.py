@@ -21,33 +21,46 @@ def newest_first() -> Column:
 
 
 def preferred_lines(lines: DataFrame, dictionary: DataFrame, preference: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Per dataset and spelling of an area, the dated ``line`` with the least ``preference``, then ``row_id``.
+    """As a clean observation, each dataset's dated line with the least ``preference``, then ``row_id``, per spelling.
 
     Choosing per spelling comes first, which leaves few rows to look up however often a name occurs.
     """
     line = F.struct(preference.alias("preference"), "row_id", "ref_year", "raw_value", "category")
     chosen = lines.where("ref_year IS NOT NULL").groupBy("area_name", "dataset", *by).agg(F.min(line).alias("line"))
-    return with_area(chosen, dictionary).where("area IS NOT NULL").select("area", "dataset", *by, "line")
+    fields = {name: F.col(f"line.{name}") for name in ("row_id", "ref_year", "category")}
+    observations = chosen.withColumns({**fields, "reading": plain_decimal("line.raw_value")}).drop("line")
+    return with_area(observations, dictionary).where("area IS NOT NULL").drop("area_name", "area_code")
 
 
-def pivot_lines(preferred: DataFrame, columns: Sequence[WideColumn], by: Sequence[str] = ()) -> DataFrame:
-    """One row per area, with the reading, year and category of each dataset's most preferred line."""
+def pivot_observations(
+    observations: DataFrame, columns: Sequence[WideColumn], preference: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per area, with the reading, year and category of each dataset's most preferred dated observation."""
+    line = F.struct(preference.alias("preference"), "row_id", "ref_year", "reading", "category")
+    dated = observations.withColumn("line", F.when(F.isnotnull("ref_year"), line))
     picks = (F.min(F.when(F.col("dataset") == item.dataset, F.col("line"))).alias(item.name) for item in columns)
-    fields = []
-    for item in columns:
-        fields.append(plain_decimal(f"{item.name}.raw_value").alias(item.name))
-        if item.category:
-            fields.append(F.col(f"{item.name}.category").alias(item.category))
-        fields.append(F.col(f"{item.name}.ref_year").alias(item.year))
-    return preferred.groupBy("area", *by).agg(*picks).select("area", *by, *fields)
+    fields = (
+        f"{item.name}.{source} AS {name}"
+        for item in columns
+        for source, name in (("reading", item.name), ("category", item.category), ("ref_year", item.year))
+        if name
+    )
+    return dated.groupBy("area", *by).agg(*picks).selectExpr("area", *by, *fields)
+
+
+def merge_observations(
+    observations: DataFrame, areas: DataFrame, columns: Sequence[WideColumn] = WIDE_COLUMNS
+) -> DataFrame:
+    """A row for each of ``areas`` with every dataset's most recent value, even if blank, and ``in_range``."""
+    wide = pivot_observations(union_all([observations, areas.select("area")]), columns, newest_first())
+    return wide.withColumn("in_range", is_in_range(columns))
 
 
 def merge_latest(
     lines: DataFrame, dictionary: DataFrame, areas: DataFrame, columns: Sequence[WideColumn] = WIDE_COLUMNS
 ) -> DataFrame:
-    """A row for each of ``areas`` with every dataset's most recent value, even if blank, and ``in_range``."""
-    latest = preferred_lines(_of_datasets(lines, columns), dictionary, newest_first())
-    return pivot_lines(union_all([latest, areas.select("area")]), columns).withColumn("in_range", is_in_range(columns))
+    """``merge_observations`` straight from raw lines, of which only the most recent are cleaned."""
+    return merge_observations(preferred_lines(_of_datasets(lines, columns), dictionary, newest_first()), areas, columns)
 
 
 def plausible_panel(
@@ -55,7 +68,8 @@ def plausible_panel(
 ) -> DataFrame:
     """The wide-table columns ``names`` per area and ``by``. A chosen reading that is out of range counts as missing."""
     columns = [column for column in WIDE_COLUMNS if column.name in names]
-    panel = pivot_lines(preferred_lines(_of_datasets(lines, columns), dictionary, preference, by), columns, by)
+    preferred = preferred_lines(_of_datasets(lines, columns), dictionary, preference, by)
+    panel = pivot_observations(preferred, columns, preference, by)
     values = (
         F.when(F.col(item.name).between(item.low, item.high), F.col(item.name)).alias(item.name) for item in columns
     )

@@ -52,26 +52,28 @@ def permutation_tests(
         pairs = lookup(pairs, at_end, [end], "inner").drop(end)
     pairs = materialize(pairs)
     n_pairs, *observed = pairs.selectExpr(
-        "count(*)", *(f"struct(count({name}), sum({name}), sum({name} * area_z * neighbour_z))" for name in weights)
+        "count(*)", *(f"struct(sum({name}), sum({name} * area_z * neighbour_z))" for name in weights)
     ).collect()[0]
     shuffled = None
     if n_pairs and field.sum_squares:
         shuffled = _shuffled_sums(numbered, _link_blocks(pairs, weights, n, n_pairs), n, permutations, seed)
 
     results = {}
-    for row, (name, (n_links, total_weight, cross)) in enumerate(zip(weights, observed)):
+    for row, (name, (total_weight, cross)) in enumerate(zip(weights, observed)):
         n_linked = round(total_weight or 0)
         results[name] = {"n_areas": n, "n_islands": n - n_linked, "n_permutations": permutations}
-        if shuffled is not None and 0 < n_links < n * (n - 1):
+        if shuffled is not None and n_linked:
             scale = n / n_linked / field.sum_squares
             results[name] |= _compare(cross * scale, shuffled[row] * scale)
     return results
 
 
 def _compare(statistic: float, shuffled: np.ndarray) -> dict[str, Any]:
+    if shuffled.std() <= TIE_TOLERANCE:
+        return {"moran_i": statistic}
     at_least = int(np.sum(shuffled >= statistic - TIE_TOLERANCE))
     p_value = (min(at_least, len(shuffled) - at_least) + 1) / (len(shuffled) + 1)
-    z_score = float((statistic - shuffled.mean()) / shuffled.std()) if shuffled.std() > TIE_TOLERANCE else None
+    z_score = float((statistic - shuffled.mean()) / shuffled.std())
     return {"moran_i": statistic, "p_value": p_value, "z_score": z_score, "significant": p_value < SIGNIFICANCE}
 
 

@@ -136,7 +136,7 @@ def audit_table(df: DataFrame, contract: TableContract) -> TableAudit:
     columns = {name: ColumnAudit(*found) for name, found in zip(present, counts)}
 
     violations = [f"column {name} is missing" for name in contract.columns if name not in types]
-    if not n_rows and not violations:
+    if not n_rows and not violations and contract.expected_rows is None:
         violations.append("the table has no rows")
     if contract.expected_rows not in (None, n_rows):
         violations.append(f"expected {contract.expected_rows} rows, found {n_rows}")

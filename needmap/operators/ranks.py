@@ -65,7 +65,7 @@ def with_position(df: DataFrame, name: str, order: str, *tiebreak: str) -> DataF
     (layout,) = run_searches(as_series(df, [order]), [(0, _bucket_search(df))])
     laid_out = df.withColumn("_layout", literal(layout or [[], []], _LAYOUT_TYPE))
     bucketed = with_bucket(laid_out, "_bucket", order, "_layout[0]", len(layout[0]) if layout else 0)
-    shifted = bucketed.select(*df.columns, F.expr("bigint(_layout[1][_bucket - 1]) AS _before"))
+    shifted = bucketed.select(*df.columns, F.expr("bigint(get(_layout[1], _bucket - 1)) AS _before"))
     within = F.row_number().over(Window.partitionBy("_before").orderBy(order, *tiebreak))
     return shifted.select(*df.columns, (F.col("_before") + within - 1).alias(name))
 

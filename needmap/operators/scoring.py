@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from needmap.errors import FitError, SpecificationError
 from needmap.functions.numeric import add_up, finite
 from needmap.kernels.components import first_component
-from needmap.operators.frames import lookup
+from needmap.operators.frames import lookup, with_all_computed, with_computed
 from needmap.specs import Dimension, IndexSpec, Indicator
 
 
@@ -120,7 +120,7 @@ class IndexFit:
         """Add a column per dimension, ``score`` and ``data_completeness``."""
         measured = df.withColumns({item.name: self.dimension(item) for item in spec.dimensions})
         score = weighted_score([F.col(name) for name in spec.names], spec.weights)
-        return measured.withColumns({"score": score, "data_completeness": completeness(spec.names)})
+        return with_computed(measured, "score", score).withColumn("data_completeness", completeness(spec.names))
 
     def with_scores(self, df: DataFrame, specs: Mapping[str, IndexSpec]) -> DataFrame:
         """Add one score column per entry of ``specs``. Dimensions that they share are computed once."""
@@ -130,7 +130,7 @@ class IndexFit:
             for name, spec in specs.items()
         }
         measured = df.withColumns({name: self.dimension(item) for name, item in distinct.items()})
-        return measured.withColumns(scores).drop(*distinct)
+        return with_all_computed(measured, scores).drop(*distinct)
 
     def to_record(self) -> dict[str, Any]:
         return asdict(self)
@@ -200,7 +200,7 @@ def score_within_groups(df: DataFrame, spec: IndexSpec, by: Sequence[str]) -> Da
         for name, value in values.items()
     }
     measured = lookup(df, extents, by, "inner").withColumns(scaled).drop(*(f"_{name}" for name in values))
-    return measured.withColumn("score", weighted_score([F.col(name) for name in values], spec.weights))
+    return with_computed(measured, "score", weighted_score([F.col(name) for name in values], spec.weights))
 
 
 def _fit_name(dimension: Dimension) -> str:

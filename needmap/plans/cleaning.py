@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needmap.errors import MissingInputError
+from needmap.functions.numeric import estimated_distinct
 from needmap.functions.text import plain_decimal
 from needmap.operators import cleaning, merging, names, provenance, quality
-from needmap.operators.frames import lookup
+from needmap.operators.frames import greatest_row, lookup
 from needmap.operators.provenance import FILE_SERIES
 from needmap.plans.inputs import RawData
 from needmap.session import concurrently, local_table, materialize
@@ -116,28 +118,29 @@ def missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each indicator dataset, the official areas that its current files do not cover."""
     raw = RawData(spark, data_dir)
     covered = names.with_area(raw.current_lines.select("dataset", "area_name").distinct(), raw.dictionary)
-    return cleaning.uncovered_areas(covered, raw.areas, _indicator_datasets(raw))
+    return cleaning.uncovered_areas(covered, raw.areas, raw.indicator_datasets())
 
 
 def missing_data_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report for each dataset what cleaning dropped, what conflicts, and which areas and years it covers."""
-    return publish_missing_data(Workspace(spark, out_dir), RawData(spark, data_dir))
+    raw = RawData(spark, data_dir)
+    return publish_missing_data(Workspace(spark, out_dir), *raw.clean(), raw.indicator_datasets())
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each area's most recent line in each dataset, with the ``row_id`` that traces a wide-table value to it."""
     raw = RawData(spark, data_dir)
     lines = merging.preferred_lines(raw.current_lines, raw.dictionary, merging.newest_first())
-    latest = lines.groupBy("area", "dataset").agg(F.min("line").alias("line"))
-    reading = plain_decimal("line.raw_value").alias("reading")
-    return latest.select("dataset", "area", "line.row_id", "line.ref_year", reading, "line.category")
+    latest = greatest_row(lines, ["area", "dataset"], F.expr("struct(ref_year, ~row_id)"))
+    return latest.select("dataset", "area", "row_id", "ref_year", "reading", "category")
 
 
 def merge_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, expected_rows: int | None = None
 ) -> DataFrame:
     """Build the wide table: one row per area with each indicator's most recent value and that value's own year."""
-    return publish_wide_table(Workspace(spark, out_dir), RawData(spark, data_dir), expected_rows=expected_rows)
+    raw = RawData(spark, data_dir)
+    return publish_wide_table(Workspace(spark, out_dir), raw.merged, raw.areas, expected_rows=expected_rows)
 
 
 def wide_table_check(
@@ -173,24 +176,14 @@ def approx_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawData(spark, data_dir)
     dated = raw.lines.where("ref_year IS NOT NULL")
     resolved = names.with_area(dated.groupBy("dataset", "ref_year", "area_name").count(), raw.dictionary)
-    return (
-        resolved.where("area IS NOT NULL")
-        .groupBy("dataset", "ref_year")
-        .agg(
-            F.sum("count").alias("n_lines"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("area_code", 14)).alias("approx_areas"),
-        )
-    )
+    totals = [F.sum("count").alias("n_lines"), estimated_distinct("area").alias("approx_areas")]
+    return resolved.where("area IS NOT NULL").groupBy("dataset", "ref_year").agg(*totals)
 
 
-def publish_missing_data(workspace: Workspace, raw: RawData, tag: str = "") -> DataFrame:
+def publish_missing_data(
+    workspace: Workspace, collapsed: DataFrame, areas: DataFrame, datasets: Sequence[str], tag: str = ""
+) -> DataFrame:
     """Publish ``reports/missing_data``, with ``reports/missing_areas`` and ``reports/conflicting_keys`` beside it."""
-    collapsed, areas, datasets = concurrently(
-        raw.spark,
-        lambda: materialize(cleaning.collapse_lines(raw.current_lines, raw.dictionary)),
-        lambda: materialize(raw.areas),
-        lambda: _indicator_datasets(raw),
-    )
     observations = cleaning.known_observations(collapsed)
 
     def summarize() -> DataFrame:
@@ -198,7 +191,7 @@ def publish_missing_data(workspace: Workspace, raw: RawData, tag: str = "") -> D
         return materialize(cleaning.coverage_report(collapsed, clashes, areas.count(), datasets))
 
     report, _ = concurrently(
-        raw.spark,
+        workspace.spark,
         summarize,
         lambda: workspace.publish("reports/missing_areas", cleaning.uncovered_areas(observations, areas, datasets)),
     )
@@ -207,21 +200,21 @@ def publish_missing_data(workspace: Workspace, raw: RawData, tag: str = "") -> D
 
 
 def publish_wide_table(
-    workspace: Workspace, raw: RawData, tag: str = "", expected_rows: int | None = None
+    workspace: Workspace, rows: DataFrame, areas: DataFrame, tag: str = "", expected_rows: int | None = None
 ) -> DataFrame:
-    """Check the merged rows, publish the plausible ones as ``wide_table``, and return them all.
+    """Check the merged ``rows``, publish the plausible ones as ``wide_table``, and return them all.
 
     Out-of-range rows go to ``quarantine/wide_table`` and null counts to ``reports/wide_table``. There must be one row
     per official area, or ``expected_rows``; otherwise nothing is written.
     """
-    merged, n_areas = concurrently(raw.spark, lambda: materialize(raw.merged), raw.areas.count)
+    merged, n_areas = concurrently(workspace.spark, lambda: materialize(rows), areas.count)
     contract = quality.wide_table_contract(n_areas if expected_rows is None else expected_rows)
     audit = quality.audit_table(merged, replace(contract, ranges={}))
     audit.require_valid("merged table")
     null_counts = {name: found.n_missing for name, found in audit.columns.items()}
     with workspace.new_version(WIDE_TABLE, tag) as folder:
         concurrently(
-            raw.spark,
+            workspace.spark,
             lambda: merged.where("in_range").drop("in_range").write.parquet(folder),
             lambda: workspace.publish("quarantine/wide_table", merged.where("NOT in_range")),
             lambda: workspace.publish_record(
@@ -229,7 +222,3 @@ def publish_wide_table(
             ),
         )
     return merged
-
-
-def _indicator_datasets(raw: RawData) -> list[str]:
-    return provenance.dataset_names(raw.table("dataset_specs").where("value_column IS NOT NULL"))

@@ -8,11 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needmap.operators.cleaning import collapse_lines
 from needmap.operators.frames import lookup
 from needmap.operators.merging import merge_latest
 from needmap.operators.names import name_dictionary, name_variants, official_areas
-from needmap.operators.provenance import current_entries, current_lines
+from needmap.operators.provenance import current_entries, current_lines, dataset_names
 from needmap.operators.scoring import fit_index, score_index
+from needmap.session import concurrently, materialize
 from needmap.sources.archive import ARCHIVED_SOURCE, Archive
 from needmap.sources.tables import digest, fingerprint, read_spread, read_table, read_wide_table
 from needmap.specs import PRIMARY_INDEX, IndexSpec
@@ -71,6 +73,14 @@ class RawData:
         """The wide table of the current files, out-of-range rows included."""
         return merge_latest(self.current_lines, self.dictionary, self.areas)
 
+    def clean(self) -> list[DataFrame]:
+        """The collapsed current lines and the official areas, both materialised."""
+        collapsed = collapse_lines(self.current_lines, self.dictionary)
+        return concurrently(self.spark, lambda: materialize(collapsed), lambda: materialize(self.areas))
+
+    def indicator_datasets(self) -> list[str]:
+        return dataset_names(self.table("dataset_specs").where("value_column IS NOT NULL"))
+
 
 def scored_areas(spark: SparkSession, data_dir: str, spec: IndexSpec = PRIMARY_INDEX) -> DataFrame:
     """The wide table with its dimensions and ``score``."""

@@ -88,9 +88,14 @@ def queen_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return links
 
 
-def spatial_join_check(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """List every reason why ranked areas and outlines do not join into a complete, valid spatial dataset."""
+def spatial_join_check(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, expected_areas: int | None = None
+) -> DataFrame:
+    """List every reason why ranked areas and outlines do not join into a complete, valid spatial dataset.
+
+    ``strict`` fails with them, or if the areas do not number ``expected_areas``.
+    """
     scored, checked = area_scores(spark, data_dir), geometry.with_defect(read_shapes(spark, data_dir))
     if strict:
-        mapping.join_strictly(scored, checked)
+        mapping.join_strictly(scored, checked, expected_areas)
     return mapping.join_problems(scored, checked).select("area", F.explode("problems").alias("problem"), "n_shapes")

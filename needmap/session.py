@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -56,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
                 raise SpecificationError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="needmap-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if in_use is None:
+        if in_use is None or urlparse(folder).path.strip("./") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -10,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from needmap.plans import sql
+from needmap.session import local_table
 from needmap.sources.tables import SCHEMAS, table_path
 
 
@@ -42,6 +44,21 @@ def write_inputs(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     return str(folder / "inputs")
 
 
+def ring(*coordinates: float) -> list[list[float]]:
+    """A closed ring through the points x0, y0, x1, y1, ..."""
+    corners = [[float(x), float(y)] for x, y in zip(coordinates[::2], coordinates[1::2])]
+    return [*corners, corners[0]]
+
+
+def square(x: float, y: float, side: float) -> list[list[float]]:
+    return ring(x, y, x + side, y, x + side, y + side, x, y + side)
+
+
+def shapes(spark: SparkSession, named: Iterable[tuple[str | None, list | None]]) -> DataFrame:
+    rows = [(number, name, None, outline) for number, (name, outline) in enumerate(named)]
+    return local_table(spark, rows, SCHEMAS["area_shapes"])
+
+
 @cache
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
@@ -60,6 +77,12 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFram
     assert len(left) == len(right)
 
 
+def assert_within_sampling_error(found: Sequence[float], limits: np.ndarray) -> None:
+    """Nearly all p-values from 999 draws must lie within four standard errors of their limits."""
+    allowed = 0.005 + 4 * np.sqrt(limits * (2 - limits) / 999)
+    assert np.mean(np.abs(np.array(found) - limits) <= allowed) >= 0.99
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

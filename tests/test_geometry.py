@@ -8,25 +8,9 @@ import pytest
 from needmap.kernels.untangle import untangle
 from needmap.operators import geometry
 from needmap.plans import outlines
-from needmap.session import local_table
-from needmap.sources.tables import SCHEMAS
 from needmap.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, records, stated
-
-
-def ring(*coordinates):
-    corners = [[float(x), float(y)] for x, y in zip(coordinates[::2], coordinates[1::2])]
-    return [*corners, corners[0]]
-
-
-def square(x, y, side):
-    return ring(x, y, x + side, y, x + side, y + side, x, y + side)
-
-
-def shapes(spark, named):
-    rows = [(number, name, None, outline) for number, (name, outline) in enumerate(named)]
-    return local_table(spark, rows, SCHEMAS["area_shapes"])
+from tests.support import assert_same_rows, input_rows, records, ring, shapes, square, stated
 
 
 def winding(points, corners):

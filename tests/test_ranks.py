@@ -65,3 +65,4 @@ def test_positions_are_dense_and_ordered(spark):
     table = local_table(spark, enumerate(orders), "area bigint, sequence bigint")
     numbered = with_position(table, "position", "sequence", "area").orderBy("sequence", "area")
     assert [row.position for row in numbered.collect()] == list(range(len(orders)))
+    assert with_position(table.where("area < 0"), "position", "sequence").collect() == []

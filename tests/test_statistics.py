@@ -5,6 +5,7 @@ import math
 import pytest
 
 from needmap.errors import ValidationError
+from needmap.functions.numeric import estimated_distinct
 from needmap.operators import regions, stability, statistics
 from needmap.session import local_table
 from tests.support import assert_same_rows, records
@@ -64,6 +65,13 @@ def test_no_outliers_without_a_usable_line(spark, rows):
     assert statistics.regression_outliers(pairs(spark, rows), "score", "rate").count() == 0
 
 
+def test_distinct_estimates_ignore_repeats_order_and_partitioning(spark):
+    layouts = [spark.range(0, 30_000, 1, 1), spark.range(89_999, -1, -1, 1), spark.range(0, 60_000, 1, 7)]
+    tables = (table.selectExpr("string(id % 30000) AS name") for table in layouts)
+    (estimate,) = {table.agg(estimated_distinct("name")).first()[0] for table in tables}
+    assert estimate == pytest.approx(30_000, rel=0.03)
+
+
 def test_a_value_on_a_fence_is_no_outlier(spark):
     table = pairs(spark, [(0.0, rate) for rate in (-0.3, -0.2, 0.1, 0.1, 0.2, 0.3, 0.3, 0.6, 0.7)])
     assert_same_rows(
