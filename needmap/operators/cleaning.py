@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.text import plain_decimal
+from needmap.operators.datasets import for_each_dataset
 from needmap.operators.frames import union_all
 from needmap.operators.names import with_area
-from needmap.operators.provenance import for_each_dataset
 from needmap.session import local_table
 
 OBSERVATION = ["dataset", "area", "ref_year", "reading", "category"]

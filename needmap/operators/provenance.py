@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needmap.errors import MissingInputError, SpecificationError
-from needmap.operators.frames import greatest_row, literal, lookup
+from needmap.errors import MissingInputError
+from needmap.operators.datasets import Datasets, for_each_dataset
+from needmap.operators.frames import greatest_row, lookup
 
 FILE_SERIES = ["office_id", "dataset"]
-# Specifications are configuration, not data. This bound is what allows reading their names into the application.
-MAX_DATASETS = 10_000
 
 
 def current_entries(manifest: DataFrame) -> DataFrame:
@@ -41,17 +39,6 @@ def require_current(manifest: DataFrame, dataset: str, version: str | None = Non
     return entries
 
 
-def dataset_names(specs: DataFrame) -> list[str]:
-    names = [row.dataset for row in specs.select("dataset").limit(MAX_DATASETS + 1).collect()]
-    if len(names) > MAX_DATASETS:
-        raise SpecificationError(f"more than {MAX_DATASETS} datasets are configured")
-    return sorted(names)
-
-
-def for_each_dataset(df: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    return df.withColumn("dataset", F.explode(literal(list(datasets), "array<string>")))
-
-
 def checksum(df: DataFrame) -> tuple[int, str]:
     """The number of rows and a SHA-256 of their content that does not depend on row order or partitioning.
 
@@ -63,10 +50,11 @@ def checksum(df: DataFrame) -> tuple[int, str]:
     return n_rows, hashlib.sha256(repr((df.dtypes, n_rows, totals)).encode()).hexdigest()
 
 
-def inventory(manifest: DataFrame, specs: DataFrame) -> DataFrame:
+def inventory(manifest: DataFrame, specs: Datasets) -> DataFrame:
     """Every configured dataset of every office in the manifest, with its current file if it has one."""
     entries = current_entries(manifest).withColumnRenamed("source_name", "logged_source")
-    expected = for_each_dataset(manifest.select("office_id").distinct(), dataset_names(specs)).join(specs, "dataset")
+    pairs = for_each_dataset(manifest.select("office_id").distinct(), specs.names)
+    expected = specs.attach(pairs, "display_name", "unit", "source_name", "required_columns")
     return expected.join(entries, FILE_SERIES, "left").selectExpr(
         "office_id",
         "dataset",

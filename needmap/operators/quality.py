@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from needmap.errors import ValidationError
 from needmap.functions.numeric import outside
 from needmap.functions.text import is_blank, plain_decimal
+from needmap.operators.datasets import Datasets
 from needmap.operators.frames import lookup
 from needmap.specs import WIDE_COLUMNS, WideColumn
 
@@ -67,18 +68,17 @@ def broken_rules() -> Column:
     return F.array_compact(F.array(*findings))
 
 
-def check_files(entries: DataFrame, lines: DataFrame, specs: DataFrame) -> DataFrame:
+def check_files(entries: DataFrame, lines: DataFrame, specs: Datasets) -> DataFrame:
     """Add ``broken_rules`` to manifest ``entries``; null where the dataset has no indicator contract."""
-    contracts = specs.where("value_column IS NOT NULL").select("dataset", "value_column", *FILE_BOUNDS, *LINE_BOUNDS)
     logged = lookup(lines.drop("dataset"), entries.select("entry_id", "dataset"), ["entry_id"], "inner")
     counts = (
-        logged.join(contracts, "dataset")
+        specs.indicators.attach(logged, *LINE_BOUNDS)
         .withColumn("reading", plain_decimal("raw_value"))
         .withColumn("non_numeric", F.isnull("reading") & ~is_blank("raw_value"))
         .groupBy("entry_id")
         .agg(*offence_counts("area_name"))
     )
-    judged = entries.join(contracts, "dataset", "left").join(counts, "entry_id", "left")
+    judged = specs.attach(entries, "value_column", *FILE_BOUNDS, how="left").join(counts, "entry_id", "left")
     return judged.select(*entries.columns, F.when(F.isnotnull("value_column"), broken_rules()).alias("broken_rules"))
 
 

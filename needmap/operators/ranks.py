@@ -23,6 +23,8 @@ from needmap.session import task_count
 
 # Buckets are hashed to tasks, so several per task even out the load.
 BUCKETS_PER_TASK = 4
+# The bucket edges enter the plan as constants. This bounds them; a larger bucket's sort spills like any other.
+MAX_BUCKETS = 16_384
 _LAYOUT_TYPE = "array<array<double>>"
 
 
@@ -71,7 +73,7 @@ def with_position(df: DataFrame, name: str, order: str, *tiebreak: str) -> DataF
 
 
 def _bucket_count(df: DataFrame) -> int:
-    return BUCKETS_PER_TASK * task_count(df.sparkSession)
+    return min(MAX_BUCKETS, BUCKETS_PER_TASK * task_count(df.sparkSession))
 
 
 def _bucket_search(df: DataFrame) -> partial:

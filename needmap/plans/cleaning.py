@@ -57,7 +57,7 @@ def contract_violations(spark: SparkSession, data_dir: str, *, strict: bool = Fa
     """List every rule of its data contract that a logged indicator file breaks; ``strict`` fails with all of them."""
     raw = RawData(spark, data_dir)
     entries = raw.manifest.select("entry_id", "dataset")
-    checked = quality.check_files(entries, raw.lines, raw.table("dataset_specs"))
+    checked = quality.check_files(entries, raw.lines, raw.datasets)
     if strict:
         quality.require_none(checked.where(F.array_size("broken_rules") > 0), "files that break their contract")
     return checked.select("*", F.inline("broken_rules")).select("entry_id", "rule_name", "dataset", "observed")
@@ -75,7 +75,7 @@ def revalidate_current_files(
     manifest = raw.manifest.where("dataset != 'boundaries'").select(*FILE_SERIES, "entry_id", "file_path")
     entries = provenance.current_entries(manifest)
     files = materialize(
-        quality.check_files(entries, raw.lines, raw.table("dataset_specs")).selectExpr(
+        quality.check_files(entries, raw.lines, raw.datasets).selectExpr(
             *entries.columns,
             "CASE WHEN broken_rules IS NULL THEN 'no_contract' WHEN size(broken_rules) > 0 THEN 'failed' "
             "ELSE 'passed' END AS outcome",
@@ -118,13 +118,13 @@ def missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each indicator dataset, the official areas that its current files do not cover."""
     raw = RawData(spark, data_dir)
     covered = names.with_area(raw.current_lines.select("dataset", "area_name").distinct(), raw.dictionary)
-    return cleaning.uncovered_areas(covered, raw.areas, raw.indicator_datasets())
+    return cleaning.uncovered_areas(covered, raw.areas, raw.datasets.indicators.names)
 
 
 def missing_data_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report for each dataset what cleaning dropped, what conflicts, and which areas and years it covers."""
     raw = RawData(spark, data_dir)
-    return publish_missing_data(Workspace(spark, out_dir), *raw.clean(), raw.indicator_datasets())
+    return publish_missing_data(Workspace(spark, out_dir), *raw.clean(), raw.datasets.indicators.names)
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from needmap.functions.labels import first_label
 from needmap.session import materialize
 from needmap.sources import exports, geojson, replies, sheets
-from needmap.sources.tables import read_spread, read_table
+from needmap.sources.tables import read_datasets, read_spread, read_table
 from needmap.sources.workspace import Workspace
 
 
@@ -27,7 +27,7 @@ def response_status_split(spark: SparkSession, data_dir: str, out_dir: str | Non
 def decode_stat_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every accepted cube into rows of area, year and value for its dataset's configured series."""
     responses = read_table(spark, data_dir, "api_responses")
-    cells = replies.decode_cubes(responses, read_table(spark, data_dir, "dataset_specs"))
+    cells = replies.decode_cubes(responses, read_datasets(spark, data_dir))
     return cells.select(
         "response_id", "area_no", "period_id", "office_id", "dataset", "area_name", "ref_year", "reading", "non_numeric"
     )
@@ -77,7 +77,7 @@ def flatten_json_records(spark: SparkSession, data_dir: str, out_dir: str | None
 def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each export can be loaded and has its dataset's required columns and some records."""
     files = read_spread(spark, data_dir, "export_files")
-    return exports.check_schemas(files, read_table(spark, data_dir, "dataset_specs"))
+    return exports.check_schemas(files, read_datasets(spark, data_dir))
 
 
 def unpivot_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:

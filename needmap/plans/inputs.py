@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needmap.operators.cleaning import collapse_lines
+from needmap.operators.datasets import Datasets
 from needmap.operators.frames import lookup
 from needmap.operators.merging import merge_latest
 from needmap.operators.names import name_dictionary, name_variants, official_areas
-from needmap.operators.provenance import current_entries, current_lines, dataset_names
+from needmap.operators.provenance import current_entries, current_lines
 from needmap.operators.scoring import fit_index, score_index
 from needmap.session import concurrently, materialize
 from needmap.sources.archive import ARCHIVED_SOURCE, Archive
-from needmap.sources.tables import digest, fingerprint, read_spread, read_table, read_wide_table
+from needmap.sources.tables import digest, fingerprint, read_datasets, read_spread, read_table, read_wide_table
 from needmap.specs import PRIMARY_INDEX, IndexSpec
 
 RAW_TABLES = ("indicator_rows", "manifest_entries", "area_list", "area_aliases")
@@ -41,6 +42,10 @@ class RawData:
         n_appends = self.archive and self.archive.manifest.n_appends
         return digest(fingerprint(self.spark, self.data_dir, *RAW_TABLES, *other_tables), n_appends)
 
+    @cached_property
+    def datasets(self) -> Datasets:
+        return read_datasets(self.spark, self.data_dir)
+
     @cached_property
     def manifest(self) -> DataFrame:
         return self.archive.manifest.read() if self.archive else self.table("manifest_entries")
@@ -78,9 +83,6 @@ class RawData:
         collapsed = collapse_lines(self.current_lines, self.dictionary)
         return concurrently(self.spark, lambda: materialize(collapsed), lambda: materialize(self.areas))
 
-    def indicator_datasets(self) -> list[str]:
-        return dataset_names(self.table("dataset_specs").where("value_column IS NOT NULL"))
-
 
 def scored_areas(spark: SparkSession, data_dir: str, spec: IndexSpec = PRIMARY_INDEX) -> DataFrame:
     """The wide table with its dimensions and ``score``."""

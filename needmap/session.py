@@ -13,6 +13,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,9 +63,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession) -> str:
+def fresh_folder(spark: SparkSession, purpose: str = "run") -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop file system of ``path``, with the session's credentials. PySpark has no wrapper for it."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -73,6 +83,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_sized(df: DataFrame) -> DataFrame:
+    """``materialize`` as a written table, for the side of a join that is usually small.
+
+    Spark knows the size of a table but not of a checkpoint. Here it can choose to broadcast, within its own limit,
+    before it has shuffled the large side. The table's own new folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    df.write.parquet(folder)
+    file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut work into so that it fills the cluster."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

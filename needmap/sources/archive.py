@@ -20,7 +20,7 @@ from needmap.functions.csv_text import csv_fields, csv_records, unquoted
 from needmap.operators.frames import lookup, with_computed
 from needmap.operators.quality import require_none
 from needmap.operators.ranks import with_position
-from needmap.session import materialize, task_count
+from needmap.session import materialize, materialize_sized, task_count
 from needmap.sources.manifest import Manifest
 from needmap.sources.workspace import Workspace
 
@@ -55,15 +55,17 @@ class Archive:
         """Write those ``tables`` that are not logged yet, and return their manifest entries without ids.
 
         ``tables`` has one row per ``source_id``: the manifest fields that are known beforehand, the ``file_name``,
-        the ``opening``, ``separator`` and ``closing`` text, and ``n_parts``. ``lines`` has ``source_id``, ``line_no``
-        and ``text``. A table too large for one task becomes a folder of parts.
+        the ``opening``, ``separator`` and ``closing`` text, and ``n_parts``. ``lines`` has ``source_id``, ``line_no``,
+        ``text`` and ``part_key``. A table too large for one task becomes a folder of parts, in which the lines of one
+        ``part_key`` stay together and in order.
         """
         dataset = F.regexp_replace("dataset", r"\W", "_")
         path = F.concat_ws("/", F.lit("raw"), dataset, F.lit(stamp.strftime(STAMP_FORMAT)), "file_name")
-        pending = materialize(self.rejected.unlogged(self.manifest.unlogged(tables)).withColumn("file_path", path))
+        unlogged = self.rejected.unlogged(self.manifest.unlogged(tables))
+        pending = materialize_sized(unlogged.withColumn("file_path", path))
         parts = (
             lookup(lines, pending.select("source_id", "n_parts"), ["source_id"], "inner")
-            .groupBy("source_id", F.pmod(F.xxhash64("line_no"), F.col("n_parts")).alias("part"))
+            .groupBy("source_id", F.pmod(F.xxhash64("part_key"), F.col("n_parts")).alias("part"))
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"].alias("texts"))
             .join(pending, "source_id")
             .selectExpr(

@@ -14,6 +14,7 @@ from needmap.functions.csv_text import csv_fields, csv_header, csv_records, unqu
 from needmap.functions.labels import first_label
 from needmap.functions.text import digits_as_int, is_blank, plain_decimal, trimmed
 from needmap.kernels.json_leaves import record_leaves
+from needmap.operators.datasets import Datasets
 from needmap.operators.frames import with_computed
 
 # Lower-case fragments by which the columns of an export are recognised.
@@ -79,9 +80,9 @@ def json_documents(exports: DataFrame) -> DataFrame:
     )
 
 
-def check_schemas(exports: DataFrame, specs: DataFrame) -> DataFrame:
+def check_schemas(exports: DataFrame, specs: Datasets) -> DataFrame:
     """Load each export by its suffix and judge whether it has its dataset's required columns and some records."""
-    files = exports.join(specs.select("dataset", "required_columns"), "dataset", "left")
+    files = specs.attach(exports, "required_columns", how="left")
     files = files.withColumn("document", json_document(F.when(is_json(), F.col("file_text"))))
     files = with_computed(files, "records", F.when(is_csv(), csv_records("file_text")))
     found = F.coalesce(csv_header("records"), F.array_distinct("document.leaves.field_path"), F.array())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from needmap.functions.numeric import finite
 from needmap.functions.outlines import OUTLINE_TYPE
+from needmap.operators.datasets import Datasets
 from needmap.specs import MEASURES
 
 SCHEMAS = {
@@ -48,6 +49,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_datasets(spark: SparkSession, data_dir: str) -> Datasets:
+    return Datasets.of(read_table(spark, data_dir, "dataset_specs"))
+
+
 def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns it really has. A declared schema would pass off an absent column as nulls."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from needmap.errors import MissingInputError, SpecificationError
-from needmap.session import fresh_folder
+from needmap.session import file_system, fresh_folder, hadoop_path
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 _CSV = {
@@ -49,10 +49,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        location = self._hadoop_path(str(root) if root else fresh_folder(spark))
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(location).toString()
+        location = str(root) if root else fresh_folder(spark)
+        self._files = file_system(spark, location)
+        self.root = self._files.makeQualified(hadoop_path(spark, location)).toString()
 
     def versions(self, name: str) -> list[Version]:
         """The published versions of a table, oldest first."""
@@ -99,7 +98,7 @@ class Workspace:
             self.write_record(f"{folder}/{_RECORD}", record)
 
     def read_record(self, name: str) -> Any:
-        stream = self._files.open(self._hadoop_path(f"{self.current(name).path}/{_RECORD}"))
+        stream = self._files.open(hadoop_path(self.spark, f"{self.current(name).path}/{_RECORD}"))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -110,7 +109,7 @@ class Workspace:
 
     def _write_text(self, path: str, text: str) -> None:
         """Write a small new file; an existing one is an error."""
-        stream = self._files.create(self._hadoop_path(path), False)
+        stream = self._files.create(hadoop_path(self.spark, path), False)
         try:
             stream.write(text.encode())
         finally:
@@ -118,7 +117,7 @@ class Workspace:
 
     def _glob(self, name: str, pattern: str) -> list[str]:
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{name}")
-        matches = self._files.globStatus(self._hadoop_path(f"{folder}/{pattern}"))
+        matches = self._files.globStatus(hadoop_path(self.spark, f"{folder}/{pattern}"))
         return [match.getPath().toString() for match in matches or ()]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from needmap.plans import sql
 from needmap.session import local_table
 from needmap.sources.tables import SCHEMAS, table_path
 
+CUBE_SPEC = {"dataset": "poverty", "table_id": "7", "turvar": "1", "turtahun": "0", "top_level_only": True}
+
 
 def records(table: DataFrame | pa.Table) -> list[dict]:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
@@ -44,6 +47,17 @@ def write_inputs(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     return str(folder / "inputs")
 
 
+def responses(endpoint: str, *bodies: object) -> list[tuple]:
+    """Rows of ``api_responses``; a body that is not text is written as JSON."""
+    texts = (body if isinstance(body, str | None) else json.dumps(body) for body in bodies)
+    return [(number, 1, endpoint, "poverty", None, text) for number, text in enumerate(texts)]
+
+
+def exports(*files: tuple[str, str | None]) -> list[tuple]:
+    """Rows of ``export_files`` from pairs of name and text."""
+    return [(number, 1, "poverty", name, None, text) for number, (name, text) in enumerate(files)]
+
+
 def ring(*coordinates: float) -> list[list[float]]:
     """A closed ring through the points x0, y0, x1, y1, ..."""
     corners = [[float(x), float(y)] for x, y in zip(coordinates[::2], coordinates[1::2])]

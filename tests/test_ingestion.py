@@ -11,12 +11,11 @@ from pathlib import Path
 import pytest
 
 from needmap.errors import SpecificationError, ValidationError
-from needmap.operators import intake
 from needmap.plans import decoding, ingestion, releases
+from needmap.sources import intake
 from needmap.sources.manifest import Manifest
 from needmap.sources.workspace import Workspace
-from tests.support import assert_same_rows, input_rows, records, stated, write_inputs
-from tests.test_sources import CUBE_SPEC, exports, responses
+from tests.support import CUBE_SPEC, assert_same_rows, exports, input_rows, records, responses, stated, write_inputs
 
 
 def logged(spark, out_dir):

@@ -14,20 +14,11 @@ from needmap.session import local_table
 from needmap.sources import replies
 from needmap.sources.exports import tidy_records
 from needmap.sources.files import read_text_files
+from needmap.sources.tables import read_datasets, read_table
 from needmap.sources.workspace import Workspace
-from tests.support import assert_same_rows, write_inputs
+from tests.support import CUBE_SPEC, assert_same_rows, exports, responses, write_inputs
 
 BYTE_ORDER_MARK = chr(0xFEFF)
-CUBE_SPEC = {"dataset": "poverty", "table_id": "7", "turvar": "1", "turtahun": "0", "top_level_only": True}
-
-
-def responses(endpoint, *bodies):
-    texts = (body if isinstance(body, str | None) else json.dumps(body) for body in bodies)
-    return [(number, 1, endpoint, "poverty", None, text) for number, text in enumerate(texts)]
-
-
-def exports(*files):
-    return [(number, 1, "poverty", name, None, text) for number, (name, text) in enumerate(files)]
 
 
 def test_only_a_complete_object_with_status_ok_is_accepted(spark, tmp_path, out_dir):
@@ -78,7 +69,7 @@ def test_cubes_are_decoded_by_building_keys(spark, tmp_path, monkeypatch, scanne
         decoding.decode_stat_cubes(spark, data_dir).drop("office_id", "dataset"),
         [(0, 1, 24, "A", 2024, 1.5, False), (0, 1, 25, "A", None, None, False), (0, 4, 24, None, 2024, None, True)],
     )
-    tables = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("api_responses", "dataset_specs")]
+    tables = read_table(spark, data_dir, "api_responses"), read_datasets(spark, data_dir)
     outcomes = replies.cube_candidates(*tables).select("response_id", "outcome").distinct()
     assert_same_rows(outcomes, enumerate(["accepted"] * 5 + ["rejected", "unreadable"]))
 
