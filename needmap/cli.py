@@ -20,6 +20,9 @@ from needmap.session import build_session
 from needmap.sources.workspace import Workspace
 from needmap.specs import IndexSpec
 
+# These jobs are gates: from the command line they are strict unless told otherwise, so a failure sets the exit status.
+GATES = ("ingest_all_sources", "ingest_stat_cubes", "revalidate_current_files")
+
 
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -72,6 +75,8 @@ def _options(job: Callable, assignments: Sequence[str], out_dir: str) -> dict[st
     parameters = inspect.signature(job).parameters
     settable = {name: item.default for name, item in parameters.items() if item.kind is item.KEYWORD_ONLY}
     options = {"out_dir": out_dir} if "out_dir" in parameters else {}
+    if job.__name__ in GATES:
+        options["strict"] = True
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in settable:
             raise SpecificationError(f"unknown option {name}; this job has: {', '.join(settable) or 'none'}")

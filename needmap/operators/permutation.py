@@ -21,11 +21,11 @@ from needmap.kernels.shuffles import BATCH, cross_products, shuffled_positions
 from needmap.operators.autocorrelation import TIE_TOLERANCE, Field
 from needmap.operators.frames import lookup
 from needmap.operators.ranks import with_position
-from needmap.session import concurrently, materialize, task_count
+from needmap.session import core_count, materialize
 from needmap.specs import PERMUTATIONS, SEED, SIGNIFICANCE
 
 # Up to this many scores, 8 bytes each, are broadcast.
-MAX_BROADCAST_SCORES = 16_000_000
+MAX_BROADCAST_SCORES = 4_000_000
 SCORES_PER_PAGE = 1_000_000
 LINKS_PER_BLOCK = 1_000_000
 
@@ -45,8 +45,7 @@ def permutation_tests(
     The places need a ``centroid_x``, which keeps blocks compact. Each result has ``n_areas``, ``n_islands``,
     ``n_permutations`` and, where they are defined, ``moran_i``, ``p_value``, ``z_score`` and ``significant``.
     """
-    spark, n = links.sparkSession, field.n
-    numbered, pairs = concurrently(spark, lambda: _number_places(field.places), lambda: materialize(links))
+    n, numbered, pairs = field.n, _number_places(field.places), links
     for end in ("area", "neighbour"):
         at_end = numbered.selectExpr(f"area AS {end}", f"position AS {end}_at", f"deviation AS {end}_z")
         pairs = lookup(pairs, at_end, [end], "inner").drop(end)
@@ -98,7 +97,7 @@ def _link_blocks(pairs: DataFrame, weights: Sequence[str], n: int, n_pairs: int)
         packed = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"block": [block["block"][0].as_py()], **packed})
 
-    n_blocks = max(task_count(pairs.sparkSession), math.ceil(n_pairs / LINKS_PER_BLOCK))
+    n_blocks = max(core_count(pairs.sparkSession), math.ceil(n_pairs / LINKS_PER_BLOCK))
     cut = pairs.selectExpr("area_at", "neighbour_at", *weights, f"int(area_at div {math.ceil(n / n_blocks)}) AS block")
     return cut.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(pack, _BLOCK)
 

@@ -78,8 +78,8 @@ def check_files(entries: DataFrame, lines: DataFrame, specs: Datasets) -> DataFr
         .groupBy("entry_id")
         .agg(*offence_counts("area_name"))
     )
-    judged = specs.attach(entries, "value_column", *FILE_BOUNDS, how="left").join(counts, "entry_id", "left")
-    return judged.select(*entries.columns, F.when(F.isnotnull("value_column"), broken_rules()).alias("broken_rules"))
+    assessed = specs.attach(entries, "value_column", *FILE_BOUNDS, how="left").join(counts, "entry_id", "left")
+    return assessed.select(*entries.columns, F.when(F.isnotnull("value_column"), broken_rules()).alias("broken_rules"))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""The robustness report, which gathers the stress tests and judges them against thresholds fixed in advance."""
+"""The robustness report, which gathers the stress tests and assesses them against thresholds fixed in advance."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def sensitivity_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def verdicts(findings: Sequence[Finding]) -> list[Finding]:
-    """Judge each section that compares rankings by its weakest variant, and the ranking as a whole by all of them."""
+    """Assess each section that compares rankings by its weakest variant, and the ranking as a whole by all of them."""
     thresholds = {"rank_spearman": STABLE_SPEARMAN, "top_overlap_fraction": STABLE_OVERLAP}
     compared = [finding for finding in findings if finding.metric in thresholds and finding.value is not None]
     rows, sensitive = [], []

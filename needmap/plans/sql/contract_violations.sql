@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT entry_id, m.dataset,
            CASE WHEN count(row_id) = 0 THEN 0 END::BIGINT AS empty,
            CASE WHEN count(DISTINCT area_name) < min(min_areas) THEN count(DISTINCT area_name) END AS too_few_areas,
@@ -16,4 +16,4 @@ WITH judged AS (
     GROUP BY entry_id, m.dataset
 )
 SELECT entry_id, rule_name, dataset, observed
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (entry_id, dataset)) INTO NAME rule_name VALUE observed)
+FROM (UNPIVOT assessed ON COLUMNS(* EXCLUDE (entry_id, dataset)) INTO NAME rule_name VALUE observed)

@@ -3,7 +3,7 @@ WITH newest AS (
     FROM parsed_replies
     WHERE endpoint = 'data'
     GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT n.office_id, n.dataset, response_id, is_good, count(area_no) AS n_cells, max(ref_year) AS last_year,
            count(area_no) = 0 OR count(DISTINCT area_name) NOT BETWEEN min(min_areas) AND min(max_areas)
                OR bool_or(non_numeric OR ref_year IS NULL OR ref_year NOT BETWEEN min_year AND max_year
@@ -18,4 +18,4 @@ SELECT office_id, dataset, response_id,
        CASE WHEN NOT is_good THEN 'bad_response' WHEN is_broken THEN 'contract_failed' ELSE 'success' END AS outcome,
        CASE WHEN is_good THEN n_cells END AS n_rows,
        CASE WHEN outcome = 'success' THEN last_year::VARCHAR END AS dataset_version
-FROM judged
+FROM assessed

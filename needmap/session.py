@@ -96,9 +96,14 @@ def materialize_sized(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many pieces to cut work into so that it fills the cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many pieces to cut a shuffle into so that it fills both the cluster and the configured partitions."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any] | dict[str, Any]], schema: str) -> DataFrame:

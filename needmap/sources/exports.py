@@ -81,7 +81,7 @@ def json_documents(exports: DataFrame) -> DataFrame:
 
 
 def check_schemas(exports: DataFrame, specs: Datasets) -> DataFrame:
-    """Load each export by its suffix and judge whether it has its dataset's required columns and some records."""
+    """Load each export by its suffix and assess whether it has its dataset's required columns and some records."""
     files = specs.attach(exports, "required_columns", how="left")
     files = files.withColumn("document", json_document(F.when(is_json(), F.col("file_text"))))
     files = with_computed(files, "records", F.when(is_csv(), csv_records("file_text")))
@@ -97,9 +97,9 @@ def check_schemas(exports: DataFrame, specs: Datasets) -> DataFrame:
         },
         otherwise="passed",
     )
-    judged = with_computed(files, "found", found).withColumn("absent", absent).withColumn("outcome", outcome)
+    assessed = with_computed(files, "found", found).withColumn("absent", absent).withColumn("outcome", outcome)
     missing = F.when(F.col("outcome") == "missing_columns", F.array_join("absent", ","))
-    return judged.select("export_id", "dataset", "outcome", missing.alias("missing_columns"))
+    return assessed.select("export_id", "dataset", "outcome", missing.alias("missing_columns"))
 
 
 def _first_containing(header: str, fragments: Sequence[str]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from needmap.functions.numeric import finite
 from needmap.functions.outlines import OUTLINE_TYPE
 from needmap.operators.datasets import Datasets
+from needmap.session import core_count
 from needmap.specs import MEASURES
 
 SCHEMAS = {
@@ -64,7 +65,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, *unique_key: str)
     If its files split into too few tasks for half the cores, it is spread over them. A large table is left as it is.
     """
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = core_count(spark)
     return table if table.rdd.getNumPartitions() > cores // 2 else table.repartition(cores, *unique_key)
 
 

@@ -54,7 +54,7 @@ def plain_records(text):
             yield number, name, int(year) if year.strip().isdigit() else None, float(rate)
 
 
-def test_exports_are_parsed_judged_and_archived(spark, data_dir, out_dir):
+def test_exports_are_parsed_assessed_and_archived(spark, data_dir, out_dir):
     areas = {row["name_key"]: row["area"] for row in records(stated(data_dir, "name_keys"))}
     parsed, verdicts, written = [], [], []
     files = (file for file in input_rows(data_dir, "export_files") if file["file_name"].endswith(".csv"))
@@ -80,7 +80,7 @@ def test_exports_are_parsed_judged_and_archived(spark, data_dir, out_dir):
     assert all(row["area_name"] for row in failures if row["outcome"] == "unknown_area")
 
 
-def test_boundaries_are_combined_judged_and_archived_in_parts(spark, data_dir, out_dir, monkeypatch):
+def test_boundaries_are_combined_assessed_and_archived_in_parts(spark, data_dir, out_dir, monkeypatch):
     monkeypatch.setattr(intake, "BYTES_PER_PART", 8000)
     patterns = defaultdict(lambda: "(?i)^(name_1|province|provinsi)$", mirror="^WADMPR$", manual="(?i)nama|prov")
     landed, expected = defaultdict(list), []
@@ -174,6 +174,14 @@ def test_the_whole_ingestion_extends_a_copy_of_the_manifest(spark, data_dir, out
     assert (logged(spark, out_dir), archived(out_dir)) == (entries, files)
 
 
+def test_a_step_that_breaks_does_not_keep_the_others_from_being_logged(spark, small_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(intake, "sheet_intake", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ingestion.ingest_all_sources(spark, small_dir, out_dir)
+    added = {entry["dataset"] for entry in logged(spark, out_dir)[len(input_rows(small_dir, "manifest_entries")) :]}
+    assert {"poverty", "boundaries"} <= added and "stunting" not in added
+
+
 def test_archived_tables_read_back_as_lines_unless_they_were_changed(spark, small_dir, out_dir, monkeypatch):
     monkeypatch.setattr(intake, "ROWS_PER_PART", 100)
     passed = {row["response_id"] for row in records(stated(small_dir, "ingest_stat_cubes")) if row["dataset_version"]}

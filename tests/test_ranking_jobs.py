@@ -207,7 +207,7 @@ def test_lineage_follows_content_and_not_layout(spark, small_dir, tmp_path, out_
     assert len(Workspace(spark, out_dir).versions("scoring_log")) == 2
 
 
-def test_the_sensitivity_report_gathers_every_section_and_judges_it(spark, small_dir, out_dir):
+def test_the_sensitivity_report_gathers_every_section_and_assesses_it(spark, small_dir, out_dir):
     report = {row[:3]: row for row in sensitivity.sensitivity_report(spark, small_dir, out_dir).collect()}
     assert len(report) == len(published_csv(out_dir, "reports/sensitivity"))
     assert len({section for section, _, _ in report}) == 9
