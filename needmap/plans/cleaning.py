@@ -15,7 +15,7 @@ from needmap.operators import cleaning, merging, names, provenance, quality
 from needmap.operators.frames import greatest_row, lookup
 from needmap.operators.provenance import FILE_SERIES
 from needmap.plans.inputs import RawData
-from needmap.session import concurrently, local_table, materialize
+from needmap.session import concurrently, local_table, materialize, materialize_sized
 from needmap.sources.tables import read_stored_columns, read_table
 from needmap.sources.workspace import Workspace
 
@@ -103,6 +103,17 @@ def resolve_area_names(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     return resolved.select("area_name", "n_rows", F.isnotnull("area").alias("is_known"), "area", "area_code")
 
 
+def canonicalize_lenient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the current lines their canonical area, dropping those whose name is unknown, such as totals.
+
+    ``reports/dropped_names`` counts the lines dropped under each name.
+    """
+    raw = RawData(spark, data_dir)
+    known, dropped = names.resolve_leniently(raw.current_lines, materialize_sized(raw.dictionary))
+    Workspace(spark, out_dir).publish("reports/dropped_names", dropped, "csv")
+    return known.select("row_id", "entry_id", "dataset", "area", "ref_year", "raw_value", "category")
+
+
 def standardize_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the current files: canonical names, no totals, no exact repeats, conflicts kept."""
     raw = RawData(spark, data_dir)

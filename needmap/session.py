@@ -84,7 +84,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_sized(df: DataFrame) -> DataFrame:
-    """``materialize`` as a written table, for the side of a join that is usually small.
+    """``materialize`` as a written table, for the small side of a join or for rows that are read column by column.
 
     Spark knows the size of a table but not of a checkpoint. Here it can choose to broadcast, within its own limit,
     before it has shuffled the large side. The table's own new folder is removed when the application ends.

@@ -35,9 +35,7 @@ def split_features(files: DataFrame) -> DataFrame:
         F.posexplode_outer("feature_texts").alias("feature_no", "feature_text"),
     )
     properties = strict_json("feature_text", "properties map<string, variant>")["properties"]
-    by_provider = F.create_map(*(F.lit(text) for entry in NAME_PROPERTIES.items() for text in entry))
-    pattern = F.coalesce(F.try_element_at(by_provider, "provider"), F.lit(DEFAULT_NAME_PROPERTY))
-    name = F.get(F.filter(F.map_entries(properties), lambda entry: F.rlike(entry["key"], pattern)), 0)["value"]
+    name = F.get(F.filter(F.map_entries(properties), _holds_name), 0)["value"]
     named = with_computed(features, "area_name", name)
     return named.withColumns({"feature_no": F.col("feature_no") + 1, "area_name": json_string(F.col("area_name"))})
 
@@ -89,3 +87,10 @@ def as_features(df: DataFrame, outline: str = "geom") -> DataFrame:
         F.struct(*(name for name in df.columns if name != outline)).alias("properties"),
         F.struct(F.lit("MultiPolygon").alias("type"), F.col(outline).alias("coordinates")).alias("geometry"),
     )
+
+
+def _holds_name(entry: Column) -> Column:
+    matches = entry["key"].rlike(DEFAULT_NAME_PROPERTY)
+    for provider, pattern in NAME_PROPERTIES.items():
+        matches = F.when(F.col("provider") == provider, entry["key"].rlike(pattern)).otherwise(matches)
+    return matches
