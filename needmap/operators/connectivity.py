@@ -21,12 +21,14 @@ def connected_components(links: DataFrame, locality: str = "area", min_blocks: i
 
     The links are cut into blocks of bounded size along ``locality``, and each block contracts what it can see to one
     representative per piece. An area that several blocks saw links their representatives. Those links are a much
-    smaller graph, which is solved in the same way, so even a very long chain takes few passes.
+    smaller graph, which is solved in the same way, so even a very long chain takes few passes. The ends of a link may
+    be names or numbers.
     """
     links = materialize(links)
     n_blocks = max(min_blocks, math.ceil(links.count() / LINKS_PER_BLOCK))
-    blocks = links.repartitionByRange(n_blocks, locality, "area", "neighbour").select("area", "neighbour")
-    pieces = materialize(blocks.mapInArrow(_contraction(), "area string, component string"))
+    blocks = links.repartitionByRange(n_blocks, locality, "area", "neighbour") if n_blocks > 1 else links.coalesce(1)
+    kind = links.schema["area"].dataType.simpleString()
+    pieces = materialize(blocks.select("area", "neighbour").mapInArrow(_contraction(), f"area {kind}, component {kind}"))
     if n_blocks == 1:
         return pieces
     chosen = pieces.groupBy("area").agg(F.min("component").alias("chosen"))
