@@ -5,30 +5,32 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needmap.llm.execution import BatchFunction, require, whole_text, with_batched
 from needmap.llm.kernels.arrays import binary_array, byte_view, list_array, offsets_of
-from needmap.llm.kernels.chunks import ChunkCache
-from needmap.llm.kernels.prefix_bpe import PrefixEncoder
+from needmap.llm.kernels.chunks import WORD_STOPS, Spacing, TextEncoder
+from needmap.llm.kernels.prefix_bpe import BYTE_OF, PrefixEncoder
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The word pattern of vocabularies that drop white space.
+# The two common ways of splitting into words, and the normalising steps that each is known to go with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Normalising steps that do not look across a space, and first splitting steps that start a new word at one.
-LOCAL_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
-SPACE_SPLITTERS = [
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+KEEPING_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+DROPPING_SPACES = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 ]
+COMPOSE, LOWER = {"type": "NFC"}, {"type": "Lowercase"}
+SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,20 @@ class Vocabulary:
         return [] if step is None else step.get("normalizers", step.get("pretokenizers", [step]))
 
     @property
-    def restarts_at_spaces(self) -> bool:
-        """Whether a text encodes like its parts, when it is cut before the spaces that follow visible characters."""
-        splitters = self.steps("pre_tokenizer")
-        return (
-            all(step in LOCAL_NORMALIZERS for step in self.steps("normalizer"))
-            and any(known.items() <= step.items() for known in SPACE_SPLITTERS for step in splitters[:1])
-            and all(step["type"] == "ByteLevel" for step in splitters[1:])
-            and not any(" " in token["content"] or token["rstrip"] for token in self.settings["added_tokens"])
+    def spacing(self) -> Spacing | None:
+        """How plain words are treated, if texts may be cut between words before the tokenizer sees them."""
+        splitters = [{key: step[key] for key in step.keys() - {"trim_offsets"}} for step in self.steps("pre_tokenizer")]
+        drops_spaces, normalizers = splitters == DROPPING_SPACES, self.steps("normalizer")
+        is_known = (
+            (drops_spaces or splitters == KEEPING_SPACES)
+            and all(step in (COMPOSE, LOWER) or drops_spaces and step == SQUEEZE for step in normalizers)
+            and not any(set(WORD_STOPS) & set(token) or token.isalpha() for token in self.added)
         )
+        return Spacing(LOWER in normalizers, drops_spaces) if is_known else None
+
+    @property
+    def added(self) -> dict[str, int]:
+        return {token["content"]: token["id"] for token in self.settings["added_tokens"]}
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
@@ -74,24 +81,27 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = Fals
     model, added = vocabulary.settings["model"], vocabulary.settings["added_tokens"]
     require(
         model["type"] == "BPE"
+        and BYTE_OF.keys() <= model["vocab"].keys()
         and any(step["type"] == "ByteLevel" for step in vocabulary.steps("pre_tokenizer"))
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")),
         "only plain byte-level BPE vocabularies can be encoded",
     )
-    shared, cut = docs.sparkSession.sparkContext.broadcast(vocabulary.definition), vocabulary.restarts_at_spaces
+    front = json.dumps({**vocabulary.settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
+    # Pickled here so that the classes travel by value, which a broadcast does not do on its own.
+    tables = cloudpickle.dumps(partial(TextEncoder, PrefixEncoder(model), front, vocabulary.added, vocabulary.spacing))
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def prepare() -> BatchFunction:
-        encoder = PrefixEncoder(shared.value)
-        cached = ChunkCache(lambda chunks: map(encoder.encode, chunks), cut)
+        encoder = cloudpickle.loads(shared.value)()
 
         def encode(texts: pa.Array) -> list[pa.Array]:
-            ids, offsets = cached(texts)
+            ids, offsets = encoder(texts)
             return [binary_array(ids.astype("<u4"), 4 * offsets) if packed else list_array(ids, np.diff(offsets))]
 
         return encode
 
-    return with_batched(docs, whole_text().cast("binary"), "ids binary" if packed else "ids array<int>", prepare)
+    return with_batched(docs, F.make_valid_utf8(whole_text()), "ids binary" if packed else "ids array<int>", prepare)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -103,8 +113,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     settings = vocabulary.settings
     decoder = (settings.get("decoder") or {}).get("type")
     require(decoder in (None, "ByteLevel"), f"cannot decode with {decoder}")
-    tokens = {number: token for token, number in settings["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+    tokens = {number: token for token, number in (settings["model"]["vocab"] | vocabulary.added).items()}
     spell, separator = (_original_bytes, b"") if decoder else (str.encode, b" ")
     spellings = [spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 2)]
     shared = encoded.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
@@ -127,12 +136,5 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_batched(encoded, ids, "decoded string", lambda: decode)
 
 
-# The byte-level alphabet: printable Latin-1 bytes stand for themselves, and the others follow from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))
-}
-
-
 def _original_bytes(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
+    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()

@@ -42,6 +42,15 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once. Inside a lambda, Spark computes a repeated expression each time."""
+    return F.transform(F.array(value), body)[0]
+
+
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Compute ``struct`` once per row and put its fields in the columns of their names."""
     held = unused_name(df, "_fields")

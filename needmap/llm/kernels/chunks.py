@@ -1,52 +1,103 @@
-"""Tokenising each distinct stretch between spaces once instead of at every occurrence."""
+"""From texts to the distinct words that BPE works on, and from their ids back to those of the texts."""
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from needmap.llm.kernels.arrays import binary_array, byte_view
+from needmap.llm.kernels.arrays import binary_array, byte_view, offsets_of
+from needmap.llm.kernels.prefix_bpe import BYTE_OF, PrefixEncoder
 
-MAX_REMEMBERED = 1 << 18
-MAX_REMEMBERED_BYTES = 48
-CHUNKS_AT_ONCE = 2048
+# Marks that end a word of letters, and a word whose letters every version of Unicode treats alike.
+WORD_STOPS = " \n.,;:!?"
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+\z"
+TILE_BYTES = 1 << 17
 
 
-class ChunkCache:
-    """Applies ``encode``, which gives the ids of each of some strings, to Arrow arrays of UTF-8 texts.
+class Spacing(NamedTuple):
+    """What a tokenizer that always starts anew at a space does with a plain word."""
 
-    With ``cut_at_spaces`` a text is cut before each space that follows a visible character, which is right only for a
-    tokenizer that always starts anew there.
+    lowers_case: bool
+    drops_spaces: bool
+
+
+class TextEncoder:
+    """Encodes Arrow arrays of valid UTF-8 texts.
+
+    ``front`` defines a tokenizer without a vocabulary, whose library normalises and splits into words. That is slow, so
+    where the ``spacing`` is known, texts are first cut into chunks that encode on their own. Each distinct chunk is
+    handled once, and only those that are no plain word go to the library.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cut_at_spaces: bool):
-        self.encode, self.cut_at_spaces, self.known = encode, cut_at_spaces, {}
+    def __init__(self, encoder: PrefixEncoder, front: str, added: Mapping[str, int], spacing: Spacing | None):
+        self.encoder, self.added, self.spacing = encoder, added, spacing
+        tokenizer = Tokenizer.from_str(front)
+        self.normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+        self.split_words = tokenizer.pre_tokenizer.pre_tokenize_str
+        choices = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self.split_added = re.compile(f"({choices or '(?!)'})").split
+        self.to_bytes = str.maketrans(BYTE_OF)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids among them."""
         data, offsets = byte_view(texts)
         cut = np.zeros(len(data) + 1, bool)
-        if self.cut_at_spaces:
-            # Visible here means printable ASCII or two bytes from U+00C0 on; none of those is white space.
-            visible = data - np.uint8(0x21) < 0x5E
-            visible[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
-            cut[1:-1] = (data[1:] == 0x20) & visible[:-1]
+        for start in range(0, len(data) if self.spacing else 0, TILE_BYTES):
+            safe = _safe_cuts(data[start : start + TILE_BYTES + 4])
+            cut[start : start + len(safe)] |= safe
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         coded = binary_array(data, cuts).dictionary_encode()
-        ids, ends = byte_view(self._encoded(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices))
+        ids, ends = byte_view(self._encode_chunks(coded.dictionary.view(pa.large_string())).take(coded.indices))
         return ids.view(np.int32), ends[cuts.searchsorted(offsets)] // 4
 
-    def _encoded(self, chunks: Sequence[bytes]) -> pa.Array:
-        found = list(map(self.known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), CHUNKS_AT_ONCE):
-            places = missing[start : start + CHUNKS_AT_ONCE]
-            for place, ids in zip(places, self.encode([chunks[place].decode(errors="replace") for place in places])):
-                found[place] = array("i", ids).tobytes()
-                if len(self.known) < MAX_REMEMBERED and len(chunks[place]) <= MAX_REMEMBERED_BYTES:
-                    self.known[chunks[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(chunks, PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self.spacing)
+        plain = chunks.filter(is_plain)
+        if self.spacing:
+            plain = pc.utf8_lower(plain) if self.spacing.lowers_case else plain
+            plain = pc.ascii_ltrim(plain, " ") if self.spacing.drops_spaces else plain
+
+        others, bounds, special = [], [], {}
+        for chunk in chunks.filter(~is_plain).to_pylist():
+            for place, part in enumerate(self.split_added(chunk)):
+                if place % 2:
+                    special[len(plain) + len(others)] = self.added[part]
+                    others.append(b"?")
+                else:
+                    words = self.split_words(self.normalize(part))
+                    others += [word.translate(self.to_bytes).encode("latin-1") for word, _ in words if word]
+            bounds.append(len(plain) + len(others))
+
+        words = pa.concat_arrays([plain.view(pa.large_binary()), pa.array(others, pa.large_binary())])
+        coded = words.dictionary_encode()
+        entry = coded.indices.to_numpy().copy()
+        entry[list(special)] = len(coded.dictionary) + np.arange(len(special))
+        special_ids = binary_array(np.array(list(special.values()), np.int32), offsets_of(np.full(len(special), 4)))
+        ids, ends = byte_view(pa.concat_arrays([self.encoder.encode(coded.dictionary), special_ids]).take(entry))
+        place = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return binary_array(ids, np.append(ends[: len(plain) + 1], ends[bounds])).take(place)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Bytes that surely start a word: a space after a visible character, a stop after a letter, and a letter after a
+    lone line feed. Visible means printable ASCII or two bytes from U+00C0 on, and letters are those of Latin-1.
+    """
+    visible = data - np.uint8(0x21) < 0x5E
+    visible[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
+    ends_letter = (data | 0x20) - np.uint8(0x61) < 26
+    begins_letter = ends_letter.copy()
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    ends_letter[1:] |= accented
+    begins_letter[:-1] |= accented
+    stop = np.logical_or.reduce([data == mark for mark in WORD_STOPS.encode()])
+    cut = np.zeros(len(data), bool)
+    cut[1:] = visible[:-1] & (data[1:] == 0x20) | ends_letter[:-1] & stop[1:]
+    cut[2:] |= visible[:-2] & (data[1:-1] == 0x0A) & begins_letter[2:]
+    return cut

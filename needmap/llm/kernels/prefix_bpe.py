@@ -6,55 +6,96 @@ one possible last token: of the tokens that end there, the one compatible with t
 
 from __future__ import annotations
 
-import json
 import math
-import re
+from collections.abc import Mapping, Sequence
 
-import ahocorasick
-from tokenizers import Tokenizer
+import numpy as np
+import pyarrow as pa
 
-# A symbol that ends a word is spelt as a private-use character, so that word ends need no special case.
-WORD_END_SHIFT = 0xF0000
-MAX_REMEMBERED = 1 << 18
+from needmap.llm.kernels.arrays import binary_array, blocks, byte_view, offsets_of
+
+# A symbol is a byte, plus WORD_END if the vocabulary tells the last byte of a word from the others.
+WORD_END, N_SYMBOLS = 256, 512
+# Words up to this length advance together, a byte at a time. A longer one would leave the others waiting.
+LOCKSTEP_BYTES = 48
+BYTES_AT_ONCE, TILE_BYTES = 1 << 20, 1 << 15
+MAX_REMEMBERED_PAIRS = 1 << 19
+
+# The byte-level alphabet: printable Latin-1 bytes stand for themselves, and the others follow from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
+    chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))
+}
+
+
+class SuffixAutomaton:
+    """Reads a prefix backwards and accepts the tokens that are suffixes of it.
+
+    Transitions are bits, and states are numbered in the order of those bits, so a target is a count of bits.
+    """
+
+    def __init__(self, spellings: Mapping[int, Sequence[int]]):
+        tokens, left = np.array(list(spellings)), np.array([len(symbols) for symbols in spellings.values()])
+        symbols, starts = np.array([one for symbols in spellings.values() for one in symbols]), offsets_of(left)[:-1]
+        self.accepted = np.full(len(symbols) + 1, -1, np.int32)
+        state, transitions = np.zeros(len(tokens), np.int64), np.zeros(0, np.int64)
+        while len(tokens):
+            left = left - 1
+            taken, target = np.unique_inverse(state * N_SYMBOLS + symbols[starts + left])
+            state, transitions = len(transitions) + 1 + target, np.append(transitions, taken)
+            self.accepted[state[left == 0]] = tokens[left == 0]
+            tokens, state, starts, left = (values[left > 0] for values in (tokens, state, starts, left))
+        self.bits = np.zeros((len(transitions) + 1) * N_SYMBOLS // 64, np.uint64)
+        np.bitwise_or.at(self.bits, transitions >> 6, np.uint64(1) << (transitions & 63).view(np.uint64))
+        self.bits_before = offsets_of(np.bitwise_count(self.bits)).astype(np.int32)
+
+    def longest_tokens(self, symbols: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+        """The longest token that ends at each symbol and does not reach beyond the beginning of its word."""
+        longest = np.full(len(symbols), -1, np.int32)
+        for start in range(0, len(symbols), TILE_BYTES):
+            at = np.arange(start, min(start + TILE_BYTES, len(symbols)))
+            state, depth = np.zeros(len(at), np.int64), 0
+            while len(at):
+                transition = state * N_SYMBOLS + symbols[at]
+                word = transition >> 6
+                through = self.bits[word] << (~transition & 63).view(np.uint64)
+                alive = np.flatnonzero(through.view(np.int64) < 0)
+                at = at[alive]
+                state = self.bits_before[word[alive]].astype(np.int64) + np.bitwise_count(through[alive])
+                token = self.accepted[state]
+                matched, further = np.flatnonzero(token >= 0), np.flatnonzero(~begins_word[at])
+                longest[at[matched] + depth] = token[matched]
+                at, state, depth = at[further] - 1, state[further], depth + 1
+        return longest
 
 
 class PrefixEncoder:
-    """Encodes with a byte-level BPE definition. Only normalising and splitting into words are left to its library."""
-
-    def __init__(self, definition: str):
-        settings = json.loads(definition)
-        vocabulary, self.word_end = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
-        self.parts = [(-1, -1, -1)] * (max(vocabulary.values()) + 1)
-        self.ranks, self.fits, self.known = {}, {}, {}
-        self.automaton = ahocorasick.Automaton()
-        for token, number in vocabulary.items():
-            if len(self._symbols(token)) == 1:
-                self.automaton.add_word(self._symbols(token), (number, 1))
-        for rank, merge in enumerate(settings["model"]["merges"]):
+    """Encodes words with the ``vocab`` and ``merges`` of a byte-level BPE model that has a token for every byte."""
+
+    def __init__(self, model: Mapping):
+        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
+        self.marks_word_ends = bool(suffix)
+        spellings = {vocabulary[letter]: (byte,) for letter, byte in BYTE_OF.items()}
+        spellings |= {vocabulary[letter + suffix]: (byte + WORD_END,) for letter, byte in BYTE_OF.items() if suffix}
+        self.parts, self.ranks, self.fits = [(-1, -1, -1)] * (max(vocabulary.values()) + 1), {}, {}
+        for rank, merge in enumerate(model["merges"]):
             head, tail = merge.split(" ") if isinstance(merge, str) else merge
-            left, right, number = vocabulary[head], vocabulary[tail], vocabulary[head + tail]
+            left, right, token = vocabulary[head], vocabulary[tail], vocabulary[head + tail]
             # A merge can never apply if a part cannot arise, or if an earlier merge crosses the seam between them.
-            if all(self._symbols(part) in self.automaton for part in (head, tail)) and self.compatible(left, right):
-                self.parts[number], self.ranks[left << 32 | right] = (rank, left, right), rank
-                self.automaton.add_word(symbols := self._symbols(head + tail), (number, len(symbols)))
-        self.automaton.make_automaton()
-
-        self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        choices = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
-        self.split_added = re.compile(f"({choices or '(?!)'})").split
-        front = {**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        front = Tokenizer.from_str(json.dumps(front))
-        self.normalize = front.normalizer.normalize_str if front.normalizer is not None else str
-        self.split_words = front.pre_tokenizer.pre_tokenize_str
-
-    def _symbols(self, token: str) -> str:
-        if not self.word_end or not token.endswith(self.word_end, 1):
-            return token
-        stem = token.removesuffix(self.word_end)
-        return stem[:-1] + chr(ord(stem[-1]) + WORD_END_SHIFT)
+            if left in spellings and right in spellings and self.compatible(left, right):
+                self.parts[token], self.ranks[left << 32 | right] = (rank, left, right), rank
+                spellings[token] = spellings[left] + spellings[right]
+        self.automaton = SuffixAutomaton(spellings)
+
+        # The next shorter token that ends where a token does is the longest one in it without its first symbol.
+        self.lengths, self.shorter = np.zeros((2, len(self.parts)), np.int32)
+        self.lengths[list(spellings)] = lengths = np.array([len(symbols) for symbols in spellings.values()])
+        symbols, offsets = np.array([one for symbols in spellings.values() for one in symbols]), offsets_of(lengths)
+        begins = np.isin(np.arange(len(symbols)), [offsets, offsets + 1])
+        self.shorter[list(spellings)] = self.automaton.longest_tokens(symbols, begins)[offsets[1:] - 1]
 
     def compatible(self, left: int, right: int) -> bool:
-        """Whether two tokens stay apart: undo their merges, latest first, and see if one across the seam came sooner."""
+        """Whether two tokens stay apart: undo their merges, latest first, and see if one across the seam is sooner."""
         parts, ranks, deadline = self.parts, self.ranks, math.inf
         while ranks.get(left << 32 | right, math.inf) >= deadline:
             (left_rank, _, inner_left), (right_rank, inner_right, _) = parts[left], parts[right]
@@ -66,33 +107,56 @@ class PrefixEncoder:
                 return True
         return False
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of one word in the byte-level alphabet."""
-        last, begins, fits = [-1] * (len(word) + 1), [0] * (len(word) + 1), self.fits
-        for end, (number, length) in self.automaton.iter(self._symbols(word + self.word_end)):
-            if last[end + 1] < 0:
-                if begin := end + 1 - length:
-                    if (fit := fits.get(pair := last[begin] << 32 | number)) is None:
-                        fit = fits[pair] = self.compatible(last[begin], number)
-                    if not fit:
-                        continue
-                last[end + 1], begins[end + 1] = number, begin
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end = begins[end]
-        return ids[::-1]
-
-    def encode(self, text: str) -> list[int]:
-        ids = []
-        for place, part in enumerate(self.split_added(text)):
-            if place % 2:
-                ids.append(self.added[part])
-                continue
-            for word, _ in self.split_words(self.normalize(part)):
-                if word not in self.known:
-                    if len(self.known) + len(self.fits) > MAX_REMEMBERED:
-                        self.known, self.fits = {}, {}
-                    self.known[word] = tuple(self.encode_word(word))
-                ids += self.known[word]
-        return ids
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each non-empty word of bytes, packed as 32-bit integers."""
+        parts = [self._encode_block(words[block]) for block in blocks(np.diff(byte_view(words)[1]), BYTES_AT_ONCE)]
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
+    def _encode_block(self, words: pa.Array) -> pa.Array:
+        data, offsets = byte_view(words)
+        symbols, begins_word = data.astype(np.int16), np.zeros(len(data), bool)
+        symbols[offsets[1:] - 1] += WORD_END * self.marks_word_ends
+        begins_word[offsets[:-1]] = True
+        last, chosen = self.automaton.longest_tokens(symbols, begins_word), np.zeros(len(data), bool)
+        if len(self.fits) > MAX_REMEMBERED_PAIRS:
+            self.fits = {}
+        short = np.diff(offsets) <= LOCKSTEP_BYTES
+        self._solve_together(last, chosen, begins_word, offsets[:-1][short], offsets[1:][short])
+        self._solve_singly(last, chosen, offsets[:-1][~short], offsets[1:][~short])
+        ends = np.flatnonzero(chosen)
+        return binary_array(last[ends], 4 * ends.searchsorted(offsets))
+
+    def _solve_together(
+        self, last: np.ndarray, chosen: np.ndarray, begins_word: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """Shorten each prefix's ``last`` token until it fits, then mark as ``chosen`` where the back-pointers lead."""
+        for size in range(1, (ends - starts).max(initial=0)):
+            at = starts[starts + size < ends] + size
+            while len(at := at[~begins_word[at - self.lengths[last[at]] + 1]]):
+                token = last[at]
+                pairs = pa.array(last[at - self.lengths[token]].astype(np.int64) << 32 | token).dictionary_encode()
+                fits = np.fromiter(map(self._fit, pairs.dictionary.to_numpy().tolist()), bool)
+                at = at[~fits[pairs.indices.to_numpy()]]
+                last[at] = self.shorter[last[at]]
+        at = ends - 1
+        while len(at):
+            chosen[at] = True
+            at = at - self.lengths[last[at]]
+            at = at[~begins_word[at + 1]]
+
+    def _solve_singly(self, last: np.ndarray, chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        lengths, shorter = self.lengths.tolist(), self.shorter.tolist()
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            own = last[start:end].tolist()
+            for at, token in enumerate(own):
+                while lengths[token] <= at and not self._fit(own[at - lengths[token]] << 32 | token):
+                    own[at] = token = shorter[token]
+            last[start:end], at = own, len(own) - 1
+            while at >= 0:
+                chosen[start + at] = True
+                at -= lengths[own[at]]
+
+    def _fit(self, pair: int) -> bool:
+        if (fits := self.fits.get(pair)) is None:
+            fits = self.fits[pair] = self.compatible(pair >> 32, pair & 0xFFFFFFFF)
+        return fits

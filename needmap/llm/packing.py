@@ -7,16 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from needmap.llm.bpe import Vocabulary
-from needmap.llm.execution import BatchFunction, limit_batches, require, whole_text, with_batched
-from needmap.llm.kernels.arrays import binary_array, list_array, offsets_of, ranges
+from needmap.llm.bpe import Vocabulary, encode_texts
+from needmap.llm.execution import let, limit_batches, record, require
 from needmap.llm.kernels.bins import TournamentTree
-from needmap.llm.kernels.chunks import ChunkCache
 from needmap.session import task_count
 
 CAPACITY = 2048
@@ -31,28 +28,21 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, capac
     ``end_id`` alone. Every row counts as a document, also a repeated one or one without an id. Other columns are ignored.
     """
     require(capacity > 0, "capacity must be positive")
-    shared, cut = docs.sparkSession.sparkContext.broadcast(vocabulary.definition), vocabulary.restarts_at_spaces
-
-    def prepare() -> BatchFunction:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = ChunkCache(lambda chunks: (tokenizer.encode(one, add_special_tokens=False).ids for one in chunks), cut)
-
-        def pieces(texts: pa.Array) -> list[pa.Array]:
-            ids, offsets = encode(texts)
-            ids, totals = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
-            counts = -(-totals // capacity)
-            starts, totals = ranges(np.zeros_like(counts), counts) * capacity, totals.repeat(counts)
-            lengths = np.minimum(totals - starts, capacity)
-            columns = [starts, lengths, totals, binary_array(ids, 4 * offsets_of(lengths)).cast(pa.binary())]
-            return [list_array(pa.StructArray.from_arrays(columns, ["start", "length", "doc_tokens", "ids"]), counts)]
-
-        return pieces
-
-    schema = "pieces array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
-    tokenised = with_batched(docs.select("doc_id", "text"), whole_text().cast("binary"), schema, prepare)
-    return tokenised.select("doc_id", F.inline("pieces"))
+
+    def pieces(ids: Column) -> Column:
+        total = (F.length(ids) / 4).cast("long")
+        return F.transform(
+            F.sequence(F.lit(0), total - 1, F.lit(capacity)),
+            lambda start: record(
+                start=start,
+                length=F.least(total - start, F.lit(capacity)),
+                doc_tokens=total,
+                ids=F.substring(ids, (4 * start + 1).cast("int"), 4 * capacity),
+            ),
+        )
+
+    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary, packed=True)
+    return encoded.select("doc_id", F.inline(let(F.concat("ids", F.lit(end_id.to_bytes(4, "little"))), pieces)))
 
 
 def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:

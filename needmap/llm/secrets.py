@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import require, unused_name, whole_text, with_fields
+from needmap.llm.execution import let, record, require, unused_name, whole_text, with_fields
 from needmap.operators.frames import with_computed
 
 # The known forms. An assignment counts if its value, the second group, is long enough.
@@ -98,7 +98,7 @@ def redact_secrets(docs: DataFrame, *, marker: str = "<SECRET>", false_discovery
         return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reached), F.size(characters)))
 
     reached = _running(spans["end"], F.greatest)
-    redacted = _let(F.split(whole_text(), ""), lambda characters: _let(reached, lambda ends: rebuilt(characters, ends)))
+    redacted = let(F.split(whole_text(), ""), lambda characters: let(reached, lambda ends: rebuilt(characters, ends)))
     scanned = with_secrets(docs, false_discovery_rate=false_discovery_rate, name=found)
     text = F.when(F.size(spans) > 0, redacted).otherwise(F.col("text"))
     return with_computed(scanned, "text", text).drop(found)
@@ -108,7 +108,7 @@ def _secrets(text: Column, dismissed: Mapping[int, int]) -> Column:
     bars = F.lit([dismissed.get(length_class, MAX_BIN + 1) for length_class in range(32)])
 
     def looks_random(token: Column) -> Column:
-        return _let(_battery(token)["p"], lambda p: p.isNotNull() & (_bin(p) < F.get(bars, _length_class(token))))
+        return let(_battery(token)["p"], lambda p: p.isNotNull() & (_bin(p) < F.get(bars, _length_class(token))))
 
     found = [
         _matches(text, ASSIGNMENT, lambda hit: F.length(F.regexp_extract(hit, ASSIGNMENT, 2)) >= MIN_ASSIGNED),
@@ -118,11 +118,11 @@ def _secrets(text: Column, dismissed: Mapping[int, int]) -> Column:
     ]
     ranked = F.transform(
         F.array(*found),
-        lambda spans, kind: F.transform(spans, lambda span: _record(start=span["start"], kind=kind, end=span["end"])),
+        lambda spans, kind: F.transform(spans, lambda span: record(start=span["start"], kind=kind, end=span["end"])),
     )
     return F.transform(
         F.sort_array(F.flatten(ranked)),
-        lambda span: _record(kind=F.get(F.lit(list(KINDS)), span["kind"]), start=span["start"], end=span["end"]),
+        lambda span: record(kind=F.get(F.lit(list(KINDS)), span["kind"]), start=span["start"], end=span["end"]),
     )
 
 
@@ -132,11 +132,11 @@ def _matches(text: Column, pattern: str, accept: Callable[[Column], Column] | No
     def located(hits: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(hits))
         ends = _running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b)
-        spans = F.zip_with(hits, ends, lambda hit, end: _record(start=end - F.length(hit), end=end, hit=hit))
+        spans = F.zip_with(hits, ends, lambda hit, end: record(start=end - F.length(hit), end=end, hit=hit))
         spans = F.filter(spans, lambda span: accept(span["hit"])) if accept else spans
         return F.when(F.size(hits) > 0, spans).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def _battery(token: Column) -> Column:
@@ -159,16 +159,16 @@ def _battery(token: Column) -> Column:
 
         def combined(values: Column) -> Column:
             simes = F.array_min(F.transform(F.sort_array(values), lambda p, place: p * 3 / (place + 1)))
-            return _record(encoding=encoding["name"], uniformity=values[0], runs=values[1], serial=values[2], p=simes)
+            return record(encoding=encoding["name"], uniformity=values[0], runs=values[1], serial=values[2], p=simes)
 
-        products = _let(centred, lambda values: F.transform(values, lambda value, i: value * F.get(values, i + 1)))
-        return F.when(n * F.log2(k) >= MIN_BITS, _let(_let(F.array_compact(products), of_products), combined))
+        products = let(centred, lambda values: F.transform(values, lambda value, i: value * F.get(values, i + 1)))
+        return F.when(n * F.log2(k) >= MIN_BITS, let(let(F.array_compact(products), of_products), combined))
 
     choices = (
-        F.when(token.rlike(rf"\A[{re.escape(alphabet)}]+\z"), _record(name=F.lit(name), alphabet=F.lit(alphabet)))
+        F.when(token.rlike(rf"\A[{re.escape(alphabet)}]+\z"), record(name=F.lit(name), alphabet=F.lit(alphabet)))
         for name, alphabet in ENCODINGS.items()
     )
-    return F.when(token.rlike(NOT_A_WORD), _let(F.coalesce(*choices), tested))
+    return F.when(token.rlike(NOT_A_WORD), let(F.coalesce(*choices), tested))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -179,7 +179,7 @@ def _upper_tail(z: Column) -> Column:
         far = F.least(far / (0.661 * F.abs(value) + 0.339 * F.sqrt(value * value + 5.51)), F.lit(0.5))
         return F.when(value < 0, 1 - far).otherwise(far)
 
-    return _let(z, tail)
+    return let(z, tail)
 
 
 def _length_class(token: Column) -> Column:
@@ -190,15 +190,6 @@ def _bin(p: Column) -> Column:
     return F.least(F.floor(-F.log2(F.greatest(p, F.lit(1e-300))) * BINS_PER_HALVING), F.lit(MAX_BIN))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once. Inside a lambda, Spark computes a repeated expression each time."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def _total(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
@@ -210,4 +201,4 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         back = F.pow(2, step).cast("int")
         return F.transform(sofar, lambda value, i: combine(value, F.coalesce(F.get(sofar, i - back), F.lit(0))))
 
-    return _let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(own))) - 1), own, widen))
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(own))) - 1), own, widen))

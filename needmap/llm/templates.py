@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import require, salted_lookup, unused_name, whole_text, with_fields
+from needmap.llm.execution import let, record, require, salted_lookup, unused_name, whole_text, with_fields
 from needmap.session import materialize_sized
 
 WILDCARD = "<*>"
@@ -71,7 +71,7 @@ def drop_template_lines(docs: DataFrame, *, keep_first: bool = True, name: str =
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone)
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
-    shortened = F.transform(F.array(F.split(whole_text(), "\n")), without)[0]
+    shortened = let(F.split(whole_text(), "\n"), without)
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(shortened)
     result = F.struct(text.alias("text"), F.coalesce(gone, F.array()).alias(name))
     return with_fields(rows, result, ["text", name]).drop(key, gone)
@@ -99,8 +99,8 @@ def _templates(shapes: DataFrame, min_support: int, similarity: float) -> DataFr
     constant = F.filter("known", lambda field: 2 * field["support"] > F.col("bar"))["position"]
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), constant)
     parts = F.concat(
-        F.transform(constant, lambda at: F.struct(at.alias("at"), F.col("tokens")[at].alias("token"))),
-        F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
+        F.transform(constant, lambda at: record(at=at, token=F.col("tokens")[at])),
+        F.transform(variable, lambda at: record(at=at, token=F.lit(WILDCARD))),
     )
     return rows.select("shape", F.array_join(F.sort_array(parts)["token"], " ").alias("template"))
 
