@@ -20,9 +20,9 @@ from needmap.llm.kernels.suffix_groups import suffix_arrays
 
 TILE_BYTES = 1 << 15
 PIECES_AT_ONCE = 1 << 19
-LANE_BYTES = 1 << 9
-SORTED_AT_ONCE = 1 << 19
-PIECES_PER_CORE = 32
+LANE_BYTES = 1 << 8
+SORTED_AT_ONCE = 1 << 18
+PIECES_PER_CORE = 16
 
 # Where a piece occurs. Its size is 0 if its text is that of the place before.
 PLACE = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("lead", "<u2"), ("size", "<u2")])
@@ -157,11 +157,15 @@ def repeated_spans(received: Sequence[tuple[bytes, bytes | None]], width: int, a
     del coded
     earliest, latest = (_extreme(pick, text, places["doc_id"]) for pick in (np.minimum, np.maximum))
     lead = _extreme(np.maximum, text, places["lead"].astype(np.int64))
-    whole = Pieces(windows.offsets[:-1], np.diff(windows.offsets) - width + 1, lead, None, np.arange(len(lead)))
-
-    pieces, sizes = _shared_cores(windows.split(whole, windows.half), earliest, latest)
-    pieces = windows.split(pieces, 1, (sizes > PIECES_PER_CORE).repeat(sizes))
-    pieces, sizes = _shared_cores(pieces, earliest, latest)
+    at, counts = windows.offsets[:-1], np.diff(windows.offsets) - width + 1
+    whole = Pieces(at, counts, lead, windows.hashed(at + lead, anchor), np.arange(len(at)))
+
+    # A piece can repeat a window of another document only if one of its halves has a core in common with it.
+    halves, _ = _shared_cores(windows.split(whole, windows.half), earliest, latest)
+    pieces, sizes = _shared_cores(whole.take(np.flatnonzero(np.bincount(halves.owner))), earliest, latest)
+    for step in (windows.half, 1):
+        pieces = windows.split(pieces, step, (sizes > PIECES_PER_CORE).repeat(sizes))
+        pieces, sizes = _shared_cores(pieces, earliest, latest)
     core_start = offsets_of(pieces.count + width - 1)[offsets_of(sizes)[:-1]].repeat(sizes)
 
     by_text, n_places = text.argsort(), np.bincount(text)
@@ -180,12 +184,13 @@ def repeated_spans(received: Sequence[tuple[bytes, bytes | None]], width: int, a
 
 
 def _shared_cores(pieces: Pieces, earliest: np.ndarray, latest: np.ndarray) -> tuple[Pieces, np.ndarray]:
-    """The pieces whose core lies in two documents or more, ordered by core, and how many each core has."""
+    """The pieces whose core lies in two documents or more, core by core from the rarest, and how many each core has."""
     order = pieces.key.argsort()
     heads, sizes = runs(pieces.key[order])
     owner = pieces.owner[order]
     shared = np.minimum.reduceat(earliest[owner], heads) < np.maximum.reduceat(latest[owner], heads)
-    return pieces.take(order[shared.repeat(sizes)]), sizes[shared]
+    chosen = np.flatnonzero(shared)[sizes[shared].argsort()]
+    return pieces.take(order[ranges(heads[chosen], sizes[chosen])]), sizes[chosen]
 
 
 def _first_documents(windows: Windows, lanes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -229,10 +234,10 @@ def _word_shifts(size: int) -> list[int]:
 
 def _pack(kind: np.dtype, *fields: np.ndarray) -> bytes:
     """Records, stored byte plane by byte plane since most planes are nearly constant."""
-    records = np.asarray(np.rec.fromarrays(fields, kind))
-    return zstandard.compress(records.view(np.uint8).reshape(-1, kind.itemsize).T.tobytes())
+    columns = (field.astype(kind[place])[:, None].view(np.uint8) for place, field in enumerate(fields))
+    return zstandard.compress(np.concatenate([column.T.ravel() for column in columns]))
 
 
 def _unpack(kind: np.dtype, packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(kind.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), kind)
+    return planes.T.ravel().view(kind)
