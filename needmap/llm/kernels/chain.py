@@ -46,7 +46,7 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -
     enter, stay, leave = np.exp(np.clip(moves, -MAX_SCORE, MAX_SCORE))
     odds = np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE))
     steps = np.array([[np.ones_like(odds), enter * odds], [np.where(first, 1, leave), np.where(first, enter, stay) * odds]])
-    before = _messages(steps)
+    before = np.where(first, [[1], [0]], _messages(steps))
     after = _messages(steps.transpose(1, 0, 2)[..., ::-1])[:, ::-1]
     reached = before[:, None] * steps
     joint = reached * after
