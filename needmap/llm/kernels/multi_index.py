@@ -6,6 +6,9 @@ import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+
+from needmap.llm.kernels.arrays import matrix_of, ranges
 
 ROWS_AT_ONCE = 4096
 
@@ -77,3 +80,23 @@ def best(ids: np.ndarray, units: np.ndarray, query_id: int, query: np.ndarray, k
     rows = np.flatnonzero(cosines >= max(bar, -2))
     rows = rows[np.lexsort((ids[rows], -cosines[rows]))[:k]]
     return rows, cosines[rows]
+
+
+class Shard:
+    """Some entries in the order of their cells. Entries and queries both come as ``vec_id``, ``unit`` and ``cells``."""
+
+    def __init__(self, entries: pa.Table, dimensions: int):
+        cells = matrix_of(entries["cells"], 1).ravel()
+        order = cells.argsort()
+        self.cells, self.ids = cells[order], entries["vec_id"].to_numpy()[order]
+        self.units = matrix_of(entries["unit"], dimensions)[order]
+
+    def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """The ``k`` best entries in the cells that each query probes here."""
+        found, units = [], matrix_of(queries["unit"], self.units.shape[1])
+        for query_id, unit, cells in zip(queries["vec_id"].to_numpy(), units, queries["cells"]):
+            begin, end = (self.cells.searchsorted(cells.values.to_numpy(), side) for side in ("left", "right"))
+            rows = ranges(begin, end - begin)
+            chosen, cosines = best(self.ids[rows], self.units[rows], query_id, unit, k)
+            found.append((np.full(len(chosen), query_id), self.ids[rows[chosen]], cosines))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -104,29 +105,18 @@ def search(index: MultiIndex, queries: DataFrame, *, k: int, candidates: int) ->
                 yield pa.record_batch({"shard": shard[heads], "vec_id": own["vec_id"], "unit": own["unit"], "cells": cells})
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = []
-        for batch in batches:
-            for part in (batch.slice(*run) for run in zip(*runs(batch["asks"].to_numpy(zero_copy_only=False)))):
-                if not part["asks"][0].as_py():
-                    stored.append(part)
-                    continue
-                if stored:
-                    table, stored = pa.Table.from_batches(stored), []
-                    cell = matrix_of(table["cells"], 1).ravel()
-                    order = cell.argsort()
-                    cell, ids, units = cell[order], table["vec_id"].to_numpy()[order], matrix_of(table["unit"], dimensions)[order]
-                found = []
-                for query_id, unit, cells in zip(part["vec_id"].to_numpy(), matrix_of(part["unit"], dimensions), part["cells"]):
-                    begin, end = (cell.searchsorted(cells.values.to_numpy(), side) for side in ("left", "right"))
-                    rows = ranges(begin, end - begin)
-                    nearest, cosines = multi_index.best(ids[rows], units[rows], query_id, unit, k)
-                    found.append((np.full(len(nearest), query_id), ids[rows[nearest]], cosines))
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["asks"].to_numpy())))
+        shard = None
+        for asks, own in groupby(parts, lambda part: part["asks"][0].as_py()):
+            if not asks:
+                shard = multi_index.Shard(pa.Table.from_batches(own), dimensions)
+            elif shard:
+                yield from (shard.nearest(part, k) for part in own)
 
     schema = "shard int, vec_id long, unit array<double>, cells array<int>"
     stored = index.entries.withColumn("spread", F.xxhash64("vec_id")).mapInArrow(shelve, schema)
     asking = _units(queries, dimensions).mapInArrow(route, schema)
-    both = stored.withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True)))
+    both = stored.withColumn("asks", F.lit(0)).unionByName(asking.withColumn("asks", F.lit(1)))
     shards = both.repartitionById(math.ceil(index.n_entries / shard_size), "shard").sortWithinPartitions("asks")
     nearest = _ranked(shards.mapInArrow(rerank, "query_id long, vec_id long, score double"), k)
     return nearest.select("query_id", "rank", "vec_id", "score")
