@@ -77,9 +77,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity and locate it, learning from two thirds of the labels."""
     docs, held_out = read_texts(spark, data_dir), _in_fold(1, 3)
-    passages = toxicity.passages_from_document_labels(docs, _labels(spark, data_dir, "toxic").where(~held_out))
-    scored = toxicity.with_toxicity(docs, toxicity.fit_tagger(passages))
-    return scored.select(*_verdict(held_out, toxicity.THRESHOLD), "spans")
+    tagger = toxicity.fit_from_document_labels(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return toxicity.with_toxicity(docs, tagger).select(*_verdict(held_out, toxicity.THRESHOLD), "spans")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

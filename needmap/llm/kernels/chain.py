@@ -11,10 +11,14 @@ from collections.abc import Callable
 
 import numpy as np
 
+from needmap.llm.kernels.arrays import runs
 from needmap.llm.kernels.words import Words
 
 STEM_LENGTH = 4
 MAX_SCORE = 30.0
+# A document's score pools this many words. A marginal below NEGLIGIBLE counts as 0 there.
+POOLED_WORDS, NEGLIGIBLE = 3, 0.01
+SUMMARY_SIZE = POOLED_WORDS + 2
 
 
 def features(words: Words, which: np.ndarray) -> np.ndarray:
@@ -30,12 +34,41 @@ def features(words: Words, which: np.ndarray) -> np.ndarray:
     return np.column_stack([words.hashed(*span, family) for family, span in enumerate(spans)]).view(np.int64)
 
 
-def word_scores(words: Words, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The sum of every word's feature weights. ``keys`` are the known features in ascending order."""
-    example, form = words.distinct()
-    found = features(words, example)
+def marginals(words: Words, keys: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Every word's probability of being toxic. ``keys`` are the known features in ascending order; none gives 0."""
+    if not len(keys):
+        return np.zeros(len(words.owner))
+    found = features(words, words.examples)
     at = np.minimum(keys.searchsorted(found), len(keys) - 1)
-    return np.where(keys[at] == found, weights[at], 0).sum(axis=1)[form]
+    scores = np.where(keys[at] == found, weights[at], 0).sum(axis=1)[words.forms]
+    joint, _ = forward_backward(scores, np.diff(words.owner, prepend=-1) > 0, moves)
+    return np.minimum(joint[:, 1].sum(axis=0), 1)
+
+
+def summaries(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """Per text: -log(1 - marginal) of its most toxic distinct words, highest first, its log length, and a constant."""
+    notable = np.flatnonzero(toxic > NEGLIGIBLE)
+    notable = notable[np.lexsort((-toxic[notable], words.owner[notable]))]
+    notable = notable[np.sort(np.unique(words.owner[notable] << 32 | words.forms[notable], return_index=True)[1])]
+    heads, sizes = runs(words.owner[notable])
+    rank = np.arange(len(notable)) - heads.repeat(sizes)
+    notable, rank = notable[rank < POOLED_WORDS], rank[rank < POOLED_WORDS]
+    highest = np.zeros((len(words.counts), POOLED_WORDS))
+    highest[words.owner[notable], rank] = -np.log1p(-np.minimum(toxic[notable], 1 - 1e-6))
+    return np.column_stack([highest, np.log1p(words.counts) - 5, np.ones(len(highest))])
+
+
+def pooled(rows: np.ndarray, pooling: np.ndarray | None) -> np.ndarray:
+    """Document scores from ``summaries``: logistic in the ``pooling`` weights, or else the highest marginal."""
+    return 1 - np.exp(-rows[:, 0]) if pooling is None else np.exp(-np.logaddexp(0, -rows @ pooling))
+
+
+def fit_pooling(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        misfit = np.logaddexp(0, rows @ point).sum() - labels @ rows @ point
+        return misfit + point @ point / 2, (pooled(rows, point) - labels) @ rows + point
+
+    return _minimise(loss, np.zeros(SUMMARY_SIZE))
 
 
 def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, float]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +54,26 @@ class Words:
         """A hash of each lower-cased span, which differs from one ``family`` of features to another."""
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts] + (family << 32))
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """One occurrence of each distinct word, and for every word the number of its distinct form."""
-        coded = pa.array(self.hashed(self.starts, self.ends)).dictionary_encode()
-        form, example = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
-        example[form] = np.arange(len(form))
-        return example, form
+    @cached_property
+    def forms(self) -> np.ndarray:
+        """For every word, the number of its distinct lower-cased form."""
+        return pa.array(self.hashed(self.starts, self.ends)).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    @cached_property
+    def examples(self) -> np.ndarray:
+        """One word of each form."""
+        examples = np.empty(self.forms.max(initial=-1) + 1, np.int64)
+        examples[self.forms] = np.arange(len(self.forms))
+        return examples
+
+    def least_shingles(self, size: int = 5) -> np.ndarray:
+        """For every text, the least hash of ``size`` consecutive words, or of all if fewer. Near copies share it."""
+        first, stop = (side[self.owner] for side in (offsets_of(self.counts), self.counts.cumsum()))
+        head = np.minimum(np.arange(len(self.owner)), np.maximum(stop - size, first))
+        hashes = self.hashed(self.starts[head], self.ends[np.minimum(head + size, stop) - 1])
+        least = np.full(len(self.counts), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.owner, hashes.view(np.int64))
+        return least
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from needmap.llm.execution import labelled_sample, require, whole_text, with_text_blocks
 from needmap.llm.kernels import chain
-from needmap.llm.kernels.arrays import list_array, merged_spans, offsets_of, runs
+from needmap.llm.kernels.arrays import list_array, matrix_of, merged_spans, offsets_of, runs
 from needmap.llm.kernels.words import Words
+from needmap.operators.frames import greatest_row, literal
 from needmap.session import materialize_sized
 
 THRESHOLD = 0.7
@@ -23,14 +24,43 @@ PASSAGE_WORDS = 12
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """Hashed word features in ascending order, their weights, and those of entering, staying in and leaving a span."""
+    """Hashed word features in ascending order, their weights, and those of entering, staying in and leaving a span.
+
+    ``pooling`` turns a document's marginals into its score; without it the score is the highest marginal.
+    """
 
     keys: np.ndarray
     weights: np.ndarray
     moves: np.ndarray
+    pooling: np.ndarray | None = None
+
+
+def with_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
+    """Add ``spans`` (``start``, ``end`` in code points, ``probability``) and a ``score`` from 0 to 1.
+
+    Forward-backward over the whole text gives every word's marginal probability of being toxic. A span is a run of
+    words at a half or more, with the highest of them, and the score pools the marginals. Only the text counts, so
+    repeated rows score alike. A null text, one without a word, and any text under an empty tagger score 0.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((tagger.keys, tagger.weights, tagger.moves))
+    pooling = tagger.pooling
+
+    def tag(texts: pa.Array) -> list[pa.Array]:
+        words = Words(texts)
+        toxic = chain.marginals(words, *shared.value)
+        heads, sizes = runs(2 * words.owner + (toxic >= 0.5))
+        peaks = np.maximum.reduceat(toxic, heads)
+        heads, sizes, peaks = (values[peaks >= 0.5] for values in (heads, sizes, peaks))
+        owner = words.owner[heads]
+        sides = words.starts[heads] - words.offsets[owner], words.ends[heads + sizes - 1] - words.offsets[owner]
+        spans = pa.StructArray.from_arrays([*sides, peaks], ["start", "end", "probability"])
+        scores = chain.pooled(chain.summaries(words, toxic), pooling) * (words.counts > 0)
+        return [list_array(spans, np.bincount(owner, minlength=len(texts))), pa.array(scores.round(9))]
+
+    return with_text_blocks(docs, "spans array<struct<start: long, end: long, probability: double>>, score double", tag)
 
 
-def fit_tagger(passages: DataFrame, *, max_passages: int = 8000, penalty: float = 0.02) -> ToxicityTagger:
+def fit_tagger(passages: DataFrame, *, max_passages: int = 12_000, penalty: float = 0.1) -> ToxicityTagger:
     """Fit on at most ``max_passages`` short passages of ``text`` with their toxic ``spans`` (``start``, ``end``).
 
     A word is labelled toxic if it starts inside a span. Repeated passages count once, null spans mean a clean passage,
@@ -52,57 +82,45 @@ def fit_tagger(passages: DataFrame, *, max_passages: int = 8000, penalty: float
     return ToxicityTagger(*chain.fit(found, tags, np.diff(words.owner, prepend=-1) > 0, penalty))
 
 
-def with_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
-    """Add ``spans`` (``start``, ``end`` in code points, ``probability``) and a ``score`` from 0 to 1.
+def fit_from_document_labels(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_000) -> ToxicityTagger:
+    """Fit a tagger and its pooling where ``labels`` (``doc_id``, ``label``; 1 is toxic) marks only whole documents.
 
-    Forward-backward over the whole text gives every word's marginal probability of being toxic. A span is a run of
-    words at a half or more, with the highest of them. The score is the chance that some span is right, or the highest
-    marginal if there is no span, so that it does not creep up with the length of a clean text. Only the text counts,
-    so repeated rows score alike. A null text, one without a word, and any text under an empty tagger score 0.
+    At most ``max_labelled`` documents are used. Null labels and ids are ignored, and a repeated id counts once, as do
+    most near copies. Pooling is a logistic regression on the length and on the three highest marginals of distinct
+    words, so it learns how little one doubtful word in a long text means. Without a toxic label the tagger is empty.
     """
+    require(max_labelled > 0, "max_labelled must be positive")
+    sample = labelled_sample(docs, labels, max_labelled)
+    signed = with_text_blocks(sample, "signature long", lambda texts: [pa.array(Words(texts).least_shingles())])
+    sample = materialize_sized(greatest_row(signed, ["signature", "label"], F.col("doc_id")).drop("signature"))
+    tagger = fit_tagger(label_passages(sample))
+    if not len(tagger.keys):
+        return tagger
     shared = docs.sparkSession.sparkContext.broadcast((tagger.keys, tagger.weights, tagger.moves))
 
-    def tag(texts: pa.Array) -> list[pa.Array]:
-        keys, weights, moves = shared.value
+    def summarize(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts)
-        toxic = np.zeros(len(words.owner))
-        if len(keys):
-            first = np.diff(words.owner, prepend=-1) > 0
-            toxic = chain.forward_backward(chain.word_scores(words, keys, weights), first, moves)[0][:, 1].sum(axis=0)
-        heads, sizes = runs(2 * words.owner + (toxic >= 0.5))
-        peaks = np.minimum(np.maximum.reduceat(toxic, heads), 1)
-        highest, all_wrong = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(highest, words.owner[heads], peaks)
-        heads, sizes, peaks = (values[peaks >= 0.5] for values in (heads, sizes, peaks))
-        owner = words.owner[heads]
-        np.multiply.at(all_wrong, owner, 1 - peaks)
-        sides = words.starts[heads] - words.offsets[owner], words.ends[heads + sizes - 1] - words.offsets[owner]
-        spans = pa.StructArray.from_arrays([*sides, peaks], ["start", "end", "probability"])
-        scores = np.maximum(highest, 1 - all_wrong).round(12)
-        return [list_array(spans, np.bincount(owner, minlength=len(texts))), pa.array(scores)]
+        rows = chain.summaries(words, chain.marginals(words, *shared.value))
+        return [list_array(rows.ravel(), np.full(len(rows), chain.SUMMARY_SIZE))]
 
-    return with_text_blocks(docs, "spans array<struct<start: long, end: long, probability: double>>, score double", tag)
+    table = with_text_blocks(sample, "summary array<double>", summarize).drop("text").toArrow().sort_by("doc_id")
+    pooling = chain.fit_pooling(matrix_of(table["summary"], chain.SUMMARY_SIZE), table["label"].to_numpy())
+    return replace(tagger, pooling=pooling)
 
 
-def passages_from_document_labels(
-    docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_000, precision: float = 0.9
-) -> DataFrame:
-    """Passages with labelled words for ``fit_tagger``, where ``labels`` (``doc_id``, ``label``) marks only documents.
+def label_passages(sample: DataFrame, *, precision: float = 0.85) -> DataFrame:
+    """Passages with labelled words for ``fit_tagger``, from a stored sample of unique ``doc_id``, ``text``, ``label``.
 
-    On at most ``max_labelled`` documents, the words and stems that best explain the toxic labels become cues;
-    ``precision`` is the share of toxic documents expected among those with a true cue. Every passage of a toxic
-    document that has a cue is returned with the cues as spans, and so is one passage without a cue from each document.
-    Null labels and ids are ignored, and a repeated id counts once.
+    The words and stems that best explain the toxic labels become cues; ``precision`` is the share of toxic documents
+    expected among those with a true cue. Every passage with a cue is returned, and one more from the middle of each
+    document. The cues are spans in a toxic document, and examples of harmless use in a clean one.
     """
-    require(max_labelled > 0 and 0 < precision < 1, "max_labelled must be positive and precision between 0 and 1")
-    sample = materialize_sized(labelled_sample(docs, labels, max_labelled))
-    shared = docs.sparkSession.sparkContext.broadcast(_cues(sample, precision))
-    size = PASSAGE_WORDS
+    require(0 < precision < 1, "precision must be between 0 and 1")
+    shared, size = sample.sparkSession.sparkContext.broadcast(_cues(sample, precision)), PASSAGE_WORDS
 
     def cut(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts)
-        example, form = words.distinct()
-        cued = np.isin(chain.features(words, example)[:, :2], shared.value).any(axis=1)[form]
+        cued = np.isin(chain.features(words, words.examples)[:, :2], shared.value).any(axis=1)[words.forms]
         result = []
         for text, offset, first, count in zip(texts.to_pylist(), words.offsets, offsets_of(words.counts), words.counts):
             text, own = text.decode(errors="replace"), slice(first, first + count)
@@ -123,15 +141,15 @@ def passages_from_document_labels(
 def _cues(sample: DataFrame, precision: float) -> np.ndarray:
     """Hashes of at most ``MAX_CUES`` words and stems that mark the toxic documents of a labelled sample.
 
-    Each toxic document is credited to its strongest cue. A cue stands if it is credited twice, or if it is significant
-    even without the documents of its main rival. The rare words of a much-copied toxic text fail both tests.
+    Each toxic document is credited to its strongest cue. A cue stands if it is credited twice, or if its evidence is
+    too high for chance among cues as frequent, counting only two documents of its main rival. The rare words of a
+    much-copied toxic text fail both tests.
     """
 
     def distinct_cues(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts)
-        example, form = words.distinct()
-        cues, numbers = np.unique_inverse(chain.features(words, example)[:, :2])
-        pairs = np.sort((words.owner[:, None] << 32 | numbers[form]).ravel())
+        cues, numbers = np.unique_inverse(chain.features(words, words.examples)[:, :2])
+        pairs = np.sort((words.owner[:, None] << 32 | numbers[words.forms]).ravel())
         pairs = pairs[runs(pairs)[0]]
         return [list_array(cues[pairs & 0xFFFFFFFF], np.bincount(pairs >> 32, minlength=len(texts)))]
 
@@ -141,18 +159,20 @@ def _cues(sample: DataFrame, precision: float) -> np.ndarray:
     prior = min(n_toxic / n_documents, precision / 2)
 
     def evidence(toxic: Column) -> Column:
-        return toxic * math.log(precision / prior) + F.col("clean") * math.log((1 - precision) / (1 - prior))
+        return toxic * math.log(precision / prior) + F.expr("n - toxic") * math.log((1 - precision) / (1 - prior))
 
     listed = materialize_sized(with_text_blocks(sample, "cues array<long>", distinct_cues).drop("text"))
     found = listed.select("doc_id", "label", F.explode("cues").alias("cue"))
-    counts = found.groupBy("cue").agg(F.sum("label").alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-    counts = materialize_sized(counts.where("toxic + clean > 1").withColumn("evidence", evidence(F.col("toxic"))))
-    strong = counts.where("evidence > 0 AND toxic > clean").orderBy(F.desc("evidence"), "cue").limit(MAX_CUES)
+    counts = found.groupBy("cue").agg(F.sum("label").alias("toxic"), F.count("*").cast("int").alias("n"))
+    counts = materialize_sized(counts.where("n > 1").withColumn("evidence", evidence(F.col("toxic"))))
+    strong = counts.where("evidence > 0 AND 2 * toxic > n").orderBy(F.desc("evidence"), "cue").limit(MAX_CUES)
+    peers = dict(counts.groupBy("n").count().collect())
+    n_peers = literal([peers.get(n, 1) for n in range(n_documents + 1)], "array<long>")[F.col("n")]
 
     held = found.where("label = 1").join(F.broadcast(strong), "cue").groupBy("doc_id")
     held = held.agg(F.max(F.struct("evidence", "cue"))["cue"].alias("best"), F.collect_list("cue").alias("cues"))
-    credit = held.select("best", F.explode("cues").alias("cue")).groupBy("cue", "best").count().groupBy("cue")
-    credit = credit.agg(F.expr("max(if(best = cue, count, 0)) AS own"), F.expr("max(if(best = cue, 0, count)) AS rival"))
-    significant = evidence(F.col("toxic") - F.col("rival")) > math.log(1 + counts.count())
-    kept = strong.join(credit, "cue").where((F.col("own") > 1) | significant)
-    return kept.select("cue").toArrow()["cue"].to_numpy()
+    shares = "max(if(best = cue, count, 0)) AS own", "max(if(best = cue, 0, count)) AS rival"
+    credit = held.select("best", F.explode("cues").alias("cue")).groupBy("cue", "best").count()
+    judged = strong.join(credit.groupBy("cue").agg(*map(F.expr, shares)), "cue")
+    significant = evidence(F.expr("toxic - greatest(rival - 2, 0)")) > F.log(n_peers) - 1
+    return judged.where((F.col("own") > 1) | significant & F.expr("rival < toxic")).toArrow()["cue"].to_numpy()
