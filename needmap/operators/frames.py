@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needmap.session import task_count
+
 
 def literal(value: Any, schema: str) -> Column:
     """A nested constant built in one call; ``F.lit`` makes a call to the JVM for every element."""
@@ -54,6 +56,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(with_computed(dimension, on[0], F.col(on[0])), list(on), how)
 
 
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """``lookup`` that does not rely on adaptive execution, for a ``dimension`` with one row per key.
+
+    A key's facts are dealt over the tasks by ``spread_by``, and its dimension row is copied only to the tasks that got
+    some. ``facts`` is read twice, so it should be cheap to compute.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(facts.sparkSession))))
+    copies = salted.select(key, "_salt").distinct().join(dimension, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def with_bucket(df: DataFrame, name: str, value: str, edges: str, max_edges: int) -> DataFrame:
     """Add how many elements of the ascending array column ``edges`` are at or below ``value``; 0 for null.
 
