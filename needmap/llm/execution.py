@@ -42,15 +42,6 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once. Inside a lambda, Spark computes a repeated expression each time."""
-    return F.transform(F.array(value), body)[0]
-
-
-def record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Compute ``struct`` once per row and put its fields in the columns of their names."""
     held = unused_name(df, "_fields")
@@ -102,17 +93,6 @@ def with_text_blocks(docs: DataFrame, schema: str, compute: BatchFunction, text:
     return with_batched(docs, whole_text(text).cast("binary"), schema, lambda: by_blocks)
 
 
-def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``facts``, in which a key may be hot, to a ``dimension`` of any size with one row per key.
-
-    A key's facts are dealt over the tasks by ``spread_by``, and its dimension row is copied only to the tasks that got
-    some. ``facts`` is read twice, so it should be materialised.
-    """
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(facts.sparkSession))))
-    copies = salted.select(key, "_salt").distinct().join(dimension, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents, picked by a hash of their id.
 

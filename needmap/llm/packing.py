@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from needmap.functions.nested import let, record
 from needmap.llm.bpe import Vocabulary, encode_texts
-from needmap.llm.execution import let, limit_batches, record, require
+from needmap.llm.execution import limit_batches, require
 from needmap.llm.kernels.bins import TournamentTree
 from needmap.session import task_count
 

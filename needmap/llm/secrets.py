@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import let, record, require, unused_name, whole_text, with_fields
+from needmap.functions.nested import let, record
+from needmap.llm.execution import require, unused_name, whole_text, with_fields
 from needmap.operators.frames import with_computed
 
 # The known forms. An assignment counts if its value, the second group, is long enough.

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import require, salted_lookup, unused_name, whole_text, with_text_blocks
+from needmap.llm.execution import require, unused_name, whole_text, with_text_blocks
 from needmap.llm.kernels.pivots import simhash, spanning_links
 from needmap.operators.connectivity import connected_components
-from needmap.operators.frames import union_all
+from needmap.operators.frames import salted_lookup, union_all
 from needmap.session import core_count, materialize, materialize_sized, task_count
 
 MAX_CELL = 2048

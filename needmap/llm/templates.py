@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import let, record, require, salted_lookup, unused_name, whole_text, with_fields
+from needmap.functions.nested import let, record
+from needmap.llm.execution import require, unused_name, whole_text, with_fields
+from needmap.operators.frames import salted_lookup
 from needmap.session import materialize_sized
 
 WILDCARD = "<*>"
