@@ -105,7 +105,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = Fals
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of ``ids``, listed or packed, as the tokenizers library gives it with special tokens kept.
+    """Add ``decoded``, the text of listed or packed ``ids``, as the tokenizers library gives it with special tokens.
 
     A byte-level decoder restores the bytes, with U+FFFD for any that are no UTF-8. A vocabulary without a decoder gives
     its tokens joined by spaces. Null and unknown ids are skipped, and a null value decodes to the empty text.

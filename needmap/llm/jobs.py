@@ -108,7 +108,9 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack(docs: DataFrame, *, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
     """Tokenise, cut and pack documents. Without ``keep_ids`` only the pieces' checksums are shuffled."""
-    pieces = packing.cut_documents(docs, bpe.Vocabulary.load("byte_bpe_50k.json", tokenizer_dir), end_id=END_OF_DOCUMENT)
+    pieces = packing.cut_documents(
+        docs, bpe.Vocabulary.load("byte_bpe_50k.json", tokenizer_dir), end_id=END_OF_DOCUMENT
+    )
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*columns, *["ids"] * keep_ids)
     packed = packing.pack_pieces(pieces, packing.group_count(docs))

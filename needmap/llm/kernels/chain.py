@@ -74,11 +74,13 @@ def fit_pooling(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, float]:
     """Marginals ``[previous tag, tag, word]`` and the log partition function of sequences laid end to end.
 
-    ``first`` marks the words that start a sequence. ``moves`` are the weights of entering, staying in and leaving a span.
+    ``first`` marks the words that start a sequence. ``moves`` are the weights of entering, staying in and leaving a
+    span.
     """
     enter, stay, leave = np.exp(np.clip(moves, -MAX_SCORE, MAX_SCORE))
     odds = np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE))
-    steps = np.array([[np.ones_like(odds), enter * odds], [np.where(first, 1, leave), np.where(first, enter, stay) * odds]])
+    from_toxic = [np.where(first, 1, leave), np.where(first, enter, stay) * odds]
+    steps = np.array([[np.ones_like(odds), enter * odds], from_toxic])
     before = np.where(first, [[1], [0]], _messages(steps))
     after = _messages(steps.transpose(1, 0, 2)[..., ::-1])[:, ::-1]
     reached = before[:, None] * steps

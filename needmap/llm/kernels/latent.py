@@ -23,7 +23,8 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
 
     kinds = words.kinds
     shown = np.flatnonzero((kinds < DIGIT) | (np.diff(kinds, prepend=0) != 0))
-    kinds, owner = kinds[shown].astype(np.int64), np.arange(len(texts)).repeat(np.diff(shown.searchsorted(words.offsets)))
+    kinds = kinds[shown].astype(np.int64)
+    owner = np.arange(len(texts)).repeat(np.diff(shown.searchsorted(words.offsets)))
     inside = owner[2:] == owner[:-2]
     shapes = kinds[:-2] << 6 | kinds[1:-1] << 3 | kinds[2:]
 

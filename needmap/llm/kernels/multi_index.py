@@ -1,4 +1,4 @@
-"""The inverted multi-index (Babenko and Lempitsky, 2012): a cell is a pair of centroids, one for each half of a vector."""
+"""The inverted multi-index (Babenko and Lempitsky, 2012): a cell is a pair of centroids, one per half of a vector."""
 
 from __future__ import annotations
 

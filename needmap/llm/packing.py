@@ -24,9 +24,10 @@ DOCUMENTS_PER_GROUP = 4096
 def cut_documents(docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise each whole text, append ``end_id``, and cut it into full sequences and one remainder.
 
-    Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``
-    as little-endian unsigned 32-bit integers. A document that fits a sequence is never cut. A null or empty text is
-    ``end_id`` alone. Every row counts as a document, also a repeated one or one without an id. Other columns are ignored.
+    Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
+    ``ids`` as little-endian unsigned 32-bit integers. A document that fits a sequence is never cut. A null or empty
+    text is ``end_id`` alone. Every row counts as a document, also a repeated one or one without an id. Other columns
+    are ignored.
     """
     require(capacity > 0, "capacity must be positive")
 
@@ -54,9 +55,9 @@ def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP)
 def pack_pieces(pieces: DataFrame, n_groups: int, *, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces of ``cut_documents``; a sequence is filled from 0 without gaps.
 
-    A seeded hash deals the documents into ``n_groups`` groups, which mixes sources and is the same after a retry. Within
-    a group the pieces go, longest first, into the first sequence with room; ties go by ``doc_id`` and ``start``. A task
-    streams the pieces and holds only a tournament tree of the room left. Other columns travel with their piece.
+    A seeded hash deals the documents into ``n_groups`` groups, which mixes sources and is the same after a retry.
+    Within a group the pieces go, longest first, into the first sequence with room; ties go by ``doc_id`` and ``start``.
+    A task streams the pieces and holds only a tournament tree of the room left. Other columns travel with their piece.
     """
     require(n_groups > 0 and capacity > 0, "n_groups and capacity must be positive")
     spark = pieces.sparkSession

@@ -58,8 +58,8 @@ def dismissal_bins(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> di
     """For each length class, the p-value bin from which candidates are dismissed as not random.
 
     This is the Benjamini-Hochberg procedure over all distinct candidates of the corpus. It runs separately for each
-    doubling of the length, because the tests gain power with it. So among the candidates dismissed in any class, at most
-    about ``false_discovery_rate`` are expected to be truly random. At most one row per class is collected.
+    doubling of the length, because the tests gain power with it. So among the candidates dismissed in any class, at
+    most about ``false_discovery_rate`` are expected to be truly random. At most one row per class is collected.
     """
     require(0 < false_discovery_rate < 1, "false_discovery_rate must be between 0 and 1")
     tokens = docs.select(F.explode_outer(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0)).alias("token"))

@@ -26,8 +26,8 @@ def recurring_lines(docs: DataFrame, *, min_documents: int = 10, depth: int = 2,
     smallest of their ids, ``first_id``. Lines end at a line feed, and tokens at ASCII white space.
 
     A token with a digit is a variable field, unless the line has no other token. So is a token that is rare at its
-    position in the leaf, which is named by the token count and the first ``depth`` tokens. A line has a template only if
-    a share ``similarity`` of its tokens recur there. Blank lines and rows without an id are left out, and rows that
+    position in the leaf, which is named by the token count and the first ``depth`` tokens. A line has a template only
+    if a share ``similarity`` of its tokens recur there. Blank lines and rows without an id are left out, and rows that
     share an id count as one document.
     """
     require(min_documents > 1 and depth >= 0, "min_documents must be at least 2, and depth not negative")
@@ -56,17 +56,21 @@ def recurring_lines(docs: DataFrame, *, min_documents: int = 10, depth: int = 2,
     return found.select("doc_id", "version", "line_no", "template", "n_documents", "first_id")
 
 
-def drop_template_lines(docs: DataFrame, *, keep_first: bool = True, name: str = "dropped_lines", **options) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, *, keep_first: bool = True, name: str = "dropped_lines", **options
+) -> DataFrame:
     """Remove the ``recurring_lines`` (which takes ``options``) from ``text``, and add the list of their numbers.
 
     With ``keep_first`` the document with the smallest id keeps a template's lines, so a much-copied text survives once.
-    Every row is returned, even if no line is left. A text that loses nothing, such as a null or empty one or one without
-    an id, is unchanged. Lines repeated within too few documents stay, and repeated rows get the same result.
+    Every row is returned, even if no line is left. A text that loses nothing, such as a null or empty one or one
+    without an id, is unchanged. Lines repeated within too few documents stay, and repeated rows get the same result.
     """
     lines = recurring_lines(docs, **options)
     lines = lines.where("doc_id != first_id") if keep_first else lines
     key, gone = unused_name(docs, "_key"), unused_name(docs, "_gone")
-    drops = lines.groupBy(F.struct("doc_id", "version").alias(key)).agg(F.sort_array(F.collect_set("line_no")).alias(gone))
+    drops = lines.groupBy(F.struct("doc_id", "version").alias(key)).agg(
+        F.sort_array(F.collect_set("line_no")).alias(gone)
+    )
     rows = docs.withColumn(key, F.struct("doc_id", F.xxhash64(whole_text()).alias("version"))).join(drops, key, "left")
 
     def without(all_lines: Column) -> Column:
@@ -93,7 +97,9 @@ def _templates(shapes: DataFrame, min_support: int, similarity: float) -> DataFr
         known = fields.join(F.broadcast(support), "field")
     else:
         known = salted_lookup(fields, support, "field", "shape", "inner")
-    known = known.groupBy("shape").agg(F.sort_array(F.collect_list(F.struct("support", "position")), False).alias("known"))
+    known = known.groupBy("shape").agg(
+        F.sort_array(F.collect_list(F.struct("support", "position")), False).alias("known")
+    )
 
     rows = shapes.join(known, "shape").select("shape", "known", F.split("line", " ").alias("tokens"))
     needed = F.ceil(F.size("tokens") * similarity - 1e-9).cast("int")

@@ -72,8 +72,8 @@ def search(index: MultiIndex, queries: DataFrame, *, k: int, candidates: int) ->
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` nearest entries found for each row of ``queries``.
 
     A query visits cells in order of distance until they hold ``candidates`` entries, and all of those are reranked by
-    their exact cosine in double precision. Ties go to the smaller id, and the entry with the query's own id is left out.
-    Queries are cleaned as in ``build_index``; an empty index or no query gives no row.
+    their exact cosine in double precision. Ties go to the smaller id, and the entry with the query's own id is left
+    out. Queries are cleaned as in ``build_index``; an empty index or no query gives no row.
     """
     require(k > 0 and candidates > 0, "k and candidates must be positive")
     if not index.n_entries:
@@ -102,7 +102,9 @@ def search(index: MultiIndex, queries: DataFrame, *, k: int, candidates: int) ->
                 shard = ranges(first, spanned).astype(np.int32)
                 heads, counts = runs(shard)
                 own, cells = batch.take(np.full(len(heads), row)), list_array(cell.repeat(spanned), counts)
-                yield pa.record_batch({"shard": shard[heads], "vec_id": own["vec_id"], "unit": own["unit"], "cells": cells})
+                yield pa.record_batch(
+                    {"shard": shard[heads], "vec_id": own["vec_id"], "unit": own["unit"], "cells": cells}
+                )
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["asks"].to_numpy())))
@@ -138,8 +140,8 @@ def candidates_for_recall(index: MultiIndex, *, k: int, recall: float = 0.97, ma
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, cells, units = batch["vec_id"].to_numpy(), batch["cell"].to_numpy(), matrix_of(batch["unit"], dimensions)
-            found = []
+            ids, cells = batch["vec_id"].to_numpy(), batch["cell"].to_numpy()
+            units, found = matrix_of(batch["unit"], dimensions), []
             for query_id, unit in shared.value[0].items():
                 rows, cosines = multi_index.best(ids, units, query_id, unit, k)
                 found.append((np.full(len(rows), query_id), ids[rows], cosines, cells[rows]))
@@ -172,7 +174,8 @@ def _units(vectors: DataFrame, dimensions: int) -> DataFrame:
         units = multi_index.unit_vectors(matrix_of(batch, dimensions))
         return [list_array(units.ravel(), np.full(len(batch), dimensions))]
 
-    rows = _usable(vectors).where(F.size("embedding") == dimensions).repartition(task_count(vectors.sparkSession), "vec_id")
+    rows = _usable(vectors).where(F.size("embedding") == dimensions)
+    rows = rows.repartition(task_count(vectors.sparkSession), "vec_id")
     rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("unit"))
     return with_batched(rows, F.col("unit"), "unit array<double>", lambda: scale)
 

@@ -18,7 +18,10 @@ PASSAGES = "text string, spans array<struct<start: long, end: long>>"
 
 # One in twenty of the held-out toxic documents has none of the insults of its language, and cannot be recognised.
 @pytest.mark.parametrize(
-    "job, label, recalls", [(jobs.quality_scores, "quality", (0.97, 0.99)), (jobs.toxicity_scores, "toxic", (0.99, 0.9))]
+    "job, label, recalls", [
+        (jobs.quality_scores, "quality", (0.97, 0.99)),
+        (jobs.toxicity_scores, "toxic", (0.99, 0.9)),
+    ]
 )
 def test_both_classes_are_recognised_among_held_out_documents(spark, job, label, recalls):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -57,7 +60,8 @@ def test_quality_of_odd_rows_with_odd_labels(spark):
 
 
 def test_without_labels_or_documents_the_classifiers_abstain(spark):
-    docs, nothing, labels = documents(spark, [(1, "Words."), (2, None)]), documents(spark, []), local_table(spark, [], LABELS)
+    docs, nothing = documents(spark, [(1, "Words."), (2, None)]), documents(spark, [])
+    labels = local_table(spark, [], LABELS)
     model = quality.fit_quality_model(nothing, labels)
     tagger = toxicity.fit_from_document_labels(nothing, labels)
     assert [row["score"] for row in records(quality.with_quality(docs, model))] == [0.5, 0]

@@ -52,7 +52,9 @@ def test_the_difference_is_bounded_and_null_for_what_is_no_digest(spark):
     values = ["0" * 70, "f" * 70, *(random.Random(seed).randbytes(35).hex() for seed in range(8))]
     pairs = [(left, right) for left in values for right in values]
     table = local_table(spark, [*pairs, (None, values[0]), ("xyz", values[0])], "left string, right string")
-    found = table.select(*(measure(F.col("left"), F.col("right")) for measure in (digests.difference, digests.likeness)))
+    found = table.select(
+        *(measure(F.col("left"), F.col("right")) for measure in (digests.difference, digests.likeness))
+    )
     expected = [plain_difference(*pair) for pair in pairs]
     assert found.collect() == [*((value, max(0, 1 - value / 400)) for value in expected), (None, None), (None, None)]
     assert max(expected) == digests.MAX_DIFFERENCE

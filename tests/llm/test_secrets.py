@@ -53,7 +53,8 @@ def test_known_forms_are_located_like_a_regular_expression_locates_them(spark):
 
 
 def test_the_battery_gives_the_textbook_p_values(spark):
-    tokens = [random.Random(seed).randbytes(32).hex() for seed in range(20)] + ["0123456789abcdef" * 2, "f0" * 10 + "a5"]
+    tokens = [random.Random(seed).randbytes(32).hex() for seed in range(20)]
+    tokens += ["0123456789abcdef" * 2, "f0" * 10 + "a5"]
     for row in records(secrets.randomness_tests(local_table(spark, zip(tokens), "token string"))):
         values, n = np.array([int(digit, 16) for digit in row["token"]]) - 7.5, len(row["token"])
         chi_squared = sum((Counter(values)[value - 7.5] - n / 16) ** 2 / (n / 16) for value in range(16))
@@ -64,12 +65,16 @@ def test_the_battery_gives_the_textbook_p_values(spark):
         serial = values[1:] @ values[:-1] / np.var(np.arange(16)) / math.sqrt(n - 1)
         assert row["serial"] == pytest.approx(normal_two_sided(serial), rel=0.005)
     untested = [None, "internationalisation", "getElementsByClassName", "4111111111111111", "+1-555-0100-0000-0000"]
-    assert {row["p"] for row in records(secrets.randomness_tests(local_table(spark, zip(untested), "token string")))} == {None}
+    assert {
+        row["p"] for row in records(secrets.randomness_tests(local_table(spark, zip(untested), "token string")))
+    } == {None}
 
 
 def test_random_keys_are_kept_and_structured_strings_dismissed(spark):
     keys = [random_key(seed, n_bytes) for seed in range(100) for n_bytes in (18, 30, 90)]
-    structured = [f"{name}{n}" for n in range(50) for name in ("the-annual-report-of-the-year-", "/usr/share/lib/python")]
+    structured = [
+        f"{name}{n}" for n in range(50) for name in ("the-annual-report-of-the-year-", "/usr/share/lib/python")
+    ]
     rows = enumerate(f"{prose(1, 9)} {token} end" for token in keys + structured + structured[:1] * 200)
     found = records(secrets.with_secrets(documents(spark, rows)))
     flagged = {row["text"][span["start"] : span["end"]] for row in found for span in row["secrets"]}

@@ -55,7 +55,9 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, file_name, chan
     vocabulary = Vocabulary(json.dumps(Vocabulary.load(file_name).settings | changes))
     assert (vocabulary.spacing is None) == bool(changes)
     library, texts = Tokenizer.from_str(vocabulary.definition), awkward_texts()
-    found = records(decode_ids(encode_texts(documents(spark, [(None, text) for text in texts]), vocabulary), vocabulary))
+    found = records(
+        decode_ids(encode_texts(documents(spark, [(None, text) for text in texts]), vocabulary), vocabulary)
+    )
     assert len(found) == len(texts) and keeps_other_columns(found)
     for row in found:
         assert row["ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids, repr(row["text"])
