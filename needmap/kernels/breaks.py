@@ -15,8 +15,6 @@ BINS_PER_PASS = 2048
 MIN_BUCKET_ROWS = 256
 # Splits whose quality differs by less than this share are equal within rounding.
 TIE_TOLERANCE = 4e-15
-# Among more bins than this that hold equally good splits, the lowest split is not sought.
-MAX_TIED_BINS = 2048
 _DENSE_CELLS = 8192
 
 
@@ -89,6 +87,10 @@ def natural_breaks_step(bins: Histogram, classes: int, slack: float = 0.0) -> St
     their sum, can only improve a split, which bounds what a cut inside that bin could achieve. Bins whose bound
     falls short are ruled out. The search ends when no cut inside a bin is left, or once the split in hand is
     provably within ``slack`` of the optimum. There is no answer with fewer distinct values than classes.
+
+    The limit of precision is that of doubles. Splits within ``TIE_TOLERANCE`` of the best count as equal, and the
+    lowest of them is taken. Among n smoothly spread values these lie within about n / 10^7 rows of the exact optimum,
+    and the last histogram has a few bins for each such row.
     """
     divisible = np.flatnonzero(bins.searched & (bins.low < bins.high))
     if len(bins.size) < classes:
@@ -109,24 +111,23 @@ def natural_breaks_step(bins: Histogram, classes: int, slack: float = 0.0) -> St
         np.insert(sums, divisible + 1, sums[divisible] + at_low * (low - mean)),
         classes,
     )
-    promising = bound >= attained * (1 - TIE_TOLERANCE)
+    promising = bound >= attained * (1 - 2 * TIE_TOLERANCE)
     alive = bins.searched & (promising[~is_inner][:-1] | promising[~is_inner][1:])
     alive[divisible] |= promising[is_inner]
 
     gap = bound.max() - attained
     least_error = np.sum(bins.size * (bins.variance + (bins.total / bins.size - mean) ** 2)) - bound.max()
     good_enough = slack > 0 and gap <= slack * least_error
-    indistinguishable = gap <= TIE_TOLERANCE * attained and alive.sum() > MAX_TIED_BINS
-    if good_enough or indistinguishable or not promising[is_inner].any():
+    if good_enough or not promising[is_inner].any():
         return found
     return _zoom(bins, np.flatnonzero(alive))
 
 
 def _zoom(bins: Histogram, chosen: np.ndarray) -> Step:
-    """Share the next pass's bins among the ``chosen`` ones, favouring those that hold many rows."""
+    """Share the next pass's bins among the ``chosen`` ones by their rows. There are enough to divide them all."""
     low, high = bins.low[chosen], bins.high[chosen]
     claim = np.where(low < high, bins.size[chosen], 0)
-    parts = 1 + np.floor(BINS_PER_PASS * claim / claim.sum())
+    parts = 1 + np.floor(max(BINS_PER_PASS, 4 * np.count_nonzero(claim)) * claim / claim.sum())
     parts[np.argmax(claim)] += 1
     return Step(zoom=[low.tolist(), high.tolist(), parts.tolist()])
 
@@ -134,11 +135,12 @@ def _zoom(bins: Histogram, chosen: np.ndarray) -> Step:
 def _best_split(counts: np.ndarray, sums: np.ndarray, classes: int) -> tuple[float, np.ndarray]:
     """The greatest between-class sum of squares and its cuts; among equals the lowest last cut, and so on down."""
     layers = _layers(counts, sums, classes - 1)
-    cuts, optima = [len(counts) - 1], []
+    cuts, optima, lost = [len(counts) - 1], [], 0.0
     for layer in reversed(layers):
         options = layer + _gain(counts[cuts[0]] - counts, sums[cuts[0]] - sums)
         optima.append(options.max())
-        cuts.insert(0, np.argmax(options >= optima[-1] - TIE_TOLERANCE * optima[0]))
+        cuts.insert(0, np.argmax(optima[-1] - options <= max(TIE_TOLERANCE * optima[0] - lost, 0)))
+        lost += optima[-1] - options[cuts[0]]
     return optima[0], np.array(cuts[:-1], dtype=int)
 
 

@@ -109,3 +109,19 @@ def test_tierings_that_the_data_cannot_support_fail(spark):
         fit_tiering(scores(spark, [0.1, 0.1, 0.1, 0.2, 0.3, 0.4]), method=QUARTILES)
     with pytest.raises(SpecificationError):
         Tiering(FOUR_TIERS, (0.5, 0.25, 0.75))
+
+
+@pytest.mark.parametrize("n", [2**20, 2**27, 2**34, 2**36])
+def test_the_search_runs_to_the_limit_of_precision_at_any_size(n):
+    """The scores are 0, 1, ... n - 1, whose histograms can be worked out and whose breaks are the quarters."""
+    zoom, passes = [[0], [n - 1], [2048]], 0
+    while zoom:
+        cuts = [np.linspace(low, high + 1, int(parts) + 1).round() for low, high, parts in zip(*zoom)]
+        edges = np.unique(np.concatenate([[0, n], *cuts]))
+        low, size = edges[:-1], np.diff(edges)
+        searched = np.searchsorted(zoom[0], low, "right") > np.searchsorted(zoom[1], low, "left")
+        bins = breaks.Histogram(low, low + size - 1, size, size * (low + (size - 1) / 2), (size**2 - 1) / 12, searched)
+        (answer, zoom), passes = breaks.natural_breaks_step(bins, 4), passes + 1
+        assert passes < 30
+    assert answer[1:-1] == pytest.approx([n * quarter / 4 - 1 for quarter in (1, 2, 3)], abs=n // 10**7, rel=0)
+    assert (size[np.searchsorted(low, answer[1:-1], "right") - 1] == 1).all()
