@@ -2,34 +2,40 @@
 
 Areas are numbered from west to east and their links are cut into blocks of bounded size. Since a shuffle can be
 evaluated position by position, each block works out on its own which scores land on its areas, and adds up its share
-of every shuffled statistic. The scores reach the blocks by broadcast while they are few enough, and otherwise by a
-join against pages of them. Both ways give the same result, and neither makes a row per area and shuffle.
+of every shuffled statistic. The scores are broadcast while they fit a setting. Otherwise each range of areas pushes its
+scores through the inverse shuffles to the ranges where they land, which moves 8 bytes per area and shuffle. Both ways
+give the same result, and neither makes a row per area and shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from needmap.kernels.shuffles import BATCH, cross_products, shuffled_positions
+from needmap.kernels.shuffles import BATCH, block_sums, shuffled_positions
 from needmap.operators.autocorrelation import TIE_TOLERANCE, Field
 from needmap.operators.frames import lookup
 from needmap.operators.ranks import with_position
 from needmap.session import core_count, materialize
 from needmap.specs import PERMUTATIONS, SEED, SIGNIFICANCE
 
-# Up to this many scores, 8 bytes each, are broadcast.
-MAX_BROADCAST_SCORES = 4_000_000
-SCORES_PER_PAGE = 1_000_000
+# The scores, 8 bytes each, are broadcast up to this many bytes.
+BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES = "spark.needmap.maxBroadcastBytes", 128 << 20
+# Pushed scores are shuffled in waves of about this size, or of one batch of shuffles if that is more.
+WAVE_BYTES = 64 << 30
 LINKS_PER_BLOCK = 1_000_000
+AREAS_PER_BLOCK = 200_000
 
-_BLOCK = "block bigint, areas binary, ends binary, weights binary"
+_BLOCK = "home int, away int, areas binary, ends binary, weights binary"
 _SUMS = "batch int, sums array<double>"
 
 
@@ -55,7 +61,9 @@ def permutation_tests(
     ).collect()[0]
     shuffled = None
     if n_pairs and field.sum_squares:
-        shuffled = _shuffled_sums(numbered, _link_blocks(pairs, weights, n, n_pairs), n, permutations, seed)
+        shuffled = _shuffled_sums(
+            numbered.select("position", "deviation"), pairs, weights, n, n_pairs, permutations, seed
+        )
 
     results = {}
     for row, (name, (total_weight, cross)) in enumerate(zip(weights, observed)):
@@ -83,10 +91,11 @@ def _number_places(places: DataFrame) -> DataFrame:
     return materialize(with_position(ordered, "position", "eastward", "area").drop("eastward"))
 
 
-def _link_blocks(pairs: DataFrame, weights: Sequence[str], n: int, n_pairs: int) -> DataFrame:
+def _link_blocks(pairs: DataFrame, weights: Sequence[str], span: int, n_ranges: int, part_seams: bool) -> DataFrame:
     """One row per block: the positions of its ``areas``, its links' ``ends`` among them, and their ``weights``.
 
-    The two directions of a link give the same product, so they are merged.
+    A block has the links from the ``home`` range of ``span`` positions; with ``part_seams``, only those that end in the
+    ``away`` range. The two directions of a link give the same product, so they are merged.
     """
 
     def pack(block: pa.Table) -> pa.Table:
@@ -95,81 +104,110 @@ def _link_blocks(pairs: DataFrame, weights: Sequence[str], n: int, n_pairs: int)
         table = np.stack([np.bincount(link, block[name].fill_null(0.0)) for name in weights], axis=1)
         arrays = {"areas": areas, "ends": np.stack(np.divmod(merged, len(areas))), "weights": table}
         packed = {name: [array.tobytes()] for name, array in arrays.items()}
-        return pa.table({"block": [block["block"][0].as_py()], **packed})
+        return pa.table({"home": block["home"][:1], "away": block["away"][:1], **packed})
 
-    n_blocks = max(core_count(pairs.sparkSession), math.ceil(n_pairs / LINKS_PER_BLOCK))
-    cut = pairs.selectExpr("area_at", "neighbour_at", *weights, f"int(area_at div {math.ceil(n / n_blocks)}) AS block")
-    return cut.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(pack, _BLOCK)
+    away = f"int({'neighbour_at' if part_seams else 'area_at'} div {span}) AS away"
+    cut = pairs.selectExpr("area_at", "neighbour_at", *weights, f"int(area_at div {span}) AS home", away)
+    return cut.repartitionById(n_ranges, "home").groupBy("home", "away").applyInArrow(pack, _BLOCK)
 
 
-def _shuffled_sums(numbered: DataFrame, blocks: DataFrame, n: int, permutations: int, seed: int) -> np.ndarray:
+def _shuffled_sums(
+    scores: DataFrame, pairs: DataFrame, weights: Sequence[str], n: int, n_pairs: int, permutations: int, seed: int
+) -> np.ndarray:
     """The weighted cross products of all shuffles: a row per weights column, a column per shuffle."""
-    batches = range(math.ceil(permutations / BATCH))
-
-    def landing(block: dict, batch: int) -> np.ndarray:
-        return shuffled_positions(np.frombuffer(block["areas"], np.int64), n, seed, batch)
-
-    def add_up(block: dict, batch: int, scores: np.ndarray) -> pa.RecordBatch:
-        source, target = np.frombuffer(block["ends"], np.int64).reshape(2, -1)
-        sums = cross_products(scores, source, target, np.frombuffer(block["weights"]).reshape(len(source), -1))
-        return pa.record_batch({"batch": pa.array([batch], pa.int32()), "sums": [sums.ravel()]})
-
-    deliver = _by_broadcast if n <= MAX_BROADCAST_SCORES else _by_pages
-    shares = deliver(numbered.select("position", "deviation"), blocks, batches, landing, add_up)
-    totals = shares.select("batch", F.posexplode("sums")).groupBy("batch", "pos").sum("col").toArrow()
-    ordered = totals.sort_by([("batch", "ascending"), ("pos", "ascending")])["sum(col)"].to_numpy()
-    return np.hstack(ordered.reshape(len(batches), -1, BATCH))[:, :permutations]
-
-
-def _by_broadcast(
-    scores: DataFrame, blocks: DataFrame, batches: range, landing: Callable, add_up: Callable
-) -> DataFrame:
+    spark, batches = scores.sparkSession, range(math.ceil(permutations / BATCH))
+    span = min(AREAS_PER_BLOCK, math.ceil(n / max(core_count(spark), n_pairs / LINKS_PER_BLOCK)))
+    is_pushed = 8 * n > int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    blocks = _link_blocks(pairs, weights, span, math.ceil(n / span), part_seams=is_pushed)
+    shuffle = partial(shuffled_positions, n=n, seed=seed)
+    if is_pushed:
+        waves = _by_pushing(scores, blocks, batches, shuffle, n, span)
+    else:
+        waves = [_by_broadcast(scores, blocks, batches, shuffle)]
+    totals = (shares.select("batch", F.posexplode("sums")).groupBy("batch", "pos").sum("col") for shares in waves)
+    ordered = pa.concat_tables([wave.toArrow() for wave in totals]).sort_by(
+        [("batch", "ascending"), ("pos", "ascending")]
+    )
+    return np.hstack(ordered["sum(col)"].to_numpy().reshape(len(batches), -1, BATCH))[:, :permutations]
+
+
+def _by_broadcast(scores: DataFrame, blocks: DataFrame, batches: range, shuffle: Callable) -> DataFrame:
     shared = scores.sparkSession.sparkContext.broadcast(scores.toArrow().sort_by("position")["deviation"].to_numpy())
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for chunk in rows for block in chunk.to_pylist()):
             for batch in batches:
-                yield add_up(block, batch, shared.value.take(landing(block, batch)))
+                landed = shared.value.take(shuffle(np.frombuffer(block["areas"], np.int64), batch=batch))
+                yield pa.record_batch({"batch": pa.array([batch], pa.int32()), "sums": [block_sums(block, landed)]})
 
     return blocks.mapInArrow(run, _SUMS)
 
 
-def _by_pages(scores: DataFrame, blocks: DataFrame, batches: range, landing: Callable, add_up: Callable) -> DataFrame:
-    """Each block asks every page for the scores that it needs in a batch, packed in one row, and gets one row back."""
-    page_size = SCORES_PER_PAGE
+def _by_pushing(
+    scores: DataFrame, blocks: DataFrame, batches: range, shuffle: Callable, n: int, span: int
+) -> Iterator[DataFrame]:
+    """The blocks' sums, a wave of batches at a time, without any task asking for a score.
 
-    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for chunk in rows for block in chunk.to_pylist()):
-            for batch in batches:
-                page, offset = np.divmod(np.sort(landing(block, batch), axis=None), page_size)
-                pages, starts = np.unique(page, return_index=True)
-                offsets = [piece.tobytes() for piece in np.split(offset.astype(np.int32), starts[1:])]
-                asker = {"block": np.full_like(pages, block["block"]), "batch": np.full_like(pages, batch)}
-                yield pa.record_batch({**asker, "page": pages, "offsets": offsets})
-
-    def answer(requests: pa.Table, page: pa.Table) -> pa.Table:
-        values = np.frombuffer(page["scores"][0].as_py())
-        found = [values[np.frombuffer(offsets, np.int32)].tobytes() for offsets in requests["offsets"].to_pylist()]
-        return requests.drop_columns("offsets").append_column("scores", pa.array(found, pa.binary()))
-
-    def finish(answers: pa.Table, rows: pa.Table) -> pa.Table:
-        (block,) = rows.to_pylist()
-        positions = landing(block, block["batch"])
-        values = np.empty(positions.size)
-        values[positions.argsort(axis=None)] = np.frombuffer(b"".join(answers.sort_by("page")["scores"].to_pylist()))
-        return pa.table(add_up(block, block["batch"], values.reshape(positions.shape)))
+    Scores travel without their positions: the receiving range runs the shuffles forwards to see in which order they
+    come. It adds up its inner links at once, and sends on only the scores along its seams with other ranges.
+    """
+    landed_ddl = "home int, away int, batch int, owner int, ends binary, weights binary, scores binary, sums array<double>"
+    landed_schema = to_arrow_schema(StructType.fromDDL(landed_ddl))
 
     def bind(page: pa.Table) -> pa.Table:
         values = page.sort_by("position")["deviation"].to_numpy()
         return pa.table({"page": page["page"][:1], "scores": [values.tobytes()]})
 
-    each_batch = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(len(batches) - 1)))
-    paged = scores.withColumn("page", F.expr(f"position div {page_size}"))
-    pages = paged.groupBy("page").applyInArrow(bind, "page bigint, scores binary").withColumn("batch", each_batch)
-    blocks = materialize(blocks)
-    address = "block bigint, batch bigint, page bigint"
-    requests = blocks.select("block", "areas").mapInArrow(ask, f"{address}, offsets binary")
-    asked = requests.groupBy("page", "batch").cogroup(pages.groupBy("page", "batch"))
-    answers = asked.applyInArrow(answer, f"{address}, scores binary")
-    waiting = blocks.withColumn("batch", each_batch)
-    return answers.groupBy("block", "batch").cogroup(waiting.groupBy("block", "batch")).applyInArrow(finish, _SUMS)
+    def push(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (page for chunk in rows for page in chunk.to_pylist()):
+            values = np.frombuffer(page["scores"])
+            targets = shuffle(page["page"] * span + np.arange(len(values)), batch=page["batch"], inverse=True) // span
+            order = targets.argsort(axis=None, kind="stable")
+            owners, starts = np.unique(targets.ravel()[order].astype(np.int32), return_index=True)
+            parcels = [part.tobytes() for part in np.split(values[order // BATCH], starts[1:])]
+            labels = {name: np.full_like(owners, page[name]) for name in ("batch", "page")}
+            yield pa.record_batch({"owner": owners, **labels, "scores": parcels})
+
+    def land(parcels: pa.Table, held: pa.Table) -> pa.Table:
+        owner, batch = parcels["owner"][0].as_py(), parcels["batch"][0].as_py()
+        sources = shuffle(np.arange(owner * span, min(n, (owner + 1) * span)), batch=batch)
+        landed = np.empty(sources.shape)
+        landed.flat[sources.argsort(axis=None)] = np.frombuffer(b"".join(parcels.sort_by("page")["scores"].to_pylist()))
+        rows = []
+        for block in held.to_pylist():
+            areas = np.frombuffer(block["areas"], np.int64)
+            own = landed[areas[areas // span == owner] % span]
+            if block["home"] == block["away"]:
+                rows.append(block | {"sums": block_sums(block, own), "ends": None, "weights": None})
+            else:
+                rows.append(block | {"scores": own.tobytes()})
+        return pa.Table.from_pylist(rows, landed_schema)
+
+    def add_up(sides: pa.Table) -> pa.Table:
+        rows = sides.sort_by("owner").to_pylist()
+        block = next(row for row in rows if row["owner"] == row["home"])
+        if (sums := block["sums"]) is None:
+            sums = block_sums(block, np.frombuffer(b"".join(row["scores"] for row in rows)).reshape(-1, BATCH))
+        return pa.table({"batch": sides["batch"][:1], "sums": [sums]})
+
+    def share_out(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A block for its home range; for the other range of a seam, which may have very many, only its own areas."""
+        for chunk in rows:
+            for block in chunk.to_pylist():
+                areas = np.frombuffer(block["areas"], np.int64)
+                far = {"owner": block["away"], "areas": areas[areas // span == block["away"]].tobytes()}
+                sides = [block | {"owner": block["home"]}, block | far | {"ends": None, "weights": None}]
+                schema = chunk.schema.append(pa.field("owner", pa.int32()))
+                yield pa.RecordBatch.from_pylist(sides[: 1 + (block["home"] != block["away"])], schema)
+
+    paged = scores.withColumn("page", F.expr(f"int(position div {span})")).repartitionById(math.ceil(n / span), "page")
+    pages = materialize(paged.groupBy("page").applyInArrow(bind, "page int, scores binary"))
+    holdings = materialize(blocks.mapInArrow(share_out, f"{_BLOCK}, owner int"))
+    per_wave = max(1, WAVE_BYTES // (8 * BATCH * n))
+    for first in batches[::per_wave]:
+        each_batch = F.explode(F.lit(list(batches[first : first + per_wave])))
+        pushed = pages.withColumn("batch", each_batch).mapInArrow(push, "owner int, batch int, page int, scores binary")
+        meeting = pushed.groupBy("owner", "batch").cogroup(
+            holdings.withColumn("batch", each_batch).groupBy("owner", "batch")
+        )
+        yield meeting.applyInArrow(land, landed_ddl).groupBy("home", "away", "batch").applyInArrow(add_up, _SUMS)
