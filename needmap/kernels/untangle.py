@@ -1,19 +1,16 @@
-"""Rebuilding one tangled outline from the ground that it covers."""
+"""Rebuilding one tangled outline from the ground that it covers. Points are columns of x and y."""
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from fractions import Fraction
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 
 from needmap.kernels.rings import overlapping_boxes, straddles, turn
 
-Point = tuple[float, float]
 # How far beside an edge the ground is probed, as a share of the edge's length.
 _PROBE = 1e-7
+_TESTS_AT_ONCE = 1 << 20
 
 
 def untangle(polygons: list, min_area: float) -> list:
@@ -22,97 +19,107 @@ def untangle(polygons: list, min_area: float) -> list:
     Rings must be closed. They are cut wherever they meet, the pieces with covered ground on exactly one side are kept,
     and these are traced into rings. Both lobes of a bow tie survive, and overlapping parts merge.
     """
-    polygons = [[np.array(ring, float).T for ring in polygon] for polygon in polygons]
-    rings = _cut_at_meetings([ring for polygon in polygons for ring in polygon])
-    visits = Counter(point for ring in rings for point in ring[1:])
-    successors = defaultdict(set)
-    for ring in rings:
-        stops = [i for i, point in enumerate(ring) if i in (0, len(ring) - 1) or visits[point] > 1]
-        for start, stop in pairwise(stops):
-            arc = ring[start : stop + 1]
-            left, right = (any(_covers(polygon, _beside(arc, side)) for polygon in polygons) for side in (1, -1))
-            if left != right:
-                for tail, head in pairwise(arc if left else arc[::-1]):
-                    successors[tail].add(head)
-
-    loops = sorted((_signed_area(loop), loop) for loop in _trace(successors))
-    shells = [[loop] for area, loop in loops if area >= min_area]
-    for hole in (loop for area, loop in loops if area <= -min_area):
-        enclosing = [shell for shell in shells if _encloses(np.array(shell[0]).T, _beside(hole, 1))]
-        for smallest in enclosing[:1]:
-            smallest.append(hole)
-    return shells[::-1]
-
-
-def _cut_at_meetings(rings: list[np.ndarray]) -> list[list[Point]]:
-    """The rings with a vertex added wherever another segment crosses or ends on one of theirs."""
+    rings = [np.array(ring, float).T for polygon in polygons for ring in polygon]
     tail, head = np.hstack([ring[:, :-1] for ring in rings]), np.hstack([ring[:, 1:] for ring in rings])
-    cuts = defaultdict(set)
+    ring_of = np.repeat(np.arange(len(rings)), [ring.shape[1] - 1 for ring in rings])
+    first_rings = np.cumsum([0, *map(len, polygons)])[:-1]
+
+    def is_covered(inside: np.ndarray) -> np.ndarray:
+        return (inside[:, first_rings] & (np.add.reduceat(inside, first_rings, axis=1, dtype=int) == 1)).any(axis=1)
+
+    points, start, end, segment = _cut_at_meetings(tail, head)
+    # The ground beside a ring changes only where another one meets it, so one probe serves the arc in between.
+    arc = np.cumsum((np.bincount(start)[start] > 1) | (np.diff(ring_of[segment], prepend=-1) > 0)) - 1
+    left, right = (
+        _locate(_beside(points[:, start], points[:, end], arc, side), tail, head, ring_of, is_covered)[arc]
+        for side in (1, -1)
+    )
+    start, end = np.unique(np.where(left, [start, end], [end, start])[:, left != right], axis=1)
+    if not len(start):
+        return []
+
+    # Turning left keeps a loop to one piece of ground. Turning right then parts it from the holes that touch it.
+    heading = np.arctan2(*(points[:, end] - points[:, start])[::-1])
+    backwards = np.arctan2(*(points[:, start] - points[:, end])[::-1])
+    face = _trace(start, end, -heading, -backwards)[0] * points.shape[1]
+    loop, order = _trace(face + start, face + end, heading, backwards)
+    return _nest(points[:, start[order]], points[:, end[order]], loop[order], min_area)
+
+
+def _cut_at_meetings(tail: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct points, and the start, end and segment of each edge that is left when segments cut each other."""
+    every = np.arange(tail.shape[1])
+    cuts = [(every, tail), (every, head)]
     for a, b in overlapping_boxes(np.minimum(tail, head), np.maximum(tail, head)):
         p, q, r, s = tail[:, a], head[:, a], tail[:, b], head[:, b]
-        for i in np.flatnonzero(straddles(p, q, r, s) & straddles(r, s, p, q)):
-            meeting = _meeting_point(p[:, i], q[:, i], r[:, i], s[:, i])
-            cuts[a[i]].add(meeting)
-            cuts[b[i]].add(meeting)
         for segment, start, end, point in ((a, p, q, r), (a, p, q, s), (b, r, s, p), (b, r, s, q)):
-            is_between = ((point - start) * (point - end)).sum(axis=0) < 0
-            for i in np.flatnonzero(is_between & (turn(start, end, point) == 0)):
-                cuts[segment[i]].add(tuple(point[:, i].tolist()))
-    segments = iter(range(tail.shape[1]))
-    cut = []
-    for ring in rings:
-        corners = list(map(tuple, ring.T.tolist()))
-        cut.append(corners[:1])
-        for start, end in pairwise(corners):
-            cut[-1] += [*sorted(cuts[next(segments)] - {start, end}, key=lambda point: math.dist(start, point)), end]
-    return cut
-
-
-def _meeting_point(*ends: np.ndarray) -> Point:
-    """Where two segments cross. It is computed exactly and rounded once, so segments through one point agree on it."""
-    p, q, r, s = (np.array(list(map(Fraction, end))) for end in ends)
-    return tuple(map(float, p + (q - p) * turn(r, s, p) / (turn(r, s, p) - turn(r, s, q))))
-
-
-def _trace(successors: dict[Point, set[Point]]) -> list[list[Point]]:
-    """Use up the edges in loops, turning left as sharply as possible so that a loop keeps to one piece of ground."""
-    loops = []
-    for origin in sorted(successors):
-        path, seen = [origin], {origin: 0}
-        while choices := successors[path[-1]]:
-            here, back = path[-1], path[-2:][0]
-            step = min(sorted(choices), key=lambda point: (_heading(here, back) - _heading(here, point)) % math.tau)
-            choices.remove(step)
-            if step in seen:
-                loops.append([*path[seen[step] :], step])
-                while path[-1] != step:
-                    del seen[path.pop()]
-            else:
-                seen[step] = len(path)
-                path.append(step)
-    return loops
-
-
-def _heading(origin: Point, target: Point) -> float:
-    return math.atan2(target[1] - origin[1], target[0] - origin[0])
-
-
-def _beside(path: list[Point], side: int) -> Point:
-    """A point just left (1) or right (-1) of the middle of the path's longest edge."""
-    (x0, y0), (x1, y1) = max(pairwise(path), key=lambda edge: math.dist(*edge))
-    return (x0 + x1) / 2 - side * _PROBE * (y1 - y0), (y0 + y1) / 2 + side * _PROBE * (x1 - x0)
-
-
-def _covers(polygon: list[np.ndarray], point: Point) -> bool:
-    return _encloses(polygon[0], point) and not any(_encloses(hole, point) for hole in polygon[1:])
-
-
-def _encloses(ring: np.ndarray, point: Point) -> bool:
-    """Whether the ring winds around the point."""
-    direction = np.diff((ring[1] > point[1]).astype(int))
-    return direction[direction * turn(ring[:, :-1], ring[:, 1:], point) > 0].sum() != 0
-
-
-def _signed_area(loop: list[Point]) -> float:
-    points = np.array(loop).T
-    return float(turn(points[:, 0], points[:, :-1], points[:, 1:]).sum() / 2)
+            lies_on = (((point - start) * (point - end)).sum(axis=0) < 0) & (turn(start, end, point) == 0)
+            cuts.append((segment[lies_on], point[:, lies_on]))
+        # Extended precision and a single division make segments through one point agree on it.
+        crosses = straddles(p, q, r, s) & straddles(r, s, p, q)
+        p, q, r, s = (corner[:, crosses].astype(np.longdouble) for corner in (p, q, r, s))
+        before, after = turn(r, s, p), turn(r, s, q)
+        meeting = np.divide(q * before - p * after, before - after, out=p.copy(), where=before != after).astype(float)
+        cuts += [(a[crosses], meeting), (b[crosses], meeting)]
+    segment, places = map(np.hstack, zip(*cuts))
+    points, node = np.unique(places[0] + 1j * places[1], return_inverse=True)
+    order = np.lexsort((node, ((places - tail[:, segment]) ** 2).sum(axis=0), segment))
+    segment, node = segment[order], node[order]
+    is_edge = (np.diff(segment) == 0) & (np.diff(node) != 0)
+    return np.stack([points.real, points.imag]), node[:-1][is_edge], node[1:][is_edge], segment[1:][is_edge]
+
+
+def _beside(tail: np.ndarray, head: np.ndarray, path: np.ndarray, side: int) -> np.ndarray:
+    """For each numbered path, a point just left (1) or right (-1) of the middle of its longest edge."""
+    lengths = np.hypot(*(head - tail))
+    longest = np.lexsort((lengths, path))[np.cumsum(np.bincount(path)) - 1]
+    middle, (dx, dy) = (tail + head)[:, longest] / 2, (head - tail)[:, longest]
+    share = np.maximum(_PROBE, 16 * np.spacing(np.abs(middle).max(axis=0)) / lengths[longest])
+    return middle + side * share * np.stack([-dy, dx])
+
+
+def _locate(
+    probes: np.ndarray, tail: np.ndarray, head: np.ndarray, ring_of: np.ndarray, answer: Callable
+) -> np.ndarray:
+    """The ``answer`` to blocks of a matrix that says which rings wind around which probes."""
+    n_rings, answers = ring_of[-1] + 1, []
+    for block in np.array_split(probes, 1 + probes.shape[1] * tail.shape[1] // _TESTS_AT_ONCE, axis=1):
+        probe, edge = np.nonzero((tail[1] > block[1, :, None]) != (head[1] > block[1, :, None]))
+        direction = np.sign(head[1, edge] - tail[1, edge])
+        passes = direction * (direction * turn(tail[:, edge], head[:, edge], block[:, probe]) > 0)
+        windings = np.bincount(probe * n_rings + ring_of[edge], passes, block.shape[1] * n_rings)
+        answers.append(answer(windings.reshape(-1, n_rings) != 0))
+    return np.concatenate(answers)
+
+
+def _trace(start: np.ndarray, end: np.ndarray, heading: np.ndarray, backwards: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each edge's loop, and the edges in order along the loops. An edge goes on with the next heading after its own."""
+    leaving, arriving = np.lexsort((heading, start)), np.lexsort((backwards, end))
+    first, stop = (start[leaving].searchsorted(start[leaving], side) for side in ("left", "right"))
+    place, wraps = np.arange(len(start)), heading[leaving[first]] < backwards[arriving[first]]
+    following = np.empty_like(place)
+    following[arriving] = leaving[first + (place - first + wraps) % (stop - first)]
+    least, distance = place, np.zeros_like(place)
+    for step in range(len(start).bit_length()):
+        nearer = least[following] < least
+        distance = np.where(nearer, distance[following] + (1 << step), distance)
+        least, following = np.minimum(least, least[following]), following[following]
+    return np.unique(least, return_inverse=True)[1], np.lexsort((-distance, least))
+
+
+def _nest(tail: np.ndarray, head: np.ndarray, loop: np.ndarray, min_area: float) -> list:
+    """Ordered loops as polygons, largest first. A clockwise loop is a hole in the smallest shell around it."""
+    bounds = np.cumsum(np.append(0, np.bincount(loop)))
+    areas = np.bincount(loop, turn(tail[:, bounds[loop]], tail, head)) / 2
+    holes, is_shell = np.flatnonzero(areas <= -min_area), areas >= min_area
+
+    def smallest_shell(inside: np.ndarray) -> np.ndarray:
+        sizes = np.where(inside & is_shell, areas, np.inf)
+        return np.where(np.isfinite(sizes).any(axis=1), sizes.argmin(axis=1), -1)
+
+    corners = tail.T.tolist()
+    rings = [[*corners[begin:stop], corners[begin]] for begin, stop in zip(bounds, bounds[1:])]
+    polygons = {shell: [rings[shell]] for shell in np.argsort(-areas)[: is_shell.sum()]}
+    for hole, shell in zip(holes, _locate(_beside(tail, head, loop, 1)[:, holes], tail, head, loop, smallest_shell)):
+        polygons.get(shell, []).append(rings[hole])
+    return list(polygons.values())

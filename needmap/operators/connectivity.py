@@ -28,7 +28,9 @@ def connected_components(links: DataFrame, locality: str = "area", min_blocks: i
     n_blocks = max(min_blocks, math.ceil(links.count() / LINKS_PER_BLOCK))
     blocks = links.repartitionByRange(n_blocks, locality, "area", "neighbour") if n_blocks > 1 else links.coalesce(1)
     kind = links.schema["area"].dataType.simpleString()
-    pieces = materialize(blocks.select("area", "neighbour").mapInArrow(_contraction(), f"area {kind}, component {kind}"))
+    pieces = materialize(
+        blocks.select("area", "neighbour").mapInArrow(_contraction(), f"area {kind}, component {kind}")
+    )
     if n_blocks == 1:
         return pieces
     chosen = pieces.groupBy("area").agg(F.min("component").alias("chosen"))

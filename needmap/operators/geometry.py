@@ -5,7 +5,9 @@ Outlines are processed where they are read and are never shuffled.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +50,23 @@ def repair(shapes: DataFrame) -> DataFrame:
     """Add the ``defect`` found and a ``status``, and replace ``geom`` by an outline that is valid, or by null.
 
     The status is ``valid`` for an untouched outline, ``repaired`` once it passes the same check, or ``unrepairable``
-    if it encloses no ground.
+    if it encloses no ground. Closing the rings mends most outlines. Only those that then still cross themselves or
+    have a flat ring are rebuilt.
     """
 
     @F.arrow_udf(OUTLINE_TYPE)
-    def rebuild(outlines: pa.Array) -> pa.Array:
-        rebuilt = [untangle(polygons, MIN_RING_AREA) if polygons else None for polygons in outlines.to_pylist()]
-        return pa.array(rebuilt, outlines.type)
+    def rebuild(outlines: pa.Array, is_flat: pa.Array) -> pa.Array:
+        tangled = pc.or_(has_crossing(outlines), is_flat.fill_null(False)).to_numpy(zero_copy_only=False)
+        rebuilt = pa.array(
+            [untangle(one, MIN_RING_AREA) for one in outlines.filter(tangled).to_pylist()], outlines.type
+        )
+        places = np.where(tangled, tangled.cumsum() - 1, len(rebuilt) + np.arange(len(outlines)))
+        return pa.concat_arrays([rebuilt, outlines]).take(places)
 
-    # The argument is computed apart because Spark does not reliably plan a UDF whose argument holds nested lambdas.
+    # The arguments are computed apart because Spark does not reliably plan a UDF whose argument holds nested lambdas.
     tidied = with_computed(with_defect(shapes), "rebuilt", F.when(F.isnotnull("defect"), closed_rings("geom")))
-    attempted = tidied.withColumn("rebuilt", rebuild.asNondeterministic()("rebuilt"))
+    tidied = with_computed(tidied, "is_flat", has_flat_ring("rebuilt"))
+    attempted = tidied.withColumn("rebuilt", rebuild.asNondeterministic()("rebuilt", "is_flat")).drop("is_flat")
     status = first_label({"valid": F.isnull("defect"), "repaired": F.isnull("remaining")}, otherwise="unrepairable")
     outline = F.expr("CASE WHEN defect IS NULL THEN geom WHEN remaining IS NULL THEN rebuilt END")
     checked = with_defect(attempted, "rebuilt", "remaining")
