@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.numeric import finite
-from needmap.operators.ranks import with_ranks
+from needmap.operators.histograms import as_series, run_searches
+from needmap.operators.ranks import bucket_search, with_ranks
 from needmap.operators.scoring import IndexFit, fit_index, score_index
-from needmap.operators.tiers import JENKS, POLICY_TIERS, QUARTILES, QUINTILES, Tiering, fit_tiering, fit_tierings
-from needmap.session import concurrently, materialize
+from needmap.operators.tiers import JENKS, POLICY_TIERS, QUARTILES, QUINTILES, Tiering, TierMethod, fit_tierings
+from needmap.session import materialize
 from needmap.specs import BENCHMARK_INDEX, OUTCOME, PRIMARY_INDEX, IndexSpec
 
+FITTED_TIERS = {"jenks": JENKS, "quartile": QUARTILES, "quintile": QUINTILES}
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -31,8 +34,7 @@ def reach(population: str = "population", rate: str = OUTCOME) -> Column:
 
 def fit_standard_tierings(scored: DataFrame) -> dict[str, Tiering]:
     """The four tierings of ``score`` that are published side by side."""
-    methods = {"jenks": JENKS, "quartile": QUARTILES, "quintile": QUINTILES}
-    fitted = fit_tierings(scored, {name: ("score", method) for name, method in methods.items()})
+    fitted = fit_tierings(scored, {name: ("score", method) for name, method in FITTED_TIERS.items()})
     return {**fitted, "policy": POLICY_TIERS}
 
 
@@ -43,11 +45,8 @@ def natural_tier_columns(tiering: Tiering) -> dict[str, Column]:
 
 def prioritize(wide: DataFrame, spec: IndexSpec = PRIMARY_INDEX, key: str = "area") -> DataFrame:
     """Add the score, its rank and percentile, and its natural-breaks tier: the core of the ranking."""
-    scored = score_index(wide, spec)
-    tiering, ranked = concurrently(
-        wide.sparkSession, lambda: fit_tiering(scored), lambda: with_ranks(scored, ["score"], key=key)
-    )
-    return ranked.withColumns(natural_tier_columns(tiering))
+    tierings, ranked = _tier_and_rank(score_index(wide, spec), {"jenks": JENKS}, key)
+    return ranked.withColumns(natural_tier_columns(tierings["jenks"]))
 
 
 def rank_areas(
@@ -58,12 +57,9 @@ def rank_areas(
     scored = fit.apply(fit.with_scores(wide, {"pca_score": benchmark}), spec)
     context = [*spec.names, "data_completeness", "reach", OUTCOME, "stunting_category"]
     scored = scored.withColumn("reach", reach()).select(key, "score", "pca_score", *context)
-    tierings, ranked = concurrently(
-        wide.sparkSession,
-        lambda: fit_standard_tierings(scored),
-        lambda: materialize(with_ranks(scored, ["score"], key=key)),
-    )
-    table = ranked.select(
+    tierings, ranked = _tier_and_rank(scored, FITTED_TIERS, key)
+    tierings["policy"] = POLICY_TIERS
+    table = materialize(ranked).select(
         key,
         "score_rank",
         "score_percentile",
@@ -80,3 +76,11 @@ def rank_areas(
 def in_rank_order(ranking: DataFrame, key: str = "area") -> DataFrame:
     """Greatest need first and unranked rows last."""
     return ranking.orderBy(F.asc_nulls_last("score_rank"), key)
+
+
+def _tier_and_rank(scored: DataFrame, methods: dict[str, TierMethod], key: str) -> tuple[dict[str, Tiering], DataFrame]:
+    """Fit the tierings and lay out the rank buckets from the same histograms."""
+    searches = [bucket_search(scored), *(method.search() for method in methods.values())]
+    layout, *edges = run_searches(as_series(scored, ["score"]), [(0, search) for search in searches])
+    tierings = {name: method.tiering(found) for (name, method), found in zip(methods.items(), edges)}
+    return tierings, with_ranks(scored, ["score"], key=key, layouts=[layout])

@@ -29,7 +29,11 @@ _LAYOUT_TYPE = "array<array<double>>"
 
 
 def with_ranks(
-    df: DataFrame, columns: Sequence[str], by: Mapping[str, Sequence] | None = None, key: str = "area"
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Mapping[str, Sequence] | None = None,
+    key: str = "area",
+    layouts: Sequence | None = None,
 ) -> DataFrame:
     """Rank ``columns`` over the whole table, or within a few groups: ``by`` lists the values of each group column.
 
@@ -38,15 +42,17 @@ def with_ranks(
     * ``c_rank``: 1 plus the number of greater values, so ties share the best rank;
     * ``c_mid_rank``: the ascending rank, ties taking their average;
     * ``c_percentile``: the mid rank as a percentage of ``c_count``, the group's number of values.
+
+    A caller that scans the values anyway can pass the answers of ``bucket_search`` as ``layouts``, by column and group.
     """
     group, n_groups = F.lit(0), 1
     for name, labels in (by or {}).items():
         place = F.nullif(F.array_position(F.lit(list(labels)), F.col(name)), F.lit(0)).cast("int") - 1
         group, n_groups = group * len(labels) + place, n_groups * len(labels)
-    rows = as_series(df, columns, group.alias("group_no")).selectExpr(
-        f"series * {n_groups} + group_no AS series", "value"
-    )
-    layouts = run_searches(rows, [(series, _bucket_search(df)) for series in range(len(columns) * n_groups)])
+    if layouts is None:
+        rows = as_series(df, columns, group.alias("group_no"))
+        rows = rows.selectExpr(f"series * {n_groups} + group_no AS series", "value")
+        layouts = run_searches(rows, [(series, bucket_search(df)) for series in range(len(columns) * n_groups)])
     for number, column in enumerate(columns):
         own = layouts[number * n_groups : (number + 1) * n_groups]
         n_buckets = max((len(layout[0]) for layout in own if layout), default=0)
@@ -57,14 +63,14 @@ def with_ranks(
 
 def with_group_ranks(df: DataFrame, column: str, by: Sequence[str], key: str = "area") -> DataFrame:
     """``with_ranks`` for any number of groups of any size. A row with a null group gets no rank."""
-    layouts = run_search_by_group(df, column, by, _bucket_search(df), _LAYOUT_TYPE)
+    layouts = run_search_by_group(df, column, by, bucket_search(df), _LAYOUT_TYPE)
     laid_out = lookup(df, layouts.withColumnRenamed("answer", "_layout"), by)
     return _rank(laid_out, column, by, key, 3 * _bucket_count(df))
 
 
 def with_position(df: DataFrame, name: str, order: str, *tiebreak: str) -> DataFrame:
     """Number the rows 0, 1, 2, ... by the numeric column ``order``, which must be finite and unique or nearly so."""
-    (layout,) = run_searches(as_series(df, [order]), [(0, _bucket_search(df))])
+    (layout,) = run_searches(as_series(df, [order]), [(0, bucket_search(df))])
     laid_out = df.withColumn("_layout", literal(layout or [[], []], _LAYOUT_TYPE))
     bucketed = with_bucket(laid_out, "_bucket", order, "_layout[0]", len(layout[0]) if layout else 0)
     shifted = bucketed.select(*df.columns, F.expr("bigint(get(_layout[1], _bucket - 1)) AS _before"))
@@ -76,7 +82,8 @@ def _bucket_count(df: DataFrame) -> int:
     return min(MAX_BUCKETS, BUCKETS_PER_TASK * task_count(df.sparkSession))
 
 
-def _bucket_search(df: DataFrame) -> partial:
+def bucket_search(df: DataFrame) -> partial:
+    """The histogram search that lays a series out in buckets for the session of ``df``."""
     return partial(bucket_step, buckets=_bucket_count(df))
 
 

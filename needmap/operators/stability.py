@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from needmap.functions.numeric import pearson
 from needmap.kernels.components import leave_one_out
 from needmap.operators.frames import stack
-from needmap.operators.ranks import with_ranks
+from needmap.operators.histograms import as_series, run_searches
+from needmap.operators.ranks import bucket_search, with_ranks
 from needmap.operators.scoring import IndexFit
 from needmap.operators.tiers import Tiering
 from needmap.session import materialize
@@ -22,14 +23,23 @@ from needmap.specs import Dimension
 SHIFT_TOLERANCE = 1e-12
 
 
-def ranked_pairs(df: DataFrame, base: str, variants: Sequence[str], label: str, key: str = "area") -> DataFrame:
+def ranked_pairs(
+    df: DataFrame, base: str, variants: Sequence[str], label: str, key: str = "area", same_rows: bool = False
+) -> DataFrame:
     """Per score column of ``variants``, the rows that it and ``base`` both score, ranked among those rows only.
 
-    The two scores are ``before`` and ``after``, with the columns of ``with_ranks``.
+    The two scores are ``before`` and ``after``, with the columns of ``with_ranks``. If all columns are known to score
+    the ``same_rows``, the base is ranked once instead of once per variant.
     """
-    scores = {name: F.col(f"`{name}`") for name in variants}
-    pairs = stack(df, [key, F.col(f"`{base}`").alias("before")], scores, label, "after")
-    return with_ranks(pairs.dropna(subset=["before", "after"]), ["before", "after"], {label: variants}, key)
+    scores, before = {name: F.col(f"`{name}`") for name in variants}, F.col(f"`{base}`")
+    if not same_rows:
+        pairs = stack(df, [key, before.alias("before")], scores, label, "after")
+        return with_ranks(pairs.dropna(subset=["before", "after"]), ["before", "after"], {label: variants}, key)
+    searches = [(series, bucket_search(df)) for series in range(1 + len(scores))]
+    first, *others = run_searches(as_series(df, [before, *scores.values()]), searches)
+    ranked = with_ranks(df.withColumn("before", before).dropna(subset="before"), ["before"], key=key, layouts=[first])
+    kept = [key, *(name for name in ranked.columns if name not in df.columns)]
+    return with_ranks(stack(ranked, kept, scores, label, "after"), ["after"], {label: variants}, key, others)
 
 
 def agreement(top_n: Column | int, key: str = "area") -> list[Column]:

@@ -47,7 +47,8 @@ def weight_sensitivity(
     """Add each of ``shifts`` to the first dimension's weight, rescore, and measure how stable the ranking is."""
     scenarios = weight_scenarios(shifts, spec)
     scores = _scores(spark, data_dir, {BASE_SCENARIO: spec, **scenarios})
-    pairs = stability.ranked_pairs(scores, BASE_SCENARIO, list(scenarios), "scenario")
+    all_count = all(weight > 0 for item in (spec, *scenarios.values()) for weight in item.weights)
+    pairs = stability.ranked_pairs(scores, BASE_SCENARIO, list(scenarios), "scenario", same_rows=all_count)
     weights = [(name, item.lead.weight / sum(item.weights)) for name, item in scenarios.items()]
     variants = local_table(spark, weights, "scenario string, socioeconomic_weight double")
     return _for_each(variants, pairs.groupBy("scenario").agg(*stability.agreement(top_n)))
