@@ -7,32 +7,29 @@ from pyspark.sql import functions as F
 
 from needmap.operators.frames import lookup
 from needmap.operators.ranks import with_position
-from needmap.session import local_table
+from needmap.sources.logs import Log
 from needmap.sources.tables import SCHEMAS
-from needmap.sources.workspace import Workspace, read_files
+from needmap.sources.workspace import Workspace
 
 
 class Manifest:
-    """The manifest of a workspace. Each append is a version folder of its own, so it lands whole or not at all."""
+    """The manifest of a workspace. An append lands whole or not at all."""
 
     def __init__(self, workspace: Workspace, name: str = "manifest"):
-        self.workspace = workspace
-        self.name = name
+        self.log = Log(workspace, name, SCHEMAS["manifest_entries"], "json")
 
     @property
     def n_appends(self) -> int:
-        return len(self.workspace.versions(self.name))
+        return self.log.n_appends
 
     def read(self) -> DataFrame:
         """All entries. Blank lines are skipped, and a manifest that was never written is empty."""
-        spark, schema = self.workspace.spark, SCHEMAS["manifest_entries"]
-        folders = [version.path for version in self.workspace.versions(self.name)]
-        return read_files(spark, folders, schema, "json") if folders else local_table(spark, [], schema)
+        return self.log.read()
 
     def adopt(self, entries: DataFrame) -> None:
         """Start an empty manifest as a copy of an existing log, ids included."""
         if not self.n_appends:
-            self.workspace.publish(self.name, entries, "json")
+            self.log.append(entries)
 
     def unlogged(self, candidates: DataFrame) -> DataFrame:
         """The ``candidates`` whose ``source_url`` has no entry yet."""
@@ -46,4 +43,4 @@ class Manifest:
         last_id = (logged.agg(F.max("entry_id")).collect()[0][0] or 0) if self.n_appends else 0
         numbered = with_position(entries, "entry_id", order, "source_url")
         numbered = numbered.withColumn("entry_id", F.col("entry_id") + last_id + 1)
-        self.workspace.publish(self.name, numbered.to(logged.schema), "json")
+        self.log.append(numbered.to(logged.schema))

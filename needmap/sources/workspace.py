@@ -2,8 +2,8 @@
 
 A table lives in numbered version folders, ``<root>/<name>/v000001`` and so on. A version counts only once its marker
 file exists, and the newest such version is the table. Replacing a table is therefore atomic: a failed or stopped
-write is never seen, and readers of the previous version are not disturbed. Nothing is ever deleted here; retention of
-old versions is left to the storage's own rules. One job at a time may write a table.
+write is never seen, and readers of the previous version are not disturbed. Nothing is ever deleted here. The storage's
+own rules may expire replaced versions, anywhere but under ``logs/``. One job at a time may write a table.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -47,6 +48,12 @@ def write_inputs(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     return str(folder / "inputs")
 
 
+def published_csv(out_dir: str, name: str) -> list[dict]:
+    """The rows of the newest version of a table that was published as CSV, in file order."""
+    parts = sorted(max(Path(out_dir, name).iterdir()).glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def responses(endpoint: str, *bodies: object) -> list[tuple]:
     """Rows of ``api_responses``; a body that is not text is written as JSON."""
     texts = (body if isinstance(body, str | None) else json.dumps(body) for body in bodies)
