@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from needmap.operators import stability
 from needmap.plans import ranking, robustness, validation
-from needmap.session import concurrently, local_table
+from needmap.session import concurrently, local_table, materialize
 from needmap.sources.workspace import Workspace
 
-# A variant leaves the ranking stable if it reaches this rank correlation and keeps this share of the top areas.
-STABLE_SPEARMAN = 0.9
-STABLE_OVERLAP = 0.8
+# A section is stable if none of its figures is below these: the rank correlation, and the share of the top areas kept.
+AT_LEAST = {"rank_spearman": 0.9, "top_overlap_fraction": 0.8}
+# Nor above these: how far one area moves the unit vector of loadings, and the share of areas near a published break.
+AT_MOST = {"loading_shift": 0.05, "published_borderline_share": 0.25}
 
 
 class Finding(NamedTuple):
@@ -36,18 +37,21 @@ def sensitivity_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace(spark, out_dir)
 
-    def agreement(job: Callable[..., DataFrame], base: str, variant: str) -> DataFrame:
-        pairs = stability.ranked_pairs(job(spark, data_dir).select("area", base, variant), base, [variant], "subject")
-        return pairs.groupBy("subject").agg(*stability.agreement(top_n))
+    def vintage() -> DataFrame:
+        return _agreement(robustness.vintage_sensitivity(spark, data_dir), "score_latest", "score_earliest", top_n)
 
     def pca_basis() -> DataFrame:
         refits = robustness.pca_jackknife(spark, data_dir, workspace.root)
-        return stability.jackknife_summary(refits).select(F.lit("loadings"), "*")
+        summary = stability.jackknife_summary(refits).withColumnRenamed("max_shift", "loading_shift")
+        return summary.select(F.lit("loadings"), "*")
 
     def boundaries() -> DataFrame:
         totals = ranking.tier_method_summary(spark, data_dir).groupBy("tier_method")
-        borderline = F.sum("n_borderline")
-        return totals.agg(borderline.alias("n_borderline"), (borderline / F.sum("n_areas")).alias("borderline_share"))
+        shares = totals.agg(
+            F.expr("sum(n_borderline) AS n_borderline"), F.expr("sum(n_borderline) / sum(n_areas) AS share")
+        )
+        published = "if(tier_method = 'jenks', share, NULL) AS published_borderline_share"
+        return shares.selectExpr("tier_method", "n_borderline", "share AS borderline_share", published)
 
     def residuals() -> DataFrame:
         gaps = validation.outcome_rank_residuals(spark, data_dir)
@@ -58,8 +62,8 @@ def sensitivity_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     sections = {
         "weight_grid": lambda: robustness.weight_sensitivity(spark, data_dir, top_n=top_n),
         "indicator_drop": lambda: robustness.leave_one_indicator_out(spark, data_dir, top_n=top_n),
-        "vintage": lambda: agreement(robustness.vintage_sensitivity, "score_latest", "score_earliest"),
-        "missing_policy": lambda: agreement(robustness.missing_policy_sensitivity, "score", "score_excluding"),
+        "vintage": vintage,
+        "missing_policy": lambda: policy_agreement(robustness.missing_policy_sensitivity(spark, data_dir), top_n),
         "pca_basis": pca_basis,
         "tier_boundaries": boundaries,
         "outcome_correlation": lambda: validation.outcome_correlation(spark, data_dir).select(F.lit("score"), "*"),
@@ -73,23 +77,55 @@ def sensitivity_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report
 
 
+def policy_agreement(policies: DataFrame, top_n: int) -> DataFrame:
+    """Compare the two rankings of ``missing_policy_sensitivity`` as they would be published.
+
+    An excluded area leaves the top, and the areas below it move up. Only the rank correlation, which needs the same
+    areas on both sides, is taken among the complete ones.
+    """
+    policies = materialize(policies)
+    in_top = f"rank_reweighted <= {top_n}"
+    as_published = policies.groupBy(F.lit("score_excluding").alias("subject")).agg(
+        F.expr("count(rank_reweighted) - count(rank_excluding) AS n_excluded"),
+        F.expr(f"count_if({in_top} AND rank_excluding IS NULL) AS n_top_excluded"),
+        F.expr(f"count_if({in_top} AND rank_excluding <= {top_n}) AS top_overlap"),
+        F.expr(f"avg(if({in_top}, double(coalesce(rank_excluding <= {top_n}, false)), NULL)) AS top_overlap_fraction"),
+        F.expr("max(abs(rank_shift)) AS max_shift"),
+        F.expr("min(if(rank_shift IS NULL, NULL, struct(-abs(rank_shift), area))).area AS max_shift_area"),
+    )
+    common = _agreement(policies, "score", "score_excluding", top_n).select("subject", "n_compared", "rank_spearman")
+    return as_published.join(common, "subject", "left")
+
+
 def verdicts(findings: Sequence[Finding]) -> list[Finding]:
-    """Assess each section that compares rankings by its weakest variant, and the ranking as a whole by all of them."""
-    thresholds = {"rank_spearman": STABLE_SPEARMAN, "top_overlap_fraction": STABLE_OVERLAP}
-    compared = [finding for finding in findings if finding.metric in thresholds and finding.value is not None]
+    """Assess each stress test by its weakest figures, and the ranking as a whole by all of them.
+
+    A test whose figures are all undefined is ``not assessed``, and does not count either way.
+    """
+    judged = [finding for finding in findings if finding.metric in AT_LEAST | AT_MOST]
     rows, sensitive = [], []
-    for section in dict.fromkeys(finding.section for finding in compared):
-        figures = [finding for finding in compared if finding.section == section]
+    for section in dict.fromkeys(finding.section for finding in judged):
+        figures = [finding for finding in judged if finding.section == section and finding.value is not None]
+        passed = []
         for metric in dict.fromkeys(finding.metric for finding in figures):
-            value, subject = min((finding.value, finding.subject) for finding in figures if finding.metric == metric)
-            rows.append(Finding("verdict", section, f"lowest_{metric}", value, subject))
-        is_stable = all(finding.value >= thresholds[finding.metric] for finding in figures)
-        rows.append(Finding("verdict", section, "is_stable", float(is_stable), "stable" if is_stable else "sensitive"))
-        sensitive += [] if is_stable else [section]
+            weakest, name = (min, "lowest") if metric in AT_LEAST else (max, "highest")
+            value, subject = weakest(
+                (finding.value, finding.subject) for finding in figures if finding.metric == metric
+            )
+            rows.append(Finding("verdict", section, f"{name}_{metric}", value, subject))
+            passed.append(AT_LEAST.get(metric, value) <= value <= AT_MOST.get(metric, value))
+        verdict = (float(all(passed)), "stable" if all(passed) else "sensitive") if passed else (None, "not assessed")
+        rows.append(Finding("verdict", section, "is_stable", *verdict))
+        sensitive += [] if all(passed) else [section]
     summary = f"sensitive to {', '.join(sensitive)}" if sensitive else "stable"
     return [*rows, Finding("verdict", "overall", "is_stable", float(not sensitive), summary)]
 
 
+def _agreement(scores: DataFrame, base: str, variant: str, top_n: int) -> DataFrame:
+    pairs = stability.ranked_pairs(scores.select("area", base, variant), base, [variant], "subject")
+    return pairs.groupBy("subject").agg(*stability.agreement(top_n))
+
+
 def _findings(section: str, measure: Callable[[], DataFrame]) -> list[Finding]:
     """One finding per cell of a small table whose first column names the subject."""
     figures = measure()
