@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 
 class NeedmapError(Exception):
@@ -22,12 +22,21 @@ class MissingInputError(NeedmapError, LookupError):
 
 
 class ValidationError(NeedmapError):
-    """A strict check failed. ``violations`` describes the first of the ``total`` findings."""
-
-    def __init__(self, subject: str, violations: Sequence[str], total: int | None = None):
-        self.violations = list(violations)
-        self.total = len(self.violations) if total is None else total
-        lines = [f"{subject}: {self.total} violation(s)", *(f"  - {violation}" for violation in self.violations)]
-        if self.total > len(self.violations):
-            lines.append(f"  ... and {self.total - len(self.violations)} more")
-        super().__init__("\n".join(lines))
+    """A strict check failed with ``total`` violations.
+
+    If they are rows of a table, all of them were written to ``path`` as Parquet, ``counts`` has their number by kind,
+    and ``descriptions`` shows a few of each. Otherwise ``descriptions`` is the whole list.
+    """
+
+    def __init__(
+        self, subject: str, descriptions: Sequence[str], counts: Mapping[
+            str,
+            int,
+        ] | None = None, path: str | None = None
+    ):
+        self.descriptions, self.counts, self.path = list(descriptions), dict(counts or {}), path
+        self.total = sum(self.counts.values()) or len(self.descriptions)
+        kinds = ", ".join(f"{count} {kind}" for kind, count in self.counts.items() if kind != subject)
+        lines = [f"{subject}: {self.total} violation(s)" + (f": {kinds}" if kinds else "")]
+        lines += [f"  All are listed in {path}. For example:"] if path else []
+        super().__init__("\n".join([*lines, *(f"  - {description}" for description in self.descriptions)]))

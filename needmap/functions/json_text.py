@@ -1,12 +1,24 @@
-"""Strict JSON parsing. Spark's parser by default accepts single quotes, NaN and text after the document."""
+"""Strict, typed JSON parsing that does not depend on session settings.
+
+Spark's parser by default accepts single quotes, NaN and text after the document. Its ``variant`` type fails on a
+repeated key, and its ``string`` type cannot tell 7 or [1] from "7" or "[1]". So every string value in a text is first
+tagged with a leading mark. A field parsed as ``string`` is then a *value*: null, a tagged string, or the JSON text of
+anything else, which the functions below take apart.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from needmap.functions.nested import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "needmap_end_of_text"
+_TAG = "'"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+# Everything up to and including the opening quote of the next string that is not a key.
+_TO_VALUE = rf'(?s)\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+")'
 
 
 def strict_json(text: Column | str, schema: str) -> Column:
@@ -14,32 +26,64 @@ def strict_json(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def json_object(text: Column | str, fields: str) -> Column:
-    """The given fields of ``text``, or null unless it is exactly one complete JSON object.
+def tagged(text: Column | str) -> Column:
+    """The JSON text of an object or an array as a value."""
+    return F.regexp_replace(text, f"{_TO_VALUE}({_STRING_REST})", f"$1{_TAG}$2")
+
+
+def untagged(value: Column | str) -> Column:
+    """The JSON text of a value that is an object or an array."""
+    return F.regexp_replace(value, f"{_TO_VALUE}{_TAG}({_STRING_REST})", "$1$2")
 
-    The text is parsed as the first element of an array whose second element is a marker. The parser reaches the
-    marker only if the text is neither cut off nor followed by anything. Declare fields as ``variant``, or as
-    ``string`` to get their JSON text, so that a value of an unexpected type cannot fail the parse.
+
+def json_object(text: Column | str, *names: str) -> Column:
+    """The named values of ``text``, or null unless it is exactly one complete JSON object.
+
+    The text is parsed as the first element of an array whose second and last element is a marker. The parser finds the
+    marker there only if the text is neither cut off nor followed by anything. It holds a hash of the text, so that the
+    text cannot forge it. Of a repeated key the last value counts.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    parsed = strict_json(marked, f"array<struct<{fields}, {_END} boolean>>")
-    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_END], F.get(pair, 0)))[0]
+    seal = F.xxhash64(text)
+    marked = F.concat(F.lit("["), tagged(text), F.lit(f',{{"{_END}":'), seal.cast("string"), F.lit("}]"))
+    parsed = strict_json(marked, f"array<{_values(*names, _END)}>")
+    return let(parsed, lambda pair: F.when(F.get(pair, 1)[_END] == seal.cast("string"), F.get(pair, 0)))
+
 
+def json_fields(value: Column, *names: str) -> Column:
+    """The named values of an object; null for anything else."""
+    return strict_json(F.when(value.startswith("{"), value), _values(*names))
 
-def is_json_number(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 6).isin("BIGINT", "DOUBLE", "DECIMA")
+
+def json_entries(value: Column) -> Column:
+    """The ``key`` and ``value`` of every entry of an object in document order, repeats included; else null."""
+    return F.map_entries(strict_json(F.when(value.startswith("{"), value), "map<string, string>"))
+
+
+def json_elements(value: Column) -> Column:
+    """The values in an array; null for anything else."""
+    return strict_json(F.when(value.startswith("["), value), "array<string>")
 
 
 def json_number(value: Column) -> Column:
-    """A variant's value if it is a JSON number; strings and booleans are not converted."""
-    return F.when(is_json_number(value), value.try_cast("double"))
+    """A value that is a JSON number; strings and booleans are not converted."""
+    return value.try_cast("double")
 
 
 def json_whole_number(value: Column) -> Column:
-    """A variant's value if it is a JSON number without a fraction that fits a bigint."""
-    return F.when(json_number(value) % 1 == 0, value.try_cast("bigint"))
+    """A value that is a JSON number without a fraction and fits a bigint."""
+    exact = value.try_cast("decimal(38, 18)")
+    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
 
 
 def json_string(value: Column) -> Column:
-    """A variant's value if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A value that is a JSON string."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+
+
+def as_written(value: Column) -> Column:
+    """A string's content, or the JSON text of any other value."""
+    return F.coalesce(json_string(value), F.when(value.contains(_TAG), untagged(value)), value)
+
+
+def _values(*names: str) -> str:
+    return f"struct<{', '.join(f'`{name}` string' for name in names)}>"

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.text import name_key, title_case, trimmed
-from needmap.operators.frames import lookup, with_computed
+from needmap.operators.frames import lookup, salted_lookup, with_computed
 from needmap.operators.quality import require_none
+from needmap.session import materialize_sized
+from needmap.sources.workspace import Workspace
 
 
 def official_areas(area_list: DataFrame) -> DataFrame:
@@ -34,15 +36,20 @@ def with_area(df: DataFrame, dictionary: DataFrame, name: str = "area_name") ->
     return lookup(df.withColumn("name_key", name_key(name)), dictionary, ["name_key"]).drop("name_key")
 
 
-def resolve_strictly(df: DataFrame, dictionary: DataFrame, name: str = "area_name") -> DataFrame:
-    """``with_area``, but any unknown name fails with a list of them."""
+def resolve_strictly(
+    df: DataFrame, dictionary: DataFrame, name: str = "area_name", workspace: Workspace | None = None
+) -> DataFrame:
+    """``with_area``, but any unknown name fails, after all of them were listed in the ``workspace``."""
     names = with_area(df.select(name).distinct(), dictionary, name)
-    require_none(names.where("area IS NULL").select(name), "unknown area names")
+    require_none(names.where("area IS NULL").select(name), "unknown area names", workspace)
     return with_area(df, dictionary, name)
 
 
 def resolve_leniently(df: DataFrame, dictionary: DataFrame, name: str = "area_name") -> tuple[DataFrame, DataFrame]:
-    """The rows whose name resolves, and each other name, such as a national total, with its ``n_rows`` dropped."""
-    counted = with_area(df.groupBy(name).agg(F.count("*").alias("n_rows")), dictionary, name)
-    known = with_area(df, dictionary, name).where("area IS NOT NULL")
-    return known, counted.where("area IS NULL").select(name, "n_rows")
+    """The rows whose name resolves, and each other name, such as a national total, with its ``n_rows`` dropped.
+
+    Each spelling is resolved once, and the rows of a frequent one are spread over the tasks.
+    """
+    counted = materialize_sized(with_area(df.groupBy(name).agg(F.count("*").alias("n_rows")), dictionary, name))
+    known = salted_lookup(df, counted.where("area IS NOT NULL").drop("n_rows"), name, F.struct(*df.columns), "inner")
+    return known.select(*df.columns, "area", "area_code"), counted.where("area IS NULL").select(name, "n_rows")

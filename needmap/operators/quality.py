@@ -1,4 +1,4 @@
-"""Data contracts. Checks return their violations as rows; the strict forms fail with all of them at once."""
+"""Data contracts. Checks return their violations as rows; the strict forms write them all and then fail."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from needmap.functions.numeric import outside
 from needmap.functions.text import is_blank, plain_decimal
 from needmap.operators.datasets import Datasets
 from needmap.operators.frames import lookup
+from needmap.session import materialize
+from needmap.sources.workspace import Workspace
 from needmap.specs import WIDE_COLUMNS, WideColumn
 
-# An error message lists this many violations and counts the rest. The checks themselves return them all.
-MAX_LISTED = 100
+# An error message quotes this many violations of each kind, and says where all of them were written.
+EXAMPLES_PER_KIND = 3
 
 # The bounds that a dataset's specification sets on each of its files. All are inclusive; null means unchecked.
 FILE_BOUNDS = ["min_areas", "max_areas"]
@@ -33,11 +35,23 @@ _LINE_RULES = {
 Bounds = tuple[float | None, float | None]
 
 
-def require_none(violations: DataFrame, subject: str) -> None:
-    """Raise a ``ValidationError`` that describes the rows of ``violations``, if there are any."""
-    if listed := violations.orderBy(*violations.columns).limit(MAX_LISTED).collect():
-        descriptions = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in listed]
-        raise ValidationError(subject, descriptions, violations.count() if len(listed) == MAX_LISTED else None)
+def require_none(
+    violations: DataFrame, subject: str, workspace: Workspace | None = None, kind: str | None = None
+) -> None:
+    """If there are ``violations``, publish them all as ``violations/<subject>`` and raise a ``ValidationError``.
+
+    The error has their path and their number for each label in the column ``kind``. Without a ``workspace`` they are
+    written to the shared folder.
+    """
+    found = materialize(violations)
+    label = F.coalesce(F.col(kind), F.lit("other")) if kind else F.lit(subject)
+    if counts := dict(sorted(found.groupBy(label).count().collect())):
+        workspace, name = workspace or Workspace(found.sparkSession), f"violations/{subject.replace(' ', '_')}"
+        workspace.publish(name, found)
+        ordered = found.orderBy(*found.columns)
+        examples = [row.asDict() for own in counts for row in ordered.where(label == own).take(EXAMPLES_PER_KIND)]
+        descriptions = [", ".join(f"{column}={value!r}" for column, value in row.items()) for row in examples]
+        raise ValidationError(subject, descriptions, counts, workspace.current(name).path)
 
 
 def offence_counts(area: str) -> list[Column]:

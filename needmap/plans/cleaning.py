@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,16 @@ def read_current_files(
     )
 
 
-def contract_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """List every rule of its data contract that a logged indicator file breaks; ``strict`` fails with all of them."""
+def contract_violations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """List every rule of its data contract that a logged indicator file breaks; ``strict`` writes them and fails."""
     raw = RawData(spark, data_dir)
-    entries = raw.manifest.select("entry_id", "dataset")
-    checked = quality.check_files(entries, raw.lines, raw.datasets)
+    checked = quality.check_files(raw.manifest.select("entry_id", "dataset"), raw.lines, raw.datasets)
+    broken = checked.select("*", F.inline("broken_rules")).select("entry_id", "rule_name", "dataset", "observed")
     if strict:
-        quality.require_none(checked.where(F.array_size("broken_rules") > 0), "files that break their contract")
-    return checked.select("*", F.inline("broken_rules")).select("entry_id", "rule_name", "dataset", "observed")
+        quality.require_none(broken, "broken contract rules", Workspace(spark, out_dir), "rule_name")
+    return broken
 
 
 def revalidate_current_files(
@@ -68,10 +71,10 @@ def revalidate_current_files(
 ) -> DataFrame:
     """Check every current indicator file again, without trusting the logged status.
 
-    The run succeeds only if there are files and all of them pass. ``reports/revalidation`` says whether it did, and
-    ``strict`` fails if it did not.
+    The run succeeds only if there are files and all of them pass. ``reports/revalidation`` says whether it did,
+    ``reports/revalidated_files`` has the outcome of every file, and ``strict`` fails once both are written.
     """
-    raw = RawData(spark, data_dir)
+    workspace, raw = Workspace(spark, out_dir), RawData(spark, data_dir)
     manifest = raw.manifest.where("dataset != 'boundaries'").select(*FILE_SERIES, "entry_id", "file_path")
     entries = provenance.current_entries(manifest)
     files = materialize(
@@ -84,22 +87,24 @@ def revalidate_current_files(
         )
     )
     counts = dict(files.groupBy("outcome").count().collect())
-    Workspace(spark, out_dir).publish_record(
-        "reports/revalidation", {"succeeded": list(counts) == ["passed"], **counts}
-    )
+    workspace.publish("reports/revalidated_files", files, "csv")
+    workspace.publish_record("reports/revalidation", {"succeeded": list(counts) == ["passed"], **counts})
     if strict and not counts:
         raise MissingInputError("the manifest lists no indicator file")
     if strict:
-        quality.require_none(files.where("outcome != 'passed'"), "current files that do not pass")
+        quality.require_none(files.where("outcome != 'passed'"), "current files that do not pass", workspace, "outcome")
     return files
 
 
-def resolve_area_names(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Map every spelling in the raw files to its area and count its rows; ``strict`` fails on unknown names."""
+def resolve_area_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Map every spelling in the raw files to its area and count its rows; ``strict`` lists unknown ones and fails."""
     raw = RawData(spark, data_dir)
     lines = raw.lines.where("area_name IS NOT NULL")
     spellings = lines.groupBy("area_name").agg(F.count("*").alias("n_rows"))
-    resolved = (names.resolve_strictly if strict else names.with_area)(spellings, raw.dictionary)
+    resolve = partial(names.resolve_strictly, workspace=Workspace(spark, out_dir)) if strict else names.with_area
+    resolved = resolve(spellings, raw.dictionary)
     return resolved.select("area_name", "n_rows", F.isnotnull("area").alias("is_known"), "area", "area_code")
 
 
@@ -150,7 +155,7 @@ def merge_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, expected_rows: int | None = None
 ) -> DataFrame:
     """Build the wide table: one row per area with each indicator's most recent value and that value's own year."""
-    raw = RawData(spark, data_dir)
+    raw = RawData(spark, data_dir).with_stored_areas()
     return publish_wide_table(Workspace(spark, out_dir), raw.merged, raw.areas, expected_rows=expected_rows)
 
 

@@ -15,7 +15,7 @@ from needmap.operators.merging import merge_latest
 from needmap.operators.names import name_dictionary, name_variants, official_areas
 from needmap.operators.provenance import current_entries, current_lines
 from needmap.operators.scoring import fit_index, score_index
-from needmap.session import concurrently, materialize
+from needmap.session import materialize
 from needmap.sources.archive import ARCHIVED_SOURCE, Archive
 from needmap.sources.tables import digest, fingerprint, read_datasets, read_spread, read_table, read_wide_table
 from needmap.specs import PRIMARY_INDEX, IndexSpec
@@ -78,10 +78,15 @@ class RawData:
         """The wide table of the current files, out-of-range rows included."""
         return merge_latest(self.current_lines, self.dictionary, self.areas)
 
+    def with_stored_areas(self) -> RawData:
+        """Work out the official areas once, for a job that needs them both in the dictionary and on their own."""
+        self.areas = materialize(self.areas)
+        return self
+
     def clean(self) -> list[DataFrame]:
         """The collapsed current lines and the official areas, both materialised."""
-        collapsed = collapse_lines(self.current_lines, self.dictionary)
-        return concurrently(self.spark, lambda: materialize(collapsed), lambda: materialize(self.areas))
+        self.with_stored_areas()
+        return [materialize(collapse_lines(self.current_lines, self.dictionary)), self.areas]
 
 
 def scored_areas(spark: SparkSession, data_dir: str, spec: IndexSpec = PRIMARY_INDEX) -> DataFrame:

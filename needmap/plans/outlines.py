@@ -10,13 +10,40 @@ from pyspark.sql import functions as F
 from needmap.functions.outlines import surface, vertex_count
 from needmap.operators import geometry, mapping
 from needmap.operators.frames import stack
+from needmap.operators.names import with_area
 from needmap.operators.neighbours import nearest_neighbours, queen_neighbours
-from needmap.plans.inputs import area_scores, read_shapes
-from needmap.session import materialize
+from needmap.operators.provenance import current_entries
+from needmap.operators.quality import require_none
+from needmap.plans.ingestion import ingest_boundaries
+from needmap.plans.inputs import RawData, area_scores, read_shapes
+from needmap.session import concurrently, materialize, materialize_sized
+from needmap.sources import geojson
+from needmap.sources.archive import ARCHIVED_SOURCE, Archive
+from needmap.sources.intake import BOUNDARY_DATASET
 from needmap.sources.tables import read_table
 from needmap.sources.workspace import Workspace
 from needmap.specs import NEIGHBOURS, OUTLINE_TOLERANCES
 
+SHAPES = "area_shapes"
+
+
+def boundaries_to_shapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Turn each office's current ingested boundaries into repaired outlines under canonical names.
+
+    Ingests the boundary files, then publishes ``area_shapes`` from the archive, for the spatial jobs to read. The
+    result says what became of every feature. ``strict`` lists the unknown names and fails before any shape is
+    published.
+    """
+    archive, raw = Archive(Workspace(spark, out_dir)), RawData(spark, data_dir)
+    dictionary, _ = concurrently(
+        spark, lambda: materialize_sized(raw.dictionary), lambda: ingest_boundaries(
+            spark, data_dir, archive.workspace.root
+        )
+    )
+    return publish_shapes(archive, raw.table("boundary_files"), dictionary, strict)
+
 
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every outline and name its first defect."""
@@ -89,13 +116,57 @@ def queen_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def spatial_join_check(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, expected_areas: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    expected_areas: int | None = None,
 ) -> DataFrame:
     """List every reason why ranked areas and outlines do not join into a complete, valid spatial dataset.
 
-    ``strict`` fails with them, or if the areas do not number ``expected_areas``.
+    ``strict`` publishes them as ``violations/spatial_join`` and fails; it also fails if the areas do not number
+    ``expected_areas``.
     """
     scored, checked = area_scores(spark, data_dir), geometry.with_defect(read_shapes(spark, data_dir))
     if strict:
-        mapping.join_strictly(scored, checked, expected_areas)
+        mapping.join_strictly(scored, checked, expected_areas, Workspace(spark, out_dir))
     return mapping.join_problems(scored, checked).select("area", F.explode("problems").alias("problem"), "n_shapes")
+
+
+def publish_shapes(archive: Archive, offices: DataFrame, dictionary: DataFrame, strict: bool = False) -> DataFrame:
+    """Publish ``area_shapes`` from the current archived collections, and return the outcome of each feature.
+
+    Only the mirror is detailed enough. Any office, of ``offices`` or in the manifest, whose current collection is
+    absent or another provider's goes to ``reports/offices_without_mirror``. A feature with an unknown name, or whose
+    outline encloses no ground, goes to ``quarantine/area_shapes``. ``is_repaired`` marks the outlines that were
+    rebuilt.
+    """
+    workspace = archive.workspace
+    current = materialize(current_entries(archive.manifest.read().where(F.col("dataset") == BOUNDARY_DATASET)))
+    is_usable = (F.col("dataset_version") == geojson.MIRROR) & F.col("source_url").startswith(ARCHIVED_SOURCE)
+    expected = offices.select("office_id").distinct().join(current, "office_id", "full")
+    lacking = expected.where(~F.coalesce(is_usable, F.lit(False))).selectExpr(
+        "office_id", "dataset_version AS provider"
+    )
+
+    parsed = geojson.with_outline(geojson.with_name(archive.read_features(current.where(is_usable))))
+    outlines = materialize_sized(geometry.repair(parsed).withColumn("crs", F.lit(geojson.CRS84)))
+    outcome = "CASE WHEN area IS NULL THEN 'unknown_area' WHEN status = 'valid' THEN 'unchanged' ELSE status END"
+    named = with_area(outlines.drop("geom"), dictionary).withColumn("outcome", F.expr(outcome))
+    measures = {name: F.when(F.isnotnull("area"), F.col(name)) for name in ("surface", "centroid_x", "centroid_y")}
+    features = materialize(named.join(geometry.shape_centroids(outlines), "shape_id", "left").withColumns(measures))
+    if strict:
+        require_none(features.where("area IS NULL").select("area_name").distinct(), "unknown area names", workspace)
+
+    sound = features.where("surface IS NOT NULL").selectExpr("shape_id", "area", "status = 'repaired' AS is_repaired")
+    shapes = outlines.join(sound, "shape_id").select("shape_id", "area", "crs", "geom", "is_repaired")
+    reason = "if(outcome IN ('unchanged', 'repaired'), 'no_surface', outcome) AS reason"
+    left_out = features.where("surface IS NULL").selectExpr("office_id", "feature_no", "area_name", reason, "defect")
+    concurrently(
+        workspace.spark,
+        lambda: workspace.publish(SHAPES, shapes),
+        lambda: workspace.publish(f"quarantine/{SHAPES}", left_out, "csv"),
+        lambda: workspace.publish("reports/offices_without_mirror", lacking, "csv"),
+    )
+    return features.select("office_id", "feature_no", "area_name", "area", "crs", "outcome", *measures)

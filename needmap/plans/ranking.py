@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from needmap.operators import rankings
 from needmap.operators.frames import lookup, stack
 from needmap.operators.merging import plausible_panel
 from needmap.operators.ranks import with_group_ranks, with_ranks
-from needmap.operators.scoring import dimension_count, score_within_groups
+from needmap.operators.scoring import IndexFit, dimension_count, score_within_groups
 from needmap.operators.tiers import (
     QUARTILES,
     QUINTILES,
@@ -24,11 +25,20 @@ from needmap.operators.tiers import (
 )
 from needmap.plans.inputs import RawData, area_scores
 from needmap.session import concurrently, local_table, materialize
-from needmap.sources.tables import read_table, read_wide_table
+from needmap.sources.tables import read_table, read_wide_files, read_wide_table, table_path
 from needmap.sources.workspace import Workspace
 from needmap.specs import BENCHMARK_INDEX, FOUR_TIERS, OUTCOME, POLICY_BREAKS, PRIMARY_INDEX, IndexSpec
 
 RANKINGS = "rankings"
+RANKINGS_REPORT = "reports/rankings"
+
+
+class RankingRelease(NamedTuple):
+    """A ranking ``table``, the ``wide`` table that it was made from, and the fit of its ``benchmark`` component."""
+
+    table: DataFrame
+    wide: DataFrame
+    benchmark: dict[str, Any]
 
 
 def build_rankings(
@@ -40,7 +50,7 @@ def build_rankings(
     benchmark: IndexSpec = BENCHMARK_INDEX,
 ) -> DataFrame:
     """Publish the priority ranking: score, rank, percentile, four tierings, a borderline flag and the benchmark."""
-    return publish_rankings(Workspace(spark, out_dir), read_wide_table(spark, data_dir), spec, benchmark)
+    return publish_rankings(Workspace(spark, out_dir), table_path(data_dir, "area_indicators"), spec, benchmark)
 
 
 def rank_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +174,10 @@ def rankings_by_year(
 
 
 def publish_rankings(
-    workspace: Workspace, wide: DataFrame, spec: IndexSpec, benchmark: IndexSpec = BENCHMARK_INDEX, tag: str = ""
+    workspace: Workspace, wide_path: str, spec: IndexSpec, benchmark: IndexSpec = BENCHMARK_INDEX, tag: str = ""
 ) -> DataFrame:
-    """Rank ``wide`` and publish ``rankings`` as CSV in rank order, with tier sizes in ``reports/rankings``."""
-    ranking = rankings.rank_areas(wide, spec, benchmark)
+    """Rank a stored wide table and publish ``rankings`` as CSV in rank order, described in ``reports/rankings``."""
+    ranking = rankings.rank_areas(read_wide_files(workspace.spark, wide_path), spec, benchmark)
 
     def report() -> None:
         tiers = ranking.table.groupBy("tier_jenks").agg(F.count("*"), F.count_if("tier_boundary_flag")).collect()
@@ -176,9 +186,29 @@ def publish_rankings(
             "n_flagged": sum(n_flagged for _, _, n_flagged in tiers),
             "breaks": {method: tiering.breaks for method, tiering in ranking.tierings.items()},
             "columns": ranking.table.schema.toDDL(),
+            "wide_table": wide_path,
+            "benchmark": benchmark_record(ranking.fit, benchmark),
         }
-        workspace.publish_record(f"reports/{RANKINGS}", record, tag)
+        workspace.publish_record(RANKINGS_REPORT, record, tag)
 
     ordered = rankings.in_rank_order(ranking.table)
     concurrently(workspace.spark, report, lambda: workspace.publish(RANKINGS, ordered, "csv", tag))
     return ranking.table
+
+
+def read_published_ranking(workspace: Workspace) -> RankingRelease:
+    """The ranking that was last published in the workspace, by whichever job or index. Nothing is scored again."""
+    report = workspace.read_record(RANKINGS_REPORT)
+    table = workspace.read(RANKINGS, report["columns"], "csv")
+    return RankingRelease(table, read_wide_files(workspace.spark, report["wide_table"]), report["benchmark"])
+
+
+def benchmark_record(fit: IndexFit, benchmark: IndexSpec) -> dict[str, Any]:
+    """The variance share and the loadings of the benchmark's leading component; empty if that is one indicator."""
+    if not benchmark.lead.is_composite:
+        return {"variance_explained": None, "loadings": {}}
+    component = fit.component(benchmark.lead)
+    return {
+        "variance_explained": component.variance_explained,
+        "loadings": dict(zip(benchmark.lead.columns, component.loadings)),
+    }

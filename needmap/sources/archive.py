@@ -6,24 +6,29 @@ which files exist, so the archive is never listed.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from needmap.functions.csv_text import csv_fields, csv_records, unquoted
+from needmap.functions.json_text import tagged
+from needmap.kernels.files import read_pieces, write_once
 from needmap.operators.frames import lookup, with_computed
 from needmap.operators.quality import require_none
 from needmap.operators.ranks import with_position
 from needmap.session import materialize, materialize_sized, task_count
+from needmap.sources.geojson import MIRROR
 from needmap.sources.manifest import Manifest
 from needmap.sources.workspace import Workspace
 
+PIECE_BYTES = 1 << 20
 STAMP_FORMAT = "%Y-%m-%dT%H%M%SZ"
 # The source_url of every archived table starts with this.
 ARCHIVED_SOURCE = "landed://"
@@ -45,7 +50,7 @@ class Archive:
         """The time to stamp this run's tables with.
 
         It is saved before anything is written and stays in force until the run has logged its tables. A run that is
-        restarted therefore arrives at the same paths, and leaves the files that it finds there alone.
+        restarted therefore arrives at the same paths, and keeps the files that it finds there if they are unchanged.
         """
         if not self.workspace.is_current(_STAMP, "open"):
             self.workspace.publish_record(_STAMP, datetime.now(UTC).isoformat(timespec="seconds"), "open")
@@ -55,61 +60,44 @@ class Archive:
         """Write those ``tables`` that are not logged yet, and return their manifest entries without ids.
 
         ``tables`` has one row per ``source_id``: the manifest fields that are known beforehand, the ``file_name``,
-        the ``opening``, ``separator`` and ``closing`` text, and ``n_parts``. ``lines`` has ``source_id``, ``line_no``,
-        ``text`` and ``part_key``. A table too large for one task becomes a folder of parts, in which the lines of one
-        ``part_key`` stay together and in order.
+        and the ``opening``, ``separator`` and ``closing`` text. ``lines`` has ``source_id``, ``line_no`` and ``text``.
+        A table of any size is one file with the SHA-256 of its bytes: its sorted lines are streamed, never gathered.
         """
         dataset = F.regexp_replace("dataset", r"\W", "_")
         path = F.concat_ws("/", F.lit("raw"), dataset, F.lit(stamp.strftime(STAMP_FORMAT)), "file_name")
-        unlogged = self.rejected.unlogged(self.manifest.unlogged(tables))
-        pending = materialize_sized(unlogged.withColumn("file_path", path))
-        parts = (
-            lookup(lines, pending.select("source_id", "n_parts"), ["source_id"], "inner")
-            .groupBy("source_id", F.pmod(F.xxhash64("part_key"), F.col("n_parts")).alias("part"))
-            .agg(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"].alias("texts"))
-            .join(pending, "source_id")
-            .selectExpr(
-                "source_id",
-                "if(n_parts = 1, file_path, format_string('%s/part-%05d', file_path, part)) AS path",
-                "binary(concat(opening, array_join(texts, separator), closing)) AS content",
+        pending = materialize_sized(self.rejected.unlogged(self.manifest.unlogged(tables)))
+        framing = ["opening", "separator", "closing"]
+        written = (
+            lookup(lines, pending.select("source_id", path.alias("path"), *framing), ["source_id"], "inner")
+            .repartition(task_count(tables.sparkSession), "path")
+            .sortWithinPartitions("source_id", "line_no")
+            .select("source_id", "path", *(F.col(name).cast("binary") for name in [*framing, "text"]))
+            .mapInArrow(
+                _writer(self.workspace.root), "source_id long, file_path string, sha256 string, file_size_bytes long"
             )
         )
-        written = parts.mapInArrow(
-            _writer(self.workspace.root), "source_id long, path string, digest string, size long"
-        )
-        files = written.groupBy("source_id").agg(_checksum().alias("sha256"), F.sum("size").alias("file_size_bytes"))
-        entries = pending.join(files, "source_id").drop("opening", "separator", "closing")
+        entries = pending.join(written, "source_id").drop(*framing)
         return materialize(entries.withColumns({"fetched_at": F.lit(stamp), "fetch_status": F.lit("success")}))
 
     def log(self, entries: DataFrame) -> None:
-        """Log what ``store`` returned, in the order of the sources."""
+        """Log what ``store`` returned, in the order of the sources. The mirror is last, and thus current."""
+        passed, is_mirror = entries.where("validation_status = 'passed'"), F.col("dataset_version") == MIRROR
         self.rejected.append(entries.where("validation_status != 'passed'"), "source_id")
-        self.manifest.append(entries.where("validation_status = 'passed'"), "source_id")
+        for turn in (~is_mirror, is_mirror):
+            self.manifest.append(passed.where(turn), "source_id")
 
     def finish(self) -> None:
         """End the run, so that the next one gets a stamp of its own."""
         self.workspace.publish_record(_STAMP, None, "closed")
 
     def read_lines(self, entries: DataFrame, first_row_id: int = 1) -> DataFrame:
-        """The lines of the archived CSV tables among ``entries``, in the form of ``indicator_rows``.
-
-        A file that is missing, or no longer matches its logged checksum, is an error.
-        """
-        tables = entries.where(F.col("source_url").startswith(ARCHIVED_SOURCE) & F.col("file_path").endswith(".csv"))
-        wanted = tables.select("entry_id", "dataset", "file_path", "sha256").repartition(
-            task_count(entries.sparkSession)
+        """The lines of the archived CSV tables among ``entries``, like ``indicator_rows`` and office by office."""
+        records = self._read_pieces(entries, ".csv").select(
+            "entry_id", "dataset", "place", "lines_before", F.posexplode(csv_records("content"))
         )
-        schema = f"{wanted.schema.toDDL()}, path string, place double, content binary"
-        parts = materialize(wanted.mapInArrow(_reader(self.workspace.root), schema))
-        files = parts.withColumn("digest", F.sha2("content", 256)).groupBy("file_path", "sha256")
-        require_none(files.agg(_checksum().alias("found")).where("NOT found <=> sha256"), "archived files that changed")
-
-        records = parts.select(
-            "entry_id", "dataset", "place", F.posexplode(csv_records(F.col("content").cast("string")))
-        )
-        split = with_computed(records.where("pos > 0"), "fields", csv_fields("col")).drop("col")
+        split = with_computed(records.where("lines_before + pos > 0"), "fields", csv_fields("col")).drop("col")
         name, year, value, category = (F.nullif(unquoted(F.get("fields", place)), F.lit("")) for place in range(4))
-        return with_position(split, "position", "place", "entry_id", "pos").select(
+        return with_position(split, "position", "place", "lines_before", "pos").select(
             (F.col("position") + first_row_id).alias("row_id"),
             "entry_id",
             "dataset",
@@ -119,61 +107,78 @@ class Archive:
             category.alias("category"),
         )
 
+    def read_features(self, entries: DataFrame) -> DataFrame:
+        """The features of the archived collections among ``entries``, one to a line there.
+
+        Gives a unique ``shape_id``, ``office_id``, ``provider``, ``feature_no`` from 1 and the ``feature`` as a JSON
+        value.
+        """
+        lines = self._read_pieces(entries, ".geojson").select("*", F.posexplode(F.split("content", "\n")))
+        numbered = lines.withColumn("feature_no", F.expr("int(lines_before + pos)"))
+        return numbered.where("feature_no BETWEEN 1 AND logged_rows AND col != ''").select(
+            F.expr("shiftleft(file_no, 32) + feature_no AS shape_id"),
+            "office_id",
+            F.col("dataset_version").alias("provider"),
+            "feature_no",
+            tagged(F.rtrim("col", F.lit(","))).alias("feature"),
+        )
+
+    def _read_pieces(self, entries: DataFrame, suffix: str) -> DataFrame:
+        """The files in pieces of whole records. One that is missing, or no longer matches its checksum, is an error."""
+        tables = entries.where(F.col("source_url").startswith(ARCHIVED_SOURCE) & F.col("file_path").endswith(suffix))
+        logged = ["entry_id", "office_id", "dataset", "dataset_version", "logged_rows", "file_path", "sha256"]
+        wanted = with_position(materialize(tables.select(logged)), "file_no", "office_id", "entry_id")
+        schema = f"{wanted.schema.toDDL()}, place double, lines_before long, content binary, found string"
+        spread = wanted.repartition(task_count(entries.sparkSession), "entry_id")
+        pieces = materialize(spread.mapInArrow(_reader(self.workspace.root, schema), schema))
+        changed = pieces.where("found IS NOT NULL AND NOT found <=> sha256").select("file_path", "sha256", "found")
+        require_none(changed, "archived files that changed", self.workspace)
+        return pieces.withColumn("content", F.col("content").cast("string"))
 
-def _checksum() -> Column:
-    """Aggregate over a table's parts: the ``digest`` of a lone file, or the SHA-256 of all digests joined in order."""
-    digests = F.sort_array(F.collect_list(F.struct("path", "digest")))["digest"]
-    return F.when(F.count("*") == 1, F.min("digest")).otherwise(F.sha2(F.array_join(digests, ""), 256))
 
+def _connector(root: str) -> Callable[[], fs.FileSystem]:
+    """A function that opens, inside a task, the folder of a Hadoop path."""
 
-def _connector(root: str) -> Callable[[], tuple[fs.FileSystem, str]]:
-    """A function that opens, inside a task, the file system of a Hadoop path, and gives the path within it."""
-    if root.startswith("file:"):
-        return lambda: (fs.LocalFileSystem(), root.removeprefix("file:"))
-    return lambda: fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    def connect() -> fs.FileSystem:
+        if root.startswith("file:"):
+            return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
+        return fs.SubTreeFileSystem(*reversed(fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))))
+
+    return connect
 
 
 def _writer(root: str) -> Callable:
-    """A file appears under its name only when it is complete, so a task that is lost and repeated does no harm."""
     connect = _connector(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = connect()
-        for batch in batches:
-            contents = batch["content"].to_pylist()
-            for path, content in zip(batch["path"].to_pylist(), contents):
-                target = f"{base}/{path}"
-                if files.get_file_info(target).type == fs.FileType.NotFound:
-                    folder = target.rsplit("/", 1)[0]
-                    draft = f"{folder}/.{uuid.uuid4().hex}"
-                    files.create_dir(folder)
-                    with files.open_output_stream(draft) as stream:
-                        stream.write(content)
-                    files.move(draft, target)
-            digests = pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
-            sizes = pa.array(map(len, contents), pa.int64())
-            yield batch.drop_columns("content").append_column("digest", digests).append_column("size", sizes)
+        files = connect()
+        if files.get_file_info(_STAMP).type == fs.FileType.NotFound:
+            raise OSError(f"{root} is not shared: this executor does not see what the application wrote there")
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (source_id, path, opening, separator, closing), own in groupby(rows, lambda row: row[:-1]):
+            texts = ((separator if place else opening) + row[-1] for place, row in enumerate(own))
+            stored = write_once(files, path, chain(texts, [closing]))
+            yield pa.RecordBatch.from_pylist([{"source_id": source_id, **stored._asdict()}])
 
     return write
 
 
-def _reader(root: str) -> Callable:
-    """Yields a row per part, with a ``place`` that sorts by entry and then by part. A missing file reads as empty."""
-    connect = _connector(root)
+def _reader(root: str, schema: str) -> Callable:
+    """Yields a row per piece, whose ``place`` sorts by file and piece. The last one has the hash ``found``."""
+    connect, arrow_schema, piece_bytes = _connector(root), to_arrow_schema(StructType.fromDDL(schema)), PIECE_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = connect()
+        files = connect()
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            found = [files.get_file_info(f"{base}/{entry['file_path']}")]
-            if found[0].type == fs.FileType.Directory:
-                inside = files.get_file_info(fs.FileSelector(found[0].path))
-                found = [part for part in inside if not part.base_name.startswith(".")] or found
-            for number, part in enumerate(sorted(found, key=lambda info: info.path)):
-                content = b""
-                if part.is_file:
-                    with files.open_input_file(part.path) as stream:
-                        content = stream.read()
-                place = entry["entry_id"] + number / len(found)
-                yield pa.RecordBatch.from_pylist([{**entry, "path": part.path, "place": place, "content": content}])
+            lines_before = 0
+            for share, content, found in read_pieces(files, entry["file_path"], piece_bytes):
+                piece = {
+                    "place": entry["file_no"] + share,
+                    "lines_before": lines_before,
+                    "content": content,
+                    "found": found,
+                }
+                yield pa.RecordBatch.from_pylist([entry | piece], arrow_schema)
+                lines_before += content.count(b"\n")
 
     return read

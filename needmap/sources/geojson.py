@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needmap.functions.json_text import json_object, json_string, strict_json
+from needmap.functions.json_text import (
+    json_elements,
+    json_entries,
+    json_fields,
+    json_object,
+    json_string,
+    strict_json,
+    untagged,
+)
+from needmap.functions.nested import let
 from needmap.functions.outlines import OUTLINE_TYPE, is_finite_vertex, vertex_count, vertices
-from needmap.operators.frames import with_computed
+from needmap.operators.frames import with_all_computed, with_computed
 
+# The provider of the detailed outlines, which sends one file per area.
+MIRROR = "mirror"
 # Which property holds an area's name, by provider.
-NAME_PROPERTIES = {"mirror": r"\AWADMPR\z", "manual": r"(?i)nama|prov"}
+NAME_PROPERTIES = {MIRROR: r"\AWADMPR\z", "manual": r"(?i)nama|prov"}
 DEFAULT_NAME_PROPERTY = r"(?i)\A(?:NAME_1|PROVINCE|PROVINSI)\z"
 
 # GeoJSON without a crs member is in WGS 84 longitude and latitude, which CRS84 names explicitly.
@@ -19,44 +30,54 @@ CRS84 = "urn:ogc:def:crs:OGC:1.3:CRS84"
 
 
 def split_features(files: DataFrame) -> DataFrame:
-    """One row per feature, with its ``area_name``, its ``feature_text`` and its file's ``crs``.
+    """One row per feature, with its ``area_name``, the ``feature`` as a JSON value and its file's ``crs``.
 
     A file without features keeps one row with a null ``feature_no``; ``is_readable`` says whether it was a
     FeatureCollection at all. The other columns of ``files`` are carried along.
     """
-    parsed = with_computed(files, "collection", json_object("file_text", "crs variant, features string"))
-    feature_list = F.when(F.col("collection.features").startswith("["), F.col("collection.features"))
-    listed = with_computed(parsed, "feature_texts", strict_json(feature_list, "array<string>"))
-    crs = json_string(F.try_variant_get("collection.crs", "$.properties.name", "variant"))
-    features = listed.select(
+    parsed = with_computed(files, "collection", json_object("file_text", "crs", "features"))
+    crs = F.col("collection.crs")
+    for step in ("properties", "name"):
+        crs = let(crs, lambda value: json_fields(value, step)[step])
+    lists = {"features": json_elements(F.col("collection.features")), "crs": let(crs, json_string)}
+    features = with_all_computed(parsed, lists).select(
         *(name for name in files.columns if name != "file_text"),
-        F.isnotnull("feature_texts").alias("is_readable"),
-        F.coalesce(crs, F.lit(DEFAULT_CRS)).alias("crs"),
-        F.posexplode_outer("feature_texts").alias("feature_no", "feature_text"),
+        F.isnotnull("features").alias("is_readable"),
+        F.coalesce("crs", F.lit(DEFAULT_CRS)).alias("crs"),
+        F.posexplode_outer("features").alias("feature_no", "feature"),
     )
-    properties = strict_json("feature_text", "properties map<string, variant>")["properties"]
-    name = F.get(F.filter(F.map_entries(properties), _holds_name), 0)["value"]
-    named = with_computed(features, "area_name", name)
-    return named.withColumns({"feature_no": F.col("feature_no") + 1, "area_name": json_string(F.col("area_name"))})
+    return with_name(features).withColumn("feature_no", F.col("feature_no") + 1)
+
+
+def with_name(features: DataFrame) -> DataFrame:
+    """Add ``area_name``: the first property of the ``feature`` that its ``provider`` names areas in, if a string."""
+    properties = let(json_fields(F.col("feature"), "properties")["properties"], json_entries)
+    return with_computed(features, "area_name", let(F.get(F.filter(properties, _holds_name), 0)["value"], json_string))
+
+
+def feature_line() -> Column:
+    """The ``feature`` as one line of JSON; anything but an object becomes null."""
+    line = F.regexp_replace(untagged("feature"), r"[\r\n]", " ")
+    return F.when(F.col("feature").startswith("{"), line).otherwise("null")
 
 
 def with_outline(features: DataFrame) -> DataFrame:
-    """Replace ``feature_text`` by ``geometry_type`` and ``geom``, null unless it is a well-nested (multi)polygon."""
-    geometry = strict_json("feature_text", "geometry struct<type variant, coordinates string>")["geometry"]
-    typed = with_computed(features, "geometry", geometry).withColumn(
-        "geometry_type", json_string(F.col("geometry.type"))
-    )
+    """Replace ``feature`` by ``geometry_type`` and ``geom``, null unless it is a well-nested (multi)polygon."""
+    geometry = json_fields(F.col("feature"), "geometry")["geometry"]
+    split = with_computed(features, "geometry", let(geometry, lambda value: json_fields(value, "type", "coordinates")))
+    typed = split.withColumn("geometry_type", json_string(F.col("geometry.type")))
     polygons_text = F.expr(
         """CASE geometry_type WHEN 'MultiPolygon' THEN geometry.coordinates
                               WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']') END"""
     )
-    parsed = with_computed(typed, "geom", strict_json(polygons_text, OUTLINE_TYPE))
+    is_array = F.col("geometry.coordinates").startswith("[")
+    parsed = with_computed(typed, "geom", strict_json(F.when(is_array, polygons_text), OUTLINE_TYPE))
 
     def planar(polygon: Column) -> Column:
         return F.transform(polygon, lambda ring: F.transform(ring, lambda vertex: F.slice(vertex, 1, 2)))
 
     outline = F.when(F.forall(vertices("geom"), is_finite_vertex), F.transform("geom", planar))
-    return parsed.withColumn("geom", outline).drop("feature_text", "geometry")
+    return parsed.withColumn("geom", outline).drop("feature", "geometry")
 
 
 def outline_extent(outline: str = "geom") -> list[Column]:

@@ -71,7 +71,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, *unique_key: str)
 
 def read_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """``area_indicators`` with NaN and infinite values turned into null."""
-    return read_table(spark, data_dir, "area_indicators").withColumns({name: finite(name) for name in MEASURES})
+    return read_wide_files(spark, table_path(data_dir, "area_indicators"))
+
+
+def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
+    """``read_wide_table`` for a table of that form at any path."""
+    stored = spark.read.schema(SCHEMAS["area_indicators"]).parquet(path)
+    return stored.withColumns({name: finite(name) for name in MEASURES})
 
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:

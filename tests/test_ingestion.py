@@ -9,13 +9,25 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from needmap.errors import SpecificationError, ValidationError
+from needmap.kernels.files import read_pieces
 from needmap.plans import decoding, ingestion, releases
-from needmap.sources import intake
+from needmap.sources import archive, intake
 from needmap.sources.manifest import Manifest
 from needmap.sources.workspace import Workspace
-from tests.support import CUBE_SPEC, assert_same_rows, exports, input_rows, records, responses, stated, write_inputs
+from tests.support import (
+    CUBE_SPEC,
+    assert_same_rows,
+    exports,
+    input_rows,
+    published_csv,
+    records,
+    responses,
+    stated,
+    write_inputs,
+)
 
 
 def logged(spark, out_dir):
@@ -26,18 +38,15 @@ def archived(out_dir):
     return {path: path.stat().st_mtime_ns for path in Path(out_dir, "raw").rglob("*") if path.is_file()}
 
 
-def verified_parts(out_dir, entry):
-    """The text of an archived table, part by part, after checking its logged checksum and size."""
-    path = Path(out_dir, entry["file_path"])
-    parts = [part.read_bytes() for part in (sorted(path.iterdir()) if path.is_dir() else [path])]
-    digests = "".join(hashlib.sha256(part).hexdigest() for part in parts)
-    assert entry["sha256"] == (digests if len(parts) == 1 else hashlib.sha256(digests.encode()).hexdigest())
-    assert entry["file_size_bytes"] == sum(map(len, parts))
-    return [part.decode() for part in parts]
+def verified_text(out_dir, entry):
+    """The text of an archived table, after checking its logged checksum and size."""
+    content = Path(out_dir, entry["file_path"]).read_bytes()
+    assert (entry["sha256"], entry["file_size_bytes"]) == (hashlib.sha256(content).hexdigest(), len(content))
+    return content.decode()
 
 
 def csv_rows(out_dir, entry):
-    rows = [row for part in verified_parts(out_dir, entry) for row in csv.DictReader(io.StringIO(part))]
+    rows = list(csv.DictReader(io.StringIO(verified_text(out_dir, entry))))
     assert (len(rows), len(rows[0])) == (entry["logged_rows"], entry["logged_columns"])
     return rows
 
@@ -80,8 +89,7 @@ def test_exports_are_parsed_assessed_and_archived(spark, data_dir, out_dir):
     assert all(row["area_name"] for row in failures if row["outcome"] == "unknown_area")
 
 
-def test_boundaries_are_combined_assessed_and_archived_in_parts(spark, data_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(intake, "BYTES_PER_PART", 8000)
+def test_boundaries_are_combined_assessed_and_archived(spark, data_dir, out_dir):
     patterns = defaultdict(lambda: "(?i)^(name_1|province|provinsi)$", mirror="^WADMPR$", manual="(?i)nama|prov")
     landed, expected = defaultdict(list), []
     for file in sorted(input_rows(data_dir, "boundary_files"), key=lambda file: file["file_id"]):
@@ -102,9 +110,10 @@ def test_boundaries_are_combined_assessed_and_archived_in_parts(spark, data_dir,
     successes = [(office, provider, n) for office, provider, outcome, _, n, _ in expected if outcome == "success"]
     assert_same_rows([(e["office_id"], e["dataset_version"], e["logged_rows"]) for e in entries], successes)
     mirror = next(entry for entry in entries if entry["dataset_version"] == "mirror")
-    parts = list(map(json.loads, verified_parts(out_dir, mirror)))
-    assert len(parts) > 1 and sum(len(part["features"]) for part in parts) == mirror["logged_rows"]
-    assert all(part["crs"]["properties"]["name"].endswith("CRS84") for part in parts)
+    collection = json.loads(verified_text(out_dir, mirror))
+    assert len(collection["features"]) == mirror["logged_rows"]
+    assert collection["crs"]["properties"]["name"].endswith("CRS84")
+    assert {entry["dataset_version"] for entry in entries[entries.index(mirror) :]} == {"mirror"}
 
     again = ingestion.ingest_boundaries(spark, data_dir, out_dir, provider="manual")
     assert_same_rows(again, [row for row in expected if row[1] == "manual"])
@@ -164,11 +173,17 @@ def test_the_whole_ingestion_extends_a_copy_of_the_manifest(spark, data_dir, out
 
     before, entries, files = input_rows(data_dir, "manifest_entries"), logged(spark, out_dir), archived(out_dir)
     assert_same_rows(entries[: len(before)], before)
-    assert len([verified_parts(out_dir, entry) for entry in entries[len(before) :]]) == sum(row[5] for row in expected)
+    assert len([verified_text(out_dir, entry) for entry in entries[len(before) :]]) == sum(row[5] for row in expected)
     workspace = Workspace(spark, out_dir)
     listed = {int(row.office_id) for row in workspace.read("inventory", form="csv").collect()}
     assert listed == {row[0] for row in expected if row[6]}
     assert workspace.versions("name_lookup") and not workspace.read_record("reports/ingestion")["succeeded"]
+    newest_sheets = {row["office_id"]: row for row in sorted(sheets, key=lambda row: row["sheet_id"])}.values()
+    for kind, key, assessed in (("cube", "response_id", cubes), ("sheet", "sheet_id", newest_sheets)):
+        reported = {
+            (int(row["source_id"]), row["outcome"]) for row in published_csv(out_dir, f"reports/{kind}_failures")
+        }
+        assert reported == {(row[key], row["outcome"]) for row in assessed if row["outcome"] != "success"} != set()
 
     assert_same_rows(ingestion.ingest_all_sources(spark, data_dir, out_dir), expected)
     assert (logged(spark, out_dir), archived(out_dir)) == (entries, files)
@@ -183,7 +198,7 @@ def test_a_step_that_breaks_does_not_keep_the_others_from_being_logged(spark, sm
 
 
 def test_archived_tables_read_back_as_lines_unless_they_were_changed(spark, small_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(intake, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(archive, "PIECE_BYTES", 500)
     passed = {row["response_id"] for row in records(stated(small_dir, "ingest_stat_cubes")) if row["dataset_version"]}
     cells = [row for row in records(stated(small_dir, "decode_stat_cubes")) if row["response_id"] in passed]
     lines = ingestion.ingested_lines(spark, small_dir, out_dir)
@@ -207,9 +222,9 @@ def test_ingested_files_supersede_the_stored_ones_in_the_full_run(spark, small_d
 def test_registering_appends_only_new_files_and_keeps_nulls(spark, tmp_path, out_dir):
     files = exports(("a.csv", "é\r\n"), ("a.csv", None), ("b.csv", ""))
     ingestion.register_landed_files(spark, write_inputs(tmp_path / "first", export_files=files[:2]), out_dir)
-    written = {path: path.read_text() for path in Path(out_dir, "manifest").rglob("*.json")}
+    written = {path: path.read_text() for path in Path(out_dir, "logs/manifest").rglob("*.json")}
     assert {len(json.loads(line)) for text in written.values() for line in text.splitlines()} == {14}
-    Path(out_dir, "manifest", "v000001", "blank.json").write_text("\n  \n")
+    Path(out_dir, "logs/manifest", "v000001", "blank.json").write_text("\n  \n")
 
     found = ingestion.register_landed_files(spark, write_inputs(tmp_path, export_files=files), out_dir)
     expected = [
@@ -220,3 +235,67 @@ def test_registering_appends_only_new_files_and_keeps_nulls(spark, tmp_path, out
     assert_same_rows(found.select("export_id", "sha256", "file_size_bytes"), expected)
     assert [entry["entry_id"] for entry in logged(spark, out_dir)] == [1, 2, 3]
     assert all(path.read_text() == text for path, text in written.items())
+
+
+def test_a_large_collection_is_one_file_in_order_with_its_true_checksum(spark, tmp_path, out_dir):
+    features = [{"properties": {"WADMPR": f"Area {number}", "note": "'x\"\n" * 150_000}} for number in range(40)]
+    files = [(n, 1, "mirror", "f", json.dumps({"features": [one]}, indent=1)) for n, one in enumerate(features)]
+    ingestion.ingest_boundaries(spark, write_inputs(tmp_path, boundary_files=files[::-1], dataset_specs=[]), out_dir)
+    (entry,) = logged(spark, out_dir)
+    assert entry["file_size_bytes"] > 32 * 2**20 and json.loads(verified_text(out_dir, entry))["features"] == features
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 40, 1000])
+def test_csv_files_are_read_in_pieces_of_whole_records(tmp_path, piece_bytes):
+    rows = [["a", 'two\n"lines"\n'], ["b", ""], ["\n\n\n", "c"]] * 9
+    with (tmp_path / "table.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows(rows)
+    shares, pieces, digests = zip(*read_pieces(fs.LocalFileSystem(), str(tmp_path / "table.csv"), piece_bytes))
+    assert [row for piece in pieces for row in csv.reader(io.StringIO(piece.decode()))] == rows
+    assert list(shares) == sorted(set(shares)) and digests[-1] == hashlib.sha256(b"".join(pieces)).hexdigest()
+
+
+def test_logged_checksums_stay_true_when_names_change_between_a_stop_and_the_restart(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    def ingest(area):
+        files = exports(("a.csv", "prov,value,year\nThe Port,20,2024"), ("b.csv", "prov,value,year\nHill,30,2024"))
+        names = {"area_list": [(1, "HILL", False), (2, "BAY", False)], "area_aliases": [("The Port", area)]}
+        ingestion.ingest_tidy_exports(
+            spark, write_inputs(tmp_path / area, export_files=files, dataset_specs=[], **names), out_dir
+        )
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Manifest, "append", lambda *_: 1 / 0)
+        ingest("Hill")
+    left_behind = archived(out_dir)
+    ingest("Bay")
+    assert [csv_rows(out_dir, entry)[0]["province"] for entry in logged(spark, out_dir)] == ["Bay", "Hill"]
+    assert len(archived(out_dir)) == 3 and left_behind.items() < archived(out_dir).items()
+
+
+def test_the_area_list_comes_from_the_newest_reply_or_from_none(spark, tmp_path, out_dir):
+    members = [
+        (100, " HIGH-PASS "),
+        (100, "high-pass"),
+        (100, "Bay"),
+        (9999, "All"),
+        ("7", "Text"),
+        (7.0, "Real"),
+        (8, " "),
+        (9, 5),
+    ]
+    good = {"status": "OK", "vervar": [*({"val": val, "label": label} for val, label in members), None, "stray"]}
+    bodies = [(1, good), (2, good), (2, {"status": "Error"}), (3, {"status": "OK", "vervar": "[]"}), (4, good)]
+    replies = [(n, office, "data", "poverty", None, json.dumps(body)) for n, (office, body) in enumerate(bodies)]
+    workspace = Workspace(spark, out_dir)
+    ingestion.derive_area_list(spark, write_inputs(tmp_path / "failed", api_responses=replies[1:4]), out_dir)
+    assert not workspace.versions("area_list")
+
+    data_dir = write_inputs(tmp_path, api_responses=[*replies, replies[0], (9, 5, "catalog")], area_aliases=[])
+    expected = [(office, 100, area, reply) for office, reply in ((1, 0), (4, 4)) for area in ("High-Pass", "Bay")]
+    assert_same_rows(ingestion.derive_area_list(spark, data_dir, out_dir), expected)
+    problems = {row["office_id"]: row["problem"] for row in published_csv(out_dir, "reports/offices_without_areas")}
+    assert problems == {"2": "rejected", "3": "no_area_list", "5": "no_reply"}
+    lookup = ingestion.build_name_lookup(spark, data_dir, out_dir, derived_list=True)
+    assert_same_rows(lookup.select("area_code", "area"), enumerate(["Bay", "High-Pass"] * 2, 10_000))

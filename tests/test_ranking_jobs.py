@@ -1,6 +1,5 @@
 """Ranking, robustness and release jobs that SQL does not state in full, and what they publish."""
 
-import csv
 import math
 import shutil
 from collections import defaultdict
@@ -10,13 +9,13 @@ import numpy as np
 import pytest
 
 from needmap.errors import FitError
-from needmap.plans import cleaning, indices, ranking, releases, robustness, sensitivity, validation
+from needmap.plans import cleaning, indices, ranking, refresh, releases, robustness, sensitivity, validation
 from needmap.sources.tables import table_path
 from needmap.sources.upserts import UpsertTable
 from needmap.sources.workspace import Workspace
 from needmap.specs import FOUR_TIERS, PRIMARY_INDEX
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, records, stated, write_inputs, write_table
+from tests.support import assert_same_rows, input_rows, published_csv, records, stated, write_inputs, write_table
 
 TIERS = dict(enumerate(FOUR_TIERS))
 TRIO = {"poverty_rate": 1, "ipm": -1, "expenditure_per_capita": -1}
@@ -37,11 +36,6 @@ def mean_of_present(dimensions):
     return [None if np.isnan(row).all() else float(np.nanmean(row)) for row in dimensions]
 
 
-def published_csv(out_dir, name):
-    parts = sorted(max(Path(out_dir, name).iterdir()).glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def stop(*_, **__):
     raise InterruptedError
 
@@ -181,16 +175,35 @@ def test_refreshes_end_equal_to_a_rebuild_even_when_stopped(spark, small_dir, tm
         table_path(partial_dir, "manifest_entries"), "manifest_entries", input_rows(small_dir, "manifest_entries")[:-6]
     )
     workspace = Workspace(spark, out_dir)
-    table, upsert = releases.live_wide_table(workspace), UpsertTable.upsert
-    releases.refresh_merged_table(spark, partial_dir, out_dir)
+    table, upsert = refresh.live_wide_table(workspace), UpsertTable.upsert
+    refresh.refresh_merged_table(spark, partial_dir, out_dir)
     assert_same_rows(table.read().drop("revision"), stated(partial_dir, "merge_indicators"))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(UpsertTable, "upsert", lambda *arguments: stop(upsert(*arguments)))
-        releases.refresh_merged_table(spark, small_dir, out_dir)
-    assert releases.refresh_merged_table(spark, small_dir, out_dir).count() > 0
+        refresh.refresh_merged_table(spark, small_dir, out_dir)
+    assert refresh.refresh_merged_table(spark, small_dir, out_dir).count() > 0
     assert_same_rows(table.read().drop("revision"), stated(small_dir, "merge_indicators"))
-    assert len(workspace.versions(table.name)) == 3
+    assert table.log.n_appends == 3
+    newest = max(Path(out_dir, "logs/live_wide_table_lines").iterdir())
+    read_again = {row.entry_id for row in spark.read.parquet(str(newest)).collect()}
+    assert set() < read_again <= {entry["entry_id"] for entry in input_rows(small_dir, "manifest_entries")[-6:]}
+
+
+def test_a_refresh_follows_changed_aliases_and_added_and_removed_areas(spark, tmp_path, out_dir):
+    lines = [
+        (n, 1, "poverty", name, 2020 + n, str(n)) for n, name in enumerate(["Hill", "The Port", "Bay", "Old", "New"])
+    ]
+    files = {"indicator_rows": lines, "manifest_entries": [(1, 1, "poverty")]}
+    table = refresh.live_wide_table(Workspace(spark, out_dir))
+    for port, listed in (("Hill", ["Hill", "Bay", "Old"]), ("Cape", ["Hill", "Bay", "New", "Cape", "Bare"])):
+        areas = [(code, name, False) for code, name in enumerate(listed)]
+        data_dir = write_inputs(tmp_path / port, area_list=areas, area_aliases=[("The Port", port)], **files)
+        changes = refresh.refresh_merged_table(spark, data_dir, out_dir)
+        assert_same_rows(table.read().drop("revision"), stated(data_dir, "merge_indicators"))
+    kinds = {"Hill": "updated", "Old": "removed", "New": "added", "Cape": "added"}
+    assert_same_rows(changes.select("area", "change_kind"), kinds.items())
+    assert_same_rows(table.read().where("revision < 2").select("area"), [("Bay",)])
 
 
 def test_lineage_follows_content_and_not_layout(spark, small_dir, tmp_path, out_dir):
@@ -204,7 +217,9 @@ def test_lineage_follows_content_and_not_layout(spark, small_dir, tmp_path, out_
     assert lineage(tmp_path / "reversed", lines[::-1]) == first
     revised = lineage(tmp_path / "revised", [line for line in lines if line["dataset"] != "stunting"])
     assert {name for name in first if first[name] != revised[name]} == {"current_lines", "wide_table", "rankings"}
-    assert len(Workspace(spark, out_dir).versions("scoring_log")) == 2
+    logs = (log(Workspace(spark, out_dir)).read() for log in (releases.scoring_log, releases.scoring_sources))
+    runs, sources = ({row.run_id for row in log.collect()} for log in logs)
+    assert len(runs) == 2 and sources == runs
 
 
 def test_the_sensitivity_report_gathers_every_section_and_assesses_it(spark, small_dir, out_dir):
@@ -214,9 +229,24 @@ def test_the_sensitivity_report_gathers_every_section_and_assesses_it(spark, sma
     weakest = min(stated(small_dir, "weight_sensitivity")["rank_spearman"].to_pylist())
     assert report["verdict", "weight_grid", "lowest_rank_spearman"].value == pytest.approx(weakest)
 
+    for assumption in ("vintage", "missing_policy", "pca_basis", "tier_boundaries"):
+        assert report["verdict", assumption, "is_stable"].detail in ("stable", "sensitive")
+
     findings = [
+        ("c", "x", "loading_shift", 0.2),
+        ("d", "x", "published_borderline_share", 0.1),
+        ("e", "x", "loading_shift", None),
         ("a", "x", "rank_spearman", 0.95),
         ("b", "x", "rank_spearman", 0.99),
         ("b", "y", "top_overlap_fraction", 0.7),
     ]
-    assert sensitivity.verdicts([sensitivity.Finding(*finding) for finding in findings])[-1].detail == "sensitive to b"
+    *_, overall = sensitivity.verdicts([sensitivity.Finding(*finding) for finding in findings])
+    assert overall.detail == "sensitive to c, b"
+
+
+def test_excluding_incomplete_areas_changes_the_top_of_the_ranking(spark, data_dir):
+    ranks = records(stated(data_dir, "missing_policy_sensitivity"))
+    top = [row["rank_excluding"] for row in ranks if (row["rank_reweighted"] or math.inf) <= 10]
+    (found,) = sensitivity.policy_agreement(robustness.missing_policy_sensitivity(spark, data_dir), 10).collect()
+    assert found.n_top_excluded == top.count(None) and found.top_overlap_fraction < 0.8
+    assert found.max_shift == max(abs(row["rank_shift"] or 0) for row in ranks)

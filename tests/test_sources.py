@@ -5,7 +5,6 @@ import io
 import json
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from needmap.functions.csv_text import csv_fields, csv_records, unquoted
@@ -16,7 +15,7 @@ from needmap.sources.exports import tidy_records
 from needmap.sources.files import read_text_files
 from needmap.sources.tables import read_datasets, read_table
 from needmap.sources.workspace import Workspace
-from tests.support import CUBE_SPEC, assert_same_rows, exports, responses, write_inputs
+from tests.support import CUBE_SPEC, assert_same_rows, exports, published_csv, responses, write_inputs
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 
@@ -36,7 +35,10 @@ def test_only_a_complete_object_with_status_ok_is_accepted(spark, tmp_path, out_
     ]
     unreadable += ['{"status":"OK"}]', '{"status":"OK"},{}', "{'status':'OK'}", '{"status":"OK","a":NaN}']
     unreadable += ['{"status":"OK","a":[1,]}', '{"status":"OK","message":"cut', '{"status":"OK","message":tru}']
+    unreadable += ['{"status":"OK"},{"needmap_end_of_text":true}' + ending for ending in ("", "]")]
     cases = {
+        '{"status":"OK","message":{"a":1,"a":2}}': ("accepted", "OK", None),
+        '{"status":"\'OK","message":"\\":"}': ("rejected", "'OK", '":'),
         ' {"a":{"status":"Error"},"status":"O\\u004b"}\n': ("accepted", "OK", None),
         '{"status":"Error","status":"OK","message":["no text"]}': ("accepted", "OK", None),
         '{"status":"ok","message":"busy"}': ("rejected", "ok", "busy"),
@@ -51,9 +53,7 @@ def test_only_a_complete_object_with_status_ok_is_accepted(spark, tmp_path, out_
     assert_same_rows(kept.select("body"), zip(unreadable))
 
 
-@pytest.mark.parametrize("scanned", [0, 100], ids=["indexed", "scanned"])
-def test_cubes_are_decoded_by_building_keys(spark, tmp_path, monkeypatch, scanned):
-    monkeypatch.setattr(replies, "MAX_SCANNED_VALUES", scanned)
+def test_cubes_are_decoded_by_building_keys(spark, tmp_path):
     cube = {
         "datacontent": {"10071240": 1.5, "10071250": None, "10171240": 9, "20071240": "3", "20072250": 4},
         "vervar": [{"val": 100, "label": " <b>A</b>"}, {"val": 101, "label": "ward"}, "stray", {"val": 200}],
@@ -239,3 +239,38 @@ def test_features_take_the_first_matching_name_and_only_sound_coordinates(spark,
     assert outline == [[[vertex[:2] for vertex in triangle]]]
     problems = workspace.read("reports/boundary_problems", form="csv").groupBy("problem").count()
     assert_same_rows(problems, [("unreadable", 1), ("no_name", 3)])
+
+
+def test_a_cell_reads_the_same_in_a_small_and_a_large_cube_whatever_keys_repeat(spark, tmp_path):
+    def cube(n_others):
+        others = "".join(f'"x{number}":0,' for number in range(n_others))
+        lists = '"vervar":[{"val":"a\\"","label":"X","label":"A"}],"tahun":[{"val":1,"label":2024}]'
+        return f'{{"status":"OK",{lists},"datacontent":{{"a\\"7110":0,{others}"a\\"7110":1,"a?7110":2}}}}'
+
+    specs = [{**CUBE_SPEC, "top_level_only": False}]
+    data_dir = write_inputs(tmp_path, api_responses=responses("data", *map(cube, (0, 1, 20_000))), dataset_specs=specs)
+    found = decoding.decode_stat_cubes(spark, data_dir).select("area_name", "ref_year", "reading")
+    assert_same_rows(found, [("A", 2024, 1.0)] * 3)
+
+
+def test_repeated_keys_lose_no_record_and_ids_are_never_rounded(spark, tmp_path, out_dir):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    record = '{"th_id":1,"th_id":2,"var_id":12.7,"sub_id":true,"unit":5,"title":"a","title":"poverty"}'
+    body = f'{{"status":"OK","data":[{{"page":1,"page":1}},[{record}]]}}'
+    data_dir = write_inputs(tmp_path, api_responses=responses("periods", body) + responses("catalog", body, "<html>"))
+    assert_same_rows(decoding.latest_period_range(spark, data_dir).select("n_periods", "period_range"), [(1, "2")])
+    assert_same_rows(decoding.catalog_search(spark, data_dir, out_dir), [(1, None, None, None, "5", "poverty")])
+    assert_same_rows(published_csv(out_dir, "reports/catalog_failures"), [("1", "1", "unreadable")])
+
+
+def test_a_string_that_holds_json_is_not_taken_for_it(spark, tmp_path):
+    rings = [[[0, 0], [1, 0], [0, 1], [0, 0]]]
+    sound = {"geometry": {"type": "Polygon", "coordinates": rings}}
+    quoted = [json.dumps(sound), {"geometry": json.dumps(sound["geometry"])}]
+    quoted.append({"geometry": {"type": "Polygon", "coordinates": json.dumps(rings)}})
+    collections = [{"features": json.dumps([sound])}, {"features": [sound, *quoted]}]
+    files = [(number, 1, "coarse", "f", json.dumps(content)) for number, content in enumerate(collections)]
+    found = decoding.read_boundary_features(spark, write_inputs(tmp_path, boundary_files=files))
+    assert_same_rows(
+        found.select("file_id", "feature_no", "n_vertices"), [(1, 1, 4), *((1, n, None) for n in (2, 3, 4))]
+    )
