@@ -24,9 +24,10 @@ LANE_BYTES = 1 << 8
 SORTED_AT_ONCE = 1 << 18
 PIECES_PER_CORE = 16
 
-# Where a piece occurs. Its size is 0 if its text is that of the place before.
-PLACE = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("lead", "<u2"), ("size", "<u2")])
-SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_POSITION = [("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")]
+SPAN = np.dtype([*_POSITION, ("end", "<i4")])
+# Where a piece occurs, and its bucket within a task. Its size is 0 if its text is that of the place before.
+PLACE = np.dtype([*_POSITION, ("lead", "<u2"), ("size", "<u2"), ("bucket", "u1")])
 
 
 class Pieces(NamedTuple):
@@ -102,9 +103,9 @@ class Windows:
 
 
 def parcels(
-    batch: pa.RecordBatch, width: int, anchor: int, crowded: np.ndarray, n_buckets: int
+    batch: pa.RecordBatch, width: int, anchor: int, crowded: np.ndarray, n_tasks: int, buckets_per_task: int
 ) -> Iterator[tuple[int, bytes, bytes | None]]:
-    """A batch of documents as compressed (bucket, places, texts) parcels; pieces with a ``crowded`` key are split.
+    """A batch of documents as compressed (task, places, texts) parcels; pieces with a ``crowded`` key are split.
 
     Copies of a piece are combined first. Only those of the smallest document travel; the others are repeats whatever
     else the corpus holds, and go on as finished spans, in a parcel without texts.
@@ -126,34 +127,37 @@ def parcels(
         starts, ends = merged_spans(starts, starts + pieces.count[later] + width - 1)
         owner = shifted.searchsorted(starts, "right") - 1
         spans = _pack(SPAN, doc_ids[owner], versions[owner], starts - shifted[owner], ends - shifted[owner])
-        yield int(pieces.key.sum() % n_buckets), spans, None
+        yield int(pieces.key.sum() % n_tasks), spans, None
 
         sent = np.flatnonzero(~later)
         sent = sent[(pieces.key[sent] >> 32 << 32 | text[sent].astype(np.uint64)).argsort()]
         pieces, text = pieces.take(sent), text[sent]
         firsts, sizes = runs(text)[0], np.zeros(len(sent), np.int64)
         sizes[firsts] = pieces.count[firsts] + width - 1
-        data, bounds = byte_view(coded.dictionary.take(text[firsts]))[0], offsets_of(sizes)
-        owner = pieces.owner
-        places = (doc_ids[owner], versions[owner], pieces.at - windows.offsets[owner], pieces.lead, sizes)
-        bucket = (pieces.key >> 32) * n_buckets >> 32
-        for start, count in zip(*runs(bucket)):
-            texts = zstandard.compress(data[bounds[start] : bounds[start + count]])
-            yield int(bucket[start]), _pack(PLACE, *(field[start : start + count] for field in places)), texts
+        data, owner = byte_view(coded.dictionary.take(text[firsts]))[0], pieces.owner
+        task, bucket = np.divmod((pieces.key >> 32) * (n_tasks * buckets_per_task) >> 32, buckets_per_task)
+        places = (doc_ids[owner], versions[owner], pieces.at - windows.offsets[owner], pieces.lead, sizes, bucket)
+        yield from _wrap(task, places, data, offsets_of(sizes))
+
+
+def by_bucket(received: Sequence[tuple[bytes, bytes | None]]) -> Iterator[tuple[int, bytes, bytes | None]]:
+    """Repack some of a task's parcels as one (bucket, places, texts) parcel per bucket."""
+    yield from ((len(spans) % 256, spans, None) for spans, texts in received if texts is None)
+    places, texts = _unwrap(received)
+    order = places["bucket"].argsort(kind="stable")
+    written = places["size"] > 0
+    data, places = byte_view(texts.take((written.cumsum() - 1)[order[written[order]]]))[0], places[order]
+    yield from _wrap(places["bucket"], [places[name] for name in PLACE.names], data, offsets_of(places["size"]))
 
 
 def repeated_spans(received: Sequence[tuple[bytes, bytes | None]], width: int, anchor: int) -> Iterator[np.ndarray]:
     """The spans of one bucket's windows that a document with a smaller id has too."""
     yield from (_unpack(SPAN, spans) for spans, texts in received if texts is None)
-    if not (received := [parcel for parcel in received if parcel[1] is not None]):
-        return
-    places = np.concatenate([_unpack(PLACE, packed) for packed, _ in received])
-    written = places["size"] > 0
-    coded = binary_array(
-        np.frombuffer(b"".join(zstandard.decompress(texts) for _, texts in received), np.uint8),
-        offsets_of(places["size"][written]),
-    ).dictionary_encode()
-    text, windows = coded.indices.to_numpy()[written.cumsum() - 1], Windows(coded.dictionary, width, anchor)
+    places, texts = _unwrap(received)
+    coded = texts.dictionary_encode()
+    del texts
+    text = coded.indices.to_numpy()[np.cumsum(places["size"] > 0) - 1]
+    windows = Windows(coded.dictionary, width, anchor)
     del coded
     earliest, latest = (_extreme(pick, text, places["doc_id"]) for pick in (np.minimum, np.maximum))
     lead = _extreme(np.maximum, text, places["lead"].astype(np.int64))
@@ -232,6 +236,20 @@ def _word_shifts(size: int) -> list[int]:
     return [*range(0, size - 8, 8), size - 8]
 
 
+def _wrap(addresses: np.ndarray, places: Sequence[np.ndarray], data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    for start, count in zip(*runs(addresses)):
+        texts = zstandard.compress(data[bounds[start] : bounds[start + count]])
+        yield int(addresses[start]), _pack(PLACE, *(field[start : start + count] for field in places)), texts
+
+
+def _unwrap(received: Sequence[tuple[bytes, bytes | None]]) -> tuple[np.ndarray, pa.Array]:
+    """The places in the parcels that have texts, and the texts of those places that have a size."""
+    received = [parcel for parcel in received if parcel[1] is not None]
+    places = np.concatenate([np.zeros(0, PLACE), *(_unpack(PLACE, packed) for packed, _ in received)])
+    data = np.frombuffer(b"".join(zstandard.decompress(texts) for _, texts in received), np.uint8)
+    return places, binary_array(data, offsets_of(places["size"][places["size"] > 0]))
+
+
 def _pack(kind: np.dtype, *fields: np.ndarray) -> bytes:
     """Records, stored byte plane by byte plane since most planes are nearly constant."""
     columns = (field.astype(kind[place])[:, None].view(np.uint8) for place, field in enumerate(fields))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,10 @@ from needmap.session import materialize_sized, task_count
 BUCKET_BYTES = 6 << 20
 MAX_CROWDED_KEYS = 1_000_000
 SAMPLING_STEP = 64
+# Small parcels compress badly. With more buckets than this, a task receives several together and sorts them apart.
+FAN_OUT, MAX_BUCKETS_PER_TASK = 256, 256
 
+PARCEL_SCHEMA = "address int, places binary, texts binary"
 SPAN_SCHEMA = "doc_id long, version long, start int, end int"
 
 
@@ -48,20 +52,30 @@ def remove_repeated_passages(
     version = (F.xxhash64(text) if n_ids < n_rows else F.lit(0).cast("long")).alias("version")
     texts = docs.select(doc_id, version, text).where("doc_id IS NOT NULL")
     n_buckets = max(task_count(spark), math.ceil((n_bytes or 0) / bucket_bytes))
+    buckets_per_task = min(math.ceil(n_buckets / max(task_count(spark), FAN_OUT)), MAX_BUCKETS_PER_TASK)
+    n_tasks = math.ceil(n_buckets / buckets_per_task)
     crowded = spark.sparkContext.broadcast(_crowded_keys(texts, width, anchor, bucket_bytes))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
         for batch in batches:
-            if parcels := list(passages.parcels(batch, width, anchor, crowded.value, n_buckets)):
-                yield pa.record_batch(list(zip(*parcels)), schema)
+            yield from as_batch(passages.parcels(batch, width, anchor, crowded.value, n_tasks, buckets_per_task))
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from as_batch(passages.by_bucket([(row["places"], row["texts"]) for row in batch.to_pylist()]))
+
+    def as_batch(parcels: Iterator[tuple]) -> list[pa.RecordBatch]:
+        schema = pa.schema({"address": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
+        return [pa.record_batch(columns, schema)] if (columns := list(zip(*parcels))) else []
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = [(row["places"], row["texts"]) for batch in batches for row in batch.to_pylist()]
-        for spans in passages.repeated_spans(received, width, anchor):
-            yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
+        for _, bucket in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["address"]):
+            for spans in passages.repeated_spans([(row["places"], row["texts"]) for row in bucket], width, anchor):
+                yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
 
-    buckets = texts.mapInArrow(deal, "bucket int, places binary, texts binary").repartitionById(n_buckets, "bucket")
+    buckets = texts.mapInArrow(deal, PARCEL_SCHEMA).repartitionById(n_tasks, "address")
+    if buckets_per_task > 1:
+        buckets = buckets.mapInArrow(repack, PARCEL_SCHEMA).sortWithinPartitions("address")
     with shuffles_released(spark):
         spans = materialize_sized(buckets.mapInArrow(search, SPAN_SCHEMA))
     key, found = unused_name(docs, "_key"), unused_name(docs, "_found")
