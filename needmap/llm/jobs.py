@@ -86,7 +86,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     vocabulary = bpe.Vocabulary.load("word_bpe_49k.json", tokenizer_dir)
     encoded = bpe.encode_texts(read_texts(spark, data_dir), vocabulary, packed=True)
     return bpe.decode_ids(encoded, vocabulary).selectExpr(
-        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

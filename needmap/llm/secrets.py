@@ -17,7 +17,7 @@ from needmap.functions.nested import let, record
 from needmap.llm.execution import require, unused_name, whole_text, with_fields
 from needmap.operators.frames import with_computed
 
-# The known forms. An assignment counts if its value, the second group, is long enough.
+# The known forms. An assignment's secret is its value, the second group, if that is long enough.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
@@ -74,17 +74,18 @@ def dismissal_bins(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> di
 def with_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, name: str = "secrets") -> DataFrame:
     """Add the list of a text's secrets as ``kind``, ``start`` and ``end`` (code points, exclusive).
 
-    The kinds ``assign``, ``access`` and ``hex`` are the whole leftmost matches of the known forms, which do not overlap
-    within a kind. ``random`` is a candidate that ``dismissal_bins`` lets stand, whether or not a known form covers it
-    too. The list is ordered by start and then by kind. A null or empty text has an empty list, repeated rows get the
-    same list and do not sway the thresholds, and the time is near linear in a text's length.
+    The kinds ``assign``, ``access`` and ``hex`` come from the leftmost matches of the known forms, which do not
+    overlap within a kind; of an assignment only the value is listed. ``random`` is a candidate that ``dismissal_bins``
+    lets stand, whether or not a known form covers it too. The list is ordered by start and then by kind. A null or
+    empty text has an empty list, repeated rows get the same list and do not sway the thresholds, and the time is near
+    linear in a text's length.
     """
     dismissed = dismissal_bins(docs, false_discovery_rate=false_discovery_rate)
     return with_fields(docs, F.struct(_secrets(whole_text(), dismissed).alias(name)), [name])
 
 
 def redact_secrets(docs: DataFrame, *, marker: str = "<SECRET>", false_discovery_rate: float = 0.05) -> DataFrame:
-    """Replace each run of ``text`` that ``with_secrets`` covers by ``marker``. All rows stay; a null text stays null."""
+    """Replace each run of ``text`` that ``with_secrets`` covers by ``marker``. All rows stay; null stays null."""
     found = unused_name(docs, "_secrets")
     spans = F.col(found)
 
@@ -108,14 +109,18 @@ def redact_secrets(docs: DataFrame, *, marker: str = "<SECRET>", false_discovery
 def _secrets(text: Column, dismissed: Mapping[int, int]) -> Column:
     bars = F.lit([dismissed.get(length_class, MAX_BIN + 1) for length_class in range(32)])
 
-    def looks_random(token: Column) -> Column:
-        return let(_battery(token)["p"], lambda p: p.isNotNull() & (_bin(p) < F.get(bars, _length_class(token))))
+    def assigned_value(hit: Column) -> Column:
+        return let(F.regexp_extract(hit, ASSIGNMENT, 2), lambda value: F.when(F.length(value) >= MIN_ASSIGNED, value))
+
+    def if_random(token: Column) -> Column:
+        bar = F.get(bars, _length_class(token))
+        return let(_battery(token)["p"], lambda p: F.when(p.isNotNull() & (_bin(p) < bar), token))
 
     found = [
-        _matches(text, ASSIGNMENT, lambda hit: F.length(F.regexp_extract(hit, ASSIGNMENT, 2)) >= MIN_ASSIGNED),
+        _matches(text, ASSIGNMENT, assigned_value),
         _matches(text, ACCESS_KEY),
         _matches(text, HEX_KEY),
-        _matches(text, CANDIDATE, looks_random),
+        _matches(text, CANDIDATE, if_random),
     ]
     ranked = F.transform(
         F.array(*found),
@@ -127,15 +132,14 @@ def _secrets(text: Column, dismissed: Mapping[int, int]) -> Column:
     )
 
 
-def _matches(text: Column, pattern: str, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The accepted matches with their offsets, which are running sums of the lengths of gaps and matches."""
+def _matches(text: Column, pattern: str, secret: Callable[[Column], Column] = lambda hit: hit) -> Column:
+    """Where the ``secret`` that ends each match lies, unless it is null. Offsets are sums of gaps and matches."""
 
     def located(hits: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(hits))
         ends = _running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b)
-        spans = F.zip_with(hits, ends, lambda hit, end: record(start=end - F.length(hit), end=end, hit=hit))
-        spans = F.filter(spans, lambda span: accept(span["hit"])) if accept else spans
-        return F.when(F.size(hits) > 0, spans).otherwise(F.array())
+        spans = F.zip_with(hits, ends, lambda hit, end: record(start=end - F.length(secret(hit)), end=end))
+        return F.when(F.size(hits) > 0, F.filter(spans, lambda span: span["start"].isNotNull())).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

@@ -25,7 +25,7 @@ FORMS = {
 
 def known_forms(text):
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -87,9 +87,9 @@ def test_redaction_merges_overlapping_spans_and_leaves_the_rest(spark):
         None: None,
         "": "",
         prose(0, 40): prose(0, 40),
-        f'😀 token = "{key}" é': '😀 <SECRET>" é',
+        f'😀 token = "{key}" é': '😀 token = "<SECRET>" é',
         f"{key} and {random_key(1)}": "<SECRET> and <SECRET>",
-        f"a passwd:x.{key}.y b": "a <SECRET> b",
+        f"a passwd:x.{key}.y b": "a passwd:<SECRET> b",
     }
     found = records(secrets.redact_secrets(documents(spark, enumerate(cases))))
     assert [row["text"] for row in found] == list(cases.values()) and keeps_other_columns(found)
