@@ -37,6 +37,7 @@ AREAS_PER_BLOCK = 200_000
 
 _BLOCK = "home int, away int, areas binary, ends binary, weights binary"
 _SUMS = "batch int, sums array<double>"
+_LANDED = f"home int, away int, owner int, ends binary, weights binary, scores binary, {_SUMS}"
 
 
 def permutation_tests(
@@ -51,7 +52,7 @@ def permutation_tests(
     The places need a ``centroid_x``, which keeps blocks compact. Each result has ``n_areas``, ``n_islands``,
     ``n_permutations`` and, where they are defined, ``moran_i``, ``p_value``, ``z_score`` and ``significant``.
     """
-    n, numbered, pairs = field.n, _number_places(field.places), links
+    n, numbered, pairs = field.n, _number_places(field.places), links.select("area", "neighbour", *weights)
     for end in ("area", "neighbour"):
         at_end = numbered.selectExpr(f"area AS {end}", f"position AS {end}_at", f"deviation AS {end}_z")
         pairs = lookup(pairs, at_end, [end], "inner").drop(end)
@@ -151,8 +152,7 @@ def _by_pushing(
     Scores travel without their positions: the receiving range runs the shuffles forwards to see in which order they
     come. It adds up its inner links at once, and sends on only the scores along its seams with other ranges.
     """
-    landed_ddl = "home int, away int, batch int, owner int, ends binary, weights binary, scores binary, sums array<double>"
-    landed_schema = to_arrow_schema(StructType.fromDDL(landed_ddl))
+    landed_schema = to_arrow_schema(StructType.fromDDL(_LANDED))
 
     def bind(page: pa.Table) -> pa.Table:
         values = page.sort_by("position")["deviation"].to_numpy()
@@ -210,4 +210,4 @@ def _by_pushing(
         meeting = pushed.groupBy("owner", "batch").cogroup(
             holdings.withColumn("batch", each_batch).groupBy("owner", "batch")
         )
-        yield meeting.applyInArrow(land, landed_ddl).groupBy("home", "away", "batch").applyInArrow(add_up, _SUMS)
+        yield meeting.applyInArrow(land, _LANDED).groupBy("home", "away", "batch").applyInArrow(add_up, _SUMS)
