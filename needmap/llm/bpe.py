@@ -10,14 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needmap.llm.execution import BatchFunction, require, whole_text, with_batched
 from needmap.llm.kernels.arrays import binary_array, byte_view, list_array, offsets_of
-from needmap.llm.kernels.chunks import WORD_STOPS, Spacing, TextEncoder
+from needmap.llm.kernels.chunks import WORD_STOPS, Spacing, TextDecoder, TextEncoder
 from needmap.llm.kernels.prefix_bpe import BYTE_OF, PrefixEncoder
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -70,13 +69,15 @@ class Vocabulary:
         return {token["content"]: token["id"] for token in self.settings["added_tokens"]}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Add ``ids``, exactly as the tokenizers library encodes each whole text without adding special tokens.
 
     An automaton lists the tokens that end at each position of a word, a compatibility test picks the only one that can
     follow the encoding before it, and back-pointers give the ids. The time is linear even in a very long word. Rows are
     independent and nothing is shuffled. A null or empty text has no ids; a special token's string gives its id.
-    The ids are a list, or with ``packed`` a binary value of little-endian unsigned 32-bit integers.
+
+    The ids are a list, or with ``packed`` a binary value of little-endian unsigned 32-bit integers. ``decoded`` also
+    adds the result of ``decode_ids``, without a second Python worker per task.
     """
     model, added = vocabulary.settings["model"], vocabulary.settings["added_tokens"]
     require(
@@ -88,20 +89,22 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = Fals
         "only plain byte-level BPE vocabularies can be encoded",
     )
     front = json.dumps({**vocabulary.settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
-    # Pickled here so that the classes travel by value, which a broadcast does not do on its own.
-    tables = cloudpickle.dumps(partial(TextEncoder, PrefixEncoder(model), front, vocabulary.added, vocabulary.spacing))
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    build = partial(TextEncoder, PrefixEncoder(model), front, vocabulary.added, vocabulary.spacing)
+    shared = _broadcast(docs, (build, _decoder(vocabulary) if decoded else None))
 
     def prepare() -> BatchFunction:
-        encoder = cloudpickle.loads(shared.value)()
+        build_encoder, decoder = cloudpickle.loads(shared.value)
+        encoder = build_encoder()
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             ids, offsets = encoder(texts)
-            return [binary_array(ids.astype("<u4"), 4 * offsets) if packed else list_array(ids, np.diff(offsets))]
+            column = binary_array(ids.astype("<u4"), 4 * offsets) if packed else list_array(ids, np.diff(offsets))
+            return [column, decoder(ids, offsets)] if decoder else [column]
 
         return encode
 
-    return with_batched(docs, F.make_valid_utf8(whole_text()), "ids binary" if packed else "ids array<int>", prepare)
+    schema = ("ids binary" if packed else "ids array<int>") + ", decoded string" * decoded
+    return with_batched(docs, F.make_valid_utf8(whole_text()), schema, prepare)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -110,31 +113,30 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A byte-level decoder restores the bytes, with U+FFFD for any that are no UTF-8. A vocabulary without a decoder gives
     its tokens joined by spaces. Null and unknown ids are skipped, and a null value decodes to the empty text.
     """
-    settings = vocabulary.settings
-    decoder = (settings.get("decoder") or {}).get("type")
-    require(decoder in (None, "ByteLevel"), f"cannot decode with {decoder}")
-    tokens = {number: token for token, number in (settings["model"]["vocab"] | vocabulary.added).items()}
-    spell, separator = (_original_bytes, b"") if decoder else (str.encode, b" ")
-    spellings = [spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 2)]
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
-    packed = dict(encoded.dtypes)["ids"] == "binary"
-
-    def decode(ids: pa.Array) -> list[pa.Array]:
-        table = shared.value
-        if packed:
-            numbers, offsets = byte_view(ids.fill_null(b""))
-            lengths = np.diff(offsets) // 4
-        else:
-            numbers, lengths = ids.flatten().fill_null(-1).to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
-        spelt = table.take(np.minimum(numbers.view("<u4"), len(table) - 1))
-        if spelt.null_count:
-            lengths = np.diff(offsets_of(spelt.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths)])
-        joined = pc.binary_join(list_array(spelt.drop_null(), lengths), separator)
-        return [pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())]
+    shared, packed = _broadcast(encoded, _decoder(vocabulary)), dict(encoded.dtypes)["ids"] == "binary"
+
+    def prepare() -> BatchFunction:
+        decoder = cloudpickle.loads(shared.value)
+
+        def decode(ids: pa.Array) -> list[pa.Array]:
+            if packed:
+                data, offsets = byte_view(ids.fill_null(b""))
+                return [decoder(data.view("<i4"), offsets // 4)]
+            lengths = ids.value_lengths().fill_null(0).to_numpy()
+            return [decoder(ids.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))]
+
+        return decode
 
     ids = F.expr("substring(ids, 1, int(length(ids) div 4 * 4))" if packed else "try_cast(ids AS array<int>)")
-    return with_batched(encoded, ids, "decoded string", lambda: decode)
+    return with_batched(encoded, ids, "decoded string", prepare)
+
+
+def _decoder(vocabulary: Vocabulary) -> TextDecoder:
+    kind = (vocabulary.settings.get("decoder") or {}).get("type")
+    require(kind in (None, "ByteLevel"), f"cannot decode with {kind}")
+    return TextDecoder(vocabulary.settings["model"]["vocab"] | vocabulary.added, restores_bytes=bool(kind))
 
 
-def _original_bytes(token: str) -> bytes:
-    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()
+def _broadcast(df: DataFrame, tables: object) -> Broadcast:
+    """Pickled first so that the classes travel by value, which a broadcast does not do on its own."""
+    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tables))

@@ -84,8 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with a checksum of the ids and one of the decoded text."""
     vocabulary = bpe.Vocabulary.load("word_bpe_49k.json", tokenizer_dir)
-    encoded = bpe.encode_texts(read_texts(spark, data_dir), vocabulary, packed=True)
-    return bpe.decode_ids(encoded, vocabulary).selectExpr(
+    return bpe.encode_texts(read_texts(spark, data_dir), vocabulary, packed=True, decoded=True).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

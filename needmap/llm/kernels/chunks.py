@@ -1,4 +1,4 @@
-"""From texts to the distinct words that BPE works on, and from their ids back to those of the texts."""
+"""From a batch of texts to ids, by way of the distinct words that BPE works on, and back."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from needmap.llm.kernels.arrays import binary_array, byte_view, offsets_of
+from needmap.llm.kernels.arrays import binary_array, blocks, byte_view, list_array, offsets_of
 from needmap.llm.kernels.prefix_bpe import BYTE_OF, PrefixEncoder
 
 # Marks that end a word of letters, and a word whose letters every version of Unicode treats alike.
@@ -85,6 +85,28 @@ class TextEncoder:
         return binary_array(ids, np.append(ends[: len(plain) + 1], ends[bounds])).take(place)
 
 
+class TextDecoder:
+    """Spells ids out: as their original bytes if it ``restores_bytes``, or else as their tokens joined by spaces."""
+
+    def __init__(self, vocabulary: Mapping[str, int], restores_bytes: bool):
+        spellings = [None] * (max(vocabulary.values()) + 2)
+        for token, number in vocabulary.items():
+            is_bytes = restores_bytes and BYTE_OF.keys() >= set(token)
+            spellings[number] = bytes(map(BYTE_OF.get, token)) if is_bytes else token.encode()
+        self.spellings, self.separator = pa.array(spellings, pa.binary()), b"" if restores_bytes else b" "
+
+    def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts of 32-bit ids between ``offsets``. Ids that the vocabulary lacks, or negative ones, are skipped."""
+        parts = []
+        for block in blocks(np.diff(offsets), TILE_BYTES):
+            bounds = offsets[block.start : block.stop + 1]
+            spelt = self.spellings.take(np.minimum(ids[bounds[0] : bounds[-1]].view("<u4"), len(self.spellings) - 1))
+            n_known = offsets_of(spelt.is_valid().to_numpy(zero_copy_only=False))[bounds - bounds[0]]
+            joined = pc.binary_join(list_array(spelt.drop_null(), np.diff(n_known)), self.separator)
+            parts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
+        return pa.concat_arrays(parts)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Bytes that surely start a word: a space after a visible character, a stop after a letter, and a letter after a
     lone line feed. Visible means printable ASCII or two bytes from U+00C0 on, and letters are those of Latin-1.

@@ -70,6 +70,8 @@ def test_decoding_skips_unknown_ids_and_other_models_are_refused(spark):
     vocabulary = Vocabulary.load("byte_bpe_50k.json")
     lists = local_table(spark, [(None,), ([],), ([64, None, -1, 10**12, 60_000, 65],), ([127],)], "ids array<long>")
     assert [row["decoded"] for row in records(decode_ids(lists, vocabulary))] == ["", "", "ab", "�"]
+    packed = local_table(spark, [(None,), (packed_ids([64, 2**32 - 1, 65]) + b"cut",)], "ids binary")
+    assert [row["decoded"] for row in records(decode_ids(packed, vocabulary))] == ["", "ab"]
     assert records(decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary)) == []
     with pytest.raises(SpecificationError):
         encode_texts(lists, Vocabulary(json.dumps(vocabulary.settings | {"pre_tokenizer": {"type": "Whitespace"}})))
