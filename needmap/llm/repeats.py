@@ -51,6 +51,7 @@ def remove_repeated_passages(
     # A hash tells apart texts that share an id. Where none do, a constant does the same and compresses to nothing.
     version = (F.xxhash64(text) if n_ids < n_rows else F.lit(0).cast("long")).alias("version")
     texts = docs.select(doc_id, version, text).where("doc_id IS NOT NULL")
+    texts = texts.distinct() if n_ids < n_rows else texts
     n_buckets = max(task_count(spark), math.ceil((n_bytes or 0) / bucket_bytes))
     buckets_per_task = min(math.ceil(n_buckets / max(task_count(spark), FAN_OUT)), MAX_BUCKETS_PER_TASK)
     n_tasks = math.ceil(n_buckets / buckets_per_task)

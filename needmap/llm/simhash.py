@@ -66,7 +66,7 @@ def group_fingerprints(
     """Add ``component_id`` to materialised rows of ``doc_id`` and ``fingerprint``. No link is missed.
 
     Copies are collapsed before the search. The distinct fingerprints are dealt into cells of at most ``max_cell`` such
-    that close ones share a cell, where distances to ``n_pivots`` reference fingerprints rule pairs out and the rest are
+    that close ones share a cell, where distances to ``n_pivots`` fixed fingerprints rule pairs out and the rest are
     verified. A cell hands on a spanning forest, never its pairs. ``keep_group`` adds ``group``, a label that tells
     groups apart even if they have no id.
     """
