@@ -69,9 +69,9 @@ def _catch_up(
     table, preferred = live_wide_table(workspace), preferred_line_log(workspace)
     basis = union_all([current_entry_ids(manifest).select("entry_id"), names])
     tag = ("built-" if is_build else "") + checksum(basis)[1]
-    if table.has_applied(tag):
+    if (applied := table.log.last_tag) == tag:
         return
-    paths = [version.path for version in workspace.versions(_BASIS) if version.tag == table.log.last_tag][-1:]
+    paths = [version.path for version in workspace.versions(_BASIS) if version.tag == applied][-1:]
     earlier = read_files(raw.spark, paths, basis.schema, "parquet") if paths else basis.limit(0)
     basis = workspace.store(_BASIS, basis, tag)
     sides = union_all([basis.withColumn("side", F.lit(1)), earlier.withColumn("side", F.lit(-1))])

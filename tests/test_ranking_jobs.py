@@ -103,9 +103,10 @@ def test_outcome_correlation_and_jackknife(spark, small_dir, out_dir):
     assert report["std_shift"] == pytest.approx(np.std(shifts, ddof=1))
 
 
-def test_changed_tiers_are_listed(spark, small_dir, out_dir):
-    counts = robustness.tier_stability_fixed(spark, small_dir, out_dir).collect()
-    listed = published_csv(out_dir, "reports/tier_changes_fixed")
+@pytest.mark.parametrize("breaks", ["fixed", "refit"])
+def test_changed_tiers_are_listed(spark, small_dir, out_dir, breaks):
+    counts = getattr(robustness, f"tier_stability_{breaks}")(spark, small_dir, out_dir).collect()
+    listed = published_csv(out_dir, f"reports/tier_changes_{breaks}")
     assert len(listed) == sum(row.n_changed for row in counts) > 0
     assert all(row["tier_before"] != row["tier_after"] for row in listed)
 
