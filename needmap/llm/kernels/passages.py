@@ -98,8 +98,12 @@ class Windows:
 
     def texts(self, pieces: Pieces) -> pa.Array:
         sizes, longest = pieces.count + self.width - 1, self.width + self.reach - 1
-        inside = np.tri(longest + 1, longest, -1, bool)[sizes]
-        return binary_array(sliding_window_view(self.data, longest)[pieces.at][inside], offsets_of(sizes))
+        rows, inside = sliding_window_view(self.data, longest), np.tri(longest + 1, longest, -1, bool)
+        offsets = offsets_of(sizes)
+        data = np.empty(offsets[-1], np.uint8)
+        for tile in blocks(sizes, 8 * TILE_BYTES):
+            data[offsets[tile.start] : offsets[tile.stop]] = rows[pieces.at[tile]][inside[sizes[tile]]]
+        return binary_array(data, offsets)
 
 
 def parcels(
@@ -135,6 +139,7 @@ def parcels(
         firsts, sizes = runs(text)[0], np.zeros(len(sent), np.int64)
         sizes[firsts] = pieces.count[firsts] + width - 1
         data, owner = byte_view(coded.dictionary.take(text[firsts]))[0], pieces.owner
+        del coded
         task, bucket = np.divmod((pieces.key >> 32) * (n_tasks * buckets_per_task) >> 32, buckets_per_task)
         places = (doc_ids[owner], versions[owner], pieces.at - windows.offsets[owner], pieces.lead, sizes, bucket)
         yield from _wrap(task, places, data, offsets_of(sizes))
