@@ -39,20 +39,20 @@ def recurring_lines(docs: DataFrame, *, min_documents: int = 10, depth: int = 2,
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
 
     # Only a leaf with enough lines can hold a recurring template, which spares most prose from being parsed.
-    busy = materialize_sized(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
-    busy = F.broadcast(busy) if busy.count() <= MAX_BROADCAST_KEYS else busy
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     masked = F.when(F.col("line").rlike(r"(?<!\S)[^\s\d]++(?!\S)"), _masked(F.col("line"))).otherwise(F.col("line"))
-    parsed = lines.join(busy, "leaf", "semi").withColumn("line", F.array_join(_tokens(masked), " "))
+    parsed = _attach(lines, busy, "leaf", "doc_id").withColumn("line", F.array_join(_tokens(masked), " "))
     parsed = materialize_sized(parsed.withColumn("shape", F.unhex(F.md5("line"))))
 
     shapes = parsed.groupBy("shape", "leaf", "line").agg(F.count_distinct("doc_id").alias("weight"))
     templates = materialize_sized(_templates(materialize_sized(shapes), min_documents, similarity))
     places = parsed.select("shape", "doc_id", "version", "line_no")
-    matched = materialize_sized(salted_lookup(places, templates, "shape", "doc_id", "inner").drop("shape"))
-    spread = matched.groupBy("template").agg(
+    matched = salted_lookup(places, templates, "shape", "doc_id", "inner").drop("shape")
+    matched = materialize_sized(matched.withColumn("cluster", F.unhex(F.md5("template"))))
+    spread = matched.groupBy("cluster").agg(
         F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id")
     )
-    found = salted_lookup(matched, spread.where(F.col("n_documents") >= min_documents), "template", "doc_id", "inner")
+    found = _attach(matched, spread.where(F.col("n_documents") >= min_documents), "cluster", "doc_id")
     return found.select("doc_id", "version", "line_no", "template", "n_documents", "first_id")
 
 
@@ -92,11 +92,7 @@ def _templates(shapes: DataFrame, min_support: int, similarity: float) -> DataFr
     tokens = shapes.select("shape", "leaf", "weight", F.posexplode(F.split("line", " ")).alias("position", "token"))
     fields = tokens.select("shape", "weight", "position", F.xxhash64("leaf", "position", "token").alias("field"))
     support = fields.groupBy("field").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_support)
-    support = materialize_sized(support)
-    if support.count() <= MAX_BROADCAST_KEYS:
-        known = fields.join(F.broadcast(support), "field")
-    else:
-        known = salted_lookup(fields, support, "field", "shape", "inner")
+    known = _attach(fields, support, "field", "shape")
     known = known.groupBy("shape").agg(
         F.sort_array(F.collect_list(F.struct("support", "position")), False).alias("known")
     )
@@ -113,6 +109,14 @@ def _templates(shapes: DataFrame, min_support: int, similarity: float) -> DataFr
     return rows.select("shape", F.array_join(F.sort_array(parts)["token"], " ").alias("template"))
 
 
+def _attach(rows: DataFrame, counts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join narrow ``counts`` to rows whose ``key`` may be hot: by broadcast if they are few, or else salted."""
+    counts = materialize_sized(counts)
+    if counts.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(counts), key)
+    return salted_lookup(rows, counts, key, spread_by, "inner")
+
+
 def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
