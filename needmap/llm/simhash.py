@@ -54,8 +54,9 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = firsts.groupBy("group", "doc_id").agg(F.min("version").alias("version"))
-    rows = docs.withColumn(key, F.struct("doc_id", version.alias("version")))
-    rows = rows.join(kept.select(F.struct("doc_id", "version").alias(key)), key, "semi")
+    # An inner join on one plain column leaves the texts partitioned as the window needs them.
+    rows = docs.withColumn(key, F.concat_ws(":", "doc_id", version))
+    rows = rows.join(kept.select(F.concat_ws(":", "doc_id", "version").alias(key)), key)
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(place) == 1).drop(key, place)
 
