@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from needmap.errors import SpecificationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -72,9 +71,14 @@ def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop configuration that the session's readers and writers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def file_system(spark: SparkSession, path: str) -> JavaObject:
     """The Hadoop file system of ``path``, with the session's credentials. PySpark has no wrapper for it."""
-    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return hadoop_path(spark, path).getFileSystem(hadoop_settings(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from needmap.operators.ranks import with_position
 from needmap.session import materialize, materialize_sized, task_count
 from needmap.sources.geojson import MIRROR
 from needmap.sources.manifest import Manifest
+from needmap.sources.storage import folder_opener
 from needmap.sources.workspace import Workspace
 
 PIECE_BYTES = 1 << 20
@@ -33,6 +34,7 @@ STAMP_FORMAT = "%Y-%m-%dT%H%M%SZ"
 # The source_url of every archived table starts with this.
 ARCHIVED_SOURCE = "landed://"
 _STAMP = "archive_stamp"
+_WRITTEN = "source_id long, file_path string, sha256 string, file_size_bytes long"
 
 
 class Archive:
@@ -72,9 +74,7 @@ class Archive:
             .repartition(task_count(tables.sparkSession), "path")
             .sortWithinPartitions("source_id", "line_no")
             .select("source_id", "path", *(F.col(name).cast("binary") for name in [*framing, "text"]))
-            .mapInArrow(
-                _writer(self.workspace.root), "source_id long, file_path string, sha256 string, file_size_bytes long"
-            )
+            .mapInArrow(_writer(self.workspace), _WRITTEN)
         )
         entries = pending.join(written, "source_id").drop(*framing)
         return materialize(entries.withColumns({"fetched_at": F.lit(stamp), "fetch_status": F.lit("success")}))
@@ -130,25 +130,14 @@ class Archive:
         wanted = with_position(materialize(tables.select(logged)), "file_no", "office_id", "entry_id")
         schema = f"{wanted.schema.toDDL()}, place double, lines_before long, content binary, found string"
         spread = wanted.repartition(task_count(entries.sparkSession), "entry_id")
-        pieces = materialize(spread.mapInArrow(_reader(self.workspace.root, schema), schema))
+        pieces = materialize(spread.mapInArrow(_reader(self.workspace, schema), schema))
         changed = pieces.where("found IS NOT NULL AND NOT found <=> sha256").select("file_path", "sha256", "found")
         require_none(changed, "archived files that changed", self.workspace)
         return pieces.withColumn("content", F.col("content").cast("string"))
 
 
-def _connector(root: str) -> Callable[[], fs.FileSystem]:
-    """A function that opens, inside a task, the folder of a Hadoop path."""
-
-    def connect() -> fs.FileSystem:
-        if root.startswith("file:"):
-            return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
-        return fs.SubTreeFileSystem(*reversed(fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))))
-
-    return connect
-
-
-def _writer(root: str) -> Callable:
-    connect = _connector(root)
+def _writer(workspace: Workspace) -> Callable:
+    root, connect = workspace.root, folder_opener(workspace.spark, workspace.root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = connect()
@@ -163,9 +152,10 @@ def _writer(root: str) -> Callable:
     return write
 
 
-def _reader(root: str, schema: str) -> Callable:
+def _reader(workspace: Workspace, schema: str) -> Callable:
     """Yields a row per piece, whose ``place`` sorts by file and piece. The last one has the hash ``found``."""
-    connect, arrow_schema, piece_bytes = _connector(root), to_arrow_schema(StructType.fromDDL(schema)), PIECE_BYTES
+    connect = folder_opener(workspace.spark, workspace.root)
+    arrow_schema, piece_bytes = to_arrow_schema(StructType.fromDDL(schema)), PIECE_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = connect()
