@@ -8,13 +8,16 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from needmap.llm.kernels.arrays import matrix_of, ranges
+from needmap.llm.kernels.arrays import matrix_of, ranges, runs
 
 ROWS_AT_ONCE = 4096
+# Cells whose distances differ by less are tied, however an executor rounds them.
+TIE_TOLERANCE = 1e-12
 
 
-def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Scale rows to length 1, first by a power of two so that no square overflows or vanishes."""
+def unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Rows of length 1 in double precision, first scaled by a power of two so that no square overflows or vanishes."""
+    vectors = matrix_of(embeddings, dimensions).astype(np.float64)
     scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
@@ -44,59 +47,74 @@ def cells_of(units: np.ndarray, codebooks: Sequence[np.ndarray]) -> np.ndarray:
     return (first * len(codebooks[1]) + second).astype(np.int32)
 
 
-def cells_by_distance(unit: np.ndarray, codebooks: Sequence[np.ndarray]) -> Iterator[int]:
-    """All cells in order of their summed squared distance to a vector, found with a heap over the two sorted lists."""
-    distances = [((centroids - half) ** 2).sum(axis=1) for half, centroids in zip(halves(unit), codebooks)]
+def centroid_distances(unit: np.ndarray, codebooks: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return [((centroids - half) ** 2).sum(axis=1) for half, centroids in zip(halves(unit), codebooks)]
+
+
+def cells_by_distance(unit: np.ndarray, codebooks: Sequence[np.ndarray]) -> Iterator[tuple[int, float]]:
+    """All cells with their summed squared distance to a vector, nearest first, by a heap over the two sorted lists."""
+    distances = centroid_distances(unit, codebooks)
     rows, columns = (values.argsort(kind="stable").tolist() for values in distances)
     first, second = (np.sort(values).tolist() for values in distances)
     heap = [(first[0] + second[0], 0, 0)]
     while heap:
-        _, i, j = heapq.heappop(heap)
-        yield rows[i] * len(columns) + columns[j]
+        distance, i, j = heapq.heappop(heap)
+        yield rows[i] * len(columns) + columns[j], distance
         if j == 0 and i + 1 < len(rows):
             heapq.heappush(heap, (first[i + 1] + second[0], i + 1, 0))
         if j + 1 < len(columns):
             heapq.heappush(heap, (first[i] + second[j + 1], i, j + 1))
 
 
-def probed_cells(unit: np.ndarray, codebooks: Sequence[np.ndarray], sizes: Sequence[int], budget: int) -> np.ndarray:
-    """The nearest cells that are not empty, up to the one that brings their entries to ``budget``."""
-    probed = []
-    for cell in cells_by_distance(unit, codebooks):
-        if sizes[cell]:
+def probe(
+    unit: np.ndarray, codebooks: Sequence[np.ndarray], sizes: Sequence[int], budget: int
+) -> tuple[np.ndarray, float]:
+    """The nearest cells that are not empty, until they hold ``budget`` entries, and the distance that this reaches.
+
+    Cells tied with the last are probed too, so the reach alone tells any shard which of its cells are meant.
+    """
+    probed, reach = [], np.inf
+    for cell, distance in cells_by_distance(unit, codebooks):
+        if distance > reach:
+            break
+        if size := sizes[cell]:
             probed.append(cell)
-            if (budget := budget - sizes[cell]) <= 0:
-                break
-    return np.array(probed, np.int32)
+            if 0 < budget <= size:
+                reach = distance + TIE_TOLERANCE
+            budget -= size
+    return np.array(probed, np.int32), reach
 
 
-def best(ids: np.ndarray, units: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and cosines of the ``k`` nearest entries other than the query's own; ties go to the smaller id.
+def best(ids: np.ndarray, units: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and cosines of the ``k`` nearest entries; ties go to the smaller id.
 
-    Each product is summed on its own, so that copies of a vector tie exactly wherever they are stored.
+    Each product is summed on its own, so that a cosine does not depend on where its entry is stored.
     """
-    cosines = np.where(ids == query_id, -np.inf, np.einsum("ij,j->i", units, query))
-    bar = np.partition(cosines, -k)[-k] if len(ids) > k else -2
-    rows = np.flatnonzero(cosines >= max(bar, -2))
+    cosines = np.einsum("ij,j->i", units, query)
+    rows = np.flatnonzero(cosines >= (np.partition(cosines, -k)[-k] if len(ids) > k else -np.inf))
     rows = rows[np.lexsort((ids[rows], -cosines[rows]))[:k]]
     return rows, cosines[rows]
 
 
 class Shard:
-    """Some entries in the order of their cells. Entries and queries both come as ``vec_id``, ``unit`` and ``cells``."""
+    """Some entries (``vec_id``, ``embedding``, ``cell``) in the order of their cells."""
 
-    def __init__(self, entries: pa.Table, dimensions: int):
-        cells = matrix_of(entries["cells"], 1).ravel()
-        order = cells.argsort()
-        self.cells, self.ids = cells[order], entries["vec_id"].to_numpy()[order]
-        self.units = matrix_of(entries["unit"], dimensions)[order]
+    def __init__(self, entries: pa.Table, codebooks: Sequence[np.ndarray], dimensions: int):
+        entries = entries.sort_by("cell")
+        cells = entries["cell"].to_numpy()
+        self.codebooks, self.ids = codebooks, entries["vec_id"].to_numpy()
+        self.units = unit_vectors(entries["embedding"], dimensions)
+        self.starts, self.sizes = runs(cells)
+        self.centroids = np.divmod(cells[self.starts], len(codebooks[1]))
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """The ``k`` best entries in the cells that each query probes here."""
-        found, units = [], matrix_of(queries["unit"], self.units.shape[1])
-        for query_id, unit, cells in zip(queries["vec_id"].to_numpy(), units, queries["cells"]):
-            begin, end = (self.cells.searchsorted(cells.values.to_numpy(), side) for side in ("left", "right"))
-            rows = ranges(begin, end - begin)
-            chosen, cosines = best(self.ids[rows], self.units[rows], query_id, unit, k)
-            found.append((np.full(len(chosen), query_id), self.ids[rows[chosen]], cosines))
-        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        """For each query (``key``, ``embedding``, ``reach``), the ``k`` best entries in the cells within its reach."""
+        found, units = [], unit_vectors(queries["embedding"], self.units.shape[1])
+        for query, (unit, reach) in enumerate(zip(units, queries["reach"].to_numpy())):
+            first, second = map(np.take, centroid_distances(unit, self.codebooks), self.centroids)
+            probed = first + second <= reach
+            rows = ranges(self.starts[probed], self.sizes[probed])
+            chosen, cosines = best(self.ids[rows], self.units[rows], unit, k)
+            found.append((np.full(len(chosen), query), self.ids[rows[chosen]], cosines))
+        owners, ids, cosines = map(np.concatenate, zip(*found))
+        return pa.record_batch({"key": queries["key"].take(owners), "vec_id": ids, "score": cosines})

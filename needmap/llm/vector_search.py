@@ -9,12 +9,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import require, with_batched
+from needmap.llm.execution import limit_batches, require, with_batched
 from needmap.llm.kernels import multi_index
-from needmap.llm.kernels.arrays import list_array, matrix_of, offsets_of, ranges, runs
+from needmap.llm.kernels.arrays import offsets_of, ranges, runs
+from needmap.llm.kernels.multi_index import unit_vectors
+from needmap.operators.frames import salted_lookup, union_all
 from needmap.session import core_count, local_table, materialize_sized, task_count
 
 ENTRIES_PER_CELL = 8
@@ -26,9 +28,14 @@ RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """``entries`` (``vec_id``, ``unit``, ``cell``), the centroids of both halves, and the size of every cell."""
+    """An entry per distinct vector, the rows that hold each, the centroids of both halves, and the size of every cell.
+
+    ``entries`` has ``embedding``, ``cell`` and the smallest ``vec_id`` with that vector. ``members`` has every
+    ``vec_id`` and the ``key`` that it shares with its copies.
+    """
 
     entries: DataFrame
+    members: DataFrame
     codebooks: tuple[np.ndarray, ...]
     sizes: np.ndarray
 
@@ -50,78 +57,49 @@ def build_index(vectors: DataFrame, *, max_sample: int = 20_000, max_centroids:
     """
     require(max_sample > 0 and max_centroids > 0, "max_sample and max_centroids must be positive")
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimensions")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
-    units = materialize_sized(_units(vectors, dimensions))
-    if not count:
-        return MultiIndex(units.withColumn("cell", F.lit(0)), (), np.zeros(0, np.int64))
-    sample = matrix_of(units.orderBy(F.xxhash64("vec_id")).limit(max_sample).toArrow()["unit"], dimensions)
+    dimensions, _ = lengths.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
+    rows = _keyed(vectors, dimensions)
+    members, distinct = materialize_sized(rows.drop("embedding")), materialize_sized(_distinct(rows).drop("key"))
+    if not (count := distinct.count()):
+        return MultiIndex(distinct.withColumn("cell", F.lit(0)), members, (), np.zeros(0, np.int64))
+    sample = unit_vectors(distinct.orderBy(F.xxhash64("vec_id")).limit(max_sample).toArrow()["embedding"], dimensions)
     size = min(max_centroids, math.ceil(math.sqrt(count / ENTRIES_PER_CELL)))
     codebooks = tuple(multi_index.fit_codebook(half, size) for half in multi_index.halves(sample))
     shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
 
     def assign(batch: pa.Array) -> list[np.ndarray]:
-        return [multi_index.cells_of(matrix_of(batch, dimensions), shared.value)]
+        return [multi_index.cells_of(unit_vectors(batch, dimensions), shared.value)]
 
-    entries = materialize_sized(with_batched(units, F.col("unit"), "cell int", lambda: assign))
+    entries = materialize_sized(with_batched(distinct, F.col("embedding"), "cell int", lambda: assign))
     counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(math.prod(map(len, codebooks)), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return MultiIndex(entries, codebooks, sizes)
+    return MultiIndex(entries, members, codebooks, sizes)
 
 
 def search(index: MultiIndex, queries: DataFrame, *, k: int, candidates: int) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` nearest entries found for each row of ``queries``.
+    """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` nearest rows found for each row of ``queries``.
 
     A query visits cells in order of distance until they hold ``candidates`` entries, and all of those are reranked by
-    their exact cosine in double precision. Ties go to the smaller id, and the entry with the query's own id is left
-    out. Queries are cleaned as in ``build_index``; an empty index or no query gives no row.
+    their exact cosine in double precision. Ties go to the smaller id, and the row with the query's own id is left out.
+    Copies of a vector are searched and compared once, and all of them get their result. Queries are cleaned as in
+    ``build_index``; an empty index or no query gives no row.
     """
     require(k > 0 and candidates > 0, "k and candidates must be positive")
     if not index.n_entries:
         return local_table(queries.sparkSession, [], RESULT_SCHEMA)
-    dimensions = index.dimensions
-    # The cells, laid end to end, are cut into shards of equal size. A crowded cell is spread over several by id.
-    shard_size = min(SHARD_BYTES // (8 * dimensions) + 1, math.ceil(index.n_entries / core_count(queries.sparkSession)))
-    shared = queries.sparkSession.sparkContext.broadcast((index.codebooks, index.sizes, offsets_of(index.sizes)))
+    # One neighbour more than wanted leaves room for the query's own row. Of a vector's copies only so many can place.
+    asking, places = materialize_sized(_keyed(queries, index.dimensions)), k + 1
+    found = materialize_sized(_nearest_entries(index, _distinct(asking), places, max(candidates, places)))
+    copies = _first(index.members, "key", [F.col("vec_id")], places).groupBy("key")
+    copies = copies.agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("copies")).drop("key")
+    found = salted_lookup(found, copies.where(F.size("copies") > 1), "vec_id", "key")
+    found = found.withColumn("vec_id", F.explode(F.coalesce("copies", F.array("vec_id"))))
+    nearest = found.groupBy("key").agg(F.expr("sort_array(collect_list(struct(-score, vec_id, score))) AS nearest"))
 
-    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, sizes, starts = shared.value
-        for batch in batches:
-            cell = batch["cell"].to_numpy()
-            shard = ((starts[cell] + batch["spread"].to_numpy() % sizes[cell]) // shard_size).astype(np.int32)
-            cells = list_array(cell, np.ones_like(cell))
-            yield pa.record_batch({"shard": shard, "vec_id": batch["vec_id"], "unit": batch["unit"], "cells": cells})
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebooks, sizes, starts = shared.value
-        listed = sizes.tolist()
-        for batch in batches:
-            for row, unit in enumerate(matrix_of(batch["unit"], dimensions)):
-                cell = np.sort(multi_index.probed_cells(unit, codebooks, listed, max(candidates, k + 1)))
-                first = starts[cell] // shard_size
-                spanned = (starts[cell + 1] - 1) // shard_size - first + 1
-                shard = ranges(first, spanned).astype(np.int32)
-                heads, counts = runs(shard)
-                own, cells = batch.take(np.full(len(heads), row)), list_array(cell.repeat(spanned), counts)
-                yield pa.record_batch(
-                    {"shard": shard[heads], "vec_id": own["vec_id"], "unit": own["unit"], "cells": cells}
-                )
-
-    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["asks"].to_numpy())))
-        shard = None
-        for asks, own in groupby(parts, lambda part: part["asks"][0].as_py()):
-            if not asks:
-                shard = multi_index.Shard(pa.Table.from_batches(own), dimensions)
-            elif shard:
-                yield from (shard.nearest(part, k) for part in own)
-
-    schema = "shard int, vec_id long, unit array<double>, cells array<int>"
-    stored = index.entries.withColumn("spread", F.xxhash64("vec_id")).mapInArrow(shelve, schema)
-    asking = _units(queries, dimensions).mapInArrow(route, schema)
-    both = stored.withColumn("asks", F.lit(0)).unionByName(asking.withColumn("asks", F.lit(1)))
-    shards = both.repartitionById(math.ceil(index.n_entries / shard_size), "shard").sortWithinPartitions("asks")
-    nearest = _ranked(shards.mapInArrow(rerank, "query_id long, vec_id long, score double"), k)
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    askers = asking.select(F.col("vec_id").alias("query_id"), "key")
+    others = F.slice(F.filter("nearest", lambda row: row["vec_id"] != F.col("query_id")), 1, k)
+    answered = salted_lookup(askers, nearest, "key", "query_id", "inner").select("query_id", F.posexplode(others))
+    return answered.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
 
 
 def candidates_for_recall(index: MultiIndex, *, k: int, recall: float = 0.97, max_trials: int = 300) -> int:
@@ -135,15 +113,15 @@ def candidates_for_recall(index: MultiIndex, *, k: int, recall: float = 0.97, ma
         return 1
     dimensions = index.dimensions
     sample = index.entries.orderBy(F.xxhash64(F.lit("trial"), "vec_id")).limit(max_trials).toArrow()
-    trials = dict(zip(sample["vec_id"].to_pylist(), matrix_of(sample["unit"], dimensions)))
+    trials = dict(zip(sample["vec_id"].to_pylist(), unit_vectors(sample["embedding"], dimensions)))
     shared = index.entries.sparkSession.sparkContext.broadcast((trials, index.codebooks, index.sizes))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, cells = batch["vec_id"].to_numpy(), batch["cell"].to_numpy()
-            units, found = matrix_of(batch["unit"], dimensions), []
+            units, found = unit_vectors(batch["embedding"], dimensions), []
             for query_id, unit in shared.value[0].items():
-                rows, cosines = multi_index.best(ids, units, query_id, unit, k)
+                rows, cosines = multi_index.best(ids, units, unit, k + 1)
                 found.append((np.full(len(rows), query_id), ids[rows], cosines, cells[rows]))
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "cell"])
 
@@ -151,35 +129,90 @@ def candidates_for_recall(index: MultiIndex, *, k: int, recall: float = 0.97, ma
         units, codebooks, sizes = shared.value
         for row in (row for batch in batches for row in batch.to_pylist()):
             passed, found = 0, []
-            for cell in multi_index.cells_by_distance(units[row["query_id"]], codebooks):
+            for cell, _ in multi_index.cells_by_distance(units[row["query_id"]], codebooks):
                 found += [passed + 1] * row["cells"].count(cell)
                 if len(found) == len(row["cells"]):
                     break
                 passed += sizes[cell]
             yield pa.record_batch({"depth": pa.array(found, pa.int64())})
 
-    truth = _ranked(index.entries.mapInArrow(compare, "query_id long, vec_id long, score double, cell int"), k)
+    compared = index.entries.mapInArrow(compare, "query_id long, vec_id long, score double, cell int")
+    truth = _first(compared.where("vec_id != query_id"), "query_id", _nearest_first(), k)
     needed = truth.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).mapInArrow(depths, "depth long")
     return int(np.quantile(needed.toArrow()["depth"].to_numpy(), recall, method="higher"))
 
 
+def _nearest_entries(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> DataFrame:
+    """``key``, ``vec_id`` and ``score`` of the ``k`` best entries for each distinct query.
+
+    The cells, laid end to end, are cut into shards of equal size, and a crowded cell is spread over several by id. A
+    query goes to the shards of the cells that it probes, with the distance it reached instead of a list of those cells.
+    """
+    spark, dimensions = queries.sparkSession, index.dimensions
+    limit_batches(spark)
+    shard_size = min(SHARD_BYTES // (8 * dimensions) + 1, math.ceil(index.n_entries / core_count(spark)))
+    shared = spark.sparkContext.broadcast((index.codebooks, index.sizes, offsets_of(index.sizes)))
+
+    def shelve(entries: pa.StructArray) -> list[np.ndarray]:
+        _, sizes, starts = shared.value
+        cell, spread = (column.to_numpy() for column in entries.flatten())
+        return [((starts[cell] + spread % sizes[cell]) // shard_size).astype(np.int32)]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codebooks, sizes, starts = shared.value
+        listed = sizes.tolist()
+        for batch in batches:
+            for row, unit in enumerate(unit_vectors(batch["embedding"], dimensions)):
+                cells, reach = multi_index.probe(unit, codebooks, listed, candidates)
+                first = starts[cells] // shard_size
+                shards = np.unique(ranges(first, (starts[cells + 1] - 1) // shard_size - first + 1))
+                sent = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards, pa.int32()))
+                yield sent.append_column("reach", pa.repeat(reach, len(shards)))
+
+    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["asks"].to_numpy())))
+        shard = None
+        for asks, own in groupby(parts, lambda part: part["asks"][0].as_py()):
+            if not asks:
+                shard = multi_index.Shard(pa.Table.from_batches(own), shared.value[0], dimensions)
+            elif shard:
+                yield from (shard.nearest(part, k) for part in own)
+
+    stored = with_batched(index.entries, F.struct("cell", F.xxhash64("vec_id")), "shard int", lambda: shelve)
+    spread = queries.select("key", "embedding").repartition(task_count(spark), F.xxhash64("key"))
+    asking = spread.mapInArrow(route, f"{spread.schema.toDDL()}, shard int, reach double")
+    both = union_all([stored.withColumn("asks", F.lit(0)), asking.withColumn("asks", F.lit(1))])
+    shards = both.repartitionById(math.ceil(index.n_entries / shard_size), "shard").sortWithinPartitions("asks")
+    return _first(shards.mapInArrow(rerank, "key binary, vec_id long, score double"), "key", _nearest_first(), k)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """The rows that can take part. Single-precision vectors stay so until a task computes with them."""
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _units(vectors: DataFrame, dimensions: int) -> DataFrame:
-    def scale(batch: pa.Array) -> list[pa.Array]:
-        units = multi_index.unit_vectors(matrix_of(batch, dimensions))
-        return [list_array(units.ravel(), np.full(len(batch), dimensions))]
-
+def _keyed(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """One usable vector per id, with 128 bits of its hash as ``key``. Vectors are shuffled only if an id repeats."""
     rows = _usable(vectors).where(F.size("embedding") == dimensions)
-    rows = rows.repartition(task_count(vectors.sparkSession), "vec_id")
-    rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("unit"))
-    return with_batched(rows, F.col("unit"), "unit array<double>", lambda: scale)
+    n_rows, n_ids = vectors.agg(F.count("vec_id"), F.count_distinct(F.col("vec_id").cast("long"))).first()
+    if n_ids < n_rows:
+        rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    hashes = (F.lpad(F.hex(F.xxhash64(F.lit(seed), "embedding")), 16, "0") for seed in range(2))
+    return rows.withColumn("key", F.unhex(F.concat(*hashes)))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"))
+
+
+def _nearest_first() -> list[Column]:
+    return [F.desc("score"), F.asc("vec_id")]
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+def _first(rows: DataFrame, group: str, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group. Spark picks them within each task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")

@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ def test_the_heap_visits_cells_in_order_of_summed_distance():
     generator = np.random.default_rng(0)
     codebooks, vector = (generator.normal(size=(7, 3)), generator.normal(size=(5, 2))), generator.normal(size=5)
     distances = [np.sum((np.append(one, other) - vector) ** 2) for one in codebooks[0] for other in codebooks[1]]
-    assert list(multi_index.cells_by_distance(vector, codebooks)) == np.argsort(distances).tolist()
+    cells, reached = zip(*multi_index.cells_by_distance(vector, codebooks))
+    assert list(cells) == np.argsort(distances).tolist() and reached == pytest.approx(sorted(distances))
     assert multi_index.cells_of(vector[None], codebooks) == [np.argmin(distances)]
 
 
@@ -44,10 +46,39 @@ def test_a_full_traversal_is_exact_despite_copies_and_unusable_rows(spark):
     rows = [*vectors.items(), (3, vectors[3]), (None, vectors[4]), *enumerate(unusable, 400)]
     table = local_table(spark, rows, SCHEMA).withColumns(dict.fromkeys(["cell", "unit", "score", "rank"], F.lit("x")))
     index = vector_search.build_index(table, max_sample=100)
-    assert index.n_entries == len(vectors)
+    assert index.members.count() == len(vectors) and index.n_entries == len(set(map(tuple, vectors.values())))
     assert_same_rows(vector_search.search(index, table, k=3, candidates=1000), brute_force(vectors, vectors, 3))
 
 
+@pytest.mark.parametrize("budget", [1, 17, 120, 1000])
+def test_a_shard_reranks_exactly_the_cells_that_the_heap_probed(budget):
+    embeddings = pa.array(np.random.default_rng(3).choice([-2.0, -1.0, 1.0, 2.0], (300, 6)).tolist())
+    units = multi_index.unit_vectors(embeddings, 6)
+    codebooks = [multi_index.fit_codebook(half, 9) for half in multi_index.halves(units)]
+    cells = multi_index.cells_of(units, codebooks)
+    shard = multi_index.Shard(pa.table({"vec_id": range(300), "embedding": embeddings, "cell": cells}), codebooks, 6)
+    for row in range(0, 300, 10):
+        probed, reach = multi_index.probe(units[row], codebooks, np.bincount(cells, minlength=81), budget)
+        query = pa.record_batch({"key": [b""], "embedding": embeddings[row : row + 1], "reach": [reach]})
+        reranked = sorted(shard.nearest(query, 300)["vec_id"].to_pylist())
+        assert reranked == np.flatnonzero(np.isin(cells, probed)).tolist()
+        assert np.isin(cells, probed[:-1]).sum() < min(budget, 300) <= len(reranked)
+
+
+def test_a_much_copied_vector_is_one_entry_and_every_copy_gets_its_neighbours(spark):
+    points = np.random.default_rng(4).normal(size=(450, 8)).astype(np.float32)
+    points[::3] = points[0]
+    # Twice the vector is another entry with the same cosines, so the ids of both must be interleaved.
+    points[[1, 7, 400]] = 2 * points[0]
+    vectors = dict(enumerate(points.tolist()))
+    table = local_table(spark, vectors.items(), "vec_id long, embedding array<float>").repartition(5)
+    index = vector_search.build_index(table)
+    assert index.n_entries == 299
+    queries = table.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    assert_same_rows(vector_search.search(index, queries, k=5, candidates=299), brute_force(vectors, vectors, 5))
+    assert not vector_search.search(index, table.limit(0), k=5, candidates=10).count()
+
+
 def test_clustered_vectors_need_few_candidates(spark):
     generator = np.random.default_rng(2)
     points = generator.normal(size=(40, 16)).repeat(50, axis=0) + generator.normal(0, 0.2, (2000, 16))
