@@ -10,8 +10,8 @@ import pyarrow as pa
 
 from needmap.llm.kernels.arrays import matrix_of, ranges, runs
 
-ROWS_AT_ONCE = 4096
-# Cells whose distances differ by less are tied, however an executor rounds them.
+ROWS_AT_ONCE, QUERIES_AT_ONCE = 4096, 48
+# Distances or cosines that differ by less may be tied, however an executor rounds them.
 TIE_TOLERANCE = 1e-12
 
 
@@ -47,8 +47,12 @@ def cells_of(units: np.ndarray, codebooks: Sequence[np.ndarray]) -> np.ndarray:
     return (first * len(codebooks[1]) + second).astype(np.int32)
 
 
-def centroid_distances(unit: np.ndarray, codebooks: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return [((centroids - half) ** 2).sum(axis=1) for half, centroids in zip(halves(unit), codebooks)]
+def centroid_distances(units: np.ndarray, codebooks: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For either half of a vector, or of every row of a matrix, its squared distances to that half's centroids."""
+    return [
+        (half**2).sum(axis=-1, keepdims=True) - 2 * half @ centroids.T + (centroids**2).sum(axis=1)
+        for half, centroids in zip(halves(units), codebooks)
+    ]
 
 
 def cells_by_distance(unit: np.ndarray, codebooks: Sequence[np.ndarray]) -> Iterator[tuple[int, float]]:
@@ -56,14 +60,16 @@ def cells_by_distance(unit: np.ndarray, codebooks: Sequence[np.ndarray]) -> Iter
     distances = centroid_distances(unit, codebooks)
     rows, columns = (values.argsort(kind="stable").tolist() for values in distances)
     first, second = (np.sort(values).tolist() for values in distances)
-    heap = [(first[0] + second[0], 0, 0)]
+    heap, width = [(first[0] + second[0], 0, 0)], len(columns)
     while heap:
-        distance, i, j = heapq.heappop(heap)
-        yield rows[i] * len(columns) + columns[j], distance
+        distance, i, j = heap[0]
+        yield rows[i] * width + columns[j], distance
+        if j + 1 < width:
+            heapq.heapreplace(heap, (first[i] + second[j + 1], i, j + 1))
+        else:
+            heapq.heappop(heap)
         if j == 0 and i + 1 < len(rows):
             heapq.heappush(heap, (first[i + 1] + second[0], i + 1, 0))
-        if j + 1 < len(columns):
-            heapq.heappush(heap, (first[i] + second[j + 1], i, j + 1))
 
 
 def probe(
@@ -85,15 +91,29 @@ def probe(
     return np.array(probed, np.int32), reach
 
 
-def best(ids: np.ndarray, units: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and cosines of the ``k`` nearest entries; ties go to the smaller id.
+def best(
+    ids: np.ndarray, units: np.ndarray, queries: np.ndarray, k: int, allowed: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and cosine of each query's ``k`` nearest ``allowed[query, row]`` entries; ties go to the smaller id.
 
-    Each product is summed on its own, so that a cosine does not depend on where its entry is stored.
+    One matrix product draws up a shortlist. Its products are then summed again one by one, so that a cosine does not
+    depend on where its entry is stored.
     """
-    cosines = np.einsum("ij,j->i", units, query)
-    rows = np.flatnonzero(cosines >= (np.partition(cosines, -k)[-k] if len(ids) > k else -np.inf))
-    rows = rows[np.lexsort((ids[rows], -cosines[rows]))[:k]]
-    return rows, cosines[rows]
+    # The shift puts every allowed cosine at 2 or more, and every other at 1 or less.
+    rough = queries @ units.T
+    rough += np.int8(3) * allowed
+    last = np.partition(rough, -k, axis=1)[:, [-k]] if len(ids) > k else 2
+    query, row = np.unravel_index(np.flatnonzero(rough >= np.maximum(last, 2) - TIE_TOLERANCE), rough.shape)
+    parts = np.split(np.arange(len(row)), range(ROWS_AT_ONCE, len(row), ROWS_AT_ONCE))
+    cosines = np.concatenate([(units[row[part]] * queries[query[part]]).sum(axis=1) for part in parts])
+    heads, sizes = runs(query)
+    chosen = np.lexsort((ids[row], -cosines, query))[ranges(heads, np.minimum(sizes, k))]
+    return query[chosen], row[chosen], cosines[chosen]
+
+
+def query_blocks(count: int) -> list[np.ndarray]:
+    """The numbers of ``count`` queries, in blocks whose products with a shard take little memory."""
+    return np.split(np.arange(count), range(QUERIES_AT_ONCE, count, QUERIES_AT_ONCE))
 
 
 class Shard:
@@ -108,13 +128,20 @@ class Shard:
         self.centroids = np.divmod(cells[self.starts], len(codebooks[1]))
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """For each query (``key``, ``embedding``, ``reach``), the ``k`` best entries in the cells within its reach."""
+        """For each query (``key``, ``embedding``, ``reach``), the ``k`` best entries in the cells within its reach.
+
+        Queries from the same cells are taken together, and a block meets only the cells that one of its queries probes.
+        """
         found, units = [], unit_vectors(queries["embedding"], self.units.shape[1])
-        for query, (unit, reach) in enumerate(zip(units, queries["reach"].to_numpy())):
-            first, second = map(np.take, centroid_distances(unit, self.codebooks), self.centroids)
-            probed = first + second <= reach
-            rows = ranges(self.starts[probed], self.sizes[probed])
-            chosen, cosines = best(self.ids[rows], self.units[rows], unit, k)
-            found.append((np.full(len(chosen), query), self.ids[rows[chosen]], cosines))
+        order, reaches = cells_of(units, self.codebooks).argsort(), queries["reach"].to_numpy()
+        for block in map(order.take, query_blocks(len(order))):
+            first, second = centroid_distances(units[block], self.codebooks)
+            distances = first.take(self.centroids[0], axis=1) + second.take(self.centroids[1], axis=1)
+            probed = distances <= reaches[block, None]
+            cells = np.flatnonzero(probed.any(axis=0))
+            rows = ranges(self.starts[cells], self.sizes[cells])
+            allowed = probed.take(cells.repeat(self.sizes[cells]), axis=1)
+            query, chosen, cosines = best(self.ids[rows], self.units.take(rows, axis=0), units[block], k, allowed)
+            found.append((block[query], self.ids[rows[chosen]], cosines))
         owners, ids, cosines = map(np.concatenate, zip(*found))
         return pa.record_batch({"key": queries["key"].take(owners), "vec_id": ids, "score": cosines})

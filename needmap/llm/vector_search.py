@@ -117,13 +117,14 @@ def candidates_for_recall(index: MultiIndex, *, k: int, recall: float = 0.97, ma
     shared = index.entries.sparkSession.sparkContext.broadcast((trials, index.codebooks, index.sizes))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = map(np.array, zip(*shared.value[0].items()))
         for batch in batches:
             ids, cells = batch["vec_id"].to_numpy(), batch["cell"].to_numpy()
-            units, found = unit_vectors(batch["embedding"], dimensions), []
-            for query_id, unit in shared.value[0].items():
-                rows, cosines = multi_index.best(ids, units, unit, k + 1)
-                found.append((np.full(len(rows), query_id), ids[rows], cosines, cells[rows]))
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "cell"])
+            units = unit_vectors(batch["embedding"], dimensions)
+            for block in multi_index.query_blocks(len(queries)):
+                query, rows, cosines = multi_index.best(ids, units, queries[block], k + 1)
+                asker = query_ids[block[query]]
+                yield pa.record_batch({"query_id": asker, "vec_id": ids[rows], "score": cosines, "cell": cells[rows]})
 
     def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, codebooks, sizes = shared.value
@@ -161,13 +162,17 @@ def _nearest_entries(index: MultiIndex, queries: DataFrame, k: int, candidates:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codebooks, sizes, starts = shared.value
         listed = sizes.tolist()
-        for batch in batches:
-            for row, unit in enumerate(unit_vectors(batch["embedding"], dimensions)):
-                cells, reach = multi_index.probe(unit, codebooks, listed, candidates)
-                first = starts[cells] // shard_size
-                shards = np.unique(ranges(first, (starts[cells + 1] - 1) // shard_size - first + 1))
-                sent = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards, pa.int32()))
-                yield sent.append_column("reach", pa.repeat(reach, len(shards)))
+
+        def destinations(unit: np.ndarray) -> tuple[np.ndarray, float]:
+            cells, reach = multi_index.probe(unit, codebooks, listed, candidates)
+            first = starts[cells] // shard_size
+            return np.unique(ranges(first, (starts[cells + 1] - 1) // shard_size - first + 1)), reach
+
+        for block in (batch.take(rows) for batch in batches for rows in multi_index.query_blocks(len(batch))):
+            shards, reaches = zip(*map(destinations, unit_vectors(block["embedding"], dimensions)))
+            copies = np.arange(len(block)).repeat(list(map(len, shards)))
+            sent = block.append_column("reach", pa.array(reaches)).take(copies)
+            yield sent.append_column("shard", pa.array(np.concatenate(shards), pa.int32()))
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["asks"].to_numpy())))
@@ -180,7 +185,7 @@ def _nearest_entries(index: MultiIndex, queries: DataFrame, k: int, candidates:
 
     stored = with_batched(index.entries, F.struct("cell", F.xxhash64("vec_id")), "shard int", lambda: shelve)
     spread = queries.select("key", "embedding").repartition(task_count(spark), F.xxhash64("key"))
-    asking = spread.mapInArrow(route, f"{spread.schema.toDDL()}, shard int, reach double")
+    asking = spread.mapInArrow(route, f"{spread.schema.toDDL()}, reach double, shard int")
     both = union_all([stored.withColumn("asks", F.lit(0)), asking.withColumn("asks", F.lit(1))])
     shards = both.repartitionById(math.ceil(index.n_entries / shard_size), "shard").sortWithinPartitions("asks")
     return _first(shards.mapInArrow(rerank, "key binary, vec_id long, score double"), "key", _nearest_first(), k)

@@ -65,6 +65,32 @@ def test_a_shard_reranks_exactly_the_cells_that_the_heap_probed(budget):
         assert np.isin(cells, probed[:-1]).sum() < min(budget, 300) <= len(reranked)
 
 
+@pytest.mark.parametrize("n_entries, k", [(0, 3), (2, 3), (90, 1), (90, 4)])
+def test_the_shortlist_keeps_ties_and_leaves_out_entries_that_are_not_allowed(monkeypatch, n_entries, k):
+    monkeypatch.setattr(multi_index, "ROWS_AT_ONCE", 7)
+    generator = np.random.default_rng(5)
+    units, queries = (generator.choice([-0.5, 0.5], (count, 4)) for count in (n_entries, 20))
+    ids = generator.permutation(n_entries)
+    allowed = generator.random((20, n_entries)) < np.linspace(0, 1, 20)[:, None]
+    expected = []
+    for query, cosines in enumerate(queries @ units.T):
+        rows = sorted(np.flatnonzero(allowed[query]), key=lambda row: (-cosines[row], ids[row]))
+        expected += [(query, row, cosines[row]) for row in rows[:k]]
+    assert list(zip(*multi_index.best(ids, units, queries, k, allowed))) == expected
+
+
+def test_a_query_gets_the_same_neighbours_alone_and_among_others():
+    generator = np.random.default_rng(6)
+    embeddings = pa.array(generator.normal(size=(130, 6)).tolist())
+    units = multi_index.unit_vectors(embeddings, 6)
+    codebooks = [multi_index.fit_codebook(half, 5) for half in multi_index.halves(units)]
+    entries = pa.table({"vec_id": range(130), "embedding": embeddings, "cell": multi_index.cells_of(units, codebooks)})
+    shard = multi_index.Shard(entries, codebooks, 6)
+    queries = pa.record_batch({"key": range(130), "embedding": embeddings, "reach": generator.uniform(-0.2, 1.5, 130)})
+    alone = pa.concat_batches([shard.nearest(queries.slice(row, 1), 3) for row in range(130)])
+    assert 0 < len(alone) < 3 * 130 and shard.nearest(queries, 3).sort_by("key") == alone
+
+
 def test_a_much_copied_vector_is_one_entry_and_every_copy_gets_its_neighbours(spark):
     points = np.random.default_rng(4).normal(size=(450, 8)).astype(np.float32)
     points[::3] = points[0]
