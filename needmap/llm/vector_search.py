@@ -151,7 +151,9 @@ def _nearest_entries(index: MultiIndex, queries: DataFrame, k: int, candidates:
     """
     spark, dimensions = queries.sparkSession, index.dimensions
     limit_batches(spark)
-    shard_size = min(SHARD_BYTES // (8 * dimensions) + 1, math.ceil(index.n_entries / core_count(spark)))
+    # With short vectors it is their products with a block of queries that fill the memory.
+    entry_bytes = 8 * max(dimensions, multi_index.QUERIES_AT_ONCE)
+    shard_size = min(SHARD_BYTES // entry_bytes + 1, math.ceil(index.n_entries / core_count(spark)))
     shared = spark.sparkContext.broadcast((index.codebooks, index.sizes, offsets_of(index.sizes)))
 
     def shelve(entries: pa.StructArray) -> list[np.ndarray]:
