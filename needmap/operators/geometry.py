@@ -21,7 +21,7 @@ from needmap.functions.outlines import (
     form_defect,
     has_flat_ring,
 )
-from needmap.kernels.rings import has_crossing, reduce_outlines
+from needmap.kernels.rings import has_crossing, reduce_outlines, with_offsets
 from needmap.kernels.untangle import untangle
 from needmap.operators.frames import with_computed
 
@@ -56,6 +56,7 @@ def repair(shapes: DataFrame) -> DataFrame:
 
     @F.arrow_udf(OUTLINE_TYPE)
     def rebuild(outlines: pa.Array, is_flat: pa.Array) -> pa.Array:
+        outlines = with_offsets(outlines)
         tangled = pc.or_(has_crossing(outlines), is_flat.fill_null(False)).to_numpy(zero_copy_only=False)
         rebuilt = pa.array(
             [untangle(one, MIN_RING_AREA) for one in outlines.filter(tangled).to_pylist()], outlines.type

@@ -1,5 +1,6 @@
 """Validity, centroids, simplification and repair of outlines."""
 
+import json
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from needmap.operators import geometry
 from needmap.plans import outlines
 from needmap.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, records, ring, shapes, square, stated
+from tests.support import assert_same_rows, input_rows, records, ring, shapes, square, stated, write_inputs
 
 
 def winding(points, corners):
@@ -56,6 +57,38 @@ def test_each_defect_is_named_and_repaired_where_there_is_ground(spark):
         assert defect or row["geom"] == original
 
 
+@pytest.mark.parametrize("n_partitions", [1, 4, 8])
+@pytest.mark.parametrize("names", [["plain", "short"], ["short"], ["null"], ["null", "empty"], ["plain", "flat"]])
+def test_batches_without_any_ring_to_rebuild(spark, names, n_partitions):
+    table = shapes(spark, [(name, CASES[name][0]) for name in names]).repartition(n_partitions)
+    expected = [(name, "valid" if name == "plain" else "unrepairable") for name in names]
+    assert_same_rows(geometry.repair(table).select("area", "status"), expected)
+
+
+@pytest.mark.parametrize("hollow", [[None], [[]], [None, []], [[[]]], [[None], None]], ids=str)
+def test_the_kernels_take_batches_that_are_empty_at_any_depth(spark, hollow):
+    table = shapes(spark, [(None, outline) for outline in hollow]).coalesce(1)
+    assert {row["defect"] for row in records(geometry.with_defect(table, well_formed=True).drop("geom"))} == {None}
+    assert [row.geom for row in geometry.simplify(table, 1.0).collect()] == hollow
+
+
+def test_a_boundary_without_a_usable_ring_is_unrepairable(spark, tmp_path):
+    rings = {"Hill": ring(0, 0, 2, 0, 0, 1), "Bay": [[0, 0], [1, 0]]}
+    features = [
+        {"properties": {"WADMPR": name}, "geometry": {"type": "Polygon", "coordinates": [corners]}}
+        for name, corners in rings.items()
+    ]
+    data_dir = write_inputs(
+        tmp_path,
+        boundary_files=[(1, 1, "mirror", "f", json.dumps({"features": features}))],
+        area_list=[(1, "HILL", False), (2, "BAY", False)],
+        area_aliases=[],
+        dataset_specs=[],
+    )
+    found = outlines.boundaries_to_shapes(spark, data_dir).select("area", "outcome", "surface")
+    assert_same_rows(found, [("Hill", "unchanged", 1.0), ("Bay", "unrepairable", None)])
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_untangling_covers_the_same_ground(seed):
     generator = np.random.default_rng(seed)
