@@ -40,6 +40,6 @@ def quoted(text: str) -> Column:
 
 
 def csv_line(*fields: Column | str) -> Column:
-    """``fields`` joined into one record; nulls are empty."""
+    """``fields`` joined into one record with its line end; nulls are empty."""
     texts = ((F.col(field) if isinstance(field, str) else field).cast("string") for field in fields)
-    return F.array_join(F.array(*texts), ",", "")
+    return F.concat(F.array_join(F.array(*texts), ",", ""), F.lit("\n"))

@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 _BUFFER_BYTES = 1 << 20
@@ -20,7 +22,15 @@ class Stored(NamedTuple):
     file_size_bytes: int
 
 
-def write_once(files: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> Stored:
+def write_sorted(files: fs.FileSystem, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Stored]]:
+    """Write a file for each run of rows (key, path, bytes) with one key, to the path in the first of them."""
+    stretches = itertools.chain.from_iterable(map(_stretches, batches))
+    for key, own in itertools.groupby(stretches, lambda stretch: stretch[0]):
+        _, path, opening = next(own)
+        yield key, write_once(files, path, itertools.chain([opening], (content for _, _, content in own)))
+
+
+def write_once(files: fs.FileSystem, path: str, chunks: Iterable[bytes | pa.Buffer]) -> Stored:
     """Store the bytes at ``path``, or beside it if other bytes are there already. Nothing is ever overwritten.
 
     A file appears under its name only when it is complete, so a task that is lost and repeated does no harm.
@@ -60,3 +70,12 @@ def read_pieces(files: fs.FileSystem, path: str, piece_bytes: int) -> Iterator[t
                 digest.update(more)
                 held, done = held[end:] + more, done + end
     yield done / (info.size or 1), held, digest.hexdigest()
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None, pa.Buffer]]:
+    """For each key in a batch, the bytes of all its rows as one slice of Arrow's buffer. No row is visited."""
+    keys, paths, texts = batch.column(0).to_numpy(), batch.column(1), batch.column(2).cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :]
+    for start, stop in itertools.pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]):
+        yield int(keys[start]), paths[start].as_py(), content[offsets[start] : offsets[stop]]

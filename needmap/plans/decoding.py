@@ -93,7 +93,7 @@ def read_boundary_features(spark: SparkSession, data_dir: str, out_dir: str | No
     ``reports/boundary_problems``.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = geojson.with_outline(geojson.split_features(read_spread(spark, data_dir, "boundary_files")))
+    parsed = geojson.read_features(read_spread(spark, data_dir, "boundary_files", "file_id"))
     features = workspace.store("boundary_features", parsed)
     problem = first_label(
         {"unreadable": ~F.col("is_readable"), "no_name": F.isnotnull("feature_no") & F.isnull("area_name")}

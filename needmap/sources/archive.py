@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,9 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from needmap.functions.csv_text import csv_fields, csv_records, unquoted
-from needmap.functions.json_text import tagged
-from needmap.kernels.files import read_pieces, write_once
-from needmap.operators.frames import lookup, with_computed
+from needmap.kernels.files import read_pieces, write_sorted
+from needmap.operators.frames import lookup, union_all, with_computed
 from needmap.operators.quality import require_none
 from needmap.operators.ranks import with_position
 from needmap.session import materialize, materialize_sized, task_count
@@ -62,21 +60,26 @@ class Archive:
         """Write those ``tables`` that are not logged yet, and return their manifest entries without ids.
 
         ``tables`` has one row per ``source_id``: the manifest fields that are known beforehand, the ``file_name``,
-        and the ``opening``, ``separator`` and ``closing`` text. ``lines`` has ``source_id``, ``line_no`` and ``text``.
-        A table of any size is one file with the SHA-256 of its bytes: its sorted lines are streamed, never gathered.
+        and the ``opening`` and ``closing`` text. ``lines`` has ``source_id``, ``line_no`` and the ``text`` that goes
+        between them, line ends included. A table of any size is one file with the SHA-256 of its bytes. Spark sorts
+        the texts, which then lie end to end in Arrow's buffers, and a task hashes and writes those as they arrive.
         """
         dataset = F.regexp_replace("dataset", r"\W", "_")
         path = F.concat_ws("/", F.lit("raw"), dataset, F.lit(stamp.strftime(STAMP_FORMAT)), "file_name")
         pending = materialize_sized(self.rejected.unlogged(self.manifest.unlogged(tables)))
-        framing = ["opening", "separator", "closing"]
+        parts = [
+            pending.select("source_id", path.alias("path"), F.col("opening").alias("text")),
+            lookup(lines, pending.select("source_id"), ["source_id"], "left_semi"),
+            pending.select("source_id", F.col("closing").alias("text")),
+        ]
         written = (
-            lookup(lines, pending.select("source_id", path.alias("path"), *framing), ["source_id"], "inner")
-            .repartition(task_count(tables.sparkSession), "path")
-            .sortWithinPartitions("source_id", "line_no")
-            .select("source_id", "path", *(F.col(name).cast("binary") for name in [*framing, "text"]))
+            union_all(part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
+            .repartition(task_count(tables.sparkSession), "source_id")
+            .sortWithinPartitions("source_id", "part_no", "line_no")
+            .select("source_id", "path", F.col("text").cast("binary"))
             .mapInArrow(_writer(self.workspace), _WRITTEN)
         )
-        entries = pending.join(written, "source_id").drop(*framing)
+        entries = pending.join(written, "source_id").drop("opening", "closing")
         return materialize(entries.withColumns({"fetched_at": F.lit(stamp), "fetch_status": F.lit("success")}))
 
     def log(self, entries: DataFrame) -> None:
@@ -110,8 +113,8 @@ class Archive:
     def read_features(self, entries: DataFrame) -> DataFrame:
         """The features of the archived collections among ``entries``, one to a line there.
 
-        Gives a unique ``shape_id``, ``office_id``, ``provider``, ``feature_no`` from 1 and the ``feature`` as a JSON
-        value.
+        Gives a unique ``shape_id``, ``office_id``, ``provider``, ``feature_no`` from 1 and the ``feature`` as JSON
+        text.
         """
         lines = self._read_pieces(entries, ".geojson").select("*", F.posexplode(F.split("content", "\n")))
         numbered = lines.withColumn("feature_no", F.expr("int(lines_before + pos)"))
@@ -120,7 +123,7 @@ class Archive:
             "office_id",
             F.col("dataset_version").alias("provider"),
             "feature_no",
-            tagged(F.rtrim("col", F.lit(","))).alias("feature"),
+            F.rtrim("col", F.lit(",")).alias("feature"),
         )
 
     def _read_pieces(self, entries: DataFrame, suffix: str) -> DataFrame:
@@ -143,11 +146,8 @@ def _writer(workspace: Workspace) -> Callable:
         files = connect()
         if files.get_file_info(_STAMP).type == fs.FileType.NotFound:
             raise OSError(f"{root} is not shared: this executor does not see what the application wrote there")
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (source_id, path, opening, separator, closing), own in groupby(rows, lambda row: row[:-1]):
-            texts = ((separator if place else opening) + row[-1] for place, row in enumerate(own))
-            stored = write_once(files, path, chain(texts, [closing]))
-            yield pa.RecordBatch.from_pylist([{"source_id": source_id, **stored._asdict()}])
+        if written := [{"source_id": key, **stored._asdict()} for key, stored in write_sorted(files, batches)]:
+            yield pa.RecordBatch.from_pylist(written)
 
     return write
 

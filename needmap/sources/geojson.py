@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needmap.functions.coordinates import coordinates_of, cut_at_coordinates, parse_outline, restored, skeleton
 from needmap.functions.json_text import (
     json_elements,
     json_entries,
     json_fields,
     json_object,
     json_string,
-    strict_json,
+    tagged,
     untagged,
 )
-from needmap.functions.nested import let
-from needmap.functions.outlines import OUTLINE_TYPE, is_finite_vertex, vertex_count, vertices
-from needmap.operators.frames import with_all_computed, with_computed
+from needmap.functions.nested import let, record
+from needmap.functions.outlines import vertex_count
+from needmap.operators.frames import with_computed
 
 # The provider of the detailed outlines, which sends one file per area.
 MIRROR = "mirror"
@@ -28,70 +31,65 @@ DEFAULT_NAME_PROPERTY = r"(?i)\A(?:NAME_1|PROVINCE|PROVINSI)\z"
 DEFAULT_CRS = "EPSG:4326"
 CRS84 = "urn:ogc:def:crs:OGC:1.3:CRS84"
 
+PIECE_CHARACTERS = 1 << 18
+
+# Gives the columns of a feature from its value in the skeleton and the parts of the text that it came from.
+Description = Callable[[Column, Column], dict[str, Column]]
 
-def split_features(files: DataFrame) -> DataFrame:
-    """One row per feature, with its ``area_name``, the ``feature`` as a JSON value and its file's ``crs``.
 
-    A file without features keeps one row with a null ``feature_no``; ``is_readable`` says whether it was a
-    FeatureCollection at all. The other columns of ``files`` are carried along.
+def read_features(files: DataFrame) -> DataFrame:
+    """One row per feature, with its ``feature_no``, ``area_name``, ``geometry_type``, ``geom`` and its file's ``crs``.
+
+    ``geom`` is null unless the geometry is a well-nested (multi)polygon. A file without features keeps one row with a
+    null ``feature_no``; ``is_readable`` says whether it was a FeatureCollection at all. The other columns of ``files``
+    are carried along. Nothing is shuffled, and a task holds one file's text and the numbers of one outline at a time.
     """
-    parsed = with_computed(files, "collection", json_object("file_text", "crs", "features"))
-    crs = F.col("collection.crs")
-    for step in ("properties", "name"):
-        crs = let(crs, lambda value: json_fields(value, step)[step])
-    lists = {"features": json_elements(F.col("collection.features")), "crs": let(crs, json_string)}
-    features = with_all_computed(parsed, lists).select(
-        *(name for name in files.columns if name != "file_text"),
-        F.isnotnull("features").alias("is_readable"),
-        F.coalesce("crs", F.lit(DEFAULT_CRS)).alias("crs"),
-        F.posexplode_outer("features").alias("feature_no", "feature"),
-    )
-    return with_name(features).withColumn("feature_no", F.col("feature_no") + 1)
+    return _with_outline(_split_features(files, _geometry))
 
 
-def with_name(features: DataFrame) -> DataFrame:
-    """Add ``area_name``: the first property of the ``feature`` that its ``provider`` names areas in, if a string."""
-    properties = let(json_fields(F.col("feature"), "properties")["properties"], json_entries)
-    return with_computed(features, "area_name", let(F.get(F.filter(properties, _holds_name), 0)["value"], json_string))
+def parse_features(lines: DataFrame) -> DataFrame:
+    """Replace ``feature``, the JSON text of one feature, by its ``area_name``, ``geometry_type`` and ``geom``."""
 
+    def described(parts: Column) -> Column:
+        features = F.array(tagged(skeleton(parts)))
+        return F.transform(features, lambda one: record(area_name=_area_name(one), **_geometry(one, parts)))
 
-def feature_line() -> Column:
-    """The ``feature`` as one line of JSON; anything but an object becomes null."""
-    line = F.regexp_replace(untagged("feature"), r"[\r\n]", " ")
-    return F.when(F.col("feature").startswith("{"), line).otherwise("null")
+    others = (name for name in lines.columns if name != "feature")
+    return _with_outline(lines.select(*others, F.inline(let(cut_at_coordinates("feature"), described))))
 
 
-def with_outline(features: DataFrame) -> DataFrame:
-    """Replace ``feature`` by ``geometry_type`` and ``geom``, null unless it is a well-nested (multi)polygon."""
-    geometry = json_fields(F.col("feature"), "geometry")["geometry"]
-    split = with_computed(features, "geometry", let(geometry, lambda value: json_fields(value, "type", "coordinates")))
-    typed = split.withColumn("geometry_type", json_string(F.col("geometry.type")))
-    polygons_text = F.expr(
-        """CASE geometry_type WHEN 'MultiPolygon' THEN geometry.coordinates
-                              WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']') END"""
-    )
-    is_array = F.col("geometry.coordinates").startswith("[")
-    parsed = with_computed(typed, "geom", strict_json(F.when(is_array, polygons_text), OUTLINE_TYPE))
+def feature_pieces(files: DataFrame) -> DataFrame:
+    """Like ``read_features``, but with each feature as one line of JSON in place of its geometry.
+
+    The line comes as rows of bounded ``text``, numbered by ``piece_no`` from 0, so that no later step holds a whole
+    outline. Coordinates keep their digits. Anything but an object is written as null.
+    """
 
-    def planar(polygon: Column) -> Column:
-        return F.transform(polygon, lambda ring: F.transform(ring, lambda vertex: F.slice(vertex, 1, 2)))
+    def pieces(feature: Column, parts: Column) -> dict[str, Column]:
+        line = restored(F.regexp_replace(untagged(feature), r"[\r\n]", " "), parts)
+        line = F.when(feature.startswith("{"), line).otherwise("null")
+        return {"pieces": F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}+"), 0)}
 
-    outline = F.when(F.forall(vertices("geom"), is_finite_vertex), F.transform("geom", planar))
-    return parsed.withColumn("geom", outline).drop("feature", "geometry")
+    return _split_features(files, pieces).select("*", F.posexplode("pieces").alias("piece_no", "text")).drop("pieces")
 
 
 def outline_extent(outline: str = "geom") -> list[Column]:
     """The numbers of polygons, rings and vertices of an outline, and its bounding box."""
-    xs = F.transform(vertices(outline), lambda vertex: vertex[0])
-    ys = F.transform(vertices(outline), lambda vertex: vertex[1])
+
+    def extreme(pick: Callable[..., Column], axis: int) -> Column:
+        def over_ring(found: Column, ring: Column) -> Column:
+            return F.aggregate(ring, found, lambda best, vertex: pick(best, vertex[axis]))
+
+        return F.aggregate(F.flatten(outline), F.lit(None).cast("double"), over_ring)
+
     return [
         F.array_size(outline).cast("bigint").alias("n_polygons"),
         F.array_size(F.flatten(outline)).cast("bigint").alias("n_rings"),
         vertex_count(outline).alias("n_vertices"),
-        F.array_min(xs).alias("min_x"),
-        F.array_min(ys).alias("min_y"),
-        F.array_max(xs).alias("max_x"),
-        F.array_max(ys).alias("max_y"),
+        extreme(F.least, 0).alias("min_x"),
+        extreme(F.least, 1).alias("min_y"),
+        extreme(F.greatest, 0).alias("max_x"),
+        extreme(F.greatest, 1).alias("max_y"),
     ]
 
 
@@ -110,6 +108,60 @@ def as_features(df: DataFrame, outline: str = "geom") -> DataFrame:
     )
 
 
+def _split_features(files: DataFrame, describe: Description) -> DataFrame:
+    """A file becomes its features in a single step, because every step that it passed through would copy its text."""
+
+    def rows(parts: Column) -> Column:
+        def of_collection(own: Column) -> Column:
+            has_features = F.array_size(own["features"]) > 0
+            return F.transform(
+                F.when(has_features, own["features"]).otherwise(F.array(F.lit(None).cast("string"))),
+                lambda feature, place: record(
+                    is_readable=own["features"].isNotNull(),
+                    crs=own["crs"],
+                    feature_no=F.when(has_features, place + 1),
+                    area_name=_area_name(feature),
+                    **describe(feature, parts),
+                ),
+            )
+
+        members = let(skeleton(parts), lambda text: json_object(text, "crs", "features"))
+        return let(let(members, lambda own: _collection(own, parts)), of_collection)
+
+    others = (name for name in files.columns if name != "file_text")
+    return files.select(*others, F.inline(let(cut_at_coordinates("file_text"), rows)))
+
+
+def _collection(members: Column, parts: Column) -> Column:
+    crs = let(_member(_member(members["crs"], "properties"), "name"), json_string)
+    # An empty list of features is well-formed coordinates too.
+    features = F.coalesce(F.btrim(coordinates_of(members["features"], parts), F.lit(" \t\r\n")), members["features"])
+    return record(features=let(features, json_elements), crs=F.coalesce(crs, F.lit(DEFAULT_CRS)))
+
+
+def _geometry(feature: Column, parts: Column) -> dict[str, Column]:
+    geometry = _member(feature, "geometry")
+    return {
+        "geometry_type": let(_member(geometry, "type"), json_string),
+        "coordinates": coordinates_of(_member(geometry, "coordinates"), parts),
+    }
+
+
+def _with_outline(features: DataFrame) -> DataFrame:
+    outline = parse_outline(F.col("geometry_type"), F.col("coordinates"))
+    return with_computed(features, "geom", outline).drop("coordinates")
+
+
+def _member(value: Column, name: str) -> Column:
+    return let(value, lambda own: json_fields(own, name)[name])
+
+
+def _area_name(feature: Column) -> Column:
+    """The first property of a feature that the row's ``provider`` names areas in, if it is a string."""
+    properties = let(_member(feature, "properties"), json_entries)
+    return let(F.get(F.filter(properties, _holds_name), 0)["value"], json_string)
+
+
 def _holds_name(entry: Column) -> Column:
     matches = entry["key"].rlike(DEFAULT_NAME_PROPERTY)
     for provider, pattern in NAME_PROPERTIES.items():

@@ -8,10 +8,12 @@ import re
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
 from needmap.errors import SpecificationError, ValidationError
+from needmap.kernels import files as file_kernels
 from needmap.kernels.files import read_pieces
 from needmap.plans import decoding, ingestion, releases
 from needmap.sources import archive, intake
@@ -245,6 +247,24 @@ def test_a_large_collection_is_one_file_in_order_with_its_true_checksum(spark, t
     assert entry["file_size_bytes"] > 32 * 2**20 and json.loads(verified_text(out_dir, entry))["features"] == features
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 5000])
+def test_files_are_written_a_buffer_at_a_time_wherever_batches_end(tmp_path, monkeypatch, batch_rows):
+    lines = {key: [b"%d\n" % n * (n % 3) for n in range(size)] for key, size in {3: 1, 5: 2000, 8: 6, 9: 1}.items()}
+    rows = [(key, None if n else f"in/{key}.csv", line) for key, own in lines.items() for n, line in enumerate(own)]
+    batches = pa.table(list(zip(*rows)), ["key", "path", "text"]).to_batches(batch_rows)
+    n_writes, write_once = [], file_kernels.write_once
+
+    def counted(files, path, chunks):
+        n_writes.append(len(chunks := list(chunks)))
+        return write_once(files, path, chunks)
+
+    monkeypatch.setattr(file_kernels, "write_once", counted)
+    stored = dict(file_kernels.write_sorted(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), batches))
+    found = {key: verified_text(tmp_path, entry._asdict()).encode() for key, entry in stored.items()}
+    assert found == {key: b"".join(own) for key, own in lines.items()}
+    assert sum(n_writes) < len(batches) + len(lines)
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7, 40, 1000])
 def test_csv_files_are_read_in_pieces_of_whole_records(tmp_path, piece_bytes):
     rows = [["a", 'two\n"lines"\n'], ["b", ""], ["\n\n\n", "c"]] * 9
