@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with checksums in place of bulky results.
 
-The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``) and
-``embeddings`` (``vec_id``, ``embedding``).
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
+``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
 from __future__ import annotations
@@ -9,10 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needmap.llm import bpe, packing, quality, repeats, secrets, simhash, templates, toxicity, vector_search
+from needmap.llm import (
+    alignment,
+    bpe,
+    packing,
+    prefix_trie,
+    quality,
+    quality_rules,
+    repeats,
+    secrets,
+    simhash,
+    templates,
+    toxicity,
+    vector_search,
+)
 from needmap.llm.execution import whole_text
+from needmap.llm.tokenizer_pair import TokenizerPair
+from needmap.session import materialize_sized
 from needmap.sources.tables import read_stored_columns
 
+PAIRED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 QUERY_STEP = 50
 
@@ -99,6 +115,41 @@ def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.drop_template_lines(docs).select("doc_id", "n_lines", n_dropped, "dropped_lines", "text")
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers line up on each document, how usual its linked pairs are, and a checksum of its groups."""
+    docs, tokenizers = read_texts(spark, data_dir), TokenizerPair.load(*PAIRED_VOCABULARIES, tokenizer_dir)
+    aligned = alignment.with_alignment(docs, tokenizers, alignment.count_pairs(docs, tokenizers))
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", *alignment.COUNT_COLUMNS, checksum.alias("groups_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Judge every document by its length, its repetition, and its fertility against the bands of its language."""
+    docs = read_stored_columns(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    measured = quality_rules.with_measures(docs, TokenizerPair.load(*PAIRED_VOCABULARIES, tokenizer_dir))
+    measured = materialize_sized(measured.drop("text"))
+    judged = quality_rules.with_verdict(measured, quality_rules.fit_bands(measured.where(~quality_rules.fails_base())))
+    return judged.select(
+        "doc_id",
+        *quality_rules.WORD_COUNTS,
+        "base_failed",
+        "kept",
+        "script",
+        *quality_rules.MEASURES,
+        F.array_join("out_of_band", ",").alias("out_of_band"),
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prefix of turns that a conversation starts with, and how many words sharing it saves."""
+    return trie_report(read_stored_columns(spark, data_dir, "conversations"))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the trie of ``turns``, with a checksum of the conversations that end at each."""
+    return prefix_trie.build_trie(turns, conversations).nodes(checksums=True).drop("n_words")
+
+
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_columns(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -38,6 +40,14 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[gap[:-1]], ends[gap[1:]]
 
 
+def summed_counts(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several pairs of ascending keys and their counts, and the total count of each."""
+    keys, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int64), *tallies))
+    order = keys.argsort(kind="stable")
+    heads = runs(keys[order])[0]
+    return keys[order[heads]], np.add.reduceat(counts[order], heads)
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the offsets of its values in them."""
     texts = texts.cast(pa.large_binary())
@@ -51,6 +61,21 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def cut_long(texts: pa.Array, limit: int, next_cut: Callable[[np.ndarray], int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts with those of over ``limit`` bytes in several stretches, and the number of each stretch's text.
+
+    ``next_cut`` is given the rest of a text, and says how many of those bytes to take. Nothing is copied.
+    """
+    (data, offsets), cuts, rows = byte_view(texts), [], []
+    for row in np.flatnonzero(np.diff(offsets) > limit):
+        at, stop = offsets[row : row + 2]
+        while stop - at > limit and (at := at + next_cut(data[at:stop])) < stop:
+            cuts.append(at)
+            rows.append(row)
+    after = np.array(rows, np.int64) + 1
+    return binary_array(data, np.insert(offsets, after, cuts)), np.insert(np.arange(len(texts)), after, rows)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

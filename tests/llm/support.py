@@ -35,3 +35,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def keeps_other_columns(rows: list[dict]) -> bool:
     return all(row[name] == 7 for row in rows for name in CLASHING)
+
+
+def with_stale_results(docs: DataFrame, *names: str) -> DataFrame:
+    """Add columns that an operator must replace by its results, and of a type that no result has."""
+    return docs.withColumns(dict.fromkeys(names, F.create_map(F.lit("stale"), F.lit(True))))
