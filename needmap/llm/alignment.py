@@ -53,9 +53,9 @@ def count_pairs(docs: DataFrame, tokenizers: TokenizerPair, *, fan_in: int = 16)
     """Count the links of all rows, repeated ones included, by their pair of ids. No text or token is shuffled.
 
     Every task stores the distinct pairs that it met. Once those of the whole corpus have their perfect hash, the tasks'
-    counts become dense vectors, which are summed ``fan_in`` at a time, so a frequent pair burdens no task. Of two tokens
-    that end together one is a suffix of the other. The pairs that are collected and broadcast therefore number at most
-    twice the bytes of both vocabularies, about a million, whatever the corpus.
+    counts become dense vectors, which are summed ``fan_in`` at a time, so a frequent pair burdens no task. Of two
+    tokens that end together one is a suffix of the other. The pairs that are collected and broadcast therefore number
+    at most twice the bytes of both vocabularies, about a million, whatever the corpus.
     """
     require(fan_in > 1, "fan_in must be at least 2")
     spark = docs.sparkSession

@@ -30,7 +30,7 @@ def script_numbers() -> np.ndarray:
 
 
 def word_counts(texts: pa.Array) -> np.ndarray:
-    """Five rows with each text's words, their code points, its symbols, repeated lines and words in repeated triples."""
+    """Five rows: each text's words, their code points, its symbols, repeated lines and words in repeated triples."""
     texts = texts.cast(pa.large_string())
     return np.hstack([_word_counts(texts[block]) for block in blocks(np.diff(byte_view(texts)[1]), BLOCK_BYTES)])
 

@@ -1,8 +1,8 @@
 """The trie of the turns that conversations start with: what they share, and what a prefix cache would save.
 
 Conversations are sorted by the keys of their turns and cut into shards of bounded size, so a common opening or a
-much-copied conversation simply fills several. A shard builds its trie from bitmaps. All its nodes are then final, except
-the few along its two edges, which are merged with their parts in the neighbouring shards.
+much-copied conversation simply fills several. A shard builds its trie from bitmaps. All its nodes are then final,
+except the few along its two edges, which are merged with their parts in the neighbouring shards.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +51,7 @@ class PrefixTrie:
         last turn. ``n_leaves`` and ``saved_tokens``, the words of all but one conversation at each node, cover its
         subtree. ``checksums`` adds ``ends_sha256``, the SHA-256 of its ``ends`` in decimal with commas between.
         """
-        inner = self.inner.withColumn("ends_sha256", F.sha2(F.array_join(F.col("ends").cast("array<string>"), ","), 256))
+        inner = self.inner.withColumn("ends_sha256", F.sha2(_listed_ends(), 256))
         totals = ((F.sum if name in ADDITIVE else F.min)(name).alias(name) for name in NODE_COLUMNS)
         edges = self.edge_parts.groupBy("node").agg(*totals)
         edges = edges.join(_streamed_checksums(self.edge_parts), "node") if checksums else edges
@@ -70,9 +70,9 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, shar
     depth-first walk intersects a node's bitset with these to get its children, their sizes and who ends there.
 
     Turns go by ``turn``, null first, and then by role and text; a repeated row is one more turn. A null role or text is
-    empty. Rows without a ``conv_id`` and other columns are ignored, and no conversation gives no node. Turns are compared
-    by 128 bits of SHA-256 and a text is shuffled only to break a tie, so a very long one costs just its scan. A
-    conversation is held whole, at about 100 bytes a turn in Spark and 1 kB in its shard.
+    empty. Rows without a ``conv_id`` and other columns are ignored, and no conversation gives no node. Turns are
+    compared by 128 bits of SHA-256 and a text is shuffled only to break a tie, so a very long one costs just its scan.
+    A conversation is held whole, at about 100 bytes a turn in Spark and 1 kB in its shard.
     """
     require(shard_size > 0, "shard_size must be positive")
     spark, schema = turns.sparkSession, to_arrow_schema(StructType.fromDDL(_SHARD_SCHEMA))
@@ -87,7 +87,8 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, shar
     limit_batches(spark)
     order = ["path", "conv_id"]
     ordered = _paths(turns, conversations).repartitionByRange(task_count(spark), *order).sortWithinPartitions(order)
-    nodes = materialize_sized(ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(walk, _SHARD_SCHEMA))
+    numbered = ordered.withColumn("place", F.monotonically_increasing_id())
+    nodes = materialize_sized(numbered.mapInArrow(walk, _SHARD_SCHEMA))
     edge_parts = materialize_sized(_made_additive(nodes.where("node IS NOT NULL")))
     parents = edge_parts.selectExpr("shard", "node AS parent", "conv_id AS parent_conv_id")
 
@@ -146,6 +147,10 @@ def _streamed_checksums(parts: DataFrame) -> DataFrame:
                 running.update(b"," + listed if place else listed)
             yield pa.record_batch({"node": [node], "ends_sha256": [running.hexdigest()]})
 
-    listed = parts.selectExpr("node", "shard", "binary(array_join(CAST(ends AS array<string>), ',')) AS listed")
+    listed = parts.select("node", "shard", _listed_ends().alias("listed"))
     ordered = listed.repartition("node").sortWithinPartitions("node", "shard")
     return ordered.mapInArrow(digest, "node binary, ends_sha256 string")
+
+
+def _listed_ends() -> Column:
+    return F.array_join(F.col("ends").cast("array<string>"), ",").cast("binary")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needmap.functions.nested import record
-from needmap.llm.execution import BatchFunction, require, unused_name, with_batched, with_fields
+from needmap.llm.execution import BatchFunction, require, unused_name, whole_text, with_batched, with_fields
 from needmap.llm.kernels.fertility import script_numbers, token_measures, word_counts
 from needmap.llm.tokenizer_pair import TokenizerPair, spaced_text
 from needmap.operators.frames import lookup, stack
@@ -35,12 +35,13 @@ BINS_PER_UNIT = 256
 def with_measures(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Add what the rules judge, measured on each whole text where it is read.
 
-    Words end at ASCII white space. There are ``n_words`` with ``word_chars`` code points, ``n_symbols`` of ``#*$%&|<>``,
-    ``n_dup_lines`` that have a word and equal an earlier line, and ``n_repeat_words`` in triples that occur twice.
+    Words end at ASCII white space. There are ``n_words`` with ``word_chars`` code points, ``n_symbols`` of
+    ``#*$%&|<>``, ``n_dup_lines`` that have a word and equal an earlier line, and ``n_repeat_words`` in triples that
+    occur twice.
 
     ``script`` is that of most letters. The byte-level vocabulary gives ``n_tokens``, ``chars_per_token`` and the
-    ``token_entropy`` in bits; the other ``chars_per_piece`` and the ``fallback_share`` of pieces that are bare bytes but
-    no white space. ``signature`` is a hash that most near copies share.
+    ``token_entropy`` in bits; the other ``chars_per_piece`` and the ``fallback_share`` of pieces that are bare bytes
+    but no white space. ``signature`` is a hash that most near copies share.
 
     A null or empty text counts zeros and has null ratios, and repeated rows measure alike. A very long text is worked
     through in stretches, but its words are compared as a whole, which takes about ten times its size.
@@ -100,29 +101,30 @@ def with_verdict(measured: DataFrame, bands: DataFrame, *, language: str | None
     """Add ``base_failed``, the list ``out_of_band`` of the measures outside their band, and ``kept`` if neither holds.
 
     A row is held to the bands of its narrowest group that has some, or else to ``WIDE_BANDS``. A value on an edge is
-    inside, a null one is not judged, and a null language is a language of its own. ``measured`` is read twice, so give a
-    stored table. ``base_limits`` are those of ``fails_base``.
+    inside, a null one is not judged, and a null language is a language of its own. ``measured`` is read twice, so give
+    a stored table. ``base_limits`` are those of ``fails_base``.
     """
     key, held = unused_name(measured, "_key"), unused_name(measured, "_found")
     rows = measured.withColumn(key, _groups(language))
     entries = F.collect_list(record(key=F.col("measure"), value=F.struct("low", "high")))
     by_group = bands.groupBy("group").agg(F.map_from_entries(entries).alias("bands"))
-    offered = rows.select(key).distinct().select(key, F.posexplode(key).alias("narrowness", "group")).join(by_group, "group")
-    chosen = materialize_sized(offered.groupBy(key).agg(F.max_by("bands", "narrowness").alias(held)))
+    offered = rows.select(key).distinct().select(key, F.posexplode(key).alias("narrowness", "group"))
+    chosen = offered.join(by_group, "group").groupBy(key).agg(F.max_by("bands", "narrowness").alias(held))
 
     def if_outside(name: str) -> Column:
-        low, high = (F.coalesce(F.col(held)[name][side], F.lit(wide)) for side, wide in zip(("low", "high"), WIDE_BANDS[name]))
+        band = F.col(held)[name]
+        low, high = map(F.coalesce, (band["low"], band["high"]), map(F.lit, WIDE_BANDS[name]))
         return F.when((F.col(name) < low) | (F.col(name) > high), name)
 
     failed, outside = fails_base(**base_limits), F.array_compact(F.array(*map(if_outside, MEASURES)))
     verdict = {"base_failed": failed, "out_of_band": outside, "kept": ~failed & (F.size(outside) == 0)}
-    judged = with_fields(lookup(rows, chosen, [key]), record(**verdict), list(verdict))
+    judged = with_fields(lookup(rows, materialize_sized(chosen), [key]), record(**verdict), list(verdict))
     return judged.drop(key, held)
 
 
 def _groups(language: str | None) -> Column:
     """The names of a row's groups, from the widest to the narrowest."""
-    spoken = F.concat_ws("/", "script", F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit(""))
+    spoken = F.concat_ws("/", "script", whole_text(language) if language else F.lit(""))
     return F.array("script", spoken, F.concat(F.length(F.bin("n_tokens")).cast("string"), F.lit("/"), spoken))
 
 

@@ -28,7 +28,8 @@ _UNTIDY = "Ａ  ﬁ\té "
 class TokenizerPair:
     """A byte-level BPE vocabulary ``a`` and the bytes of a SentencePiece model ``b``. Neither may normalise its input.
 
-    Both encode a space followed by the text, add no special token, and read the strings of special tokens as plain text.
+    Both encode a space followed by the text, add no special token, and read the strings of special tokens as plain
+    text.
     """
 
     a: Vocabulary
@@ -47,8 +48,8 @@ class TokenizerPair:
 
     @cached_property
     def _pickled(self) -> bytes:
-        settings, spacing, pieces = self.a.settings, Spacing(lowers_case=False, drops_spaces=False), PieceEncoder(self.b)
-        model = settings["model"]
+        settings, spacing = self.a.settings, Spacing(lowers_case=False, drops_spaces=False)
+        model, pieces = settings["model"], PieceEncoder(self.b)
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         require(
             self.a.spacing == spacing and not self.a.steps("normalizer") and not any(map(model.get, options)),

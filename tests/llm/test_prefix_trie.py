@@ -50,7 +50,8 @@ def plain_trie(conversations):
 @pytest.mark.parametrize("shard_size", [1, 7, 1024])
 def test_any_sharding_gives_the_plain_trie_despite_odd_rows_and_a_hot_conversation(spark, shard_size):
     generator = random.Random(shard_size)
-    said = [("user", "hi there"), ("user", "a\tb\x0bc\xa0d "), ("bot", "hi there"), (None, ""), ("", None), ("us", "er")]
+    said = [("user", "hi there"), ("user", "a\tb\x0bc\xa0d "), ("bot", "hi there")]
+    said += [(None, ""), ("", None), ("us", "er"), ("user", "")]
     ids = generator.sample(range(-50, 2000), 300)
     rows = [(one, turn, *generator.choice(said)) for one in ids[:200] for turn in range(generator.randrange(6))]
     rows += [(one, turn, *said[turn]) for one in ids[200:] for turn in range(2)]
@@ -70,7 +71,8 @@ def test_any_sharding_gives_the_plain_trie_despite_odd_rows_and_a_hot_conversati
 def test_no_conversation_gives_no_node_and_silent_ones_give_the_root(spark):
     nothing = local_table(spark, [], TURNS)
     assert records(jobs.trie_report(nothing)) == []
-    assert_same_rows(jobs.trie_report(nothing, spark.range(9, 12).toDF("conv_id")), plain_trie({9: [], 10: [], 11: []})[0])
+    root, _ = plain_trie({9: [], 10: [], 11: []})
+    assert_same_rows(jobs.trie_report(nothing, spark.range(9, 12).toDF("conv_id")), root)
 
 
 def test_the_job_lists_every_prefix(spark, data_dir):
