@@ -112,7 +112,8 @@ def test_lines_in_pieces_hold_the_same_features_and_read_back_alike(spark, monke
         for number, feature in enumerate(plain_features(text), 1)
     }
     rows = [(*place, "mirror", line) for place, line in lines.items()]
-    again = geojson.parse_features(local_table(spark, rows, "file_id long, feature_no int, provider string, feature string"))
+    stored = local_table(spark, rows, "file_id long, feature_no int, provider string, feature string")
+    again = geojson.parse_features(stored)
     assert_same_rows(again, geojson.read_features(files).select(again.columns))
 
 
