@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlparse
 
@@ -35,6 +37,7 @@ SESSION_SETTINGS = {
 }
 
 _checkpoint_lock = threading.Lock()
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +46,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the enclosed block only, those ``settings`` that the session has not chosen itself."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -97,9 +113,28 @@ def materialize_sized(df: DataFrame) -> DataFrame:
     folder = fresh_folder(spark, "scratch")
     df.write.parquet(folder)
     file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
+    _scratch_folders.get([]).append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before.
+
+    Once a step's result is written, the result before it and the step's own scratch tables are removed.
+    """
+    spark, spent = df.sparkSession, []
+    for step in steps:
+        token = _scratch_folders.set(spent)
+        try:
+            df = materialize_sized(step(df))
+        finally:
+            _scratch_folders.reset(token)
+        for folder in spent[:-1]:
+            file_system(spark, folder).delete(hadoop_path(spark, folder), True)
+        spent = spent[-1:]
+    return df
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
