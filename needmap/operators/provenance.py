@@ -71,3 +71,29 @@ def inventory(manifest: DataFrame, specs: Datasets) -> DataFrame:
         "validation_status",
         "coalesce(array_join(required_columns, ', '), '(no contract found)') AS required_columns",
     )
+
+
+def audit(manifest: DataFrame, lines: DataFrame, specs: Datasets) -> DataFrame:
+    """One row for each file, superseded or not, and each ``problem`` between its lines and its manifest entry.
+
+    A file is ``unlogged`` without an entry. An entry may have ``no_checksum``, a missing or wrong ``row_count`` of an
+    indicator file, the ``wrong_dataset`` for some line, or the ``wrong_version`` for the newest year of its lines. It
+    is ``stale_current`` if it is current but supersedes a later fetch. Lines are reduced to a row per file as they are
+    read.
+    """
+    contents = ("count(*) AS n_lines", "array(min(dataset), max(dataset)) AS datasets", "max(ref_year) AS last_year")
+    files = lines.groupBy("entry_id").agg(*map(F.expr, contents))
+    series = manifest.groupBy(FILE_SERIES).agg(F.max("entry_id").alias("last_id"), F.max("fetched_at").alias("newest"))
+    entries = specs.attach(lookup(manifest, series, FILE_SERIES), "value_column", how="left")
+    audited = entries.join(files, "entry_id", "full").fillna(0, "n_lines")
+    problems = {
+        "unlogged": "last_id IS NULL",
+        "no_checksum": "last_id IS NOT NULL AND sha256 IS NULL",
+        "row_count": "value_column IS NOT NULL AND NOT logged_rows <=> n_lines",
+        "wrong_dataset": "datasets[0] != dataset OR datasets[1] != dataset",
+        "wrong_version": "string(last_year) != dataset_version",
+        "stale_current": "entry_id = last_id AND fetched_at < newest",
+    }
+    found = F.array_compact(F.array(*(F.when(F.expr(applies), name) for name, applies in problems.items())))
+    described = [*FILE_SERIES, "file_path", F.expr("entry_id <=> last_id AS is_current"), "logged_rows", "n_lines"]
+    return audited.select("entry_id", F.explode(found).alias("problem"), *described)

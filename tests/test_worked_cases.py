@@ -1,5 +1,7 @@
 """Jobs on inputs small enough to work out by hand, and the reports that they write."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from needmap.errors import ValidationError
@@ -145,3 +147,30 @@ def test_revalidation_reports_every_file_before_it_fails(spark, tmp_path, out_di
     assert failure.value.counts == counts and spark.read.parquet(failure.value.path).count() == 299
     assert Workspace(spark, out_dir).read_record("reports/revalidation") == {"succeeded": False, "passed": 1, **counts}
     assert len(published_csv(out_dir, "reports/revalidated_files")) == 300
+
+
+def test_the_audit_names_every_way_in_which_files_and_entries_disagree(spark, tmp_path, out_dir):
+    def entry(entry_id, office_id, day=1, **fields):
+        sound = {"dataset": "poverty", "dataset_version": "2024", "sha256": "ab", "logged_rows": 1}
+        when = datetime(2025, 1, day, tzinfo=UTC)
+        return sound | {"entry_id": entry_id, "office_id": office_id, "fetched_at": when} | fields
+
+    entries = [entry(1, 1, day=9), entry(2, 1), entry(3, 2, sha256=None), entry(4, 2), entry(5, 3, logged_rows=None)]
+    lines = [(1, "poverty", 2024), (2, "poverty", None), (3, "poverty", 2024), (3, "ipm", 2025), (4, "poverty", 2024)]
+    data_dir = write_inputs(
+        tmp_path,
+        manifest_entries=[*entries, entry(6, 3, dataset="boundaries")],
+        indicator_rows=[(n, *line[:2], "A", line[2]) for n, line in enumerate([*lines, (9, "ipm", 2020)])],
+        dataset_specs=[{"dataset": "poverty", "value_column": "rate"}, {"dataset": "boundaries"}],
+    )
+    assert_same_rows(
+        ingestion.audit_archive(spark, data_dir).select("entry_id", "problem", "office_id", "is_current", "n_lines"),
+        [
+            (2, "stale_current", 1, True, 1),
+            *((3, problem, 2, False, 2) for problem in ("no_checksum", "row_count", "wrong_dataset", "wrong_version")),
+            (5, "row_count", 3, True, 0),
+            (9, "unlogged", None, False, 1),
+        ],
+    )
+    with pytest.raises(ValidationError, match="archive problems: 7 violation"):
+        ingestion.audit_archive(spark, data_dir, out_dir, strict=True)
