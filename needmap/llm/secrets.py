@@ -1,21 +1,20 @@
-"""Finding and redacting credentials: known forms, and strings that a battery of tests cannot tell from random ones.
+"""Finding and redacting credentials: known forms, and strings that a battery of tests finds random.
 
 Everything here is a Spark SQL expression; no text leaves the JVM or is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Callable, Mapping
-from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needmap.functions.nested import let, record
-from needmap.llm.execution import require, unused_name, whole_text, with_fields
-from needmap.operators.frames import with_computed
+from needmap.llm.execution import require, whole_text, with_fields
+from needmap.llm.randomness import NOT_A_WORD, battery, encoding_of, evidence, total
+from needmap.operators.frames import literal, with_computed
 
 # The known forms. An assignment's secret is its value, the second group, if that is long enough.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -24,179 +23,195 @@ ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# A candidate's encoding is the first of these alphabets that holds it.
-ENCODINGS = {
-    "decimal": digits,
-    "hex": digits + "abcdef",
-    "upper hex": digits + "ABCDEF",
-    "base32": "234567" + ascii_uppercase,
-    "base36": ascii_lowercase + digits,
-    "upper base36": digits + ascii_uppercase,
-    "base62": ascii_lowercase + digits + ascii_uppercase,
-    "base64": ascii_lowercase + "+/" + digits + ascii_uppercase,
-    "base64url": ascii_lowercase + "-_" + digits + ascii_uppercase,
-}
-CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
-# Ordinary words have no digit, and names in camel case few capitals in a row.
-NOT_A_WORD = "[0-9]|[a-z][A-Z]{2,}+[a-z]"
-MIN_BITS = 64
-
-# P-values are counted in bins of equal ratio, this many to a halving, down to 2 ** -64.
-BINS_PER_HALVING, MAX_BIN = 8, 512
+# A token is a run of the symbols of any encoding. A very long run is several tokens, none of which is short.
+_SYMBOL, _ALNUM = "[A-Za-z0-9+/_-]", "[A-Za-z0-9]"
+TOKEN = rf"(?:(?<!{_SYMBOL})|\G){_SYMBOL}{{16,4096}}(?:{_SYMBOL}{{1,15}}(?!{_SYMBOL}))?"
+
+# No alphabet holds all of a path or a URL, so a token is split where its alphabet changes: at words and at the
+# separators that either form of base 64 lacks, or at every separator.
+_PART = rf"(?!(?:[A-Z]?[a-z]{{3,}}[0-9]{{0,4}}|v[0-9]+)(?!{_ALNUM})){_ALNUM}++"
+_JOINED = rf"(?<!{_ALNUM})JOINER{{0,3}}{_PART}(?:JOINER{{1,3}}{_PART})*+(?:JOINER{{1,3}}(?!{_ALNUM}))?"
+SPLITS = (_JOINED.replace("JOINER", "[+/]"), _JOINED.replace("JOINER", "[_-]"), f"{_ALNUM}+")
+# Evidence of this many bits decides between readings. Choosing among four can inflate it by two.
+CLEAR_BITS, CHOICE_BITS = 6, 2
+
+# P-values are counted in bins of equal ratio, this many to a halving, down to 2 ** -MAX_BITS.
+BINS_PER_HALVING, MAX_BITS = 8, 64
+
+
+class Bars(NamedTuple):
+    """In bits: from which -log2(p) the battery dismisses a candidate, and from which evidence the rest are found."""
+
+    dismissed_from: float = MAX_BITS + 1
+    found_from: float = MAX_BITS + 1
 
 
 def randomness_tests(tokens: DataFrame) -> DataFrame:
-    """Add to each ``token`` its ``encoding``, the p-values ``uniformity``, ``runs`` and ``serial``, and their ``p``.
+    """Add to each ``token`` its ``encoding``, the p-values of ``randomness.battery``, and its ``evidence``.
 
-    The null hypothesis is that the symbols were drawn independently and evenly from the encoding's alphabet. All five
-    are null for a null token, an ordinary word, a token of no known encoding, and one of fewer than ``MIN_BITS`` bits.
+    All are null for a null token, an ordinary word, a token of no known encoding, and one of too few bits.
     """
-    return with_fields(tokens, _battery(F.col("token")), ["encoding", "uniformity", "runs", "serial", "p"])
+    token, p_values = F.col("token"), ["uniformity", "runs", "serial", "p"]
+
+    def tested(encoding: Column) -> Column:
+        results = battery(token, encoding["alphabet"]).withField("encoding", encoding["name"])
+        return results.withField("evidence", evidence(token, encoding["alphabet"]))
 
+    return with_fields(tokens, let(encoding_of(token), tested), ["encoding", *p_values, "evidence"])
 
-def dismissal_bins(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> dict[int, int]:
-    """For each length class, the p-value bin from which candidates are dismissed as not random.
 
-    This is the Benjamini-Hochberg procedure over all distinct candidates of the corpus. It runs separately for each
-    doubling of the length, because the tests gain power with it. So among the candidates dismissed in any class, at
-    most about ``false_discovery_rate`` are expected to be truly random. At most one row per class is collected.
+def control_bars(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> dict[int, Bars]:
+    """The bars of each length class, by the Benjamini-Hochberg procedure over all distinct candidates of the corpus.
+
+    It runs separately for each doubling of the length, because the tests gain power with it, and it runs twice. First
+    the battery dismisses candidates that do not look written but are not random either; at most about
+    ``false_discovery_rate`` of these are expected to be truly random. The evidence then decides on those left, so that
+    the same bound holds for written strings among the findings. One row per class is collected.
     """
     require(0 < false_discovery_rate < 1, "false_discovery_rate must be between 0 and 1")
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0)).alias("token"))
-    tested = randomness_tests(tokens.distinct()).where(F.col("p").isNotNull())
-    counts = tested.groupBy(_length_class(F.col("token")).alias("class"), _bin(F.col("p")).alias("bin")).count()
-    by_class = Window.partitionBy("class")
-    share = F.sum("count").over(by_class.orderBy(F.desc("bin"))) / F.sum("count").over(by_class)
-    passing = F.pow(2.0, -F.col("bin") / BINS_PER_HALVING) <= false_discovery_rate * share
-    return dict(counts.withColumn("passing", passing).where("passing").groupBy("class").min("bin").collect())
+    tokens = docs.select(F.explode_outer(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0)).alias("token"))
+    tokens = tokens.where(F.col("token").rlike(NOT_A_WORD)).distinct()
+    candidates = tokens.select(F.explode_outer(_candidates(F.col("token"))).alias("one")).where("one IS NOT NULL")
+    distinct = candidates.select(F.col("one").dropFields("start", "end").alias("one")).distinct()
+    counts = with_computed(distinct, "bins", _bins(F.col("one"))).groupBy("bins").count().select("bins.*", "count")
+
+    def with_bar(rows: DataFrame, name: str, bits: str, eligible: Column, counted: Column) -> DataFrame:
+        by_class, count = Window.partitionBy("class"), F.col("count")
+        above = F.sum(F.when(eligible, count)).over(by_class.orderBy(F.desc(bits)))
+        share = above / F.sum(F.when(counted, count)).over(by_class)
+        passing = F.when(eligible & (F.pow(2.0, -F.col(bits)) <= false_discovery_rate * share), F.col(bits))
+        return rows.withColumn(name, passing).withColumn(name, F.min(name).over(by_class)).fillna(MAX_BITS + 1, name)
+
+    unwritten, standing = F.col("support") > 0, F.col("surprise") < F.col("dismissed_from")
+    counts = with_bar(counts, "dismissed_from", "surprise", unwritten, unwritten)
+    counts = with_bar(counts, "found_from", "support", standing, F.lit(True))
+    return {row[0]: Bars(*row[1:]) for row in counts.select("class", *Bars._fields).distinct().collect()}
 
 
 def with_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, name: str = "secrets") -> DataFrame:
     """Add the list of a text's secrets as ``kind``, ``start`` and ``end`` (code points, exclusive).
 
     The kinds ``assign``, ``access`` and ``hex`` come from the leftmost matches of the known forms, which do not
-    overlap within a kind; of an assignment only the value is listed. ``random`` is a candidate that ``dismissal_bins``
-    lets stand, whether or not a known form covers it too. The list is ordered by start and then by kind. A null or
-    empty text has an empty list, repeated rows get the same list and do not sway the thresholds, and the time is near
-    linear in a text's length.
+    overlap within a kind; of an assignment only the value is listed. ``random`` is a token, or a part of one such as a
+    key in a path, that meets the ``control_bars``, whether or not a known form covers it too. The list is ordered by
+    start and then by kind. A null or empty text has an empty list, and repeated rows get the same list and do not sway
+    the bars. A very long text takes near linear time, and memory of a few times its size.
     """
-    dismissed = dismissal_bins(docs, false_discovery_rate=false_discovery_rate)
-    return with_fields(docs, F.struct(_secrets(whole_text(), dismissed).alias(name)), [name])
+    bars = control_bars(docs, false_discovery_rate=false_discovery_rate)
+    return with_fields(docs, F.struct(_secrets(whole_text(), bars, F.length).alias(name)), [name])
 
 
 def redact_secrets(docs: DataFrame, *, marker: str = "<SECRET>", false_discovery_rate: float = 0.05) -> DataFrame:
-    """Replace each run of ``text`` that ``with_secrets`` covers by ``marker``. All rows stay; null stays null."""
-    found = unused_name(docs, "_secrets")
-    spans = F.col(found)
+    """Replace each run of ``text`` that ``with_secrets`` covers by ``marker``. All rows stay; null stays null.
 
-    def rebuilt(characters: Column, reached: Column) -> Column:
+    A text is cut by byte offsets, so a very long one is copied just once more, however many secrets it has.
+    """
+    bars = control_bars(docs, false_discovery_rate=false_discovery_rate)
+
+    def rebuilt(content: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.substring(content, start + 1, end - start).cast("string")
+
+        def joined(reached: Column) -> Column:
+            def up_to(span: Column, place: Column) -> Column:
+                start, done = span["start"], F.coalesce(F.get(reached, place - 1), F.lit(0))
+                return F.when((place == 0) | (start > done), F.concat(between(done, start), F.lit(marker)))
+
+            return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(reached), F.length(content)))
 
-        def up_to(span: Column, place: Column) -> Column:
-            done = F.coalesce(F.get(reached, place - 1), F.lit(0))
-            return F.when((place == 0) | (span["start"] > done), F.concat(between(done, span["start"]), F.lit(marker)))
+        return F.when(F.size(spans) > 0, let(_running(spans["end"], F.greatest), joined))
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reached), F.size(characters)))
+    def redacted(content: Column) -> Column:
+        return let(_secrets(content.cast("string"), bars, F.octet_length), lambda spans: rebuilt(content, spans))
 
-    reached = _running(spans["end"], F.greatest)
-    redacted = let(F.split(whole_text(), ""), lambda characters: let(reached, lambda ends: rebuilt(characters, ends)))
-    scanned = with_secrets(docs, false_discovery_rate=false_discovery_rate, name=found)
-    text = F.when(F.size(spans) > 0, redacted).otherwise(F.col("text"))
-    return with_computed(scanned, "text", text).drop(found)
+    content = F.make_valid_utf8(whole_text()).cast("binary")
+    return with_computed(docs, "text", F.coalesce(let(content, redacted), F.col("text")))
 
 
-def _secrets(text: Column, dismissed: Mapping[int, int]) -> Column:
-    bars = F.lit([dismissed.get(length_class, MAX_BIN + 1) for length_class in range(32)])
+def _secrets(text: Column, bars: Mapping[int, Bars], length: Callable[[Column], Column]) -> Column:
+    """The ordered spans, with offsets in the units of ``length``."""
+    by_class = literal([bars.get(length_class, Bars()) for length_class in range(16)], "array<array<double>>")
 
-    def assigned_value(hit: Column) -> Column:
-        return let(F.regexp_extract(hit, ASSIGNMENT, 2), lambda value: F.when(F.length(value) >= MIN_ASSIGNED, value))
+    def meets_bars(bins: Column) -> Column:
+        return (bins["surprise"] < by_class[bins["class"]][0]) & (bins["support"] >= by_class[bins["class"]][1])
 
-    def if_random(token: Column) -> Column:
-        bar = F.get(bars, _length_class(token))
-        return let(_battery(token)["p"], lambda p: F.when(p.isNotNull() & (_bin(p) < bar), token))
+    def random_parts(token: Column) -> Column:
+        at, found = token["start"], F.filter(_candidates(token["hit"]), lambda one: let(_bins(one), meets_bars))
+        return F.transform(found, lambda one: _span(at + one["start"], at + one["end"], "random"))
 
-    found = [
-        _matches(text, ASSIGNMENT, assigned_value),
-        _matches(text, ACCESS_KEY),
-        _matches(text, HEX_KEY),
-        _matches(text, CANDIDATE, if_random),
-    ]
-    ranked = F.transform(
-        F.array(*found),
-        lambda spans, kind: F.transform(spans, lambda span: record(start=span["start"], kind=kind, end=span["end"])),
+    def assigned_value(match: Column) -> Column:
+        return _span(match["end"] - F.length(F.regexp_extract(match["hit"], ASSIGNMENT, 2)), match["end"], "assign")
+
+    def whole(pattern: str, kind: str) -> Column:
+        return F.transform(_matches(text, pattern, length), lambda match: _span(match["start"], match["end"], kind))
+
+    assigned = F.transform(_matches(text, ASSIGNMENT, length), assigned_value)
+    spans = F.concat(
+        F.filter(assigned, lambda span: span["end"] - span["start"] >= MIN_ASSIGNED),
+        whole(ACCESS_KEY, "access"),
+        whole(HEX_KEY, "hex"),
+        F.flatten(F.transform(_matches(text, TOKEN, length, NOT_A_WORD), random_parts)),
     )
     return F.transform(
-        F.sort_array(F.flatten(ranked)),
+        F.sort_array(spans),
         lambda span: record(kind=F.get(F.lit(list(KINDS)), span["kind"]), start=span["start"], end=span["end"]),
     )
 
 
-def _matches(text: Column, pattern: str, secret: Callable[[Column], Column] = lambda hit: hit) -> Column:
-    """Where the ``secret`` that ends each match lies, unless it is null. Offsets are sums of gaps and matches."""
+def _candidates(token: Column) -> Column:
+    """The whole token, or else the parts of that one of its ``SPLITS`` which finds the most clearly random symbols.
 
-    def located(hits: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(hits))
-        ends = _running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b)
-        spans = F.zip_with(hits, ends, lambda hit, end: record(start=end - F.length(secret(hit)), end=end))
-        return F.when(F.size(hits) > 0, F.filter(spans, lambda span: span["start"].isNotNull())).otherwise(F.array())
+    A key may hold a short word by chance, so it is split only if that clearly gains evidence.
+    """
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    def weighed(match: Column) -> Column:
+        def against(alphabet: Column) -> Column:
+            return match.withField("alphabet", alphabet).withField("evidence", evidence(match["hit"], alphabet))
 
+        return let(encoding_of(match["hit"])["alphabet"], against)
 
-def _battery(token: Column) -> Column:
-    def tested(encoding: Column) -> Column:
-        alphabet = encoding["alphabet"]
-        n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
-        centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2)
-
-        counts = F.transform(F.split(alphabet, ""), lambda symbol: n - F.length(F.replace(token, symbol)))
-        chi_squared = _total(counts, lambda count: count * count) * k / n - n
-        # The Wilson-Hilferty cube root makes a chi-squared variable nearly normal.
-        spread = 2 / (9 * (k - 1))
-        uniformity = _upper_tail((F.cbrt(chi_squared / (k - 1)) - 1 + spread) / F.sqrt(spread))
-
-        def of_products(products: Column) -> Column:
-            # A run above or below the middle of the alphabet ends where the product of two neighbours is negative.
-            runs = _total(products, F.signum) / F.sqrt(n - 1)
-            serial = _total(products, lambda product: product) * 12 / (k * k - 1) / F.sqrt(n - 1)
-            return F.array(uniformity, 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)))
-
-        def combined(values: Column) -> Column:
-            simes = F.array_min(F.transform(F.sort_array(values), lambda p, place: p * 3 / (place + 1)))
-            return record(encoding=encoding["name"], uniformity=values[0], runs=values[1], serial=values[2], p=simes)
-
-        products = let(centred, lambda values: F.transform(values, lambda value, i: value * F.get(values, i + 1)))
-        return F.when(n * F.log2(k) >= MIN_BITS, let(let(F.array_compact(products), of_products), combined))
-
-    choices = (
-        F.when(token.rlike(rf"\A[{re.escape(alphabet)}]+\z"), record(name=F.lit(name), alphabet=F.lit(alphabet)))
-        for name, alphabet in ENCODINGS.items()
-    )
-    return F.when(token.rlike(NOT_A_WORD), let(F.coalesce(*choices), tested))
+    def summed(parts: Column) -> Column:
+        covered = total(parts, lambda part: F.length(part["hit"]) * (part["evidence"] > CLEAR_BITS).cast("int"))
+        bits = total(parts, lambda part: F.greatest(part["evidence"], F.lit(0)))
+        return record(covered=covered, bits=bits, parts=parts)
+
+    def reading(matches: Column) -> Column:
+        return let(F.filter(F.transform(matches, weighed), lambda part: part["alphabet"].isNotNull()), summed)
 
+    def chosen(readings: Column) -> Column:
+        whole, split = readings[0], F.array_max(F.slice(readings, 2, len(SPLITS)))
+        stays_whole = (F.size(whole["parts"]) > 0) & (split["bits"] - whole["bits"] <= CLEAR_BITS)
+        return F.when(stays_whole, whole["parts"]).otherwise(split["parts"])
 
-def _upper_tail(z: Column) -> Column:
-    """The normal upper tail, within 0.3 % at any distance (Börjesson and Sundberg, 1979)."""
+    found = F.array(*(_matches(token, pattern, F.length, ".{16}") for pattern in (".+", *SPLITS)))
+    return let(F.transform(found, reading), chosen)
 
-    def tail(value: Column) -> Column:
-        far = F.exp(-value * value / 2) / math.sqrt(2 * math.pi)
-        far = F.least(far / (0.661 * F.abs(value) + 0.339 * F.sqrt(value * value + 5.51)), F.lit(0.5))
-        return F.when(value < 0, 1 - far).otherwise(far)
 
-    return let(z, tail)
+def _bins(candidate: Column) -> Column:
+    """A candidate's length ``class``, and in bits the battery's ``surprise`` and the ``support`` for randomness."""
+    p = F.greatest(battery(candidate["hit"], candidate["alphabet"])["p"], F.lit(2.0**-MAX_BITS))
+    return F.struct(
+        F.length(F.bin(F.length(candidate["hit"]))).alias("class"),
+        (F.floor(-F.log2(p) * BINS_PER_HALVING) / BINS_PER_HALVING).alias("surprise"),
+        F.floor(F.least(F.greatest(candidate["evidence"] - CHOICE_BITS, F.lit(0)), F.lit(MAX_BITS))).alias("support"),
+    )
 
 
-def _length_class(token: Column) -> Column:
-    return F.length(F.bin(F.length(token)))
+def _matches(text: Column, pattern: str, length: Callable[[Column], Column], having: str = "") -> Column:
+    """The ``hit``, ``start`` and ``end`` of each match in which ``having`` is found. Offsets add up gaps and hits."""
 
+    def located(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(hits))
+        ends = _running(F.zip_with(gaps, hits, lambda gap, hit: length(gap) + length(hit)), lambda a, b: a + b)
+        matches = F.zip_with(hits, ends, lambda hit, end: record(hit=hit, start=end - length(hit), end=end))
+        wanted = F.filter(matches, lambda match: match["hit"].rlike(having))
+        return F.when(F.exists(hits, lambda hit: hit.rlike(having)), wanted).otherwise(F.array())
 
-def _bin(p: Column) -> Column:
-    return F.least(F.floor(-F.log2(F.greatest(p, F.lit(1e-300))) * BINS_PER_HALVING), F.lit(MAX_BIN))
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _total(values: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
+def _span(start: Column, end: Column, kind: str) -> Column:
+    return record(start=start, kind=F.lit(KINDS.index(kind)), end=end)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -13,8 +13,9 @@ from needmap.session import local_table
 SYLLABLES = ["ba", "ke", "lo", "mi", "nu", "ra", "si", "tè", "vo", "zü", "an", "or"]
 STOP_WORDS = ["the", "of", "and", "to", "in"]
 
-# Names that the operators use for working or result columns, and one that needs quoting.
+# Names that the operators use for working columns, with one that needs quoting, and for their results.
 CLASHING = ["_key", "_found", "_fields", "_score", "_place", "_gone", "_secrets", "_salt", "version", "group", "a.b"]
+RESULTS = ["score", "spans", "fingerprint", "kept", "removed", "secrets", "ids", "decoded", "dropped_lines"]
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -28,9 +29,9 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    """Rows of id and text in three partitions, each with the value 7 in every clashing column."""
+    """Rows of id and text in three partitions, with 7 in every clashing column and a stale value under every result name."""
     table = local_table(spark, rows, "doc_id long, text string").coalesce(3)
-    return table.select("*", *(F.lit(7).alias(name) for name in CLASHING))
+    return with_stale_results(table.select("*", *(F.lit(7).alias(name) for name in CLASHING)), *RESULTS)
 
 
 def keeps_other_columns(rows: list[dict]) -> bool:
@@ -39,4 +40,4 @@ def keeps_other_columns(rows: list[dict]) -> bool:
 
 def with_stale_results(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns that an operator must replace by its results, and of a type that no result has."""
-    return docs.withColumns(dict.fromkeys(names, F.create_map(F.lit("stale"), F.lit(True))))
+    return docs.withColumns(dict.fromkeys(names, F.array(F.lit("stale"))))

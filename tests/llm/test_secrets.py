@@ -5,13 +5,14 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from needmap.functions.tails import chi_squared_upper, normal_two_sided
-from needmap.llm import jobs, secrets
+from needmap.llm import jobs, randomness, secrets
 from needmap.session import local_table
 from tests.llm.support import documents, keeps_other_columns, prose
 from tests.support import assert_same_rows, executed_plan, input_rows, records
@@ -33,6 +34,62 @@ def known_forms(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_tests(part):
+    """The battery's p-value and the evidence of a candidate; nothing if it is not tested."""
+    alphabet = next((own for own in randomness.ENCODINGS.values() if set(part) <= set(own)), "")
+    n, k = len(part), len(alphabet)
+    if not re.search(randomness.NOT_A_WORD, part) or n < 16 or k**n < 2**64:
+        return None
+
+    def tail(z):
+        far = min(math.exp(-z * z / 2) / math.sqrt(math.tau) / (0.661 * abs(z) + 0.339 * math.sqrt(z * z + 5.51)), 0.5)
+        return far if z >= 0 else 1 - far
+
+    products = [one * other for one, other in pairwise(alphabet.index(symbol) - (k - 1) / 2 for symbol in part)]
+    chi_squared, spread = sum((part.count(symbol) - n / k) ** 2 / (n / k) for symbol in alphabet), 2 / (9 * (k - 1))
+    runs, serial = sum(np.sign(products)), sum(products) / np.var(range(k))
+    values = [tail(((chi_squared / (k - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(spread))]
+    values += [2 * tail(abs(statistic) / math.sqrt(n - 1)) for statistic in (runs, serial)]
+
+    def weight(symbol):
+        return randomness.LETTER_WEIGHTS[ord(symbol.lower()) - ord("a")] if symbol.isalpha() else 1
+
+    kind_of, bits = {symbol: number for number, kind in enumerate(randomness.SYMBOL_KINDS) for symbol in kind}, 0
+    for before, symbol in pairwise("/" + (part.lower() if part.upper() == part else part)):
+        share = weight(symbol) / sum(map(weight, randomness.SYMBOL_KINDS[kind_of[symbol]]))
+        bits -= math.log2(k * share * randomness.FOLLOWERS[kind_of[before]][kind_of[symbol]] / 100)
+    return min(3 * value / rank for rank, value in enumerate(sorted(values), 1)), bits
+
+
+def rejected(p_values):
+    """The hypotheses that the Benjamini-Hochberg procedure rejects at 5 %."""
+    ranked = sorted(p_values.values())
+    bar = max((p for rank, p in enumerate(ranked, 1) if p <= 0.05 * rank / len(ranked)), default=-1)
+    return {name for name, p in p_values.items() if p <= bar}
+
+
+def plain_secrets(texts):
+    candidates, by_class, found = [[] for _ in texts], defaultdict(dict), set()
+    for own, text in zip(candidates, texts):
+        for token in re.finditer(r"(?a)[\w+/-]{16,4096}([\w+/-]{1,15}(?![\w+/-]))?", text or ""):
+            readings = []
+            for pattern in (".+", *secrets.SPLITS):
+                parts = {part: tests[1] for part in re.finditer(pattern, token[0]) if (tests := plain_tests(part[0]))}
+                covered = sum(len(part[0]) for part, bits in parts.items() if bits > 6)
+                readings.append((covered, sum(max(bits, 0) for bits in parts.values()), [p[0] for p in parts], parts))
+            whole, split = readings[0], max(readings[1:], key=lambda reading: reading[:3])
+            for part in whole[3] if whole[3] and split[1] - whole[1] <= 6 else split[3]:
+                own.append((part[0], token.start() + part.start(), token.start() + part.end()))
+                by_class[len(part[0]).bit_length()][part[0]] = plain_tests(part[0])
+    for tested in by_class.values():
+        support = {part: min(max(math.floor(bits - 2), 0), 64) for part, (_, bits) in tested.items()}
+        binned = {part: 2 ** (math.ceil(8 * math.log2(p + 1e-99)) / 8) for part, (p, _) in tested.items()}
+        dismissed = rejected({part: p for part, p in binned.items() if support[part]})
+        found |= rejected({part: 1 if part in dismissed else 2.0**-bits for part, bits in support.items()})
+    randoms = [[("random", *span) for part, *span in own if part in found] for own in candidates]
+    return [sorted(known_forms(text) + own, key=lambda span: span[1]) for text, own in zip(texts, randoms)]
+
+
 def random_key(seed, n_bytes=30):
     return base64.b64encode(random.Random(seed).randbytes(n_bytes)).decode()
 
@@ -81,6 +138,45 @@ def test_random_keys_are_kept_and_structured_strings_dismissed(spark):
     assert len(flagged & set(keys)) >= 0.95 * len(keys) and flagged <= set(keys)
 
 
+IDENTIFIERS = """
+    ConvertFromInt32 ReadUInt16BigEndian Base64EncodedString sha256WithRSAEncryption X509CertificateHolder
+    Float32ArrayBuffer Utf8JsonWriterOptions GetWindowLongPtr64 Pkcs12KeyStoreSpi glUniformMatrix4fv
+    TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256 x86_64-unknown-linux-gnu Ipv6AddressFamily Log4jConfigListener
+    OAuth2AuthorizedClient Conv2DTransposeLayer BatchNormalization3d utf8mb4_unicode_520_ci Win32_OperatingSystem
+    CreateToolhelp32Snapshot AmazonS3ClientBuilder Ec2InstanceProfile Http2ConnectionHandler ISO8601DateFormatter
+    PBKDF2WithHmacSHA256 secp256k1PublicKey Ed25519PrivateKey libboost_python310 GL_COMPRESSED_RGBA8_ETC2_EAC
+    D3D11CreateDeviceAndSwapChain vkCmdDrawIndexed2KHR Murmur3HashFunction Mp4ExtractorFactory test_case_number_1024
+    manylinux2014_x86_64 Int64ToDoubleConverter Rfc2898DeriveBytes ResNet50Pretrained __builtin_popcount64
+    _mm256_loadu_si256 Route53HostedZone SQLITE3OPENREADWRITE i18nMessageBundle Bzip2CompressorStream
+""".split()
+
+
+def test_keys_are_found_inside_paths_and_names_are_left_alone_as_in_a_plain_scan(spark):
+    generator, texts, places = random.Random(1), [], []
+    frames = ["s3://my-bucket/%s", "https://example.org/api_v2/%s/download?x=1", "é sk-live-%s", "/srv/files/%s.bin"]
+    for number in range(400):
+        alphabet = randomness.ENCODINGS[["base64", "base64url", "base62", "base36", "upper hex"][number % 5]]
+        texts.append(frames[number % 4] % "".join(generator.choices(alphabet, k=40)))
+        places.append(set(range(at := frames[number % 4].index("%"), at + 40)))
+    patterns = [randomness.ENCODINGS["base62"], "A1B2C3D4E5F6G7H8" * 3, "xX0" * 12, "zQzQzQzQ7zQzQzQzQ7"]
+    texts += [*IDENTIFIERS, *patterns, f"blob {random_key(0, 6150)} {random_key(1)}"]
+
+    rows = records(secrets.with_secrets(documents(spark, enumerate(texts))))
+    found = [[tuple(span.values()) for span in row["secrets"]] for row in rows]
+    assert found == plain_secrets(texts)
+    covered = [{at for _, start, end in spans for at in range(start, end)} for spans in found]
+    assert sum(own >= key for own, key in zip(covered, places)) >= 0.95 * len(places)
+    flagged = {text for text, spans in zip(texts, found) if spans}
+    assert len(flagged & set(IDENTIFIERS)) <= 0.05 * len(IDENTIFIERS) and not flagged & set(patterns)
+    assert len(covered[-1]) == 8240
+
+
+def test_a_very_long_text_with_many_secrets_is_redacted(spark):
+    line = f"{prose(0, 30)} token=%s 😀\n"
+    (row,) = records(secrets.redact_secrets(documents(spark, [(1, line % "abcdef" * 12_000)])))
+    assert len(row["text"]) > 2e6 and row["text"].splitlines(True) == [line % "<SECRET>"] * 12_000
+
+
 def test_redaction_merges_overlapping_spans_and_leaves_the_rest(spark):
     key = hashlib.sha1(b"made up").hexdigest()
     cases = {
@@ -96,11 +192,13 @@ def test_redaction_merges_overlapping_spans_and_leaves_the_rest(spark):
     assert records(secrets.redact_secrets(documents(spark, []))) == []
 
 
-def test_the_job_counts_and_digests_the_known_forms(spark, data_dir):
-    expected = []
-    for row in input_rows(data_dir, "documents"):
-        spans = known_forms(row["text"])
+def test_the_job_counts_and_digests_the_known_forms_and_lists_all_spans(spark, data_dir):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+    docs, expected = input_rows(data_dir, "documents"), []
+    for row, spans in zip(docs, plain_secrets([row["text"] for row in docs])):
         counts = Counter(kind for kind, _, _ in spans)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        expected.append((row["doc_id"], *(counts[kind] for kind in FORMS), hashlib.sha256(listed.encode()).hexdigest()))
-    assert_same_rows(jobs.secret_findings(spark, data_dir).drop("spans", "n_random"), expected)
+        checksum = hashlib.sha256(listed(known_forms(row["text"])).encode()).hexdigest()
+        expected.append((row["doc_id"], *(counts[kind] for kind in FORMS), checksum, listed(spans), counts["random"]))
+    assert_same_rows(jobs.secret_findings(spark, data_dir), expected)
