@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from needmap.errors import SpecificationError
 from needmap.llm.kernels.arrays import blocks, byte_view
+from needmap.llm.kernels.words import Tiles, by_tiles
 from needmap.operators.frames import with_computed
 from needmap.session import task_count
 
@@ -49,7 +51,10 @@ def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFram
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python about ``BATCH_BYTES`` at a time, unless the session sets a size. Results do not change."""
+    """Have Spark send Python about ``BATCH_BYTES`` at a time, unless the session sets a size. Results do not change.
+
+    The setting stays in the session, because Spark reads it only when the caller runs the plan.
+    """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
@@ -93,6 +98,11 @@ def with_text_blocks(docs: DataFrame, schema: str, compute: BatchFunction, text:
     return with_batched(docs, whole_text(text).cast("binary"), schema, lambda: by_blocks)
 
 
+def with_text_tiles(docs: DataFrame, schema: str, compute: Callable[[Tiles], Sequence[pa.Array]]) -> DataFrame:
+    """``with_text_blocks`` for work that can go through a long text tile by tile."""
+    return with_batched(docs, whole_text().cast("binary"), schema, lambda: partial(by_tiles, compute=compute))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents, picked by a hash of their id.
 

@@ -7,18 +7,40 @@ span. The all-clean path scores 0, and a sequence is entered from a clean tag.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from needmap.llm.kernels.arrays import runs
-from needmap.llm.kernels.words import Words
+from needmap.llm.kernels.words import Tiles, Words
 
 STEM_LENGTH = 4
 MAX_SCORE = 30.0
 # A document's score pools this many words. A marginal below NEGLIGIBLE counts as 0 there.
 POOLED_WORDS, NEGLIGIBLE = 3, 0.01
 SUMMARY_SIZE = POOLED_WORDS + 2
+# The messages that reach a text from before its start and from beyond its end.
+CLEAN, EVEN = (1.0, 0.0), (0.5, 0.5)
+
+
+class Spans(NamedTuple):
+    """Runs of toxic words: their text, first and last word, offsets in code points, and highest marginal."""
+
+    owner: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    peak: np.ndarray
+
+    def joined(self) -> Spans:
+        """The same with neighbouring runs of a text made one."""
+        goes_on = (self.owner == np.roll(self.owner, 1)) & (self.first == np.roll(self.last, 1) + 1)
+        heads, sizes = runs(np.cumsum(~goes_on))
+        tails, peaks = heads + sizes - 1, np.maximum.reduceat(self.peak, heads)
+        return Spans(self.owner[heads], self.first[heads], self.last[tails], self.start[heads], self.end[tails], peaks)
 
 
 def features(words: Words, which: np.ndarray) -> np.ndarray:
@@ -34,28 +56,60 @@ def features(words: Words, which: np.ndarray) -> np.ndarray:
     return np.column_stack([words.hashed(*span, family) for family, span in enumerate(spans)]).view(np.int64)
 
 
-def marginals(words: Words, keys: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Every word's probability of being toxic. ``keys`` are the known features in ascending order; none gives 0."""
+def tag(tiles: Tiles, keys: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The runs of words whose marginal is a half or more, and each text's summary and number of words.
+
+    A summary has -log(1 - marginal) of the most toxic distinct words, highest first, the log length, and a constant.
+    """
+    spans, notable, n_words, n_characters = [], [], np.zeros(len(tiles[0]), np.int64), 0
+    for words, toxic in marginals(tiles, keys, weights, moves):
+        at = np.flatnonzero(toxic > NEGLIGIBLE)
+        notable.append(_most_toxic(words.owner[at], words.hashed(words.starts[at], words.ends[at]), toxic[at]))
+        at = np.flatnonzero(toxic >= 0.5)
+        owner, number, shift = words.owner[at], at + n_words.sum(), n_characters - words.offsets[words.owner[at]]
+        spans.append(Spans(owner, number, number, words.starts[at] + shift, words.ends[at] + shift, toxic[at]).joined())
+        n_words, n_characters = n_words + words.counts, n_characters + words.offsets[-1] - 1
+    owner, _, toxic = _most_toxic(*map(np.concatenate, zip(*notable)))
+    highest = np.zeros((len(n_words), POOLED_WORDS))
+    highest[owner, np.arange(len(owner)) - owner.searchsorted(owner)] = -np.log1p(-np.minimum(toxic, 1 - 1e-6))
+    summaries = np.column_stack([highest, np.log1p(n_words) - 5, np.ones(len(highest))])
+    return Spans(*map(np.concatenate, zip(*spans))).joined(), summaries, n_words
+
+
+def marginals(tiles: Tiles, keys: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> Iterator[tuple]:
+    """Each tile's words and their probabilities of being toxic, given the whole text.
+
+    A first pass from the end leaves one backward message at each edge between tiles, and the second carries the forward
+    message across. ``keys`` are the known features in ascending order; none gives 0.
+    """
+
+    def scored(tile: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = Words(tile)
+        found = features(words, words.examples)
+        at = np.minimum(keys.searchsorted(found), len(keys) - 1)
+        scores = np.where(keys[at] == found, weights[at], 0).sum(axis=1)[words.forms]
+        return words, scores, np.diff(words.owner, prepend=0) > 0
+
     if not len(keys):
-        return np.zeros(len(words.owner))
-    found = features(words, words.examples)
-    at = np.minimum(keys.searchsorted(found), len(keys) - 1)
-    scores = np.where(keys[at] == found, weights[at], 0).sum(axis=1)[words.forms]
-    joint, _ = forward_backward(scores, np.diff(words.owner, prepend=-1) > 0, moves)
-    return np.minimum(joint[:, 1].sum(axis=0), 1)
-
-
-def summaries(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: -log(1 - marginal) of its most toxic distinct words, highest first, its log length, and a constant."""
-    notable = np.flatnonzero(toxic > NEGLIGIBLE)
-    notable = notable[np.lexsort((-toxic[notable], words.owner[notable]))]
-    notable = notable[np.sort(np.unique(words.owner[notable] << 32 | words.forms[notable], return_index=True)[1])]
-    heads, sizes = runs(words.owner[notable])
-    rank = np.arange(len(notable)) - heads.repeat(sizes)
-    notable, rank = notable[rank < POOLED_WORDS], rank[rank < POOLED_WORDS]
-    highest = np.zeros((len(words.counts), POOLED_WORDS))
-    highest[words.owner[notable], rank] = -np.log1p(-np.minimum(toxic[notable], 1 - 1e-6))
-    return np.column_stack([highest, np.log1p(words.counts) - 5, np.ones(len(highest))])
+        yield from ((words, np.zeros(len(words.owner))) for words in map(Words, tiles))
+        return
+    arriving, returning = CLEAN, [EVEN]
+    for _, scores, first in map(scored, tiles[:0:-1]):
+        returning.append(_passed_on(_reversed(_steps(scores, first, moves)), returning[-1]))
+    for words, scores, first in map(scored, tiles):
+        joint, _ = forward_backward(scores, first, moves, arriving, returning.pop())
+        yield words, np.minimum(joint[:, 1].sum(axis=0), 1)
+        if returning:
+            arriving = _passed_on(_steps(scores, first, moves), arriving)
+
+
+def _most_toxic(owner: np.ndarray, forms: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``POOLED_WORDS`` distinct forms of each text with the highest marginals, text by text from the top."""
+    order = np.lexsort((-toxic, forms, owner))
+    order = order[np.union1d(runs(owner[order])[0], runs(forms[order])[0])]
+    order = order[np.lexsort((-toxic[order], owner[order]))]
+    order = order[np.arange(len(order)) - owner[order].searchsorted(owner[order]) < POOLED_WORDS]
+    return owner[order], forms[order], toxic[order]
 
 
 def pooled(rows: np.ndarray, pooling: np.ndarray | None) -> np.ndarray:
@@ -71,32 +125,49 @@ def fit_pooling(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return _minimise(loss, np.zeros(SUMMARY_SIZE))
 
 
-def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, float]:
+def forward_backward(
+    scores: np.ndarray, first: np.ndarray, moves: np.ndarray, arriving: tuple = CLEAN, returning: tuple = EVEN
+) -> tuple[np.ndarray, float]:
     """Marginals ``[previous tag, tag, word]`` and the log partition function of sequences laid end to end.
 
     ``first`` marks the words that start a sequence. ``moves`` are the weights of entering, staying in and leaving a
-    span.
+    span. ``arriving`` and ``returning`` are the messages from the words before and after these.
     """
-    enter, stay, leave = np.exp(np.clip(moves, -MAX_SCORE, MAX_SCORE))
-    odds = np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE))
-    from_toxic = [np.where(first, 1, leave), np.where(first, enter, stay) * odds]
-    steps = np.array([[np.ones_like(odds), enter * odds], from_toxic])
-    before = np.where(first, [[1], [0]], _messages(steps))
-    after = _messages(steps.transpose(1, 0, 2)[..., ::-1])[:, ::-1]
+    steps = _steps(scores, first, moves)
+    before = np.where(first, [[1], [0]], _messages(steps, arriving))
+    after = _messages(_reversed(steps), returning)[:, ::-1]
     reached = before[:, None] * steps
     joint = reached * after
     return joint / joint.sum(axis=(0, 1)), np.log(reached.sum(axis=(0, 1))).sum()
 
 
-def _messages(steps: np.ndarray) -> np.ndarray:
+def _steps(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The factors ``[previous tag, tag, word]`` of a path's weight."""
+    enter, stay, leave = np.exp(np.clip(moves, -MAX_SCORE, MAX_SCORE))
+    odds = np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE))
+    from_toxic = [np.where(first, 1, leave), np.where(first, enter, stay) * odds]
+    return np.array([[np.ones_like(odds), enter * odds], from_toxic])
+
+
+def _reversed(steps: np.ndarray) -> np.ndarray:
+    return steps.transpose(1, 0, 2)[..., ::-1]
+
+
+def _passed_on(steps: np.ndarray, message: tuple) -> tuple:
+    """What becomes of a message on its way through all the steps."""
+    return tuple(_messages(np.dstack([steps, np.eye(2)]), message)[:, -1])
+
+
+def _messages(steps: np.ndarray, initial: tuple) -> np.ndarray:
     """The normalised message that reaches each step. Steps are multiplied in pairs, so no loop runs over the words."""
     count = steps.shape[-1]
-    messages = np.full((2, count), 0.5)
+    messages = np.empty((2, count))
+    messages[:, :1] = np.array(initial)[:, None]
     if count > 1:
         even, odd = steps[..., 0::2], steps[..., 1::2]
         pairs, left = even.copy(), even[..., : count // 2]
         pairs[..., : count // 2] = left[:, :1] * odd[:1] + left[:, 1:] * odd[1:]
-        messages[:, 0::2] = _messages(pairs / pairs.sum(axis=(0, 1)))
+        messages[:, 0::2] = _messages(pairs / pairs.sum(axis=(0, 1)), initial)
         passed = (messages[:, None, 0:-1:2] * left).sum(axis=0)
         messages[:, 1::2] = passed / passed.sum(axis=0)
     return messages

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
-from needmap.llm.kernels.words import DIGIT, Words
+from needmap.llm.kernels.words import DIGIT, Tiles, Words
 
 # Terms per family: hashed words, triples of character kinds, distances back to the same word, and word lengths.
 WORD_TERMS, SHAPE_TERMS, ECHO_TERMS, LENGTH_TERMS = 512, 512, 16, 16
@@ -16,35 +15,50 @@ TIE_TOLERANCE = 1e-12
 SHARPNESS = 4
 
 
-def term_frequencies(texts: pa.Array) -> np.ndarray:
-    """A row per text with the square root of every term's share in its family; all zero if the text has no word."""
-    words = Words(texts)
-    hashes = words.hashed(words.starts, words.ends)
+def term_frequencies(tiles: Tiles) -> np.ndarray:
+    """A row per text with the square root of every term's share in its family; all zero if the text has no word.
 
-    kinds = words.kinds
+    The counts are added up tile by tile. A tile hands on its last two kinds, and where each word was last seen.
+    """
+    n_texts, sizes = len(tiles[0]), (WORD_TERMS, SHAPE_TERMS, ECHO_TERMS, LENGTH_TERMS)
+    counts = [np.zeros((n_texts, size), np.int64) for size in sizes]
+    last_kinds, last_seen = np.zeros(0, np.uint8), np.zeros(0, np.uint64)
+    for number, words in enumerate(map(Words, tiles), 1):
+        hashes = words.hashed(words.starts, words.ends)
+        shapes, last_kinds = _shapes(words, last_kinds, goes_on=number < len(tiles))
+        echoes, last_seen = _echoes(words.owner, hashes, last_seen, n_before=int(counts[0].sum()))
+        families = [
+            (words.owner, (hashes % WORD_TERMS).astype(np.int64)),
+            shapes,
+            (words.owner, np.minimum(echoes, ECHO_TERMS - 1)),
+            (words.owner, np.minimum(words.ends - words.starts, LENGTH_TERMS) - 1),
+        ]
+        for total, size, (rows, terms) in zip(counts, sizes, families):
+            total += np.bincount(rows * size + terms, minlength=total.size).reshape(total.shape)
+    shares = np.hstack([total / np.maximum(total.sum(axis=1, keepdims=True), 1) for total in counts])
+    return (np.sqrt(shares) * counts[0].any(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _shapes(words: Words, last_kinds: np.ndarray, goes_on: bool) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """The text and term of each triple of kinds, in which a run of one kind in a word counts once; and the last two."""
+    kinds = np.append(last_kinds, words.kinds[: len(words.kinds) - goes_on])
     shown = np.flatnonzero((kinds < DIGIT) | (np.diff(kinds, prepend=0) != 0))
     kinds = kinds[shown].astype(np.int64)
-    owner = np.arange(len(texts)).repeat(np.diff(shown.searchsorted(words.offsets)))
-    inside = owner[2:] == owner[:-2]
-    shapes = kinds[:-2] << 6 | kinds[1:-1] << 3 | kinds[2:]
+    n_shown = np.diff(shown.searchsorted(words.offsets[1:] + len(last_kinds)), prepend=0)
+    owner = np.arange(len(n_shown)).repeat(n_shown)
+    inside, triples = owner[2:] == owner[:-2], kinds[:-2] << 6 | kinds[1:-1] << 3 | kinds[2:]
+    return (owner[2:][inside], triples[inside]), kinds[-2:].astype(np.uint8)
+
 
-    by_word = np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
-    place = (by_word & 0xFFFFFFFF).astype(np.int64)
-    again = (np.diff(by_word >> 32) == 0) & (np.diff(words.owner[place]) == 0)
+def _echoes(owner: np.ndarray, hashes: np.ndarray, last_seen: np.ndarray, n_before: int) -> tuple[np.ndarray, ...]:
+    """The bit length of each word's distance back to the same word, or 0; and each hash with its last position."""
+    positions = np.arange(n_before, n_before + len(hashes), dtype=np.uint64)
+    by_word = np.sort(np.append(last_seen, np.sort(hashes >> 32 << 32 | positions)), kind="stable")
+    place, same_word = (by_word & 0xFFFFFFFF).astype(np.int64) - n_before, np.diff(by_word >> 32) == 0
+    later, earlier = place[1:][same_word], place[:-1][same_word]
     echoes = np.zeros(len(hashes), np.int64)
-    echoes[place[1:][again]] = np.frexp(np.diff(place)[again])[1]
-
-    families = [
-        (words.owner, (hashes % WORD_TERMS).astype(np.int64), WORD_TERMS),
-        (owner[2:][inside], shapes[inside], SHAPE_TERMS),
-        (words.owner, np.minimum(echoes, ECHO_TERMS - 1), ECHO_TERMS),
-        (words.owner, np.minimum(words.ends - words.starts, LENGTH_TERMS) - 1, LENGTH_TERMS),
-    ]
-    shares = []
-    for rows, terms, size in families:
-        counts = np.bincount(rows * size + terms, minlength=len(texts) * size).reshape(-1, size)
-        shares.append(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-    return (np.sqrt(np.hstack(shares)) * (words.counts > 0)[:, None]).astype(np.float32)
+    echoes[later] = np.frexp(later - earlier)[1] * (owner[later] == owner[np.maximum(earlier, 0)])
+    return echoes, np.delete(by_word, np.flatnonzero(same_word))
 
 
 def fit_projection(frequencies: np.ndarray, dimensions: int) -> np.ndarray:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from needmap.llm.kernels.arrays import mix, offsets_of
+from needmap.llm.kernels.arrays import byte_view, cut_long, mix, offsets_of, runs
 
 SPACE, BREAK, PUNCTUATION, EMPHASIS, SYMBOL, DIGIT, UPPER, LETTER = range(8)
 HASH_BASE = 0x9E3779B97F4A7C15
+# Words take about fifty bytes per character to find, so no more than two tiles of text are looked at together.
+TILE_BYTES = 1 << 19
+
+# Either one tile of several whole texts, or the consecutive tiles of one long text.
+Tiles = Sequence[pa.Array]
 
 
 def _kind(character: str) -> int:
@@ -76,5 +82,29 @@ class Words:
         return least
 
 
+def by_tiles(texts: pa.Array, compute: Callable[[Tiles], Sequence[pa.Array]]) -> list[pa.Array]:
+    """The columns that ``compute`` gives for the texts, which it sees as ``Tiles``.
+
+    A tile ends between words. Only a run of letters and digits that fills a whole tile is cut, and counts as several.
+    """
+    return [pa.chunked_array(column).combine_chunks() for column in zip(*map(compute, _tiled(texts)))]
+
+
+def _tiled(texts: pa.Array) -> Iterator[Tiles]:
+    sizes = np.diff(byte_view(texts)[1])
+    group = np.where(sizes > TILE_BYTES, ~np.arange(len(texts)), offsets_of(sizes + 256)[:-1] // TILE_BYTES)
+    for start, count in zip(*runs(group)):
+        stretches, _ = cut_long(texts.slice(start, count), TILE_BYTES, _last_break)
+        yield [stretches.slice(at, count) for at in range(0, len(stretches), count)]
+
+
+def _last_break(data: np.ndarray) -> int:
+    """How many bytes make a tile that ends with a whole character, and if possible outside a word."""
+    size = TILE_BYTES - np.argmax(data[TILE_BYTES : TILE_BYTES - 4 : -1] & 0xC0 != 0x80)
+    text = data[:size].tobytes().decode(errors="surrogateescape")
+    kinds = KINDS.take(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), mode="clip")
+    return size - len(text[len(text) - np.argmax(kinds[::-1] < DIGIT) :].encode())
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import labelled_sample, require, unused_name, with_text_blocks
+from needmap.llm.execution import labelled_sample, require, unused_name, with_text_tiles
 from needmap.llm.kernels.arrays import list_array, matrix_of
 from needmap.llm.kernels.latent import N_TERMS, fit_projection, term_frequencies, unit_rows, vote
+from needmap.llm.kernels.words import Tiles
 
 THRESHOLD = 0.3
 
@@ -36,10 +37,10 @@ def fit_quality_model(
     """
     require(max_labelled > 0 and dimensions > 0, "max_labelled and dimensions must be positive")
 
-    def terms(texts: pa.Array) -> list[pa.Array]:
-        return [list_array(term_frequencies(texts).ravel(), np.full(len(texts), N_TERMS))]
+    def terms(tiles: Tiles) -> list[pa.Array]:
+        return [list_array(term_frequencies(tiles).ravel(), np.full(len(tiles[0]), N_TERMS))]
 
-    sample = with_text_blocks(labelled_sample(docs, labels, max_labelled), "terms array<float>", terms)
+    sample = with_text_tiles(labelled_sample(docs, labels, max_labelled), "terms array<float>", terms)
     table = sample.drop("text").toArrow().sort_by("doc_id")
     frequencies = matrix_of(table["terms"], N_TERMS)
     projection = fit_projection(frequencies, dimensions)
@@ -51,17 +52,18 @@ def with_quality(docs: DataFrame, model: QualityModel, *, k: int = 9, name: str
 
     Every document is compared exactly with every example, block by block, where it is read. Examples tied with the
     last of the ``k`` vote too. Only the text counts, so repeated rows score alike. A null text or one without a word
-    scores 0; any other text scores 0.5 if no example resembles it, as with an empty model.
+    scores 0; any other text scores 0.5 if no example resembles it, as with an empty model. A very long text is
+    counted in tiles, so that beside its own bytes it takes memory only for a list of its distinct words.
     """
     require(k > 0, "k must be positive")
     shared = docs.sparkSession.sparkContext.broadcast((model.projection, model.examples, model.labels))
 
-    def scores(texts: pa.Array) -> list[pa.Array]:
+    def scores(tiles: Tiles) -> list[pa.Array]:
         projection, examples, labels = shared.value
-        frequencies = term_frequencies(texts)
+        frequencies = term_frequencies(tiles)
         return [pa.array(vote(unit_rows(frequencies @ projection), examples, labels, k) * frequencies.any(axis=1))]
 
-    return with_text_blocks(docs, f"`{name}` double", scores)
+    return with_text_tiles(docs, f"`{name}` double", scores)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, *, threshold: float = THRESHOLD) -> DataFrame:

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import labelled_sample, require, whole_text, with_text_blocks
+from needmap.llm.execution import labelled_sample, require, whole_text, with_batched, with_text_tiles
 from needmap.llm.kernels import chain
 from needmap.llm.kernels.arrays import list_array, matrix_of, merged_spans, offsets_of, runs
-from needmap.llm.kernels.words import Words
+from needmap.llm.kernels.words import Tiles, Words, by_tiles
 from needmap.operators.frames import greatest_row, literal
-from needmap.session import materialize_sized
+from needmap.session import local_table, materialize_sized
 
 THRESHOLD = 0.7
-MAX_CUES = 50_000
 PASSAGE_WORDS = 12
 
 
@@ -40,24 +40,19 @@ def with_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
 
     Forward-backward over the whole text gives every word's marginal probability of being toxic. A span is a run of
     words at a half or more, with the highest of them, and the score pools the marginals. Only the text counts, so
-    repeated rows score alike. A null text, one without a word, and any text under an empty tagger score 0.
+    repeated rows score alike. A null text, one without a word, and any text under an empty tagger score 0. A very
+    long text is read twice in tiles that pass messages on, so only its own bytes and its spans take memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tagger.keys, tagger.weights, tagger.moves))
     pooling = tagger.pooling
 
-    def tag(texts: pa.Array) -> list[pa.Array]:
-        words = Words(texts)
-        toxic = chain.marginals(words, *shared.value)
-        heads, sizes = runs(2 * words.owner + (toxic >= 0.5))
-        peaks = np.maximum.reduceat(toxic, heads)
-        heads, sizes, peaks = (values[peaks >= 0.5] for values in (heads, sizes, peaks))
-        owner = words.owner[heads]
-        sides = words.starts[heads] - words.offsets[owner], words.ends[heads + sizes - 1] - words.offsets[owner]
-        spans = pa.StructArray.from_arrays([*sides, peaks], ["start", "end", "probability"])
-        scores = chain.pooled(chain.summaries(words, toxic), pooling) * (words.counts > 0)
-        return [list_array(spans, np.bincount(owner, minlength=len(texts))), pa.array(scores.round(9))]
+    def tag(tiles: Tiles) -> list[pa.Array]:
+        found, summaries, n_words = chain.tag(tiles, *shared.value)
+        spans = pa.StructArray.from_arrays([found.start, found.end, found.peak], ["start", "end", "probability"])
+        scores = chain.pooled(summaries, pooling) * (n_words > 0)
+        return [list_array(spans, np.bincount(found.owner, minlength=len(scores))), pa.array(scores.round(9))]
 
-    return with_text_blocks(docs, "spans array<struct<start: long, end: long, probability: double>>, score double", tag)
+    return with_text_tiles(docs, "spans array<struct<start: long, end: long, probability: double>>, score double", tag)
 
 
 def fit_tagger(passages: DataFrame, *, max_passages: int = 12_000, penalty: float = 0.1) -> ToxicityTagger:
@@ -82,28 +77,33 @@ def fit_tagger(passages: DataFrame, *, max_passages: int = 12_000, penalty: floa
     return ToxicityTagger(*chain.fit(found, tags, np.diff(words.owner, prepend=-1) > 0, penalty))
 
 
-def fit_from_document_labels(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_000) -> ToxicityTagger:
+def fit_from_document_labels(
+    docs: DataFrame, labels: DataFrame, *, max_labelled: int = 12_000, max_passages: int = 12_000
+) -> ToxicityTagger:
     """Fit a tagger and its pooling where ``labels`` (``doc_id``, ``label``; 1 is toxic) marks only whole documents.
 
-    At most ``max_labelled`` documents are used. Null labels and ids are ignored, and a repeated id counts once, as do
-    most near copies. Pooling is a logistic regression on the length and on the three highest marginals of distinct
-    words, so it learns how little one doubtful word in a long text means. Without a toxic label the tagger is empty.
+    At most ``max_labelled`` documents are used, and of their passages at most ``max_passages``. Null labels and ids are
+    ignored, and a repeated id counts once, as do most near copies. Pooling is a logistic regression on the length and
+    on the three highest marginals of distinct words, so it learns how little one doubtful word in a long text means.
+    Without a toxic label the tagger is empty.
     """
     require(max_labelled > 0, "max_labelled must be positive")
-    sample = labelled_sample(docs, labels, max_labelled)
-    signed = with_text_blocks(sample, "signature long", lambda texts: [pa.array(Words(texts).least_shingles())])
+
+    def sign(tiles: Tiles) -> list[pa.Array]:
+        return [pa.array(reduce(np.minimum, (Words(tile).least_shingles() for tile in tiles)))]
+
+    signed = with_text_tiles(labelled_sample(docs, labels, max_labelled), "signature long", sign)
     sample = materialize_sized(greatest_row(signed, ["signature", "label"], F.col("doc_id")).drop("signature"))
-    tagger = fit_tagger(label_passages(sample))
+    tagger = fit_tagger(label_passages(sample), max_passages=max_passages)
     if not len(tagger.keys):
         return tagger
     shared = docs.sparkSession.sparkContext.broadcast((tagger.keys, tagger.weights, tagger.moves))
 
-    def summarize(texts: pa.Array) -> list[pa.Array]:
-        words = Words(texts)
-        rows = chain.summaries(words, chain.marginals(words, *shared.value))
+    def summarize(tiles: Tiles) -> list[pa.Array]:
+        _, rows, _ = chain.tag(tiles, *shared.value)
         return [list_array(rows.ravel(), np.full(len(rows), chain.SUMMARY_SIZE))]
 
-    table = with_text_blocks(sample, "summary array<double>", summarize).drop("text").toArrow().sort_by("doc_id")
+    table = with_text_tiles(sample, "summary array<double>", summarize).drop("text").toArrow().sort_by("doc_id")
     pooling = chain.fit_pooling(matrix_of(table["summary"], chain.SUMMARY_SIZE), table["label"].to_numpy())
     return replace(tagger, pooling=pooling)
 
@@ -113,66 +113,77 @@ def label_passages(sample: DataFrame, *, precision: float = 0.85) -> DataFrame:
 
     The words and stems that best explain the toxic labels become cues; ``precision`` is the share of toxic documents
     expected among those with a true cue. Every passage with a cue is returned, and one more from the middle of each
-    document. The cues are spans in a toxic document, and examples of harmless use in a clean one.
+    document, or of each tile of a long one. The cues are spans in a toxic document, and examples of harmless use in a
+    clean one.
     """
     require(0 < precision < 1, "precision must be between 0 and 1")
-    shared, size = sample.sparkSession.sparkContext.broadcast(_cues(sample, precision)), PASSAGE_WORDS
-
-    def cut(texts: pa.Array) -> list[pa.Array]:
-        words = Words(texts)
-        cued = np.isin(chain.features(words, words.examples)[:, :2], shared.value).any(axis=1)[words.forms]
-        result = []
-        for text, offset, first, count in zip(texts.to_pylist(), words.offsets, offsets_of(words.counts), words.counts):
-            text, own = text.decode(errors="replace"), slice(first, first + count)
-            starts, ends, hits = words.starts[own] - offset, words.ends[own] - offset, cued[own]
-            result.append([])
-            for head in {*np.flatnonzero(hits) // size * size, count // 2 // size * size} if count else ():
-                begin, stop = starts[head], ends[min(head + size, count) - 1]
-                spans = [(starts[i] - begin, ends[i] - begin) for i in head + np.flatnonzero(hits[head : head + size])]
-                result[-1].append((text[begin:stop], spans))
+    size = PASSAGE_WORDS
+
+    def cut(cues: np.ndarray, tiles: Tiles) -> list[pa.Array]:
+        result = [[] for _ in tiles[0]]
+        for tile in tiles:
+            words = Words(tile)
+            cued = np.isin(chain.features(words, words.examples)[:, :2], cues).any(axis=1)[words.forms]
+            for number, (offset, first, count) in enumerate(zip(words.offsets, offsets_of(words.counts), words.counts)):
+                text, own = tile[number].as_py().decode(errors="replace"), slice(first, first + count)
+                starts, ends, hits = words.starts[own] - offset, words.ends[own] - offset, cued[own]
+                for head in {*np.flatnonzero(hits) // size * size, count // 2 // size * size} if count else ():
+                    begin, stop = starts[head], ends[min(head + size, count) - 1]
+                    marked = head + np.flatnonzero(hits[head : head + size])
+                    result[number].append((text[begin:stop], list(zip(starts[marked] - begin, ends[marked] - begin))))
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         return [pa.array(result, pa.list_(pa.struct({"text": pa.string(), "spans": pa.list_(span)})))]
 
+    def cut_batch(rows: pa.StructArray) -> list[pa.Array]:
+        return by_tiles(rows.field("text"), partial(cut, np.unique(rows.field("cues").flatten().to_numpy())))
+
     schema = "passages array<struct<text: string, spans: array<struct<start: long, end: long>>>>"
-    passages = with_text_blocks(sample, schema, cut).select("label", F.inline("passages"))
+    rows = sample.select("doc_id", whole_text().alias("text"), "label").join(_cues(sample, precision), "doc_id", "left")
+    passages = with_batched(rows, F.struct("text", "cues"), schema, lambda: cut_batch)
+    passages = passages.select("label", F.inline("passages"))
     return passages.select("text", F.when(F.col("label") == 1, F.col("spans")).alias("spans"))
 
 
-def _cues(sample: DataFrame, precision: float) -> np.ndarray:
-    """Hashes of at most ``MAX_CUES`` words and stems that mark the toxic documents of a labelled sample.
+def _cues(sample: DataFrame, precision: float) -> DataFrame:
+    """Per ``doc_id`` of a labelled sample, its ``cues``: the hashes of the words and stems that mark toxic documents.
 
     Each toxic document is credited to its strongest cue. A cue stands if it is credited twice, or if its evidence is
     too high for chance among cues as frequent, counting only two documents of its main rival. The rare words of a
     much-copied toxic text fail both tests.
     """
 
-    def distinct_cues(texts: pa.Array) -> list[pa.Array]:
-        words = Words(texts)
+    def distinct_cues(tile: pa.Array) -> pa.Array:
+        words = Words(tile)
         cues, numbers = np.unique_inverse(chain.features(words, words.examples)[:, :2])
         pairs = np.sort((words.owner[:, None] << 32 | numbers[words.forms]).ravel())
         pairs = pairs[runs(pairs)[0]]
-        return [list_array(cues[pairs & 0xFFFFFFFF], np.bincount(pairs >> 32, minlength=len(texts)))]
+        return list_array(cues[pairs & 0xFFFFFFFF], np.bincount(pairs >> 32, minlength=len(tile)))
+
+    def list_cues(tiles: Tiles) -> list[pa.Array]:
+        lists = pa.concat_arrays(list(map(distinct_cues, tiles)))
+        return [lists if len(tiles) == 1 else pa.array([np.unique(lists.values)], lists.type)]
 
     n_documents, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not n_toxic:
-        return np.zeros(0, np.int64)
+        return local_table(sample.sparkSession, [], "doc_id long, cues array<long>")
     prior = min(n_toxic / n_documents, precision / 2)
 
     def evidence(toxic: Column) -> Column:
         return toxic * math.log(precision / prior) + F.expr("n - toxic") * math.log((1 - precision) / (1 - prior))
 
-    listed = materialize_sized(with_text_blocks(sample, "cues array<long>", distinct_cues).drop("text"))
+    listed = materialize_sized(with_text_tiles(sample, "cues array<long>", list_cues).drop("text"))
     found = listed.select("doc_id", "label", F.explode("cues").alias("cue"))
     counts = found.groupBy("cue").agg(F.sum("label").alias("toxic"), F.count("*").cast("int").alias("n"))
     counts = materialize_sized(counts.where("n > 1").withColumn("evidence", evidence(F.col("toxic"))))
-    strong = counts.where("evidence > 0 AND 2 * toxic > n").orderBy(F.desc("evidence"), "cue").limit(MAX_CUES)
+    strong = materialize_sized(counts.where("evidence > 0 AND 2 * toxic > n"))
     peers = dict(counts.groupBy("n").count().collect())
     n_peers = literal([peers.get(n, 1) for n in range(n_documents + 1)], "array<long>")[F.col("n")]
 
-    held = found.where("label = 1").join(F.broadcast(strong), "cue").groupBy("doc_id")
+    held = found.where("label = 1").join(strong, "cue").groupBy("doc_id")
     held = held.agg(F.max(F.struct("evidence", "cue"))["cue"].alias("best"), F.collect_list("cue").alias("cues"))
     shares = "max(if(best = cue, count, 0)) AS own", "max(if(best = cue, 0, count)) AS rival"
     credit = held.select("best", F.explode("cues").alias("cue")).groupBy("cue", "best").count()
     judged = strong.join(credit.groupBy("cue").agg(*map(F.expr, shares)), "cue")
     significant = evidence(F.expr("toxic - greatest(rival - 2, 0)")) > F.log(n_peers) - 1
-    return judged.where((F.col("own") > 1) | significant & F.expr("rival < toxic")).toArrow()["cue"].to_numpy()
+    standing = materialize_sized(judged.where((F.col("own") > 1) | significant & F.expr("rival < toxic")).select("cue"))
+    return found.join(standing, "cue").groupBy("doc_id").agg(F.collect_list("cue").alias("cues"))
