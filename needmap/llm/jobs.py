@@ -67,9 +67,7 @@ def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The nearest other embeddings by cosine, among all rows, of every embedding whose id is a multiple of 50."""
     vectors = read_stored_columns(spark, data_dir, "embeddings")
-    index = vector_search.build_index(vectors)
-    queries = vectors.where(F.col("vec_id") % QUERY_STEP == 0)
-    return vector_search.search(index, queries, k=k, candidates=vector_search.candidates_for_recall(index, k=k))
+    return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), k=k)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

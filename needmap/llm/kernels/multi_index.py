@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from needmap.llm.kernels.arrays import matrix_of, ranges, runs
+from needmap.llm.kernels.arrays import matrix_of, offsets_of, ranges, runs
 
 ROWS_AT_ONCE, QUERIES_AT_ONCE = 4096, 48
 # Distances or cosines that differ by less may be tied, however an executor rounds them.
@@ -116,6 +116,50 @@ def query_blocks(count: int) -> list[np.ndarray]:
     return np.split(np.arange(count), range(QUERIES_AT_ONCE, count, QUERIES_AT_ONCE))
 
 
+class ShardMap:
+    """Which shards of at most about ``shard_size`` entries hold each cell. A crowded cell is spread over several.
+
+    The grid of cells is halved again and again, each time along the principal axis of the half whose centroids are more
+    spread out. A shard is thus a block of cells that are near in both halves, and the cells around a query lie in few.
+    """
+
+    def __init__(self, codebooks: Sequence[np.ndarray], sizes: np.ndarray, shard_size: int):
+        grid = sizes.reshape(len(codebooks[0]), -1)
+        starts, pending, self.count = np.zeros_like(grid), [[np.arange(side) for side in grid.shape]], 0
+        while pending:
+            sides = pending.pop()
+            block = grid[np.ix_(*sides)]
+            n_shards = -int(-block.sum() // shard_size)
+            if n_shards > 1 and np.count_nonzero(block) > 1:
+                pending += _halved(codebooks, sides, block, n_shards // 2 / n_shards)
+            else:
+                starts[np.ix_(*sides)] = self.count * shard_size + offsets_of(block.ravel())[:-1].reshape(block.shape)
+                self.count += n_shards
+        self.starts, self.sizes, self.shard_size = starts.ravel(), sizes, shard_size
+
+    def of_entries(self, cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return ((self.starts[cells] + hashes % self.sizes[cells]) // self.shard_size).astype(np.int32)
+
+    def of_cells(self, cells: np.ndarray) -> np.ndarray:
+        """The distinct shards that hold entries of these cells, none of which is empty."""
+        first = self.starts[cells] // self.shard_size
+        last = (self.starts[cells] + self.sizes[cells] - 1) // self.shard_size
+        return np.unique(ranges(first, last - first + 1))
+
+
+def _halved(codebooks: Sequence[np.ndarray], sides: list[np.ndarray], block: np.ndarray, share: float) -> list[list]:
+    """Two smaller blocks of centroids, the first with about ``share`` of the entries and neither without any."""
+    choices = []
+    for half, weights in enumerate((block.sum(axis=1), block.sum(axis=0))):
+        used, weights = sides[half][weights > 0], weights[weights > 0]
+        centred = codebooks[half][used] - np.average(codebooks[half][used], axis=0, weights=weights)
+        choices.append(((len(used) > 1, weights @ (centred**2).sum(axis=1)), half, used, weights, centred))
+    _, half, used, weights, centred = max(choices, key=lambda choice: choice[0])
+    order = (centred @ np.linalg.svd(np.sqrt(weights)[:, None] * centred, full_matrices=False).Vh[0]).argsort()
+    cut = 1 + np.abs(weights[order].cumsum()[:-1] - share * weights.sum()).argmin()
+    return [[sides[0], part] if half else [part, sides[1]] for part in np.split(used[order], [cut])]
+
+
 class Shard:
     """Some entries (``vec_id``, ``embedding``, ``cell``) in the order of their cells."""
 

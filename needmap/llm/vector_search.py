@@ -9,12 +9,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needmap.llm.execution import limit_batches, require, with_batched
+from needmap.llm.execution import BatchFunction, limit_batches, require, with_batched
 from needmap.llm.kernels import multi_index
-from needmap.llm.kernels.arrays import offsets_of, ranges, runs
+from needmap.llm.kernels.arrays import runs
 from needmap.llm.kernels.multi_index import unit_vectors
 from needmap.operators.frames import salted_lookup, union_all
 from needmap.session import core_count, local_table, materialize_sized, task_count
@@ -48,17 +49,30 @@ class MultiIndex:
         return int(self.sizes.sum())
 
 
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int, recall: float = 0.97) -> DataFrame:
+    """Index ``vectors`` and ``search`` them for ``queries``, with as many candidates as ``recall`` takes.
+
+    A cosine needs vectors of one length, so each length that a query has gets an index and a search of its own.
+    """
+    found = [local_table(vectors.sparkSession, [], RESULT_SCHEMA)]
+    for length in _lengths(queries):
+        stored, asking = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
+        index = build_index(stored)
+        found.append(search(index, asking, k=k, candidates=candidates_for_recall(index, k=k, recall=recall)))
+    return union_all(found)
+
+
 def build_index(vectors: DataFrame, *, max_sample: int = 20_000, max_centroids: int = MAX_CENTROIDS) -> MultiIndex:
     """Index every row of ``vec_id`` and ``embedding``, with centroids fitted on at most ``max_sample`` of them.
 
     The centroids and the ``max_centroids ** 2`` cell sizes are all that is collected or broadcast. Rows take no part
-    if their id is null, or their vector is null, zero, has a null or non-finite component, or is not of the most common
-    length. Of rows that share an id the greatest vector counts. Other columns are ignored.
+    if their id is null, or their vector is null, zero, or has a null or non-finite component. Of rows that share an id
+    the greatest vector counts. Other columns are ignored. Vectors of several lengths are refused, with their counts.
     """
     require(max_sample > 0 and max_centroids > 0, "max_sample and max_centroids must be positive")
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimensions")).count()
-    dimensions, _ = lengths.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
-    rows = _keyed(vectors, dimensions)
+    lengths = _lengths(vectors)
+    require(len(lengths) < 2, f"an index holds vectors of one length, but the rows by length are {lengths}")
+    dimensions, rows = max(lengths, default=0), _keyed(vectors)
     members, distinct = materialize_sized(rows.drop("embedding")), materialize_sized(_distinct(rows).drop("key"))
     if not (count := distinct.count()):
         return MultiIndex(distinct.withColumn("cell", F.lit(0)), members, (), np.zeros(0, np.int64))
@@ -82,13 +96,15 @@ def search(index: MultiIndex, queries: DataFrame, *, k: int, candidates: int) ->
     A query visits cells in order of distance until they hold ``candidates`` entries, and all of those are reranked by
     their exact cosine in double precision. Ties go to the smaller id, and the row with the query's own id is left out.
     Copies of a vector are searched and compared once, and all of them get their result. Queries are cleaned as in
-    ``build_index``; an empty index or no query gives no row.
+    ``build_index`` and must have the length of the index. An empty index or no query gives no row.
     """
     require(k > 0 and candidates > 0, "k and candidates must be positive")
     if not index.n_entries:
         return local_table(queries.sparkSession, [], RESULT_SCHEMA)
+    lengths = _lengths(queries)
+    require(lengths.keys() <= {index.dimensions}, f"the index has length {index.dimensions}, the queries {lengths}")
     # One neighbour more than wanted leaves room for the query's own row. Of a vector's copies only so many can place.
-    asking, places = materialize_sized(_keyed(queries, index.dimensions)), k + 1
+    asking, places = materialize_sized(_keyed(queries)), k + 1
     found = materialize_sized(_nearest_entries(index, _distinct(asking), places, max(candidates, places)))
     copies = _first(index.members, "key", [F.col("vec_id")], places).groupBy("key")
     copies = copies.agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("copies")).drop("key")
@@ -146,29 +162,28 @@ def candidates_for_recall(index: MultiIndex, *, k: int, recall: float = 0.97, ma
 def _nearest_entries(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> DataFrame:
     """``key``, ``vec_id`` and ``score`` of the ``k`` best entries for each distinct query.
 
-    The cells, laid end to end, are cut into shards of equal size, and a crowded cell is spread over several by id. A
-    query goes to the shards of the cells that it probes, with the distance it reached instead of a list of those cells.
+    Neighbouring cells share a shard of bounded size, and a crowded cell is spread over several by id. A query goes
+    only to the shards of the cells that it probes, with the distance it reached instead of a list of those cells.
     """
     spark, dimensions = queries.sparkSession, index.dimensions
     limit_batches(spark)
     # With short vectors it is their products with a block of queries that fill the memory.
     entry_bytes = 8 * max(dimensions, multi_index.QUERIES_AT_ONCE)
     shard_size = min(SHARD_BYTES // entry_bytes + 1, math.ceil(index.n_entries / core_count(spark)))
-    shared = spark.sparkContext.broadcast((index.codebooks, index.sizes, offsets_of(index.sizes)))
+    layout = multi_index.ShardMap(index.codebooks, index.sizes, shard_size)
+    centroids, shared = map(spark.sparkContext.broadcast, (index.codebooks, cloudpickle.dumps(layout)))
 
-    def shelve(entries: pa.StructArray) -> list[np.ndarray]:
-        _, sizes, starts = shared.value
-        cell, spread = (column.to_numpy() for column in entries.flatten())
-        return [((starts[cell] + spread % sizes[cell]) // shard_size).astype(np.int32)]
+    def shelver() -> BatchFunction:
+        of_entries = cloudpickle.loads(shared.value).of_entries
+        return lambda entries: [of_entries(*(column.to_numpy() for column in entries.flatten()))]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebooks, sizes, starts = shared.value
-        listed = sizes.tolist()
+        shard_map = cloudpickle.loads(shared.value)
+        sizes = shard_map.sizes.tolist()
 
         def destinations(unit: np.ndarray) -> tuple[np.ndarray, float]:
-            cells, reach = multi_index.probe(unit, codebooks, listed, candidates)
-            first = starts[cells] // shard_size
-            return np.unique(ranges(first, (starts[cells + 1] - 1) // shard_size - first + 1)), reach
+            cells, reach = multi_index.probe(unit, centroids.value, sizes, candidates)
+            return shard_map.of_cells(cells), reach
 
         for block in (batch.take(rows) for batch in batches for rows in multi_index.query_blocks(len(batch))):
             shards, reaches = zip(*map(destinations, unit_vectors(block["embedding"], dimensions)))
@@ -181,15 +196,15 @@ def _nearest_entries(index: MultiIndex, queries: DataFrame, k: int, candidates:
         shard = None
         for asks, own in groupby(parts, lambda part: part["asks"][0].as_py()):
             if not asks:
-                shard = multi_index.Shard(pa.Table.from_batches(own), shared.value[0], dimensions)
+                shard = multi_index.Shard(pa.Table.from_batches(own), centroids.value, dimensions)
             elif shard:
                 yield from (shard.nearest(part, k) for part in own)
 
-    stored = with_batched(index.entries, F.struct("cell", F.xxhash64("vec_id")), "shard int", lambda: shelve)
+    stored = with_batched(index.entries, F.struct("cell", F.xxhash64("vec_id")), "shard int", shelver)
     spread = queries.select("key", "embedding").repartition(task_count(spark), F.xxhash64("key"))
     asking = spread.mapInArrow(route, f"{spread.schema.toDDL()}, reach double, shard int")
     both = union_all([stored.withColumn("asks", F.lit(0)), asking.withColumn("asks", F.lit(1))])
-    shards = both.repartitionById(math.ceil(index.n_entries / shard_size), "shard").sortWithinPartitions("asks")
+    shards = both.repartitionById(layout.count, "shard").sortWithinPartitions("asks")
     return _first(shards.mapInArrow(rerank, "key binary, vec_id long, score double"), "key", _nearest_first(), k)
 
 
@@ -201,9 +216,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _keyed(vectors: DataFrame, dimensions: int) -> DataFrame:
+def _lengths(vectors: DataFrame) -> dict[int, int]:
+    """How many usable rows have each length."""
+    return dict(sorted(_usable(vectors).groupBy(F.size("embedding")).count().collect()))
+
+
+def _keyed(vectors: DataFrame) -> DataFrame:
     """One usable vector per id, with 128 bits of its hash as ``key``. Vectors are shuffled only if an id repeats."""
-    rows = _usable(vectors).where(F.size("embedding") == dimensions)
+    rows = _usable(vectors)
     n_rows, n_ids = vectors.agg(F.count("vec_id"), F.count_distinct(F.col("vec_id").cast("long"))).first()
     if n_ids < n_rows:
         rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))

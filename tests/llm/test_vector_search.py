@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from needmap.errors import SpecificationError
 from needmap.llm import jobs, vector_search
 from needmap.llm.kernels import multi_index
 from needmap.session import local_table
@@ -42,7 +43,7 @@ def test_a_full_traversal_is_exact_despite_copies_and_unusable_rows(spark):
     generator = np.random.default_rng(1)
     vectors = dict(enumerate(generator.normal(size=(150, 5)).tolist()))
     vectors |= dict.fromkeys(range(150, 230), vectors[7]) | {300: [1e200, 0, 0, 0, 2e200], 301: [1e-200, 0, 0, 0, 0]}
-    unusable = [None, [], [0.0] * 5, [1, None, 1, 1, 1], [1, math.nan, 1, 1, 1], [math.inf] * 5, [1, 2]]
+    unusable = [None, [], [0.0] * 5, [1, None, 1, 1, 1], [1, math.nan, 1, 1, 1], [math.inf] * 5, [0, 0]]
     rows = [*vectors.items(), (3, vectors[3]), (None, vectors[4]), *enumerate(unusable, 400)]
     table = local_table(spark, rows, SCHEMA).withColumns(dict.fromkeys(["cell", "unit", "score", "rank"], F.lit("x")))
     index = vector_search.build_index(table, max_sample=100)
@@ -50,6 +51,34 @@ def test_a_full_traversal_is_exact_despite_copies_and_unusable_rows(spark):
     assert_same_rows(vector_search.search(index, table, k=3, candidates=1000), brute_force(vectors, vectors, 3))
 
 
+def test_vectors_of_each_length_are_searched_among_themselves_and_never_share_an_index(spark):
+    generator = np.random.default_rng(7)
+    long = dict(enumerate(generator.normal(size=(30, 4)).tolist()))
+    short = dict(enumerate(generator.normal(size=(5, 2)).tolist(), 100))
+    table = local_table(spark, [*long.items(), *short.items()], SCHEMA)
+    expected = brute_force(long, long, 3) + brute_force(short, short, 3)
+    assert_same_rows(vector_search.nearest_neighbours(table, table, k=3, recall=1), expected)
+    with pytest.raises(SpecificationError, match="{2: 5, 4: 30}"):
+        vector_search.build_index(table)
+
+
+def test_shards_are_bounded_and_the_cells_around_a_query_lie_in_few():
+    generator = np.random.default_rng(8)
+    points = generator.normal(size=(12, 8))[generator.integers(12, size=6000)] + generator.normal(0, 0.15, (6000, 8))
+    units = multi_index.unit_vectors(pa.array(points.tolist()), 8)
+    codebooks = [multi_index.fit_codebook(half, 48) for half in multi_index.halves(units)]
+    cells = multi_index.cells_of(units, codebooks)
+    cells[:900] = cells[0]
+    sizes = np.bincount(cells, minlength=48 * 48)
+    layout = multi_index.ShardMap(codebooks, sizes, 300)
+    shards = layout.of_entries(np.sort(cells), np.arange(6000))
+    assert set(shards) == set(range(layout.count)) and np.bincount(shards).max() <= 300 and layout.count < 40
+
+    probed = [multi_index.probe(unit, codebooks, sizes, 200)[0] for unit in units[-100:]]
+    assert all(set(layout.of_cells(own)) == set(shards[np.isin(np.sort(cells), own)]) for own in probed)
+    assert np.mean([len(layout.of_cells(own)) for own in probed]) < 3.5
+
+
 @pytest.mark.parametrize("budget", [1, 17, 120, 1000])
 def test_a_shard_reranks_exactly_the_cells_that_the_heap_probed(budget):
     embeddings = pa.array(np.random.default_rng(3).choice([-2.0, -1.0, 1.0, 2.0], (300, 6)).tolist())
