@@ -26,8 +26,8 @@ PIECES_PER_CORE = 16
 
 _POSITION = [("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")]
 SPAN = np.dtype([*_POSITION, ("end", "<i4")])
-# Where a piece occurs, and its bucket within a task. Its size is 0 if its text is that of the place before.
-PLACE = np.dtype([*_POSITION, ("lead", "<u2"), ("size", "<u2"), ("bucket", "u1")])
+# Where a piece occurs, and its bucket among those of its parcel. Its size is 0 if it has the text of the place before.
+PLACE = np.dtype([*_POSITION, ("lead", "<u2"), ("size", "<u2"), ("bucket", "<u4")])
 
 
 class Pieces(NamedTuple):
@@ -107,12 +107,13 @@ class Windows:
 
 
 def parcels(
-    batch: pa.RecordBatch, width: int, anchor: int, crowded: np.ndarray, n_tasks: int, buckets_per_task: int
+    batch: pa.RecordBatch, width: int, anchor: int, crowded: np.ndarray, n_groups: int, group_size: int
 ) -> Iterator[tuple[int, bytes, bytes | None]]:
-    """A batch of documents as compressed (task, places, texts) parcels; pieces with a ``crowded`` key are split.
+    """A batch of documents as a compressed (group, places, texts) parcel for each group of ``group_size`` buckets.
 
-    Copies of a piece are combined first. Only those of the smallest document travel; the others are repeats whatever
-    else the corpus holds, and go on as finished spans, in a parcel without texts.
+    Pieces with a ``crowded`` key are split. Copies of a piece are combined first. Only those of the smallest document
+    travel; the others are repeats whatever else the corpus holds, and go on as finished spans, in a parcel without
+    texts.
     """
     windows = Windows(batch["text"], width, anchor)
     doc_ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
@@ -131,7 +132,7 @@ def parcels(
         starts, ends = merged_spans(starts, starts + pieces.count[later] + width - 1)
         owner = shifted.searchsorted(starts, "right") - 1
         spans = _pack(SPAN, doc_ids[owner], versions[owner], starts - shifted[owner], ends - shifted[owner])
-        yield int(pieces.key.sum() % n_tasks), spans, None
+        yield int(pieces.key.sum() % n_groups), spans, None
 
         sent = np.flatnonzero(~later)
         sent = sent[(pieces.key[sent] >> 32 << 32 | text[sent].astype(np.uint64)).argsort()]
@@ -140,19 +141,22 @@ def parcels(
         sizes[firsts] = pieces.count[firsts] + width - 1
         data, owner = byte_view(coded.dictionary.take(text[firsts]))[0], pieces.owner
         del coded
-        task, bucket = np.divmod((pieces.key >> 32) * (n_tasks * buckets_per_task) >> 32, buckets_per_task)
+        group, bucket = np.divmod((pieces.key >> 32) * (n_groups * group_size) >> 32, group_size)
         places = (doc_ids[owner], versions[owner], pieces.at - windows.offsets[owner], pieces.lead, sizes, bucket)
-        yield from _wrap(task, places, data, offsets_of(sizes))
+        yield from _wrap(group, places, data, offsets_of(sizes))
 
 
-def by_bucket(received: Sequence[tuple[bytes, bytes | None]]) -> Iterator[tuple[int, bytes, bytes | None]]:
-    """Repack some of a task's parcels as one (bucket, places, texts) parcel per bucket."""
-    yield from ((len(spans) % 256, spans, None) for spans, texts in received if texts is None)
+def regrouped(
+    received: Sequence[tuple[bytes, bytes | None]], n_groups: int, group_size: int
+) -> Iterator[tuple[int, bytes, bytes | None]]:
+    """Repack some parcels of one group of buckets as a parcel for each of its ``n_groups`` smaller groups."""
+    yield from ((len(spans) % n_groups, spans, None) for spans, texts in received if texts is None)
     places, texts = _unwrap(received)
     order = places["bucket"].argsort(kind="stable")
     written = places["size"] > 0
     data, places = byte_view(texts.take((written.cumsum() - 1)[order[written[order]]]))[0], places[order]
-    yield from _wrap(places["bucket"], [places[name] for name in PLACE.names], data, offsets_of(places["size"]))
+    groups, places["bucket"] = np.divmod(places["bucket"], group_size)
+    yield from _wrap(groups, [places[name] for name in PLACE.names], data, offsets_of(places["size"]))
 
 
 def repeated_spans(received: Sequence[tuple[bytes, bytes | None]], width: int, anchor: int) -> Iterator[np.ndarray]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -19,8 +19,8 @@ from needmap.session import materialize_sized, task_count
 BUCKET_BYTES = 6 << 20
 MAX_CROWDED_KEYS = 1_000_000
 SAMPLING_STEP = 64
-# Small parcels compress badly. With more buckets than this, a task receives several together and sorts them apart.
-FAN_OUT, MAX_BUCKETS_PER_TASK = 256, 256
+# Small parcels compress badly and are slow to fetch, so no batch is dealt into more than this many.
+FAN_OUT = 256
 
 PARCEL_SCHEMA = "address int, places binary, texts binary"
 SPAN_SCHEMA = "doc_id long, version long, start int, end int"
@@ -41,6 +41,7 @@ def remove_repeated_passages(
 
     Every row is returned. Null, empty and short texts lose nothing, nor do passages repeated within one document. Rows
     that share an id are each judged against smaller ids only. A row without an id is neither changed nor a source.
+    The pieces of a very long text are searched all over the cluster; cutting it takes about twenty times its size.
     """
     require(8 <= anchor <= width <= 1024, "8 <= anchor <= width <= 1024 must hold")
     require(bucket_bytes > 0, "bucket_bytes must be positive")
@@ -51,34 +52,20 @@ def remove_repeated_passages(
     # A hash tells apart texts that share an id. Where none do, a constant does the same and compresses to nothing.
     version = (F.xxhash64(text) if n_ids < n_rows else F.lit(0).cast("long")).alias("version")
     texts = docs.select(doc_id, version, text).where("doc_id IS NOT NULL")
-    texts = texts.distinct() if n_ids < n_rows else texts
-    n_buckets = max(task_count(spark), math.ceil((n_bytes or 0) / bucket_bytes))
-    buckets_per_task = min(math.ceil(n_buckets / max(task_count(spark), FAN_OUT)), MAX_BUCKETS_PER_TASK)
-    n_tasks = math.ceil(n_buckets / buckets_per_task)
+    texts = texts.distinct().sortWithinPartitions("doc_id", "version") if n_ids < n_rows else texts
+    fan_outs = plan_exchange(math.ceil((n_bytes or 0) / bucket_bytes), task_count(spark))
     crowded = spark.sparkContext.broadcast(_crowded_keys(texts, width, anchor, bucket_bytes))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from as_batch(passages.parcels(batch, width, anchor, crowded.value, n_tasks, buckets_per_task))
-
-    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from as_batch(passages.by_bucket([(row["places"], row["texts"]) for row in batch.to_pylist()]))
-
-    def as_batch(parcels: Iterator[tuple]) -> list[pa.RecordBatch]:
-        schema = pa.schema({"address": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
-        return [pa.record_batch(columns, schema)] if (columns := list(zip(*parcels))) else []
+    def deal(batch: pa.RecordBatch, n_groups: int, group_size: int) -> Iterator[tuple]:
+        return passages.parcels(batch, width, anchor, crowded.value, n_groups, group_size)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, bucket in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["address"]):
             for spans in passages.repeated_spans([(row["places"], row["texts"]) for row in bucket], width, anchor):
                 yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
 
-    buckets = texts.mapInArrow(deal, PARCEL_SCHEMA).repartitionById(n_tasks, "address")
-    if buckets_per_task > 1:
-        buckets = buckets.mapInArrow(repack, PARCEL_SCHEMA).sortWithinPartitions("address")
     with shuffles_released(spark):
-        spans = materialize_sized(buckets.mapInArrow(search, SPAN_SCHEMA))
+        spans = materialize_sized(_exchange(texts, deal, fan_outs).mapInArrow(search, SPAN_SCHEMA))
     key, found = unused_name(docs, "_key"), unused_name(docs, "_found")
     spans = spans.select(F.struct("doc_id", "version").alias(key), F.struct("start", "end").alias(found))
     spans = spans.groupBy(key).agg(F.collect_list(found).alias(found))
@@ -87,6 +74,53 @@ def remove_repeated_passages(
     return with_batched(rows, F.struct(text, F.col(found).alias("spans")), schema, _cutter()).drop(key, found)
 
 
+def plan_exchange(n_buckets: int, min_tasks: int) -> list[int]:
+    """Into how many parts each level deals its parcels. Every level but the last is a shuffle; that one is a sort.
+
+    One shuffle serves up to ``FAN_OUT`` tasks, and two serve 65,536 tasks with about 100 TB.
+    """
+    n_tasks = max(min_tasks, min(n_buckets, FAN_OUT), math.ceil(n_buckets / FAN_OUT))
+    n_shuffles = next(levels for levels in range(1, 64) if FAN_OUT**levels >= n_tasks)
+    fan_out = next(parts for parts in range(1, FAN_OUT + 1) if parts**n_shuffles >= n_tasks)
+    return [fan_out] * n_shuffles + [max(1, math.ceil(n_buckets / fan_out**n_shuffles))]
+
+
+def _exchange(texts: DataFrame, deal: Callable, fan_outs: Sequence[int]) -> DataFrame:
+    """Bring the parcels of each bucket together. A parcel's ``address`` gains one digit of its bucket at each level.
+
+    The parcels of a group of buckets go to the tasks that will search those buckets, and a sender always picks the same
+    one of them. That task merges what it gets from many senders and deals it out again among its peers. So parcels stay
+    large, and a task writes to few others, however many there are.
+    """
+
+    def sender(level: int) -> Callable:
+        n_groups, group_size = fan_outs[level], math.prod(fan_outs[level + 1 :])
+        schema = pa.schema({"address": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if level:
+                    received = list(zip(batch["places"].to_pylist(), batch["texts"].to_pylist()))
+                    prefix, parcels = batch["address"][0].as_py(), passages.regrouped(received, n_groups, group_size)
+                else:
+                    prefix, parcels = 0, deal(batch, n_groups, group_size)
+                if rows := [(prefix * n_groups + group, *content) for group, *content in parcels]:
+                    yield pa.record_batch(list(zip(*rows)), schema)
+
+        return send
+
+    *shuffles, buckets_per_task = fan_outs
+    parcels = texts
+    for level in range(len(shuffles)):
+        n_peers = math.prod(shuffles[level + 1 :])
+        receiver = F.col("address") * n_peers + F.spark_partition_id() % n_peers
+        sent = parcels.mapInArrow(sender(level), PARCEL_SCHEMA).withColumn("receiver", receiver)
+        parcels = sent.repartitionById(math.prod(shuffles), "receiver").drop("receiver")
+    if buckets_per_task > 1:
+        parcels = parcels.mapInArrow(sender(len(shuffles)), PARCEL_SCHEMA).sortWithinPartitions("address")
+    return parcels
+
+
 def _crowded_keys(texts: DataFrame, width: int, anchor: int, bucket_bytes: int) -> np.ndarray:
     """The anchors and cores that would fill a quarter of a bucket, estimated on a sample. They only steer pieces."""
 
