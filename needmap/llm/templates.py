@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.nested import let, record
-from needmap.llm.execution import require, unused_name, whole_text, with_fields
-from needmap.operators.frames import salted_lookup
+from needmap.llm.execution import require, unused_name, whole_text
+from needmap.operators.frames import salted_lookup, with_computed
 from needmap.session import materialize_sized
 
 WILDCARD = "<*>"
@@ -57,14 +57,19 @@ def recurring_lines(docs: DataFrame, *, min_documents: int = 10, depth: int = 2,
 
 
 def drop_template_lines(
-    docs: DataFrame, *, keep_first: bool = True, name: str = "dropped_lines", **options
+    docs: DataFrame, *, keep_first: bool = True, min_share: float = 0, name: str = "dropped_lines", **options
 ) -> DataFrame:
     """Remove the ``recurring_lines`` (which takes ``options``) from ``text``, and add the list of their numbers.
 
     With ``keep_first`` the document with the smallest id keeps a template's lines, so a much-copied text survives once.
-    Every row is returned, even if no line is left. A text that loses nothing, such as a null or empty one or one
-    without an id, is unchanged. Lines repeated within too few documents stay, and repeated rows get the same result.
+    A text that loses nothing, such as a null or empty one or one without an id, is unchanged. Lines repeated within too
+    few documents stay, and repeated rows get the same result. A very long text is parsed line by line, and then held as
+    the list of its lines.
+
+    Every row is returned, unless it keeps less than ``min_share`` of its characters other than white space. Such a
+    text is mostly a copy of others, and its remains would no longer be recognised as one.
     """
+    require(0 <= min_share <= 1, "min_share must be from 0 to 1")
     lines = recurring_lines(docs, **options)
     lines = lines.where("doc_id != first_id") if keep_first else lines
     key, gone = unused_name(docs, "_key"), unused_name(docs, "_gone")
@@ -80,7 +85,11 @@ def drop_template_lines(
     shortened = let(F.split(whole_text(), "\n"), without)
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(shortened)
     result = F.struct(text.alias("text"), F.coalesce(gone, F.array()).alias(name))
-    return with_fields(rows, result, ["text", name]).drop(key, gone)
+    rows = with_computed(rows, key, result)
+    if min_share:
+        after, before = (F.length(F.regexp_replace(one, r"\s+", "")) for one in (F.col(key)["text"], F.col("text")))
+        rows = rows.where(F.col(gone).isNull() | (after >= min_share * before))
+    return rows.withColumns({field: F.col(key)[field] for field in ("text", name)}).drop(key, gone)
 
 
 def _templates(shapes: DataFrame, min_support: int, similarity: float) -> DataFrame:
