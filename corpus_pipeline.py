@@ -9,39 +9,56 @@ the columns they were given, whatever their names, and keep ``n_chars`` true. No
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needmap.llm import jobs, quality, secrets, simhash, templates
 from needmap.llm.execution import unused_name
-from needmap.session import build_session, materialize_sized
+from needmap.session import build_session, materialize_in_turn
 from needmap.sources.tables import read_stored_columns
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, null and wordless texts included. Without labels all other rows stay."""
+    """Drop what the classifier rejects, null and wordless texts included. Without labels all other rows stay.
+
+    A very long text is scored in tiles of bounded size.
+    """
     return quality.keep_good_documents(docs, quality.fit_quality_model(docs, jobs.quality_labels(spark, sf_dir)))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring template lines from all but their first document. Every row stays, and a null text stays null."""
+    """Drop recurring template lines from all but their first document, and documents that were mostly such lines.
+
+    Those are the near copies of a much-copied text, whose scraps the next stage could not match. A text that loses no
+    line stays as it is, even a null one. A very long text is held as the list of its lines.
+    """
     dropped = unused_name(docs, "_dropped")
-    return _recounted(templates.drop_template_lines(docs, name=dropped).drop(dropped))
+    return _recounted(templates.drop_template_lines(docs, min_share=0.5, name=dropped).drop(dropped))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, as are all blank texts."""
+    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, as are all blank texts.
+
+    A very long text is hashed whole, at about twenty times its size.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Every row stays, and a null text stays null."""
+    """Replace credentials by a marker. Every row stays, and a null text stays null.
+
+    A very long text is copied a few times, however many secrets it has.
+    """
     return _recounted(secrets.redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of every row, with its ids and its place in a sequence. A null text is one end token."""
+    """A row per piece of every row, with its ids and its place in a sequence. A null text is one end token.
+
+    A very long text is encoded whole, and only its pieces are shuffled.
+    """
     return jobs.pack(docs)
 
 
@@ -55,11 +72,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_stored_columns(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_sized(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result lies as Parquet in the shared folder until the next is written."""
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_in_turn(read_stored_columns(spark, sf_dir, "documents"), stages)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
