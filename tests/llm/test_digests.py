@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import ceil, log2
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from needmap.llm import digests
 from needmap.llm.kernels import quartiles
 from needmap.session import local_table
 from tests.llm.support import documents, keeps_other_columns, prose
-from tests.support import records
+from tests.support import assert_same_rows, input_rows, records
 
 
 def plain_digest(data):
@@ -66,3 +66,16 @@ def test_the_difference_grows_with_the_share_of_text_replaced():
     first, *_ = found = quartiles.digests(pa.array(edited))
     differences = [plain_difference(first, digest) for digest in found]
     assert differences[0] == 0 and differences == sorted(set(differences))
+
+
+def test_the_likeness_of_documents_to_edited_and_other_texts_equals_the_plain_one(spark, small_dir):
+    texts = [row["text"] for row in input_rows(small_dir, "documents") if len(row["text"]) < 600] + [""]
+    rows = [(text, text[: len(text) // 2] + other[: len(text) // 2], other) for text, other in pairwise(texts)]
+    table = local_table(spark, rows, "text string, edited string, other string")
+    for name in ("text", "edited", "other"):
+        table = digests.with_digest(table, text=name, name=name)
+    found = table.select(*(digests.likeness(F.col("text"), F.col(name)).alias(name) for name in ("edited", "other")))
+    plain = [[plain_digest(text.encode()) for text in row] for row in rows]
+    expected = [[max(0.0, 1 - plain_difference(own, other) / 400) for other in others] for own, *others in plain]
+    assert len(rows) > 20
+    assert_same_rows(found, expected)

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after another. The junk and the password here are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from needmap.llm.bpe import Vocabulary
-from needmap.session import materialize_sized
+from needmap.session import materialize_sized, shared_folder
 from tests.llm.support import documents, keeps_other_columns, prose
 from tests.support import assert_same_rows, records
 
@@ -24,14 +26,18 @@ def test_every_decision_takes_effect_in_the_packed_sequences(spark, tmp_path):
     texts = {n: f"{text}\nPage {n} of our site" for n, text in clean.items()}
     texts |= {n: f"buy{n} " * 70 for n in range(30, 60)}
     texts |= {60: None, 61: clean[4].lower(), 62: f"{prose(62, 3000)} password=swordfish9 Bakelo."}
+    body = "\n".join(prose(n, 25) for n in range(100, 108))
+    texts |= {n: f"{body}\n{prose(n, 3)}" for n in range(200, 224)} | dict.fromkeys(range(224, 227), body)
     documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
     write_labels(tmp_path, {n: int(n < 30) for n in range(60)})
 
+    scratch = set(Path(shared_folder(spark)).glob("scratch-*"))
     library, ids = Tokenizer.from_str(Vocabulary.load("byte_bpe_50k.json").definition), {}
     for row in records(corpus_pipeline.run(spark, str(tmp_path)).orderBy("start")):
         ids.setdefault(row["doc_id"], []).extend(np.frombuffer(row["ids"], "<u4").tolist())
-    expected = clean | {0: texts[0], 62: f"{prose(62, 3000)} password=<SECRET> Bakelo."}
+    expected = clean | {0: texts[0], 200: texts[200], 62: f"{prose(62, 3000)} password=<SECRET> Bakelo."}
     assert {doc_id: library.decode(own[:-1]) for doc_id, own in ids.items()} == expected
+    assert len(set(Path(shared_folder(spark)).glob("scratch-*")) ^ scratch) == 1
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
