@@ -19,7 +19,7 @@ def untangle(polygons: list, min_area: float) -> list:
     Rings must be closed. They are cut wherever they meet, the pieces with covered ground on exactly one side are kept,
     and these are traced into rings. Both lobes of a bow tie survive, and overlapping parts merge.
     """
-    rings = [np.array(ring, float).T for polygon in polygons for ring in polygon]
+    rings = [np.array([vertex[:2] for vertex in ring], float).T for polygon in polygons for ring in polygon]
     tail, head = np.hstack([ring[:, :-1] for ring in rings]), np.hstack([ring[:, 1:] for ring in rings])
     ring_of = np.repeat(np.arange(len(rings)), [ring.shape[1] - 1 for ring in rings])
     first_rings = np.cumsum([0, *map(len, polygons)])[:-1]

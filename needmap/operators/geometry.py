@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.labels import first_label
+from needmap.functions.nested import let, record
 from needmap.functions.numeric import finite
 from needmap.functions.outlines import (
     MIN_RING_AREA,
@@ -32,8 +33,7 @@ def with_defect(shapes: DataFrame, outline: str = "geom", name: str = "defect",
     The defects are, in order: missing, malformed, too_few_points, open_ring, zero_area and crossing. Touching,
     collinear overlap, repeated vertices, ring direction and where holes lie are not checked.
     """
-    flatness = F.when(has_flat_ring(outline), "zero_area")
-    checked = with_computed(shapes, name, flatness if well_formed else F.coalesce(form_defect(outline), flatness))
+    checked = with_computed(shapes, name, _ring_defect(outline, well_formed))
     crosses = F.arrow_udf(has_crossing, "boolean").asNondeterministic()(F.when(F.isnull(name), F.col(outline)))
     return checked.withColumn(name, F.coalesce(name, F.when(crosses, "crossing")))
 
@@ -51,27 +51,36 @@ def repair(shapes: DataFrame) -> DataFrame:
 
     The status is ``valid`` for an untouched outline, ``repaired`` once it passes the same check, or ``unrepairable``
     if it encloses no ground. Closing the rings mends most outlines. Only those that then still cross themselves or
-    have a flat ring are rebuilt.
+    have a flat ring are rebuilt. Every step of a plan holds its own copy of a row, so there are just three, which lets
+    outlines of millions of vertices pass.
     """
 
-    @F.arrow_udf(OUTLINE_TYPE)
+    @F.arrow_udf(f"crosses boolean, rebuilt {OUTLINE_TYPE}, still_crosses boolean")
     def rebuild(outlines: pa.Array, is_flat: pa.Array) -> pa.Array:
-        outlines = with_offsets(outlines)
-        tangled = pc.or_(has_crossing(outlines), is_flat.fill_null(False)).to_numpy(zero_copy_only=False)
-        rebuilt = pa.array(
-            [untangle(one, MIN_RING_AREA) for one in outlines.filter(tangled).to_pylist()], outlines.type
-        )
-        places = np.where(tangled, tangled.cumsum() - 1, len(rebuilt) + np.arange(len(outlines)))
-        return pa.concat_arrays([rebuilt, outlines]).take(places)
+        crosses = has_crossing(outlines)
+        tangled = pc.or_(crosses, is_flat.fill_null(False)).to_numpy(zero_copy_only=False)
+        chosen = with_offsets(outlines).filter(tangled)
+        rebuilt = pa.array((untangle(one.as_py(), MIN_RING_AREA) for one in chosen), outlines.type)
+        rebuilt = rebuilt.take(pa.array(tangled.cumsum() - 1, mask=~tangled))
+        fields = {"crosses": crosses, "rebuilt": rebuilt, "still_crosses": has_crossing(rebuilt)}
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    def tidy(defect: Column) -> Column:
+        closed = F.when(defect.isNotNull(), closed_rings("geom"))
+        return let(closed, lambda rings: record(defect=defect, closed=rings, is_flat=has_flat_ring(rings)))
 
     # The arguments are computed apart because Spark does not reliably plan a UDF whose argument holds nested lambdas.
-    tidied = with_computed(with_defect(shapes), "rebuilt", F.when(F.isnotnull("defect"), closed_rings("geom")))
-    tidied = with_computed(tidied, "is_flat", has_flat_ring("rebuilt"))
-    attempted = tidied.withColumn("rebuilt", rebuild.asNondeterministic()("rebuilt", "is_flat")).drop("is_flat")
-    status = first_label({"valid": F.isnull("defect"), "repaired": F.isnull("remaining")}, otherwise="unrepairable")
-    outline = F.expr("CASE WHEN defect IS NULL THEN geom WHEN remaining IS NULL THEN rebuilt END")
-    checked = with_defect(attempted, "rebuilt", "remaining")
-    return checked.withColumns({"status": status, "geom": outline}).drop("rebuilt", "remaining")
+    tidied = with_computed(shapes, "form", let(_ring_defect("geom"), tidy))
+    attempt = rebuild.asNondeterministic()(F.expr("if(form.defect IS NULL, geom, form.closed)"), "form.is_flat")
+    defect = F.coalesce("form.defect", F.when(F.col("attempt.crosses"), "crossing"))
+    mended = F.coalesce("attempt.rebuilt", "form.closed")
+    is_valid, is_mended = defect.isNull(), _ring_defect(mended).isNull() & ~F.col("attempt.still_crosses")
+    results = {
+        "defect": defect,
+        "status": first_label({"valid": is_valid, "repaired": is_mended}, otherwise="unrepairable"),
+        "geom": F.when(is_valid, F.col("geom")).when(is_mended, mended),
+    }
+    return tidied.withColumn("attempt", attempt).withColumns(results).drop("form", "attempt")
 
 
 def shape_centroids(shapes: DataFrame, *keep: str) -> DataFrame:
@@ -120,3 +129,9 @@ def locate_areas(shapes: DataFrame) -> DataFrame:
     usable = shape_centroids(shapes.where("area IS NOT NULL"), "area")
     measures = (F.min_by(name, "shape_id").alias(name) for name in ("centroid_x", "centroid_y", "surface"))
     return usable.groupBy("area").agg(F.min("shape_id").alias("shape_id"), *measures)
+
+
+def _ring_defect(outline: Column | str, well_formed: bool = False) -> Column:
+    """The first defect that shows without comparing segments."""
+    flatness = F.when(has_flat_ring(outline), "zero_area")
+    return flatness if well_formed else F.coalesce(form_defect(outline), flatness)

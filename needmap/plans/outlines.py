@@ -150,7 +150,7 @@ def publish_shapes(archive: Archive, offices: DataFrame, dictionary: DataFrame,
         "office_id", "dataset_version AS provider"
     )
 
-    parsed = geojson.parse_features(archive.read_features(current.where(is_usable)))
+    parsed = archive.read_features(current.where(is_usable))
     outlines = materialize_sized(geometry.repair(parsed).withColumn("crs", F.lit(geojson.CRS84)))
     outcome = "CASE WHEN area IS NULL THEN 'unknown_area' WHEN status = 'valid' THEN 'unchanged' ELSE status END"
     named = with_area(outlines.drop("geom"), dictionary).withColumn("outcome", F.expr(outcome))

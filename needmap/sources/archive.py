@@ -22,7 +22,7 @@ from needmap.operators.frames import lookup, union_all, with_computed
 from needmap.operators.quality import require_none
 from needmap.operators.ranks import with_position
 from needmap.session import materialize, materialize_sized, task_count
-from needmap.sources.geojson import MIRROR
+from needmap.sources.geojson import MIRROR, parse_features
 from needmap.sources.manifest import Manifest
 from needmap.sources.storage import folder_opener
 from needmap.sources.workspace import Workspace
@@ -32,6 +32,7 @@ STAMP_FORMAT = "%Y-%m-%dT%H%M%SZ"
 # The source_url of every archived table starts with this.
 ARCHIVED_SOURCE = "landed://"
 _STAMP = "archive_stamp"
+_CHECKED = ["file_path", "sha256", "found"]
 _WRITTEN = "source_id long, file_path string, sha256 string, file_size_bytes long"
 
 
@@ -95,7 +96,7 @@ class Archive:
 
     def read_lines(self, entries: DataFrame, first_row_id: int = 1) -> DataFrame:
         """The lines of the archived CSV tables among ``entries``, like ``indicator_rows`` and office by office."""
-        records = self._read_pieces(entries, ".csv").select(
+        records = self._verified(materialize(self._read_pieces(entries, ".csv"))).select(
             "entry_id", "dataset", "place", "lines_before", F.posexplode(csv_records("content"))
         )
         split = with_computed(records.where("lines_before + pos > 0"), "fields", csv_fields("col")).drop("col")
@@ -113,29 +114,34 @@ class Archive:
     def read_features(self, entries: DataFrame) -> DataFrame:
         """The features of the archived collections among ``entries``, one to a line there.
 
-        Gives a unique ``shape_id``, ``office_id``, ``provider``, ``feature_no`` from 1 and the ``feature`` as JSON
-        text.
+        Gives a unique ``shape_id``, ``office_id``, ``provider``, ``feature_no`` from 1, ``area_name``,
+        ``geometry_type`` and ``geom``. Lines are parsed as they are read, and only the result is stored.
         """
-        lines = self._read_pieces(entries, ".geojson").select("*", F.posexplode(F.split("content", "\n")))
-        numbered = lines.withColumn("feature_no", F.expr("int(lines_before + pos)"))
-        return numbered.where("feature_no BETWEEN 1 AND logged_rows AND col != ''").select(
-            F.expr("shiftleft(file_no, 32) + feature_no AS shape_id"),
+        pieces = self._read_pieces(entries, ".geojson")
+        lines = pieces.select("*", F.posexplode(F.split("content", ",?\n"))).selectExpr(
+            "if(lines_before + pos BETWEEN 1 AND logged_rows AND col != '', int(lines_before + pos), NULL) feature_no",
+            "shiftleft(file_no, 32) + feature_no AS shape_id",
             "office_id",
-            F.col("dataset_version").alias("provider"),
-            "feature_no",
-            F.rtrim("col", F.lit(",")).alias("feature"),
+            "dataset_version AS provider",
+            "col AS feature",
+            *_CHECKED,
         )
+        return self._verified(materialize_sized(parse_features(lines))).dropna(subset="feature_no").drop(*_CHECKED)
+
+    def _verified(self, stored: DataFrame) -> DataFrame:
+        """What was read, unless a file was missing or no longer matches its checksum, which is an error."""
+        changed = stored.where("found IS NOT NULL AND NOT found <=> sha256").select(_CHECKED).distinct()
+        require_none(changed, "archived files that changed", self.workspace)
+        return stored
 
     def _read_pieces(self, entries: DataFrame, suffix: str) -> DataFrame:
-        """The files in pieces of whole records. One that is missing, or no longer matches its checksum, is an error."""
+        """The files in pieces of whole records."""
         tables = entries.where(F.col("source_url").startswith(ARCHIVED_SOURCE) & F.col("file_path").endswith(suffix))
         logged = ["entry_id", "office_id", "dataset", "dataset_version", "logged_rows", "file_path", "sha256"]
         wanted = with_position(materialize(tables.select(logged)), "file_no", "office_id", "entry_id")
         schema = f"{wanted.schema.toDDL()}, place double, lines_before long, content binary, found string"
         spread = wanted.repartition(task_count(entries.sparkSession), "entry_id")
-        pieces = materialize(spread.mapInArrow(_reader(self.workspace, schema), schema))
-        changed = pieces.where("found IS NOT NULL AND NOT found <=> sha256").select("file_path", "sha256", "found")
-        require_none(changed, "archived files that changed", self.workspace)
+        pieces = spread.mapInArrow(_reader(self.workspace, schema), schema)
         return pieces.withColumn("content", F.col("content").cast("string"))
 
 

@@ -42,6 +42,7 @@ CASES = {
     "flat": ([[ring(0, 0, 1, 1, 2, 2)]], "zero_area", None),
     "even bow tie": ([[ring(0, 0, 2, 2, 2, 0, 0, 2)]], "zero_area", 2.0),
     "bow tie": ([[ring(0, 0, 3, 3, 3, -1, 0, 2)]], "crossing", 5.0),
+    "stuttering bow tie": ([[[[0.0, 0.0, None], *ring(0, 0, 3, 3, 3, 3, 3, -1, 0, 2)]]], "crossing", 5.0),
     "overlapping parts": ([[square(0, 0, 2)], [square(1, 1, 2)]], "crossing", 7.0),
     "hole over the edge": ([[square(0, 0, 4), square(3, 1, 2), square(1, 1, 1)]], "crossing", 13.0),
 }
