@@ -7,7 +7,7 @@ also be split by that offset: the fewer offsets a part covers, the longer the co
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -196,6 +196,28 @@ def repeated_spans(received: Sequence[tuple[bytes, bytes | None]], width: int, a
             yield _later_windows(places[place[block]], inset[some], part.count[some], firsts, width)
 
 
+def joined_spans(found: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same bytes in fewer spans: of about ``PIECES_AT_ONCE`` at a time, those of a text that touch are joined."""
+    held, n_held = [np.zeros(0, SPAN)], 0
+    for spans in found:
+        if n_held >= PIECES_AT_ONCE:
+            yield _joined(np.concatenate(held))
+            held, n_held = [], 0
+        held.append(spans)
+        n_held += len(spans)
+    yield _joined(np.concatenate(held))
+
+
+def _joined(spans: np.ndarray) -> np.ndarray:
+    spans = spans[np.lexsort((spans["version"], spans["doc_id"]))]
+    heads = np.union1d(runs(spans["doc_id"])[0], runs(spans["version"])[0])
+    text = heads.repeat(np.diff(heads, append=len(spans))) << 32
+    starts, ends = merged_spans(text | spans["start"], text | spans["end"])
+    spans = spans[starts >> 32]
+    spans["start"], spans["end"] = starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+    return spans
+
+
 def _shared_cores(pieces: Pieces, earliest: np.ndarray, latest: np.ndarray) -> tuple[Pieces, np.ndarray]:
     """The pieces whose core lies in two documents or more, core by core from the rarest, and how many each core has."""
     order = pieces.key.argsort()

@@ -61,7 +61,8 @@ def remove_repeated_passages(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, bucket in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["address"]):
-            for spans in passages.repeated_spans([(row["places"], row["texts"]) for row in bucket], width, anchor):
+            received = [(row["places"], row["texts"]) for row in bucket]
+            for spans in passages.joined_spans(passages.repeated_spans(received, width, anchor)):
                 yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
 
     with shuffles_released(spark):
