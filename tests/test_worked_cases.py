@@ -1,6 +1,7 @@
 """Jobs on inputs small enough to work out by hand, and the reports that they write."""
 
 from datetime import UTC, datetime
+from itertools import product
 
 import pytest
 
@@ -174,3 +175,70 @@ def test_the_audit_names_every_way_in_which_files_and_entries_disagree(spark, tm
     )
     with pytest.raises(ValidationError, match="archive problems: 7 violation"):
         ingestion.audit_archive(spark, data_dir, out_dir, strict=True)
+
+
+@pytest.fixture(scope="module")
+def benchmark_dir(tmp_path_factory):
+    """Four areas whose scaled poverty and development are (0, 0.2, 0.8, 1), and their spending (0, 0.8, 0.2, 1).
+
+    Participation is known only at the two ends. The primary index is thus the spending, and the benchmark ranks like
+    poverty. Either series has a sum of squares of 0.68, and their sum of products is 0.32.
+    """
+    rows = [("a", 10.0, 9.0), ("b", 2.0, None), ("c", 8.0, None), ("d", 0.0, 1.0)]
+    need = [0.0, 2.0, 8.0, 10.0]
+    indicators = wide(*rows, poverty_rate=need, ipm=need[::-1], stunting_rate=need)
+    return write_inputs(tmp_path_factory.mktemp("benchmark"), area_indicators=indicators)
+
+
+def test_dropping_one_of_two_like_indicators_ties_the_middle_areas(spark, benchmark_dir):
+    columns = ["dropped_indicator", "rank_spearman", "max_shift", "max_shift_area", "explained_without"]
+    found = robustness.leave_one_indicator_out(spark, benchmark_dir).select(*columns, "explained_with")
+    explained = (1.02 + (0.34**2 + 2 * 0.32**2) ** 0.5) / 2.04
+    assert_same_rows(
+        found,
+        [
+            *((name, 0.9**0.5, 1, "b", 1 / 1.36, explained) for name in ("poverty_rate", "ipm")),
+            ("expenditure_per_capita", 1.0, 0, "a", 1.0, explained),
+            ("participation_rate", 1.0, 0, "a", None, None),
+        ],
+    )
+
+
+def test_only_the_spending_method_swaps_the_middle_areas(spark, benchmark_dir):
+    found = robustness.method_comparison(spark, benchmark_dir, top_n=2).where("index_method != 'pca'")
+    assert_same_rows(
+        found.select("index_method", "pearson_r", "spearman_r", "rank_spearman", "top_overlap", "max_shift"),
+        [
+            *((name, 1.0, 1.0, 1.0, 2, 0) for name in ("poverty_rate", "ipm")),
+            ("expenditure_per_capita", 0.32 / 0.68, 0.8, 0.8, 1, 1),
+        ],
+    )
+
+
+def test_the_two_indices_agree_on_the_outer_tiers_and_swap_the_inner(spark, benchmark_dir):
+    tiers = ["Low", "Medium", "High", "Critical"]
+    met = set(zip(tiers, ["Low", "High", "Medium", "Critical"]))
+    expected = [(*pair, int(pair in met), (pair in met) / 4) for pair in product(tiers, repeat=2)]
+    assert_same_rows(robustness.benchmark_tier_agreement(spark, benchmark_dir), expected)
+
+
+def test_a_score_on_a_break_takes_the_lower_tier_and_is_borderline(spark, ladder_dir):
+    found = ranking.tier_method_summary(spark, ladder_dir).where("tier_method IN ('policy', 'quartile')")
+    lower = [(1, "Low", None, 0.25, 2, 1), (2, "Medium", 0.25, 0.5, 1, 1)]
+    upper = {
+        "policy": [(3, "High", 0.5, 0.75, 0, 0), (4, "Critical", 0.75, None, 2, 0)],
+        "quartile": [(3, "High", 0.5, 0.875, 1, 1), (4, "Critical", 0.875, None, 1, 0)],
+    }
+    assert_same_rows(found, [(method, *tier) for method, own in upper.items() for tier in lower + own])
+
+
+def test_outcome_ranks_count_only_areas_with_both_values(spark, ladder_dir):
+    assert_same_rows(
+        validation.outcome_rank_residuals(spark, ladder_dir).drop("score", "stunting_rate"),
+        [
+            ("e", 1, 1, 0, "as predicted"),
+            ("d", 2, 2, 0, "as predicted"),
+            ("c", 3, 4, -1, "better than predicted"),
+            ("a", 4, 3, 1, "worse than predicted"),
+        ],
+    )
