@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 from needmap.llm.kernels.arrays import matrix_of, offsets_of, ranges, runs
 
 ROWS_AT_ONCE, QUERIES_AT_ONCE = 4096, 48
+POWER_STEPS = 8
 # Distances or cosines that differ by less may be tied, however an executor rounds them.
 TIE_TOLERANCE = 1e-12
 
@@ -117,25 +119,25 @@ def query_blocks(count: int) -> list[np.ndarray]:
 
 
 class ShardMap:
-    """Which shards of at most about ``shard_size`` entries hold each cell. A crowded cell is spread over several.
+    """Which shards of ``shard_size`` entries hold each cell. A crowded cell is spread over several.
 
-    The grid of cells is halved again and again, each time along the principal axis of the half whose centroids are more
+    The cells are halved again and again at the edge of a shard, each time along the half whose centroids are more
     spread out. A shard is thus a block of cells that are near in both halves, and the cells around a query lie in few.
     """
 
     def __init__(self, codebooks: Sequence[np.ndarray], sizes: np.ndarray, shard_size: int):
-        grid = sizes.reshape(len(codebooks[0]), -1)
-        starts, pending, self.count = np.zeros_like(grid), [[np.arange(side) for side in grid.shape]], 0
+        self.starts, self.sizes, self.shard_size = np.zeros_like(sizes), sizes, shard_size
+        self.count, pending = math.ceil(sizes.sum() / shard_size), [(0, np.flatnonzero(sizes))]
         while pending:
-            sides = pending.pop()
-            block = grid[np.ix_(*sides)]
-            n_shards = -int(-block.sum() // shard_size)
-            if n_shards > 1 and np.count_nonzero(block) > 1:
-                pending += _halved(codebooks, sides, block, n_shards // 2 / n_shards)
-            else:
-                starts[np.ix_(*sides)] = self.count * shard_size + offsets_of(block.ravel())[:-1].reshape(block.shape)
-                self.count += n_shards
-        self.starts, self.sizes, self.shard_size = starts.ravel(), sizes, shard_size
+            start, cells = pending.pop()
+            first, last = start // shard_size, (start + sizes[cells].sum() - 1) // shard_size
+            if first >= last or len(cells) == 1:
+                self.starts[cells] = start + offsets_of(sizes[cells])[:-1]
+                continue
+            cells = cells[_along_widest_half(codebooks, cells, sizes[cells]).argsort(kind="stable")]
+            ends = start + sizes[cells].cumsum()
+            cut = 1 + np.abs(ends[:-1] - (first + last + 1) // 2 * shard_size).argmin()
+            pending += [(start, cells[:cut]), (ends[cut - 1], cells[cut:])]
 
     def of_entries(self, cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         return ((self.starts[cells] + hashes % self.sizes[cells]) // self.shard_size).astype(np.int32)
@@ -147,17 +149,19 @@ class ShardMap:
         return np.unique(ranges(first, last - first + 1))
 
 
-def _halved(codebooks: Sequence[np.ndarray], sides: list[np.ndarray], block: np.ndarray, share: float) -> list[list]:
-    """Two smaller blocks of centroids, the first with about ``share`` of the entries and neither without any."""
+def _along_widest_half(codebooks: Sequence[np.ndarray], cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each cell lies on the principal axis of that half in which the cells' entries vary more."""
     choices = []
-    for half, weights in enumerate((block.sum(axis=1), block.sum(axis=0))):
-        used, weights = sides[half][weights > 0], weights[weights > 0]
-        centred = codebooks[half][used] - np.average(codebooks[half][used], axis=0, weights=weights)
-        choices.append(((len(used) > 1, weights @ (centred**2).sum(axis=1)), half, used, weights, centred))
-    _, half, used, weights, centred = max(choices, key=lambda choice: choice[0])
-    order = (centred @ np.linalg.svd(np.sqrt(weights)[:, None] * centred, full_matrices=False).Vh[0]).argsort()
-    cut = 1 + np.abs(weights[order].cumsum()[:-1] - share * weights.sum()).argmin()
-    return [[sides[0], part] if half else [part, sides[1]] for part in np.split(used[order], [cut])]
+    for centroids, numbers in zip(codebooks, np.divmod(cells, len(codebooks[1]))):
+        used, numbers = np.unique_inverse(numbers)
+        weights = np.bincount(numbers, sizes)
+        centred = centroids[used] - np.average(centroids[used], axis=0, weights=weights)
+        choices.append((np.sqrt(weights)[:, None] * centred, centred, numbers))
+    weighted, centred, numbers = max(choices, key=lambda choice: np.linalg.norm(choice[0]))
+    axis = weighted[np.linalg.norm(weighted, axis=1).argmax()]
+    for _ in range(POWER_STEPS):
+        axis = weighted @ axis @ weighted / (np.linalg.norm(axis) or 1)
+    return (centred @ axis)[numbers]
 
 
 class Shard:
