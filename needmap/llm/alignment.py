@@ -92,7 +92,7 @@ def with_alignment(docs: DataFrame, tokenizers: TokenizerPair, counts: PairCount
 
     A text has no tokens, and so zeros and no groups, if it is null or empty or if a tokenizer does not give its bytes
     back, as with U+2581. Repeated rows get the same result. A very long text is aligned in stretches between words;
-    only its ids and its ``groups``, about seven bytes for each of its own, are held whole.
+    its ids and its ``groups`` are held whole, which takes about fifteen times its size.
     """
     spark = docs.sparkSession
     encoders = tokenizers.shared(spark)

@@ -22,7 +22,7 @@ def with_digest(docs: DataFrame, *, text: str = "text", name: str = "fingerprint
     count falls in, the ratios of the quartiles, the length on a logarithmic scale and a checksum. A count tied with a
     quartile takes the lower code. Every text has a digest, however short; that of a null or empty text is all zeros.
     Rows are independent, equal texts have equal digests, and nothing is shuffled. A very long text is counted in
-    tiles, and takes about four times its size.
+    tiles, and takes about twice its size.
     """
     return with_text_blocks(docs, f"`{name}` string", lambda texts: [pa.array(digests(texts), pa.string())], text)
 

@@ -23,7 +23,7 @@ def with_simhash(docs: DataFrame, *, shingle_words: int = 3) -> DataFrame:
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
     shingle; a null or blank text has the fingerprint 0. A very long text is hashed whole, in one task, at about
-    twenty times its size.
+    twelve times its size.
     """
     require(shingle_words > 0, "shingle_words must be positive")
 
