@@ -41,7 +41,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, as are all blank texts.
 
-    A very long text is hashed whole, at about twenty times its size.
+    A very long text is hashed whole, at about twelve times its size.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
