@@ -29,7 +29,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    """Rows of id and text in three partitions, with 7 in every clashing column and a stale value under every result name."""
+    """Rows of id and text in three partitions, with 7 in every clashing column and stale values as results."""
     table = local_table(spark, rows, "doc_id long, text string").coalesce(3)
     return with_stale_results(table.select("*", *(F.lit(7).alias(name) for name in CLASHING)), *RESULTS)
 
