@@ -27,14 +27,18 @@ def is_finite_vertex(vertex: Column) -> Column:
     return F.coalesce((F.abs(F.get(vertex, 0)) < math.inf) & (F.abs(F.get(vertex, 1)) < math.inf), F.lit(False))
 
 
-def ring_area(ring: Column) -> Column:
-    """The size of a closed ring's signed area, measured from its first vertex to avoid cancellation."""
+def signed_area(ring: Column) -> Column:
+    """A closed ring's area, negative if it runs clockwise, measured from its first vertex to avoid cancellation."""
     twice = F.aggregate(
         F.sequence(F.lit(1), F.size(ring) - 2),
         F.lit(0.0),
         lambda total, i: total + (ring[i][0] - ring[0][0]) * (ring[i + 1][1] - ring[i - 1][1]),
     )
-    return F.abs(twice) / 2
+    return twice / 2
+
+
+def ring_area(ring: Column) -> Column:
+    return F.abs(signed_area(ring))
 
 
 def surface(outline: Column | str) -> Column:

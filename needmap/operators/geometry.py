@@ -1,13 +1,10 @@
 """Checking, repairing, simplifying and locating outlines. Tables have a unique ``shape_id`` and a ``geom``.
 
-Outlines are processed where they are read and are never shuffled.
+Outlines are processed where they are read. Only tangled ones are ever shuffled.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +19,10 @@ from needmap.functions.outlines import (
     form_defect,
     has_flat_ring,
 )
-from needmap.kernels.rings import has_crossing, reduce_outlines, with_offsets
-from needmap.kernels.untangle import untangle
+from needmap.kernels.rings import has_crossing, reduce_outlines
 from needmap.operators.frames import with_computed
+from needmap.operators.untangling import untangle
+from needmap.session import materialize_sized
 
 
 def with_defect(shapes: DataFrame, outline: str = "geom", name: str = "defect", well_formed: bool = False) -> DataFrame:
@@ -34,7 +32,7 @@ def with_defect(shapes: DataFrame, outline: str = "geom", name: str = "defect",
     collinear overlap, repeated vertices, ring direction and where holes lie are not checked.
     """
     checked = with_computed(shapes, name, _ring_defect(outline, well_formed))
-    crosses = F.arrow_udf(has_crossing, "boolean").asNondeterministic()(F.when(F.isnull(name), F.col(outline)))
+    crosses = _crosses(F.when(F.isnull(name), F.col(outline)))
     return checked.withColumn(name, F.coalesce(name, F.when(crosses, "crossing")))
 
 
@@ -51,36 +49,31 @@ def repair(shapes: DataFrame) -> DataFrame:
 
     The status is ``valid`` for an untouched outline, ``repaired`` once it passes the same check, or ``unrepairable``
     if it encloses no ground. Closing the rings mends most outlines. Only those that then still cross themselves or
-    have a flat ring are rebuilt. Every step of a plan holds its own copy of a row, so there are just three, which lets
-    outlines of millions of vertices pass.
+    have a flat ring are taken apart, shuffled and rebuilt.
     """
 
-    @F.arrow_udf(f"crosses boolean, rebuilt {OUTLINE_TYPE}, still_crosses boolean")
-    def rebuild(outlines: pa.Array, is_flat: pa.Array) -> pa.Array:
-        crosses = has_crossing(outlines)
-        tangled = pc.or_(crosses, is_flat.fill_null(False)).to_numpy(zero_copy_only=False)
-        chosen = with_offsets(outlines).filter(tangled)
-        rebuilt = pa.array((untangle(one.as_py(), MIN_RING_AREA) for one in chosen), outlines.type)
-        rebuilt = rebuilt.take(pa.array(tangled.cumsum() - 1, mask=~tangled))
-        fields = {"crosses": crosses, "rebuilt": rebuilt, "still_crosses": has_crossing(rebuilt)}
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
-
     def tidy(defect: Column) -> Column:
-        closed = F.when(defect.isNotNull(), closed_rings("geom"))
-        return let(closed, lambda rings: record(defect=defect, closed=rings, is_flat=has_flat_ring(rings)))
+        def judged(closed: Column) -> Column:
+            return record(defect=defect, closed=F.when(F.size(closed) > 0, closed), is_flat=has_flat_ring(closed))
+
+        return let(F.when(defect.isNotNull(), closed_rings("geom")), judged)
 
-    # The arguments are computed apart because Spark does not reliably plan a UDF whose argument holds nested lambdas.
+    # The argument is computed apart because Spark does not reliably plan a UDF whose argument holds nested lambdas.
     tidied = with_computed(shapes, "form", let(_ring_defect("geom"), tidy))
-    attempt = rebuild.asNondeterministic()(F.expr("if(form.defect IS NULL, geom, form.closed)"), "form.is_flat")
-    defect = F.coalesce("form.defect", F.when(F.col("attempt.crosses"), "crossing"))
-    mended = F.coalesce("attempt.rebuilt", "form.closed")
-    is_valid, is_mended = defect.isNull(), _ring_defect(mended).isNull() & ~F.col("attempt.still_crosses")
+    outline = F.expr("if(form.defect IS NULL, geom, form.closed)")
     results = {
-        "defect": defect,
-        "status": first_label({"valid": is_valid, "repaired": is_mended}, otherwise="unrepairable"),
-        "geom": F.when(is_valid, F.col("geom")).when(is_mended, mended),
+        "geom": outline,
+        "defect": F.expr("coalesce(form.defect, if(crosses, 'crossing', NULL))"),
+        "is_tangled": F.expr("crosses OR form.is_flat <=> true"),
     }
-    return tidied.withColumn("attempt", attempt).withColumns(results).drop("form", "attempt")
+    checked = tidied.withColumn("crosses", _crosses(outline)).withColumns(results).drop("form", "crosses")
+    checked = materialize_sized(checked)
+    mended, tangled = checked.where("NOT is_tangled"), checked.where("is_tangled")
+    if not tangled.isEmpty():
+        rebuilt = with_defect(untangle(tangled)).where("defect IS NULL").drop("defect")
+        mended = mended.unionByName(tangled.drop("geom").join(materialize_sized(rebuilt), "shape_id", "left"))
+    status = first_label({"valid": F.isnull("defect"), "repaired": F.isnotnull("geom")}, otherwise="unrepairable")
+    return mended.withColumn("status", status).drop("is_tangled")
 
 
 def shape_centroids(shapes: DataFrame, *keep: str) -> DataFrame:
@@ -135,3 +128,7 @@ def _ring_defect(outline: Column | str, well_formed: bool = False) -> Column:
     """The first defect that shows without comparing segments."""
     flatness = F.when(has_flat_ring(outline), "zero_area")
     return flatness if well_formed else F.coalesce(form_defect(outline), flatness)
+
+
+def _crosses(outline: Column) -> Column:
+    return F.arrow_udf(has_crossing, "boolean").asNondeterministic()(outline)

@@ -151,7 +151,7 @@ def publish_shapes(archive: Archive, offices: DataFrame, dictionary: DataFrame,
     )
 
     parsed = archive.read_features(current.where(is_usable))
-    outlines = materialize_sized(geometry.repair(parsed).withColumn("crs", F.lit(geojson.CRS84)))
+    outlines = geometry.repair(parsed).withColumn("crs", F.lit(geojson.CRS84))
     outcome = "CASE WHEN area IS NULL THEN 'unknown_area' WHEN status = 'valid' THEN 'unchanged' ELSE status END"
     named = with_area(outlines.drop("geom"), dictionary).withColumn("outcome", F.expr(outcome))
     measures = {name: F.when(F.isnotnull("area"), F.col(name)) for name in ("surface", "centroid_x", "centroid_y")}

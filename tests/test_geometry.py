@@ -6,8 +6,8 @@ import math
 import numpy as np
 import pytest
 
-from needmap.kernels.untangle import untangle
 from needmap.operators import geometry
+from needmap.operators.untangling import untangle
 from needmap.plans import outlines
 from needmap.sources.workspace import Workspace
 from tests import brute_force
@@ -90,16 +90,25 @@ def test_a_boundary_without_a_usable_ring_is_unrepairable(spark, tmp_path):
     assert_same_rows(found, [("Hill", "unchanged", 1.0), ("Bay", "unrepairable", None)])
 
 
-@pytest.mark.parametrize("seed", range(60))
-def test_untangling_covers_the_same_ground(seed):
+def scribbled(seed):
+    """A shell with a hole and a second shell, all tangled, and points to probe them with."""
     generator = np.random.default_rng(seed)
 
     def scribble():
         corners = generator.permutation(36)[:7, None] // [1, 6] % 6 if seed % 2 else generator.random((7, 2)) * 5
         return ring(*corners.ravel())
 
-    tangled = [[scribble(), scribble()], [scribble()]]
-    repaired, probes = untangle(tangled, 1e-12), generator.random((4000, 2)) * 5
+    return [[scribble(), scribble()], [scribble()]], generator.random((4000, 2)) * 5
+
+
+@pytest.fixture(scope="module")
+def untangled(spark):
+    return dict(untangle(shapes(spark, [(None, scribbled(seed)[0]) for seed in range(60)])).collect())
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_untangling_covers_the_same_ground(untangled, seed):
+    (tangled, probes), repaired = scribbled(seed), untangled[seed]
     assert brute_force.is_sound(repaired)
     assert np.array_equal(covers(probes, repaired), covers(probes, tangled))
     assert brute_force.surface_and_centroid(repaired)[0] == pytest.approx(25 * covers(probes, tangled).mean(), abs=1)
