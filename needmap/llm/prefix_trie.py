@@ -113,9 +113,9 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         key=F.substring(F.sha2(spoken, 256), 1, 2 * TURN_BYTES),
         words=F.length(F.regexp_replace(F.concat(text, F.lit(" .")), r"\s*+\S++", ".")) - 1,
     )
-    parts = [rows.select("conv_id", turn.alias("turn")), *([conversations.select(conv_id)] if conversations else [])]
-    gathered = union_all(parts).where("conv_id IS NOT NULL").groupBy("conv_id")
-    gathered = gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = rows.select("conv_id", turn.alias("turn"))
+    rows = rows if conversations is None else union_all([rows, conversations.select(conv_id)])
+    gathered = rows.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return gathered.select("conv_id", F.unhex(F.array_join("turns.key", "")).alias("path"), "turns.words")
 
 

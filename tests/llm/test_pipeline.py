@@ -43,7 +43,7 @@ def test_every_decision_takes_effect_in_the_packed_sequences(spark, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, name, stage):
     write_labels(tmp_path, {})
-    ordinary = [(3, prose(3, 20_000)), (None, prose(4, 30)), (5, prose(5, 30))]
+    ordinary = [(3, prose(3, 200_000)), (None, prose(4, 30)), (5, prose(5, 30))]
     rows = [(1, None), (2, ""), *ordinary, ordinary[-1]]
     docs = materialize_sized(documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")))
     result = stage(spark, docs, str(tmp_path))
