@@ -29,10 +29,11 @@ class ValidationError(NeedmapError):
     """
 
     def __init__(
-        self, subject: str, descriptions: Sequence[str], counts: Mapping[
-            str,
-            int,
-        ] | None = None, path: str | None = None
+        self,
+        subject: str,
+        descriptions: Sequence[str],
+        counts: Mapping[str, int] | None = None,
+        path: str | None = None,
     ):
         self.descriptions, self.counts, self.path = list(descriptions), dict(counts or {}), path
         self.total = sum(self.counts.values()) or len(self.descriptions)

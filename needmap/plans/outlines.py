@@ -38,9 +38,9 @@ def boundaries_to_shapes(
     """
     archive, raw = Archive(Workspace(spark, out_dir)), RawData(spark, data_dir)
     dictionary, _ = concurrently(
-        spark, lambda: materialize_sized(raw.dictionary), lambda: ingest_boundaries(
-            spark, data_dir, archive.workspace.root
-        )
+        spark,
+        lambda: materialize_sized(raw.dictionary),
+        lambda: ingest_boundaries(spark, data_dir, archive.workspace.root),
     )
     return publish_shapes(archive, raw.table("boundary_files"), dictionary, strict)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from needmap.errors import MissingInputError
-from needmap.session import file_system, hadoop_path, settings_unless_set
+from needmap.session import core_count, file_system, hadoop_path, settings_unless_set
 from needmap.sources.upserts import UpsertTable
 from needmap.streaming import landing
 
@@ -22,9 +22,9 @@ STATE_SETTINGS = {
 def archive_distinct(stream: DataFrame, table: UpsertTable, interval: str | None = None) -> StreamingQuery:
     """Append to ``table`` the rows of ``stream`` that equal no earlier one, however long ago that came.
 
-    The state is split by a hash of the row into as many parts as the session has shuffle partitions at the first start.
-    A batch is shuffled to those parts and looked up key by key, so the history is neither shuffled nor scanned. A lost
-    executor's parts are reloaded from the workspace.
+    The state is split by a hash of the row into as many parts as the session sets shuffle partitions at the first
+    start, or else as it has cores. A batch is shuffled to those parts and looked up key by key, so the history is
+    neither shuffled nor scanned. A lost executor's parts are reloaded from the workspace.
     """
     workspace, name = table.workspace, f"distinct/{table.name}"
     spark, progress = workspace.spark, landing.progress_folder(workspace, name)
@@ -38,5 +38,5 @@ def archive_distinct(stream: DataFrame, table: UpsertTable, interval: str | None
         else:
             table.upsert(unseen, tag)
 
-    with settings_unless_set(spark, STATE_SETTINGS):
+    with settings_unless_set(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(core_count(spark))}):
         return landing.start(workspace, name, stream.dropDuplicates(), append, interval)
