@@ -1,12 +1,23 @@
 """Jobs on inputs small enough to work out by hand, and the reports that they write."""
 
+import math
 from datetime import UTC, datetime
 from itertools import product
 
 import pytest
 
 from needmap.errors import ValidationError
-from needmap.plans import cleaning, ingestion, outlines, ranking, robustness, sensitivity, validation
+from needmap.plans import (
+    cleaning,
+    clustering,
+    indices,
+    ingestion,
+    outlines,
+    ranking,
+    robustness,
+    sensitivity,
+    validation,
+)
 from needmap.sources.workspace import Workspace
 from tests.support import assert_same_rows, published_csv, square, write_inputs
 
@@ -242,3 +253,126 @@ def test_outcome_ranks_count_only_areas_with_both_values(spark, ladder_dir):
             ("a", 4, 3, 1, "worse than predicted"),
         ],
     )
+
+
+def test_the_component_weighs_the_two_like_indicators_above_the_third(spark, benchmark_dir):
+    third = (math.sqrt(0.34**2 + 2 * 0.32**2) - 0.34) / 0.32
+    weights = {"poverty_rate": 1, "ipm": 1, "expenditure_per_capita": third}
+    loadings = [(name, weight / math.hypot(1, 1, third), 0.5) for name, weight in weights.items()]
+    assert_same_rows(indices.pca_loadings(spark, benchmark_dir).select("indicator", "loading", "fit_mean"), loadings)
+    second = (0.4 + 0.8 * third) / (2 + third)
+    scores = zip("abcd", [0.0, second, 1 - second, 1.0])
+    assert_same_rows(indices.index_pca(spark, benchmark_dir).select("area", "score"), scores)
+    assert_same_rows(
+        robustness.rank_stability(spark, benchmark_dir).drop("variance_variant"),
+        [(top_n, 4, 0.8, 0.68 / 3, (0.8 - second) / 2, 4, 4 / top_n, 1, "b") for top_n in (5, 10)],
+    )
+
+
+def test_equal_weights_average_the_scaled_indicators_that_an_area_has(spark, benchmark_dir):
+    scaled = indices.scale_indicators(spark, benchmark_dir).where("area = 'b'").drop("area", "n_present")
+    assert_same_rows(
+        scaled,
+        [
+            ("poverty_rate", 2.0, 0.2, 0.0, 10.0, 0),
+            ("ipm", -8.0, 0.2, -10.0, 0.0, 0),
+            ("expenditure_per_capita", -2.0, 0.8, -10.0, 0.0, 0),
+            ("participation_rate", None, None, -9.0, -1.0, 2),
+        ],
+    )
+    expected = [("a", 4, 0.0, 4), ("b", 3, 0.4, 3), ("c", 3, 0.6, 2), ("d", 4, 1.0, 1)]
+    assert_same_rows(indices.index_equal_weights(spark, benchmark_dir).drop("data_completeness"), expected)
+
+
+def test_the_two_closest_scores_share_a_natural_tier_and_fixed_tiers_may_stay_empty(spark, ladder_dir):
+    tiers, upper = ["Low", "Medium", "High", "Critical", "Critical", None], [0.0, 0.25, 0.5, 1.0, 1.0, None]
+    expected = zip("abcdef", tiers, upper, [True] * 3 + [False] * 3)
+    assert_same_rows(ranking.tier_natural_breaks(spark, ladder_dir).drop("score"), expected)
+    fixed = ["Low", "Low", "Medium", "Critical", "Critical", None]
+    assert_same_rows(ranking.tier_fixed(spark, ladder_dir).drop("score"), zip("abcdef", fixed))
+    regions = [("Western", 1, 1, 1, 0, 2), ("Central", 2, 0, 0, 0, 0), ("Eastern", 3, 0, 0, 0, 0)]
+    assert_same_rows(validation.regional_tier_crosstab(spark, ladder_dir), regions)
+
+
+def test_an_area_whose_score_is_the_weight_moves_down_if_breaks_follow_and_up_if_they_stay(spark, tmp_path):
+    rows = wide(("a", 8.0, 8.0), ("b", 6.0, None), ("c", 3.0, None), ("d", 0.0, 0.0), ("weight", 0.0, 8.0))
+    data_dir, scenarios = write_inputs(tmp_path, area_indicators=rows), ["-20%", "-10%", "+0%", "+10%", "+20%"]
+    assert_same_rows(
+        robustness.tier_stability_refit(spark, data_dir).select("scenario", "break_2", "break_3", "n_changed"),
+        zip(scenarios, [0.3, 0.4, 0.25, 0.25, 0.25], [0.625] * 4 + [0.7], [1, 1, 0, 0, 0]),
+    )
+    assert_same_rows(
+        robustness.tier_stability_fixed(spark, data_dir).select("scenario", "n_up", "n_down", "stable_fraction"),
+        [*((scenario, 0, 0, 1.0) for scenario in scenarios[:4]), ("+20%", 1, 0, 0.8)],
+    )
+
+
+def test_a_skewed_outcome_and_pairwise_correlations(spark, ladder_dir, benchmark_dir):
+    described = validation.describe_distributions(spark, ladder_dir).where("variable = 'stunting_rate'")
+    skew = 45_750 / 1200**1.5 * math.sqrt(20) / 3
+    assert_same_rows(described, [("stunting_rate", 5, 35.0, math.sqrt(1500), 5.0, 10.0, 20.0, 40.0, 100.0, skew)])
+    assert_same_rows(
+        validation.indicator_correlations(spark, benchmark_dir).where("indicator_a = 'ipm'").drop("indicator_a"),
+        [
+            *[("poverty_rate", 4, -1.0), ("ipm", 4, 1.0), ("population", 0, None), ("participation_rate", 2, 1.0)],
+            *[("expenditure_per_capita", 4, 0.32 / 0.68), ("stunting_rate", 4, -1.0)],
+        ],
+    )
+
+
+def test_outliers_lie_strictly_beyond_a_fence_or_far_from_the_line(spark, tmp_path):
+    rows = wide(*zip("abcde", [1.0, 2.0, 3.0, 4.0, 99.0], [-9.0, 2.0, 3.0, 4.0, 7.0]))
+    assert_same_rows(
+        validation.iqr_outliers(spark, write_inputs(tmp_path / "fences", area_indicators=rows)),
+        [("e", "expenditure_per_capita", 99.0, -1.0, 7.0, "high"), ("a", "participation_rate", -9.0, -1.0, 7.0, "low")],
+    )
+    rows = wide(*zip("abcde", [4.0, 3.0, 2.0, 1.0, 0.0]), stunting_rate=[0.0, 1.0, 7.0, 3.0, 4.0])
+    found = validation.residual_outliers(spark, write_inputs(tmp_path / "line", area_indicators=rows))
+    assert_same_rows(found, [("c", 0.5, 7.0, 4.0, 4 / math.sqrt(5), 4.0, 1.0)])
+
+
+def test_three_separate_pairs_differ_by_variance_but_are_too_few_for_the_rank_test(spark, tmp_path):
+    regions = [(area, 1, ["Western", "Central", "Eastern"][place // 2]) for place, area in enumerate("abcdef")]
+    data_dir = write_inputs(tmp_path, area_indicators=wide(*zip("abcdef", range(6))), area_hierarchy=regions)
+    found = validation.regional_disparity_tests(spark, data_dir)
+    assert_same_rows(found, [(2, 2, 2, 16.0, (1 + 32 / 3) ** -1.5, True, 32 / 7, math.exp(-16 / 7), False)])
+
+
+def test_four_squares_in_a_row_and_two_areas_split_from_the_first(spark, tmp_path):
+    corners, spending = {"a": 0, "b": 2, "c": 4, "d": 20}, [10.0, 2.0, 8.0, 0.0, None, 5.0]
+    data_dir = write_inputs(
+        tmp_path,
+        area_indicators=wide(*zip("abcdef", spending)),
+        area_shapes=[(x, area, "local", [[square(x, 0, 2)]]) for area, x in corners.items()] + [(30, "e", None, [])],
+        area_hierarchy=[("e", 1, None, "a"), ("f", 1, None, "e")],
+    )
+    assert_same_rows(outlines.geometry_validity(spark, data_dir).where("NOT is_valid"), [(30, "e", False, "missing")])
+    assert_same_rows(outlines.area_centroids(spark, data_dir), [(a, x, x + 1.0, 1.0, 4.0) for a, x in corners.items()])
+    nearest = outlines.knn_weights(spark, data_dir, k=1).select("area", "neighbour", "distance")
+    assert_same_rows(nearest, zip("abcd", "babc", [2.0, 2.0, 2.0, 16.0]))
+    borrowed = outlines.crosswalk_fallback(spark, data_dir).where("geometry_source != 'own'")
+    assert_same_rows(borrowed, [("e", "parent", "a", 0, 1.0, 1.0, None), ("f", "none", *[None] * 4, 0.5)])
+    # Everyone neighbours everyone else, so each lag is minus a third of the area's own deviation.
+    deviations = dict(zip("abcd", [-0.5, 0.3, -0.3, 0.5]))
+    assert_same_rows(
+        clustering.moran_local(spark, data_dir).drop("score"),
+        [(area, z, -z / 3, -z * z / 0.68, "High-Low" if z > 0 else "Low-High") for area, z in deviations.items()],
+    )
+
+
+def test_a_current_file_with_a_repeat_a_conflict_a_total_and_a_gap(spark, tmp_path):
+    lines = [(1, "C", 2024, "1"), (2, "A", 2023, "5"), (2, " a", 2023, "5.0"), (2, "B", 2024, "7"), (2, "B", 2024, "6")]
+    data_dir = write_inputs(
+        tmp_path,
+        indicator_rows=[(n, entry, "ipm", *cell) for n, (entry, *cell) in enumerate([*lines, (2, "Total", 2025, "9")])],
+        manifest_entries=[(1, 1, "ipm"), (2, 1, "ipm")],
+        area_list=[(code, name, False) for code, name in enumerate("ABC")],
+        area_aliases=[],
+        dataset_specs=[{"dataset": "ipm", "value_column": "ipm"}],
+    )
+    assert_same_rows(cleaning.manifest_latest(spark, data_dir).select("entry_id"), [(2,)])
+    assert_same_rows(cleaning.conflicting_keys(spark, data_dir), [("ipm", "B", 2024, 2, 6.0, 7.0, 3)])
+    assert_same_rows(cleaning.missing_areas(spark, data_dir), [("ipm", "C")])
+    assert_same_rows(cleaning.missing_data_report(spark, data_dir), [("ipm", 5, 1, 1, 3, 1, 2, 1, "2023,2024")])
+    latest = cleaning.latest_observations(spark, data_dir).select("area", "row_id", "reading")
+    assert_same_rows(latest, [("A", 1, 5.0), ("B", 3, 7.0)])
