@@ -114,6 +114,20 @@ def test_untangling_covers_the_same_ground(untangled, seed):
     assert brute_force.surface_and_centroid(repaired)[0] == pytest.approx(25 * covers(probes, tangled).mean(), abs=1)
 
 
+def test_edges_that_overlap_or_meet_only_within_rounding_are_untangled(spark):
+    def in_degrees(points):
+        return np.array(points) * 0.013 + [110.123456, -3.7]
+
+    cases = [scribbled(seed) for seed in range(1, 200, 2)]
+    drawn = [[[in_degrees(corners).tolist() for corners in polygon] for polygon in outline] for outline, _ in cases]
+    speck = [[ring(110, 0, 110 + 1e-13, 0, 110, 1e-13)]]
+    repaired = dict(untangle(shapes(spark, [(None, outline) for outline in (*drawn, speck)])).collect())
+    assert repaired.keys() == set(range(len(drawn)))
+    for number, (outline, (_, probes)) in enumerate(zip(drawn, cases)):
+        assert brute_force.is_sound(repaired[number])
+        assert np.array_equal(*(covers(in_degrees(probes[:500]), one) for one in (repaired[number], outline)))
+
+
 def test_crossings_and_reductions_match_the_plain_algorithms(spark):
     generator = np.random.default_rng(2)
 
