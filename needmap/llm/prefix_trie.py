@@ -31,7 +31,7 @@ TURNS_PER_SEAT = 64
 
 ADDITIVE = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 NODE_COLUMNS = ["conv_id", "depth", "parent_conv_id", *ADDITIVE, "n_words"]
-_SHARD_SCHEMA = f"{' long, '.join(NODE_COLUMNS)} long, ends array<long>, node binary, parent binary, shard long"
+_SHARD_SCHEMA = f"{' long, '.join(NODE_COLUMNS)} long, ends array<long>, node binary, parent binary"
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,9 @@ class PrefixTrie:
         inner = self.inner.withColumn("ends_sha256", F.sha2(_listed_ends(), 256))
         totals = ((F.sum if name in ADDITIVE else F.min)(name).alias(name) for name in NODE_COLUMNS)
         edges = self.edge_parts.groupBy("node").agg(*totals)
-        edges = edges.join(_streamed_checksums(self.edge_parts), "node") if checksums else edges
+        if checksums:
+            found = _streamed_checksums(self.edge_parts.where("size(ends) > 0"))
+            edges = edges.join(found, "node", "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
         return union_all(part.select(*NODE_COLUMNS, *["ends_sha256"] * checksums) for part in (inner, edges))
 
     def ends(self) -> DataFrame:
@@ -82,13 +84,14 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, shar
             seats = np.maximum(batch["words"].value_lengths(), TURNS_PER_SEAT)
             for shard in (batch[block].to_pydict() for block in blocks(seats, shard_size * TURNS_PER_SEAT)):
                 nodes = shard_nodes(shard["conv_id"], shard["path"], shard["words"])
-                yield pa.RecordBatch.from_pylist([node | {"shard": shard["place"][0]} for node in nodes], schema)
+                name = pa.repeat(shard["place"][0], len(nodes))
+                yield pa.RecordBatch.from_pylist(nodes, schema).append_column("shard", name)
 
     limit_batches(spark)
     order = ["path", "conv_id"]
     ordered = _paths(turns, conversations).repartitionByRange(task_count(spark), *order).sortWithinPartitions(order)
     numbered = ordered.withColumn("place", F.monotonically_increasing_id())
-    nodes = materialize_sized(numbered.mapInArrow(walk, _SHARD_SCHEMA))
+    nodes = materialize_sized(numbered.mapInArrow(walk, f"{_SHARD_SCHEMA}, shard long"))
     edge_parts = materialize_sized(_made_additive(nodes.where("node IS NOT NULL")))
     parents = edge_parts.selectExpr("shard", "node AS parent", "conv_id AS parent_conv_id")
 
@@ -142,9 +145,9 @@ def _streamed_checksums(parts: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, own in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["node"]):
-            running = hashlib.sha256()
-            for place, listed in enumerate(filter(None, (row["listed"] for row in own))):
-                running.update(b"," + listed if place else listed)
+            running = hashlib.sha256(next(own)["listed"])
+            for row in own:
+                running.update(b"," + row["listed"])
             yield pa.record_batch({"node": [node], "ends_sha256": [running.hexdigest()]})
 
     listed = parts.select("node", "shard", _listed_ends().alias("listed"))

@@ -78,3 +78,10 @@ def test_no_conversation_gives_no_node_and_silent_ones_give_the_root(spark):
 def test_the_job_lists_every_prefix(spark, data_dir):
     rows = [tuple(row.values()) for row in input_rows(data_dir, "conversations")]
     assert_same_rows(jobs.conversation_trie(spark, data_dir), plain_trie(in_order(rows))[0])
+
+
+def test_depth_costs_no_extra_pass_and_no_recursion(spark):
+    turns = spark.range(60_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "'go on' AS text")
+    nodes = build_trie(turns.where("turn > 0")).nodes().where("depth IN (0, 29999, 30000)")
+    expected = [(0, 0, None, 2, 1, 1, 59_998, 0), (0, 29_999, 0, 2, 1, 1, 2, 2), (1, 30_000, 0, 1, 0, 1, 0, 2)]
+    assert_same_rows(nodes, expected)
