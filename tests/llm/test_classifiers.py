@@ -18,10 +18,8 @@ PASSAGES = "text string, spans array<struct<start: long, end: long>>"
 
 # One in twenty of the held-out toxic documents has none of the insults of its language, and cannot be recognised.
 @pytest.mark.parametrize(
-    "job, label, recalls", [
-        (jobs.quality_scores, "quality", (0.97, 0.99)),
-        (jobs.toxicity_scores, "toxic", (0.99, 0.9)),
-    ]
+    "job, label, recalls",
+    [(jobs.quality_scores, "quality", (0.97, 0.99)), (jobs.toxicity_scores, "toxic", (0.99, 0.9))],
 )
 def test_both_classes_are_recognised_among_held_out_documents(spark, job, label, recalls):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -105,3 +103,17 @@ def test_the_other_words_of_a_much_copied_toxic_text_do_not_become_cues(spark):
     passages = records(toxicity.label_passages(documents(spark, enumerate(texts)).join(labels, "doc_id")))
     marked = {row["text"][span["start"] : span["end"]] for row in passages for span in row["spans"] or ()}
     assert marked == {"snorkwit", "snorkhead"}
+
+
+def test_sixty_thousand_stronger_words_do_not_crowd_out_a_cue(spark):
+    rare = " ".join(f"rare{n}" for n in range(60_000))
+    texts = [*[rare] * 3, *(f"{prose(n, 9)} snorkwit" for n in range(2)), *(prose(n, 40) for n in range(40))]
+    labels = local_table(spark, [(n, int(n < 5)) for n in range(len(texts))], LABELS)
+    passages = records(toxicity.label_passages(documents(spark, enumerate(texts)).join(labels, "doc_id")))
+    assert "snorkwit" in {row["text"][span["start"] : span["end"]] for row in passages for span in row["spans"] or ()}
+
+
+def test_the_bound_on_passages_reaches_the_tagger(spark):
+    docs = documents(spark, [(n, f"{prose(n, 9)} snorkwit" if n < 20 else "Fine.") for n in range(40)])
+    labels = local_table(spark, [(n, int(n < 20)) for n in range(40)], LABELS)
+    assert 0 < len(toxicity.fit_from_document_labels(docs, labels, max_passages=2).keys) <= 2 * 10 * 4 + 1

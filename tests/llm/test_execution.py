@@ -18,7 +18,8 @@ def test_task_kernels_load_where_the_package_is_not_installed(tmp_path):
     own = [
         item
         for module in modules
-        for item in vars(module).values() if getattr(item, "__module__", "") == module.__name__
+        for item in vars(module).values()
+        if getattr(item, "__module__", "") == module.__name__
     ]
     script = "import pickle, sys; sys.modules['needmap'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(own), cwd=tmp_path, check=True)
