@@ -5,6 +5,7 @@ Everything here is a Spark SQL expression; no text leaves the JVM or is shuffled
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from needmap.functions.nested import let, record
 from needmap.llm.execution import require, whole_text, with_fields
-from needmap.llm.randomness import NOT_A_WORD, battery, encoding_of, evidence, total
+from needmap.llm.randomness import NOT_A_WORD, SYMBOL_KINDS, battery, encoding_of, evidence, total
 from needmap.operators.frames import literal, with_computed
 
 # The known forms. An assignment's secret is its value, the second group, if that is long enough.
@@ -24,8 +25,9 @@ HEX_KEY = "[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
 # A token is a run of the symbols of any encoding. A very long run is several tokens, none of which is short.
-_SYMBOL, _ALNUM = "[A-Za-z0-9+/_-]", "[A-Za-z0-9]"
-TOKEN = rf"(?:(?<!{_SYMBOL})|\G){_SYMBOL}{{16,4096}}(?:{_SYMBOL}{{1,15}}(?!{_SYMBOL}))?"
+# Java looks listed symbols up in a table, which is faster than testing ranges.
+_SYMBOL, _ALNUM = f"[{re.escape(''.join(SYMBOL_KINDS))}]", "[A-Za-z0-9]"
+TOKEN = rf"{_SYMBOL}{{16,4096}}(?:{_SYMBOL}{{1,15}}(?!{_SYMBOL}))?"
 
 # No alphabet holds all of a path or a URL, so a token is split where its alphabet changes: at words and at the
 # separators that either form of base 64 lacks, or at every separator.
