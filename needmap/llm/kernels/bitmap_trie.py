@@ -1,43 +1,62 @@
-"""The prefix trie of a shard of conversations, from vertical bitmaps. A set of conversations is one Python integer."""
+"""The prefix tries of a shard of conversations, from vertical bitmaps. A set of conversations is one Python integer."""
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 TURN_BYTES = 16
 
 
-def shard_nodes(ids: Sequence[int], paths: Sequence[bytes], words: Sequence[Sequence[int]]) -> list[dict]:
-    """The nodes of conversations that come sorted by their ``paths``, the keys of their turns laid end to end.
+class Section(NamedTuple):
+    """Consecutive turns of a conversation: their keys end to end as ``path``, and their numbers of ``words``.
+
+    ``start`` turns precede them, whose joint key is ``stem``. The last two fields are what later sections add to the
+    totals of the node where this one stops.
+    """
+
+    conv_id: int
+    start: int
+    stem: bytes
+    path: bytes
+    words: Sequence[int]
+    leaves_below: int
+    saved_below: int
+
+
+def shard_nodes(sections: Sequence[Section]) -> list[dict]:
+    """The nodes of one trie per stem, from ``sections`` that come sorted by stem and path.
 
     Only the prefixes of the first and the last of them can occur in other shards too. Those nodes get a ``node`` key,
     and their children that key as ``parent``.
     """
-    rows = sorted(range(len(ids)), key=ids.__getitem__)
-    outermost = 1 << rows.index(0) | 1 << rows.index(len(rows) - 1)
-    turns = [[paths[row][at : at + TURN_BYTES] for at in range(0, len(paths[row]), TURN_BYTES)] for row in rows]
-    postings = defaultdict(int)
+    rows = sorted(sections)
+    outermost = 1 << rows.index(sections[0]) | 1 << rows.index(sections[-1])
+    turns = [[row.path[at : at + TURN_BYTES] for at in range(0, len(row.path), TURN_BYTES)] for row in rows]
+    roots, postings = defaultdict(int), defaultdict(int)
     for bit, own in enumerate(turns):
+        roots[rows[bit].stem] |= 1 << bit
         for item in enumerate([*own, None]):
             postings[item] |= 1 << bit
 
-    nodes, parents, stack = [], [], [({}, 0, (1 << len(rows)) - 1)]
+    nodes, parents, stack = [], [], [({}, 0, members) for members in roots.values()]
     while stack:
         parent, depth, members = stack.pop()
         first, ending = _lowest(members), members & postings.get((depth, None), 0)
-        n_words, turn = (words[rows[first]][depth - 1], turns[first][depth - 1]) if depth else (0, b"")
+        leader, stopped = rows[first], [rows[bit] for bit in _bits(ending)]
+        n_words, turn = (leader.words[depth - 1], turns[first][depth - 1]) if depth else (0, leader.stem)
         node = {
-            "conv_id": ids[rows[first]],
-            "depth": depth,
+            "conv_id": leader.conv_id,
+            "depth": leader.start + depth,
             "parent_conv_id": parent.get("conv_id"),
             "n_words": n_words,
             "n_convs": members.bit_count(),
             "n_children": 0,
-            "n_leaves": int(members == ending),
-            "saved_tokens": (members.bit_count() - 1) * n_words,
-            "ends": [ids[rows[bit]] for bit in _bits(ending)],
+            "n_leaves": (members == ending) + sum(row.leaves_below for row in stopped),
+            "saved_tokens": (members.bit_count() - 1) * n_words + sum(row.saved_below for row in stopped),
+            "ends": [row.conv_id for row in stopped],
             "node": hashlib.sha256(parent.get("node", b"") + turn).digest() if members & outermost else None,
             "parent": parent.get("node"),
         }
@@ -49,10 +68,11 @@ def shard_nodes(ids: Sequence[int], paths: Sequence[bytes], words: Sequence[Sequ
         nodes.append(node)
         parents.append(parent)
 
-    for node, parent in zip(nodes[:0:-1], parents[:0:-1]):
-        parent["n_children"] += 1
-        parent["n_leaves"] += node["n_leaves"]
-        parent["saved_tokens"] += node["saved_tokens"]
+    for node, parent in zip(reversed(nodes), reversed(parents)):
+        if parent:
+            parent["n_children"] += 1
+            parent["n_leaves"] += node["n_leaves"]
+            parent["saved_tokens"] += node["saved_tokens"]
     return nodes
 
 

@@ -3,6 +3,9 @@
 Conversations are sorted by the keys of their turns and cut into shards of bounded size, so a common opening or a
 much-copied conversation simply fills several. A shard builds its trie from bitmaps. All its nodes are then final,
 except the few along its two edges, which are merged with their parts in the neighbouring shards.
+
+A long conversation is cut into sections, which go to shards of their own. The sections that follow the same turns form
+one trie, whose root is also a leaf of the trie before it. Such a node, a seam, is merged like one at an edge.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from needmap.functions.nested import record
-from needmap.llm.execution import limit_batches, require, whole_text
+from needmap.llm.execution import limit_batches, require
 from needmap.llm.kernels.arrays import blocks
-from needmap.llm.kernels.bitmap_trie import TURN_BYTES, shard_nodes
+from needmap.llm.kernels.bitmap_trie import Section, shard_nodes
+from needmap.llm.turn_sections import SECTION_KEY, cut_conversations
 from needmap.operators.frames import salted_lookup, union_all
 from needmap.session import materialize_sized, task_count
 
@@ -30,13 +34,15 @@ from needmap.session import materialize_sized, task_count
 TURNS_PER_SEAT = 64
 
 ADDITIVE = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
-NODE_COLUMNS = ["conv_id", "depth", "parent_conv_id", *ADDITIVE, "n_words"]
+NODE_KEY = ["conv_id", "depth"]
+NODE_COLUMNS = [*NODE_KEY, "parent_conv_id", *ADDITIVE, "n_words"]
+_BELOW = ["leaves_below", "saved_below"]
 _SHARD_SCHEMA = f"{' long, '.join(NODE_COLUMNS)} long, ends array<long>, node binary, parent binary"
 
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """The nodes that lie inside one shard, and the parts, one per shard, of those at a shard's edge.
+    """The nodes that lie inside one shard, and the parts of those at a shard's edge or at a seam.
 
     A node is named by its ``depth`` and ``conv_id``, the smallest of the conversations that start with it.
     """
@@ -52,11 +58,11 @@ class PrefixTrie:
         subtree. ``checksums`` adds ``ends_sha256``, the SHA-256 of its ``ends`` in decimal with commas between.
         """
         inner = self.inner.withColumn("ends_sha256", F.sha2(_listed_ends(), 256))
-        totals = ((F.sum if name in ADDITIVE else F.min)(name).alias(name) for name in NODE_COLUMNS)
-        edges = self.edge_parts.groupBy("node").agg(*totals)
+        totals = ((F.sum if name in ADDITIVE else F.min)(name).alias(name) for name in NODE_COLUMNS[len(NODE_KEY) :])
+        edges = self.edge_parts.groupBy(NODE_KEY).agg(*totals)
         if checksums:
             found = _streamed_checksums(self.edge_parts.where("size(ends) > 0"))
-            edges = edges.join(found, "node", "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+            edges = edges.join(found, NODE_KEY, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
         return union_all(part.select(*NODE_COLUMNS, *["ends_sha256"] * checksums) for part in (inner, edges))
 
     def ends(self) -> DataFrame:
@@ -65,7 +71,9 @@ class PrefixTrie:
         return parts.select("conv_id", "depth", F.explode("ends").alias("member"))
 
 
-def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, shard_size: int = 1024) -> PrefixTrie:
+def build_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, *, shard_size: int = 1024, section_turns: int = 1024
+) -> PrefixTrie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``). ``conversations`` may add ids without turns.
 
     A shard of at most ``shard_size`` conversations maps each position and turn to the bitset of those that have it. A
@@ -74,22 +82,33 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, shar
     Turns go by ``turn``, null first, and then by role and text; a repeated row is one more turn. A null role or text is
     empty. Rows without a ``conv_id`` and other columns are ignored, and no conversation gives no node. Turns are
     compared by 128 bits of SHA-256 and a text is shuffled only to break a tie, so a very long one costs just its scan.
-    A conversation is held whole, at about 100 bytes a turn in Spark and 1 kB in its shard.
+
+    At most ``section_turns`` turns of a conversation are held together, so one conversation may be most of the table.
+    The later sections are walked twice whatever their number, and only a few sums per section meet in one task.
     """
-    require(shard_size > 0, "shard_size must be positive")
-    spark, schema = turns.sparkSession, to_arrow_schema(StructType.fromDDL(_SHARD_SCHEMA))
+    require(shard_size > 0 and section_turns > 0, "shard_size and section_turns must be positive")
+    short, cut = cut_conversations(turns, conversations, section_turns)
+    if cut is None:
+        return _section_tries(_with_nothing_below(short), shard_size)
+    sections = union_all([_with_nothing_below(short), _with_totals_below(cut, shard_size, section_turns)])
+    return _joined_at_seams(_section_tries(sections, shard_size), section_turns)
+
+
+def _section_tries(sections: DataFrame, shard_size: int) -> PrefixTrie:
+    """One trie for each stem of ``sections``. Every root has a null ``parent_conv_id``."""
+    spark, schema = sections.sparkSession, to_arrow_schema(StructType.fromDDL(_SHARD_SCHEMA))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seats = np.maximum(batch["words"].value_lengths(), TURNS_PER_SEAT)
             for shard in (batch[block].to_pydict() for block in blocks(seats, shard_size * TURNS_PER_SEAT)):
-                nodes = shard_nodes(shard["conv_id"], shard["path"], shard["words"])
+                nodes = shard_nodes(list(map(Section, *(shard[field] for field in Section._fields))))
                 name = pa.repeat(shard["place"][0], len(nodes))
                 yield pa.RecordBatch.from_pylist(nodes, schema).append_column("shard", name)
 
     limit_batches(spark)
-    order = ["path", "conv_id"]
-    ordered = _paths(turns, conversations).repartitionByRange(task_count(spark), *order).sortWithinPartitions(order)
+    order = ["stem", "path", "conv_id"]
+    ordered = sections.repartitionByRange(task_count(spark), *order).sortWithinPartitions(order)
     numbered = ordered.withColumn("place", F.monotonically_increasing_id())
     nodes = materialize_sized(numbered.mapInArrow(walk, f"{_SHARD_SCHEMA}, shard long"))
     edge_parts = materialize_sized(_made_additive(nodes.where("node IS NOT NULL")))
@@ -103,23 +122,36 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, shar
     return PrefixTrie(inner, below_edge(edge_parts))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per conversation, the keys of its turns end to end as ``path``, and their numbers of ``words``."""
-    conv_id, role, text = F.col("conv_id").cast("long").alias("conv_id"), whole_text("role"), whole_text()
-    rows = turns.select(conv_id, F.struct(conv_id, "turn").alias("slot"), "role", "text")
-    tied = materialize_sized(rows.groupBy("slot").count().where("count > 1"))
-    rows = rows.withColumn("count", F.lit(1)) if tied.isEmpty() else rows.join(tied, "slot", "left")
-    spoken = F.concat(F.length(role).cast("string"), F.lit(":"), role, text)
-    turn = record(
-        number=F.col("slot.turn"),
-        tie=F.when(F.col("count") > 1, record(role=role, text=text)),
-        key=F.substring(F.sha2(spoken, 256), 1, 2 * TURN_BYTES),
-        words=F.length(F.regexp_replace(F.concat(text, F.lit(" .")), r"\s*+\S++", ".")) - 1,
+def _with_nothing_below(sections: DataFrame) -> DataFrame:
+    return sections.withColumns(dict.fromkeys(_BELOW, F.lit(0).cast("long")))
+
+
+def _with_totals_below(sections: DataFrame, shard_size: int, section_turns: int) -> DataFrame:
+    """Add to each section the leaves and saved tokens of the later tries whose smallest member is its conversation.
+
+    Every trie below a node is thus counted by exactly one of the node's members, however deep it lies.
+    """
+    later = _section_tries(_with_nothing_below(sections.where("start > 0")), shard_size)
+    is_root = F.isnull("parent_conv_id")
+    roots = PrefixTrie(later.inner.where(is_root), later.edge_parts.where(is_root)).nodes()
+    added = roots.selectExpr(
+        "conv_id", f"depth - {section_turns} AS start", "n_leaves - 1 AS leaves_below", "saved_tokens AS saved_below"
     )
-    rows = rows.select("conv_id", turn.alias("turn"))
-    rows = rows if conversations is None else union_all([rows, conversations.select(conv_id)])
-    gathered = rows.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return gathered.select("conv_id", F.unhex(F.array_join("turns.key", "")).alias("path"), "turns.words")
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("start"))
+    own = sections.select(SECTION_KEY).join(added, SECTION_KEY, "left").fillna(0, _BELOW)
+    totals = own.withColumns({name: F.sum(name).over(from_the_end) for name in _BELOW})
+    return sections.join(materialize_sized(totals), SECTION_KEY)
+
+
+def _joined_at_seams(tries: PrefixTrie, section_turns: int) -> PrefixTrie:
+    """Make each seam one node, with its children and ends from the trie below it and the rest from the one above."""
+    is_seam = (F.col("depth") > 0) & (F.col("depth") % section_turns == 0)
+    is_root = F.isnull("parent_conv_id")
+    from_above = ["n_convs", "n_leaves", "saved_tokens", "n_words"]
+    shares = {name: F.when(~(is_seam & is_root), F.col(name)) for name in from_above}
+    shares["ends"] = F.when(is_seam & ~is_root, F.array()).otherwise(F.col("ends"))
+    parts = union_all([tries.edge_parts, tries.inner.where(is_seam)])
+    return PrefixTrie(tries.inner.where(~is_seam), materialize_sized(parts.withColumns(shares)))
 
 
 def _made_additive(parts: DataFrame) -> DataFrame:
@@ -144,15 +176,16 @@ def _streamed_checksums(parts: DataFrame) -> DataFrame:
     """Hash the ``ends`` of each edge node shard by shard, in which order they ascend. They are never held together."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, own in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["node"]):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (conv_id, depth), own in groupby(rows, itemgetter(*NODE_KEY)):
             running = hashlib.sha256(next(own)["listed"])
             for row in own:
                 running.update(b"," + row["listed"])
-            yield pa.record_batch({"node": [node], "ends_sha256": [running.hexdigest()]})
+            yield pa.record_batch({"conv_id": [conv_id], "depth": [depth], "ends_sha256": [running.hexdigest()]})
 
-    listed = parts.select("node", "shard", _listed_ends().alias("listed"))
-    ordered = listed.repartition("node").sortWithinPartitions("node", "shard")
-    return ordered.mapInArrow(digest, "node binary, ends_sha256 string")
+    listed = parts.select(*NODE_KEY, "shard", _listed_ends().alias("listed"))
+    ordered = listed.repartition(*NODE_KEY).sortWithinPartitions(*NODE_KEY, "shard")
+    return ordered.mapInArrow(digest, "conv_id long, depth long, ends_sha256 string")
 
 
 def _listed_ends() -> Column:

@@ -9,6 +9,7 @@ import pytest
 
 from needmap.llm import jobs
 from needmap.llm.prefix_trie import build_trie
+from needmap.llm.turn_sections import cut_conversations
 from needmap.session import local_table
 from tests.llm.support import prose, with_stale_results
 from tests.support import assert_same_rows, input_rows, records
@@ -68,6 +69,37 @@ def test_any_sharding_gives_the_plain_trie_despite_odd_rows_and_a_hot_conversati
     assert max(len(row["ends"]) for row in records(trie.edge_parts)) <= shard_size
 
 
+@pytest.mark.parametrize(("section_turns", "shard_size"), [(1, 1024), (3, 2)])
+def test_sections_give_the_plain_trie_wherever_conversations_part_or_end(spark, section_turns, shard_size):
+    generator = random.Random(section_turns)
+    said = [("user", "yes"), ("user", "not at all"), ("bot", "yes"), (None, None)]
+    histories = [[]]
+    for _ in range(120):
+        earlier = generator.choice(histories[-10:])
+        kept = earlier[: len(earlier) - generator.randrange(3)]
+        histories.append(kept + generator.choices(said, k=generator.randrange(5)))
+    ids = generator.sample(range(-50, 2000), len(histories))
+    rows = [(one, turn, *spoken) for one, history in zip(ids, histories) for turn, spoken in enumerate(history)]
+    rows += [(4000, generator.choice([None, 3]), *generator.choice(said)) for _ in range(200)]
+    generator.shuffle(rows)
+    nodes, ends = plain_trie({one: [] for one in ids} | in_order(rows))
+
+    turns = with_stale_results(local_table(spark, rows, TURNS), "start", "stem", "serial", "run", "position")
+    known = local_table(spark, zip(ids), "conv_id long")
+    trie = build_trie(turns, known, shard_size=shard_size, section_turns=section_turns)
+    assert_same_rows(trie.nodes(checksums=True).drop("n_words"), nodes)
+    assert_same_rows(trie.ends(), ends)
+
+
+def test_a_conversation_of_equal_rows_is_cut_into_bounded_sections_with_distinct_stems(spark):
+    turns = spark.range(3000).selectExpr("7 AS conv_id", "bigint(NULL) AS turn", "'user' AS role", "'again' AS text")
+    short, cut = cut_conversations(turns, None, 100)
+    assert short.isEmpty()
+    expected = [(start, 100) for start in range(0, 3000, 100)] + [(3000, 0)]
+    assert_same_rows(cut.selectExpr("start", "size(words) AS n_turns"), expected)
+    assert cut.select("stem").distinct().count() == len(expected)
+
+
 def test_no_conversation_gives_no_node_and_silent_ones_give_the_root(spark):
     nothing = local_table(spark, [], TURNS)
     assert records(jobs.trie_report(nothing)) == []
