@@ -11,11 +11,20 @@ def read_text_files(spark: SparkSession, folder: str, id_column: str, pattern: s
     The columns ``file_name``, ``landed_at`` and ``file_text`` are those of ``export_files`` and ``boundary_files``.
     The text of a file that is not UTF-8 is null.
     """
+    return _files(spark, folder, id_column, pattern, "try_validate_utf8(string(content)) AS file_text")
+
+
+def list_files(spark: SparkSession, folder: str, id_column: str, pattern: str = "*") -> DataFrame:
+    """``read_text_files`` with ``file_size_bytes`` in place of the text. No file is opened."""
+    return _files(spark, folder, id_column, pattern, "length AS file_size_bytes")
+
+
+def _files(spark: SparkSession, folder: str, id_column: str, pattern: str, last_column: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.selectExpr(
         f"xxhash64(path) AS {id_column}",
         "path AS file_path",
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS landed_at",
-        "try_validate_utf8(string(content)) AS file_text",
+        last_column,
     )
