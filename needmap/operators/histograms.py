@@ -43,20 +43,18 @@ def as_series(df: DataFrame, values: Sequence[Column | str], *keep: Column | str
 
 def run_searches(rows: DataFrame, searches: Sequence[tuple[int, Search]]) -> list:
     """Answer a few searches, each over the ``value`` of one ``series`` of ``rows``. They share their scans."""
+    return list(answers_in_turn(rows, searches))
+
+
+def answers_in_turn(rows: DataFrame, searches: Sequence[tuple[int, Search]]) -> Iterator:
+    """``run_searches``, scanning only until the next answer is known, so that its user need not wait for the rest."""
     first = _collect(_bins(rows, ["series"]))
-    steps = [search(first(series)) for series, search in searches]
-    for _ in _passes():
-        if not (undecided := [number for number, step in enumerate(steps) if step.zoom]):
-            break
-        zooms = [[] for _ in range(1 + max(series for series, _ in searches))]
-        for number in undecided:
-            zooms[searches[number][0]].append({"number": number, "zoom": steps[number].zoom})
-        wanted = literal(zooms, f"array<array<struct<number int, zoom {_ZOOM_TYPE}>>>")
-        widest = max(len(steps[number].zoom[0]) for number in undecided)
-        closer = _collect(_bins(rows.select("value", F.inline(F.get(wanted, "series"))), ["number"], widest))
-        for number in undecided:
-            steps[number] = searches[number][1](closer(number))
-    return [step.answer for step in steps]
+    steps, passes = [search(first(series)) for series, search in searches], _passes()
+    for awaited in range(len(steps)):
+        while steps[awaited].zoom:
+            next(passes)
+            steps = _advance(rows, searches, steps)
+        yield steps[awaited].answer
 
 
 def run_search_by_group(
@@ -102,6 +100,18 @@ def _passes() -> Iterator[int]:
     raise FitError(f"a search is undecided after {MAX_PASSES} passes; its input must not change between scans")
 
 
+def _advance(rows: DataFrame, searches: Sequence[tuple[int, Search]], steps: Sequence[Step]) -> list[Step]:
+    """Take every undecided search one step further, in one scan."""
+    zooms = [[] for _ in range(1 + max(series for series, _ in searches))]
+    for number, step in enumerate(steps):
+        if step.zoom:
+            zooms[searches[number][0]].append({"number": number, "zoom": step.zoom})
+    wanted = literal(zooms, f"array<array<struct<number int, zoom {_ZOOM_TYPE}>>>")
+    widest = max(len(step.zoom[0]) for step in steps if step.zoom)
+    closer = _collect(_bins(rows.select("value", F.inline(F.get(wanted, "series"))), ["number"], widest))
+    return [searches[number][1](closer(number)) if step.zoom else step for number, step in enumerate(steps)]
+
+
 def _bins(rows: DataFrame, by: Sequence[str], widest: int = 0) -> DataFrame:
     """The bins of the first pass, or of a pass whose rows carry a ``zoom`` of at most ``widest`` ranges.
 

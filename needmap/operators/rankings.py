@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needmap.functions.numeric import finite
-from needmap.operators.histograms import as_series, run_searches
+from needmap.operators.histograms import answers_in_turn, as_series
 from needmap.operators.ranks import bucket_search, with_ranks
 from needmap.operators.scoring import IndexFit, fit_index, score_index
 from needmap.operators.tiers import JENKS, POLICY_TIERS, QUARTILES, QUINTILES, Tiering, TierMethod, fit_tierings
-from needmap.session import materialize
+from needmap.session import concurrently, materialize
 from needmap.specs import BENCHMARK_INDEX, OUTCOME, PRIMARY_INDEX, IndexSpec
 
 FITTED_TIERS = {"jenks": JENKS, "quartile": QUARTILES, "quintile": QUINTILES}
@@ -45,8 +47,8 @@ def natural_tier_columns(tiering: Tiering) -> dict[str, Column]:
 
 def prioritize(wide: DataFrame, spec: IndexSpec = PRIMARY_INDEX, key: str = "area") -> DataFrame:
     """Add the score, its rank and percentile, and its natural-breaks tier: the core of the ranking."""
-    tierings, ranked = _tier_and_rank(score_index(wide, spec), {"jenks": JENKS}, key)
-    return ranked.withColumns(natural_tier_columns(tierings["jenks"]))
+    ranked, finish_tiers = _rank_and_tier(score_index(wide, spec), {"jenks": JENKS}, key)
+    return ranked.withColumns(natural_tier_columns(finish_tiers()["jenks"]))
 
 
 def rank_areas(
@@ -57,9 +59,10 @@ def rank_areas(
     scored = fit.apply(fit.with_scores(wide, {"pca_score": benchmark}), spec)
     context = [*spec.names, "data_completeness", "reach", OUTCOME, "stunting_category"]
     scored = scored.withColumn("reach", reach()).select(key, "score", "pca_score", *context)
-    tierings, ranked = _tier_and_rank(scored, FITTED_TIERS, key)
+    ranked, finish_tiers = _rank_and_tier(scored, FITTED_TIERS, key)
+    ranked, tierings = concurrently(wide.sparkSession, partial(materialize, ranked), finish_tiers)
     tierings["policy"] = POLICY_TIERS
-    table = materialize(ranked).select(
+    table = ranked.select(
         key,
         "score_rank",
         "score_percentile",
@@ -78,9 +81,14 @@ def in_rank_order(ranking: DataFrame, key: str = "area") -> DataFrame:
     return ranking.orderBy(F.asc_nulls_last("score_rank"), key)
 
 
-def _tier_and_rank(scored: DataFrame, methods: dict[str, TierMethod], key: str) -> tuple[dict[str, Tiering], DataFrame]:
-    """Fit the tierings and lay out the rank buckets from the same histograms."""
+def _rank_and_tier(
+    scored: DataFrame, methods: dict[str, TierMethod], key: str
+) -> tuple[DataFrame, Callable[[], dict[str, Tiering]]]:
+    """The ranked rows, and a function to call once that finishes fitting the tierings from the same histograms.
+
+    Rank buckets need fewer passes than exact breaks do, so the rows can be sorted while the rest of those run.
+    """
     searches = [bucket_search(scored), *(method.search() for method in methods.values())]
-    layout, *edges = run_searches(as_series(scored, ["score"]), [(0, search) for search in searches])
-    tierings = {name: method.tiering(found) for (name, method), found in zip(methods.items(), edges)}
-    return tierings, with_ranks(scored, ["score"], key=key, layouts=[layout])
+    answers = answers_in_turn(as_series(scored, ["score"]), [(0, search) for search in searches])
+    ranked = with_ranks(scored, ["score"], key=key, layouts=[next(answers)])
+    return ranked, lambda: {name: method.tiering(edges) for (name, method), edges in zip(methods.items(), answers)}

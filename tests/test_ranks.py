@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from needmap.operators.ranks import with_group_ranks, with_position, with_ranks
+from needmap.operators.histograms import answers_in_turn, as_series, quantile_search
+from needmap.operators.ranks import bucket_search, with_group_ranks, with_position, with_ranks
 from needmap.session import local_table
 from tests import brute_force
 from tests.support import assert_same_rows, settings
@@ -55,6 +56,19 @@ def test_a_hot_value_is_spread_over_tasks(spark, hot):
     assert max(load[1] for load in loads) < 60_000 / 5
 
 
+def test_rank_buckets_are_ready_before_a_slower_search_scans_again(spark):
+    table, histograms = spark.range(20_001).selectExpr("id / 20000 AS x"), []
+
+    def median(bins):
+        histograms.append(bins)
+        return quantile_search([0.5])(bins)
+
+    answers = answers_in_turn(as_series(table, ["x"]), [(0, bucket_search(table)), (0, median)])
+    _, running, _ = next(answers)
+    assert running[-1] == 20_001 and len(histograms) == 1
+    assert list(answers) == [[0.5]] and len(histograms) > 1
+
+
 def test_positions_of_ids_that_come_in_dense_runs(spark):
     table = spark.range(40_000).selectExpr("id", "1000000 * (id div 3777) + id % 3777 AS sequence")
     assert with_position(table, "position", "sequence").where("position = id").count() == 40_000
