@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from needmap.session import task_count
+
 
 def read_text_files(spark: SparkSession, folder: str, id_column: str, pattern: str = "*") -> DataFrame:
     """One row per file under ``folder`` that matches ``pattern``, with an id that is a hash of its path.
@@ -15,8 +17,11 @@ def read_text_files(spark: SparkSession, folder: str, id_column: str, pattern: s
 
 
 def list_files(spark: SparkSession, folder: str, id_column: str, pattern: str = "*") -> DataFrame:
-    """``read_text_files`` with ``file_size_bytes`` in place of the text. No file is opened."""
-    return _files(spark, folder, id_column, pattern, "length AS file_size_bytes")
+    """``read_text_files`` with ``file_size_bytes`` in place of the text.
+
+    No file is opened, so this takes far fewer tasks than Spark would plan for reading them.
+    """
+    return _files(spark, folder, id_column, pattern, "length AS file_size_bytes").coalesce(task_count(spark))
 
 
 def _files(spark: SparkSession, folder: str, id_column: str, pattern: str, last_column: str) -> DataFrame:
