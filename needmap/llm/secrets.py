@@ -17,7 +17,7 @@ from needmap.llm.execution import require, whole_text, with_fields
 from needmap.llm.randomness import NOT_A_WORD, SYMBOL_KINDS, battery, encoding_of, evidence, total
 from needmap.operators.frames import literal, with_computed
 
-# The known forms. An assignment's secret is its value, the second group, if that is long enough.
+# The known forms. An assignment counts if its value, the second group, is long enough.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
@@ -94,10 +94,10 @@ def with_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, name: s
     """Add the list of a text's secrets as ``kind``, ``start`` and ``end`` (code points, exclusive).
 
     The kinds ``assign``, ``access`` and ``hex`` come from the leftmost matches of the known forms, which do not
-    overlap within a kind; of an assignment only the value is listed. ``random`` is a token, or a part of one such as a
-    key in a path, that meets the ``control_bars``, whether or not a known form covers it too. The list is ordered by
-    start and then by kind. A null or empty text has an empty list, and repeated rows get the same list and do not sway
-    the bars. A very long text takes near linear time, and memory of a few times its size.
+    overlap within a kind; an assignment reaches from its keyword to the end of its value. ``random`` is a token, or a
+    part of one such as a key in a path, that meets the ``control_bars``, whether or not a known form covers it too. The
+    list is ordered by start and then by kind. A null or empty text has an empty list, and repeated rows get the same
+    list and do not sway the bars. A very long text takes near linear time, and memory of a few times its size.
     """
     bars = control_bars(docs, false_discovery_rate=false_discovery_rate)
     return with_fields(docs, F.struct(_secrets(whole_text(), bars, F.length).alias(name)), [name])
@@ -106,7 +106,8 @@ def with_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, name: s
 def redact_secrets(docs: DataFrame, *, marker: str = "<SECRET>", false_discovery_rate: float = 0.05) -> DataFrame:
     """Replace each run of ``text`` that ``with_secrets`` covers by ``marker``. All rows stay; null stays null.
 
-    A text is cut by byte offsets, so a very long one is copied just once more, however many secrets it has.
+    Of an assignment only the value is replaced, so that the text still says what stood there. A text is cut by byte
+    offsets, so a very long one is copied just once more, however many secrets it has.
     """
     bars = control_bars(docs, false_discovery_rate=false_discovery_rate)
 
@@ -124,14 +125,17 @@ def redact_secrets(docs: DataFrame, *, marker: str = "<SECRET>", false_discovery
         return F.when(F.size(spans) > 0, let(_running(spans["end"], F.greatest), joined))
 
     def redacted(content: Column) -> Column:
-        return let(_secrets(content.cast("string"), bars, F.octet_length), lambda spans: rebuilt(content, spans))
+        found = _secrets(content.cast("string"), bars, F.octet_length, values_only=True)
+        return let(found, lambda spans: rebuilt(content, spans))
 
     content = F.make_valid_utf8(whole_text()).cast("binary")
     return with_computed(docs, "text", F.coalesce(let(content, redacted), F.col("text")))
 
 
-def _secrets(text: Column, bars: Mapping[int, Bars], length: Callable[[Column], Column]) -> Column:
-    """The ordered spans, with offsets in the units of ``length``."""
+def _secrets(
+    text: Column, bars: Mapping[int, Bars], length: Callable[[Column], Column], values_only: bool = False
+) -> Column:
+    """The ordered spans, with offsets in the units of ``length``. ``values_only`` narrows assignments to the value."""
     by_class = literal([bars.get(length_class, Bars()) for length_class in range(16)], "array<array<double>>")
 
     def meets_bars(bins: Column) -> Column:
@@ -141,15 +145,18 @@ def _secrets(text: Column, bars: Mapping[int, Bars], length: Callable[[Column],
         at, found = token["start"], F.filter(_candidates(token["hit"]), lambda one: let(_bins(one), meets_bars))
         return F.transform(found, lambda one: _span(at + one["start"], at + one["end"], "random"))
 
-    def assigned_value(match: Column) -> Column:
-        return _span(match["end"] - F.length(F.regexp_extract(match["hit"], ASSIGNMENT, 2)), match["end"], "assign")
+    def assignment(match: Column) -> Column:
+        def if_long_enough(n_assigned: Column) -> Column:
+            start = match["end"] - n_assigned if values_only else match["start"]
+            return F.when(n_assigned >= MIN_ASSIGNED, _span(start, match["end"], "assign"))
+
+        return let(F.length(F.regexp_extract(match["hit"], ASSIGNMENT, 2)), if_long_enough)
 
     def whole(pattern: str, kind: str) -> Column:
         return F.transform(_matches(text, pattern, length), lambda match: _span(match["start"], match["end"], kind))
 
-    assigned = F.transform(_matches(text, ASSIGNMENT, length), assigned_value)
     spans = F.concat(
-        F.filter(assigned, lambda span: span["end"] - span["start"] >= MIN_ASSIGNED),
+        F.filter(F.transform(_matches(text, ASSIGNMENT, length), assignment), F.isnotnull),
         whole(ACCESS_KEY, "access"),
         whole(HEX_KEY, "hex"),
         F.flatten(F.transform(_matches(text, TOKEN, length, NOT_A_WORD), random_parts)),

@@ -26,7 +26,7 @@ FORMS = {
 
 def known_forms(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -109,6 +109,24 @@ def test_known_forms_are_located_like_a_regular_expression_locates_them(spark):
     assert not re.search("Python|Arrow|Exchange", executed_plan(scanned.limit(1)))
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    cases = {
+        "token=abcdef": "assign:0:12",
+        "password   =   abcde": "",
+        "😀 \"API_Key\" : 'x.y-z9'": "assign:3:21",
+        "secret=" + "a" * 24: "assign:0:31,hex:7:31",
+        "\x00\r\npasswd:AKIA" + "A" * 16: "assign:3:30,access:10:30",
+        "token=token=abcdef": "assign:0:18",
+        None: "",
+    }
+    local_table(spark, enumerate(cases), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (number, *map(spans.count, FORMS), hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for number, spans in enumerate(cases.values())
+    ]
+    assert_same_rows(jobs.secret_findings(spark, str(tmp_path)).drop("n_random"), expected)
+
+
 def test_the_battery_gives_the_textbook_p_values(spark):
     tokens = [random.Random(seed).randbytes(32).hex() for seed in range(20)]
     tokens += ["0123456789abcdef" * 2, "f0" * 10 + "a5"]
