@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from needmap.errors import ValidationError
 from needmap.functions.numeric import outside
 from needmap.functions.text import is_blank, plain_decimal
 from needmap.operators.datasets import Datasets
-from needmap.operators.frames import lookup
+from needmap.operators.frames import literal, lookup, with_bucket, with_computed
 from needmap.session import materialize
 from needmap.sources.workspace import Workspace
 from needmap.specs import WIDE_COLUMNS, WideColumn
@@ -83,19 +84,40 @@ def broken_rules() -> Column:
 
 
 def check_files(entries: DataFrame, lines: DataFrame, specs: Datasets) -> DataFrame:
-    """Add ``broken_rules`` to manifest ``entries``; null where the dataset has no indicator contract."""
-    logged = lookup(lines.drop("dataset"), entries.select("entry_id", "dataset"), ["entry_id"], "inner")
-    counts = (
-        specs.indicators.attach(logged, *LINE_BOUNDS)
-        .withColumn("reading", plain_decimal("raw_value"))
-        .withColumn("non_numeric", F.isnull("reading") & ~is_blank("raw_value"))
-        .groupBy("entry_id")
-        .agg(*offence_counts("area_name"))
-    )
-    assessed = specs.attach(entries, "value_column", *FILE_BOUNDS, how="left").join(counts, "entry_id", "left")
+    """Add ``broken_rules`` to manifest ``entries``; null where the dataset has no indicator contract.
+
+    Lines are counted as they are read, and only the counts are joined to the entries, so no task sorts or holds lines.
+    """
+    tallies = _line_tallies(lines, specs.indicators)
+    logged = lookup(tallies, entries.select("entry_id", "dataset"), ["entry_id"], "inner")
+    offences = (F.expr(f"sum(if({condition}, n_lines, 0)) AS n_{rule}") for rule, condition in _LINE_RULES.items())
+    bounded = specs.indicators.attach(logged, *LINE_BOUNDS)
+    counts = bounded.groupBy("entry_id").agg(F.sum("n_lines").alias("n_rows"), *offences)
+    areas = lines.groupBy("entry_id").agg(F.count_distinct("area_name").alias("n_areas"))
+    assessed = specs.attach(entries, "value_column", *FILE_BOUNDS, how="left")
+    assessed = assessed.join(counts, "entry_id", "left").join(areas, "entry_id", "left")
     return assessed.select(*entries.columns, F.when(F.isnotnull("value_column"), broken_rules()).alias("broken_rules"))
 
 
+def _line_tallies(lines: DataFrame, specs: Datasets) -> DataFrame:
+    """Per file, one row for the ``n_lines`` that every contract would judge alike.
+
+    The manifest decides which contract applies, not the line. Readings on the same side of every contract's bounds
+    break the same rules under any of them, so the least stands for all.
+    """
+    bounds, sides = specs.table.select("min_value", "max_value").collect(), []
+    read = with_computed(lines, "reading", plain_decimal("raw_value"))
+    for name, sign in (("min_value", 1), ("max_value", -1)):
+        edges = sorted({sign * row[name] for row in bounds if row[name] is not None and not math.isnan(row[name])})
+        read = read.withColumns({"signed": sign * F.col("reading"), "edges": literal(edges, "array<double>")})
+        sides.append(f"n_{name}s_met")
+        read = with_bucket(read, sides[-1], "signed", "edges", len(edges))
+    non_numeric = (F.isnull("reading") & ~is_blank("raw_value")).alias("non_numeric")
+    alike = read.groupBy("entry_id", "ref_year", non_numeric, F.isnull("reading"), *sides)
+    tallies = alike.agg(F.min("reading").alias("reading"), F.count("*").alias("n_lines"))
+    return tallies.select("entry_id", "ref_year", "reading", "non_numeric", "n_lines")
+
+
 @dataclass(frozen=True)
 class TableContract:
     """What a whole table must satisfy. Bounds are inclusive, None leaves a side open, and missing values pass."""
