@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from needmap.functions.csv_text import csv_fields, csv_header, csv_records, unquoted
 from needmap.functions.labels import first_label
 from needmap.functions.text import digits_as_int, is_blank, plain_decimal, trimmed
+from needmap.kernels.batches import slices
 from needmap.kernels.json_leaves import record_leaves
 from needmap.operators.datasets import Datasets
 from needmap.operators.frames import with_computed
@@ -22,6 +24,9 @@ NAME_HEADERS = ("prov",)
 RATE_HEADERS = ("stunting", "persen", "%", "value", "measure")
 YEAR_HEADERS = ("tahun", "year")
 
+# As Python objects, the leaves of a JSON text take many times its size. About this much text is flattened at a time.
+JSON_BYTES_AT_ONCE = 1 << 17
+
 _DOCUMENT = """
     n_records int,
     leaves array<struct<record_no int, field_path string, json_type string, text_value string, number_value double>>"""
@@ -67,8 +72,10 @@ def json_document(text: Column) -> Column:
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def flatten(texts: pa.Array) -> pa.Array:
-        return pa.array([record_leaves(text) for text in texts.to_pylist()], arrow_type)
+    def flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for piece in slices(pc.binary_length(texts).fill_null(0).to_numpy(), JSON_BYTES_AT_ONCE):
+                yield pa.array([record_leaves(text) for text in texts[piece].to_pylist()], arrow_type)
 
     return flatten.asNondeterministic()(text)
 

@@ -4,14 +4,16 @@ import csv
 import io
 import json
 import random
+import sys
 
 from pyspark.sql import functions as F
 
 from needmap.functions.csv_text import csv_fields, csv_records, unquoted
+from needmap.kernels.json_leaves import record_leaves
 from needmap.plans import decoding
 from needmap.session import local_table
 from needmap.sources import replies
-from needmap.sources.exports import tidy_records
+from needmap.sources.exports import json_document, tidy_records
 from needmap.sources.files import read_text_files
 from needmap.sources.tables import read_datasets, read_table
 from needmap.sources.workspace import Workspace
@@ -274,3 +276,23 @@ def test_a_string_that_holds_json_is_not_taken_for_it(spark, tmp_path):
     assert_same_rows(
         found.select("file_id", "feature_no", "n_vertices"), [(1, 1, 4), *((1, n, None) for n in (2, 3, 4))]
     )
+
+
+def test_a_batch_of_json_exports_is_not_held_as_python_objects_all_at_once(spark, monkeypatch):
+    levels = []
+
+    def within_bound(text):
+        levels.append(sys.getallocatedblocks())
+        if levels[-1] - levels[0] > 150_000:
+            raise MemoryError(f"the leaves of {len(levels)} files are held at once")
+        return record_leaves(text)
+
+    monkeypatch.setattr("needmap.sources.exports.record_leaves", within_bound)
+    texts = [json.dumps([{"file": number, "survey": {"year": 2020}}] * 100) for number in range(1000)]
+    files = local_table(spark, enumerate([*texts, None, "[1"]), "export_id int, file_text string").coalesce(1)
+    documents = files.select("export_id", json_document(F.col("file_text")).alias("document"))
+    found = documents.selectExpr(
+        "export_id", "document.n_records", "array_size(document.leaves)", "array_min(document.leaves.number_value)"
+    )
+    unreadable = [(number, None, None, None) for number in (1000, 1001)]
+    assert_same_rows(found, [(number, 100, 200, float(number)) for number in range(1000)] + unreadable)
