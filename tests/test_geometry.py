@@ -2,16 +2,29 @@
 
 import json
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from needmap.kernels import rings
 from needmap.operators import geometry
 from needmap.operators.untangling import untangle
 from needmap.plans import outlines
 from needmap.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, records, ring, shapes, square, stated, write_inputs
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    input_rows,
+    records,
+    ring,
+    shapes,
+    square,
+    stated,
+    write_inputs,
+)
 
 
 def winding(points, corners):
@@ -194,3 +207,26 @@ def test_repaired_shapes_are_all_valid(spark, data_dir, out_dir):
     assert {row.status for row in report.where("defect IN ('open_ring', 'crossing')").collect()} == {"repaired"}
     repaired = Workspace(spark, out_dir).read("repaired_shapes").where("status = 'repaired'")
     assert all(brute_force.is_sound(row["geom"]) for row in records(repaired))
+
+
+def test_a_batch_of_detailed_outlines_is_checked_and_reduced_in_bounded_memory():
+    angles = np.linspace(0, math.tau, 500, endpoint=False)
+    coast = ring(*np.stack([np.cos(angles), np.sin(angles)], axis=1).ravel())
+    few = pa.array([[[coast]], None, [[ring(0, 0, 2, 2, 2, 0, 0, 2)]], [[coast], [square(5, 5, 1)]]])
+    tolerances = [0.01, 0.2, 0.001, 0.1]
+    batch = pa.concat_arrays([few] * 600)
+    tracemalloc.start()
+    crossed = rings.has_crossing(batch)
+    reduced = rings.checked_reductions(batch, pa.array(tolerances * 600))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25e6
+    assert crossed.to_pylist() == reduced.field("crosses").to_pylist() == [False, False, True, False] * 600
+    assert reduced.field("geom").to_pylist() == rings.reduce_outlines(few, pa.array(tolerances)).to_pylist() * 600
+
+
+def test_simplifying_takes_one_python_worker_per_task(spark):
+    simplified = geometry.simplify(shapes(spark, [("plain", [[square(0, 0, 2)]]), ("absent", None)]), 0.1)
+    assert executed_plan(simplified).count("ArrowEvalPython") == 1
+    found = [(row.geom, row.kept_original) for row in simplified.collect()]
+    assert found == [([[square(0, 0, 2)]], False), (None, False)]
