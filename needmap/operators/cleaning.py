raw_to_rankings: bring each area's lines together once

Symptom: raw_to_rankings shuffled 707 MB for 0.05 GB of input.
Evidence: Cleaning scattered an area's rows over all tasks, so the wide table and the three reports each shuffled most of them again (261 MB). Merging equal lines before the name lookup took another 91 MB, though only frequent names gain from it.
Fix: Collapse lines by area, and mark there the rows that can conflict. Only crowded names, found from a sample that steers placement alone, are merged early and spread over the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 866 s, shuffle 6.52 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 512 -> 344 MB; at 6 GB of input CPU 5472 -> 3315 s, shuffle 47.57 -> 21.42 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 7.08 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 739 -> 512 MB; with hot keys, at 1 GB of input CPU 1123 -> 782 s, shuffle 5.36 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 478 -> 310 MB.

@@ -4,33 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needmap.functions.text import plain_decimal
 from needmap.operators.datasets import for_each_dataset
 from needmap.operators.frames import literal, union_all
 from needmap.operators.names import with_area
-from needmap.session import local_table
+from needmap.session import local_table, materialize
 
 OBSERVATION = ["dataset", "area", "ref_year", "reading", "category"]
+# A spelling or an area is crowded from about this many lines on, going by one line in ``SAMPLE_STEP``.
+CROWD_LINES = 4096
+SAMPLE_STEP = 256
+# Crowded names enter the plan as constants. Only this many, the most frequent, are taken.
+MAX_CROWDS = 10_000
 
 
-def resolve_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each distinct line with its ``area``, null if unknown, its ``reading``, its first ``row_id`` and ``n_lines``.
+def resolve_lines(lines: DataFrame, dictionary: DataFrame, to_merge: Column | None = None) -> DataFrame:
+    """The lines with their ``area``, null if unknown, their ``reading``, their first ``row_id`` and ``n_lines``.
 
     Equal lines are merged before names are looked up, so an area that every office repeats does not weigh on the join.
+    That takes a shuffle, which ``to_merge``, a condition that is never null, confines to the lines that meet it.
     """
-    written = lines.groupBy("dataset", "area_name", "ref_year", "raw_value", "category").agg(
-        F.min("row_id").alias("row_id"), F.count("*").alias("n_lines")
-    )
-    return with_area(written, dictionary).withColumn("reading", plain_decimal("raw_value"))
+    line = ["dataset", "area_name", "ref_year", "raw_value", "category"]
+    to_merge = F.lit(True) if to_merge is None else to_merge
+    merged = lines.where(to_merge).groupBy(line).agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_lines"))
+    single = lines.where(~to_merge).selectExpr(*line, "row_id", "1L AS n_lines")
+    return with_area(merged.unionByName(single), dictionary).withColumn("reading", plain_decimal("raw_value"))
 
 
 def collapse_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per distinct observation, with its first ``row_id`` and ``n_lines``. Unknown names have a null area."""
-    resolved = resolve_lines(lines, dictionary)
-    return resolved.groupBy(OBSERVATION).agg(F.min("row_id").alias("row_id"), F.sum("n_lines").alias("n_lines"))
+    """One row per distinct observation, with its first ``row_id`` and ``n_lines``. Unknown names have a null area.
+
+    An area's rows end up in one task, so whatever is later summed up per area is combined before it is shuffled, and
+    ``may_conflict`` is false for a row that is alone in its dataset, area and year. Crowded areas and unknown names
+    are spread over the tasks instead, and all their rows may conflict. ``lines`` is read more than once.
+    """
+    dictionary = materialize(dictionary)
+    crowded_spelling, crowded_area = _crowds(lines, dictionary)
+    # Adding zero turns -0.0 into 0.0.
+    resolved = resolve_lines(lines, dictionary, crowded_spelling).withColumn("reading", F.col("reading") + 0.0)
+    dealt = resolved.withColumn("salt", F.when(crowded_area, F.xxhash64(*OBSERVATION))).repartition("area", "salt")
+    # One sort both merges equal rows and finds their rivals; grouping first would hold hash maps beside it.
+    in_year = Window.partitionBy("area", "salt", "dataset", "ref_year").orderBy("reading", "category")
+    all_in_year = in_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    equal = in_year.rangeBetween(Window.currentRow, Window.currentRow)
+    counted = dealt.select(
+        *OBSERVATION,
+        F.min("row_id").over(equal).alias("row_id"),
+        F.sum("n_lines").over(equal).alias("n_lines"),
+        (F.isnotnull("salt") | (F.count("*").over(equal) < F.count("*").over(all_in_year))).alias("may_conflict"),
+        (F.row_number().over(in_year) > F.rank().over(in_year)).alias("is_repeat"),
+    )
+    return counted.where("NOT is_repeat").drop("is_repeat")
 
 
 def known_observations(collapsed: DataFrame) -> DataFrame:
@@ -87,3 +114,19 @@ def coverage_report(collapsed: DataFrame, clashes: DataFrame, n_areas: int, data
     )
     report = findings.groupBy("dataset").agg(*map(F.expr, totals)).where("listed").drop("listed")
     return report.join(years, "dataset", "left").fillna({"years_present": ""})
+
+
+def _crowds(lines: DataFrame, dictionary: DataFrame) -> tuple[Column, Column]:
+    """Conditions that hold for a null or crowded ``area_name``, and for a null or crowded ``area``.
+
+    They decide only where lines are merged, not what comes out. The sample is a filter because Spark applies that
+    before any join in ``lines``.
+    """
+    sample = lines.where(F.xxhash64("row_id") % SAMPLE_STEP == 0).select("area_name")
+    counts = with_area(sample, dictionary).rollup("area", "area_name").count()
+    found = counts.where(F.col("count") * SAMPLE_STEP >= CROWD_LINES).orderBy(F.desc("count")).take(MAX_CROWDS)
+
+    def is_crowded(name: str) -> Column:
+        return F.isnull(name) | F.col(name).isin(sorted({row[name] for row in found} - {None}))
+
+    return is_crowded("area_name"), is_crowded("area")

@@ -203,7 +203,8 @@ def publish_missing_data(
     observations = cleaning.known_observations(collapsed)
 
     def summarize() -> DataFrame:
-        clashes = workspace.store("reports/conflicting_keys", cleaning.conflicts(observations))
+        contested = cleaning.known_observations(collapsed.where("may_conflict"))
+        clashes = workspace.store("reports/conflicting_keys", cleaning.conflicts(contested))
         return materialize(cleaning.coverage_report(collapsed, clashes, areas.count(), datasets))
 
     report, _ = concurrently(
