stream_cube_upsert: merge observations once, not in every batch

Symptom: stream_cube_upsert shuffled 335 MB for 0.03 GB of replies.
Evidence: The batches shuffled whole bodies to drop repeated deliveries (68 MB), then shuffled their cells to merge them (144 MB). Reading the table merges the same cells again (123 MB), which settles both.
Fix: Decode replies where they are read and store the cells as they come, in files of bounded length. The merge runs when the table is read or compacted, and still combines before it shuffles.
Effect: at 1 GB of input CPU 1107 -> 1055 s, shuffle 4.22 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.88 GB, longest task 22 -> 40 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 5107 -> 3861 s, shuffle 25.27 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 5.29 GB, longest task 51 -> 86 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 1116 -> 883 s, shuffle 4.15 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.88 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -48,6 +48,11 @@ class Log:
         segments = self._segments()
         return segments[max(segments)].tag if segments else None
 
+    @property
+    def compacts_next(self) -> bool:
+        """Whether the next append will rewrite earlier segments along with its own rows."""
+        return (self.n_appends + 1) % FAN_IN == 0
+
     def read(self, before: str | None = None) -> DataFrame:
         """All rows; without those of the last append if its tag is ``before``. An unwritten log is empty."""
         return self._rows(self._covering(self.n_appends - (before is not None and before == self.last_tag)))
